@@ -12,6 +12,7 @@ from functools import reduce
 from operator import add
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ def settle(
 def _proposed_centers(weighted: DataFrame, axes: Sequence[str], k: int, seed: int) -> Centers:
     if weighted.isEmpty():
         return []
-    vectors = weighted.select(F.array(*axes).alias("features"), "weight")
+    vectors = weighted.select(array_to_vector(F.array(*axes)).alias("features"), "weight")
     model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=10).fit(vectors)
     return [tuple(center.tolist()) for center in model.clusterCenters()]
 

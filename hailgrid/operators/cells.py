@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailgrid.runtime.pinning import with_pinned
 from hailgrid.functions import grid, sphere
 from hailgrid.functions.grid import BITS_PER_CHAR, BLOCK, DIRECTIONS, Square
 
@@ -24,7 +25,7 @@ def with_square(rows: DataFrame, square: Square) -> tuple[DataFrame, Square]:
 
     Grid arithmetic mentions its inputs many times; on plain columns the plan stays small.
     """
-    placed = rows.withColumns({"x": square.x, "y": square.y})
+    placed = with_pinned(rows, {"x": square.x, "y": square.y})
     return placed, Square(F.col("x"), F.col("y"), square.bits)
 
 

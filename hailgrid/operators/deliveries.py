@@ -7,6 +7,7 @@ orders go through one job and a large file is never gathered in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailgrid.runtime.pinning import with_pinned
 from hailgrid.functions import csv_text
 from hailgrid.runtime.skew import join_lookup
 from hailgrid.runtime.snapshots import Snapshot, snapshot
@@ -67,18 +68,13 @@ def parse_lines(files: CsvFiles, area: ServiceArea = SERVICE_AREA) -> DataFrame:
         name: csv_text.field_value(F.get("fields", F.col("places")[i]))
         for i, name in enumerate(TRIP_FIELDS)
     }
-    values = [
-        (csv_text.to_time if name in TIME_FIELDS else csv_text.to_number)(F.col(name)).alias(name)
+    values = {
+        name: (csv_text.to_time if name in TIME_FIELDS else csv_text.to_number)(F.col(name))
         for name in TRIP_FIELDS
-    ]
+    }
+    split = lines.withColumn("fields", csv_text.split_fields(F.col("line_text")))
+    parsed = with_pinned(split.withColumns(texts), values)
     kept = ["file_path", "line_no", "line_text", "fleet", "file_month"]
-    # A generator's output is opaque to the optimizer. Otherwise every later filter on a value
-    # would be rewritten in terms of the raw line and would split it again.
-    parsed = (
-        lines.withColumn("fields", csv_text.split_fields(F.col("line_text")))
-        .withColumns(texts)
-        .select(*kept, "places", F.inline(F.array(F.struct(*values))))
-    )
     status = F.when(F.col("places").isNull(), UNKNOWN_LAYOUT).otherwise(trip_status(area))
     return parsed.select(*kept, *TRIP_FIELDS, status.alias("status"))
 

@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailgrid.runtime.pinning import with_pinned
 from hailgrid.functions import morton, sphere
 from hailgrid.functions.grid import BLOCK, Square
 from hailgrid.functions.morton import AXIS_BITS, KEY_BITS, MAX_KEY, MIN_KEY
@@ -97,18 +98,17 @@ def _with_block_runs(squares: DataFrame, square: Square) -> DataFrame:
         for name in parts
     }
     first_keys = [F.col(f"x{i}").bitwiseOR(F.col(f"y{j}")) for i, j in product(range(3), repeat=2)]
-    firsts, afters = F.col("firsts"), F.col("afters")
-    return (
-        squares.withColumns(parts)
-        .withColumns(spread)
-        .withColumn("firsts", F.array(*first_keys))
-        .withColumn("afters", F.array(*(_key_after(key, square.bits) for key in first_keys)))
-        .select(
-            *squares.columns,
-            F.sort_array(F.array_except(firsts, afters)).alias("starts"),
-            F.sort_array(F.array_except(afters, F.concat(firsts, F.lit([None])))).alias("stops"),
-        )
+    keys = squares.withColumns(parts).withColumns(spread).withColumns(
+        {
+            "firsts": F.array(*first_keys),
+            "afters": F.array(*(_key_after(key, square.bits) for key in first_keys)),
+        }
     )
+    runs = {
+        "starts": F.sort_array(F.array_except("firsts", "afters")),
+        "stops": F.sort_array(F.array_except("afters", F.concat("firsts", F.lit([None])))),
+    }
+    return with_pinned(keys, runs).select(*squares.columns, *runs)
 
 
 def block_ranges(probes: DataFrame) -> DataFrame:

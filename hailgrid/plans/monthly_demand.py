@@ -83,10 +83,6 @@ def write_demand(
     return DemandOutput(output.read(months), {"stage_counts": stages})
 
 
-def _months_of(files: CsvFiles) -> list[str]:
-    return file_months(files.headers.select(month_of_file().alias("file_month")).dropna())
-
-
 def write_demand_of_files(
     files: CsvFiles,
     folder: str,
@@ -94,7 +90,7 @@ def write_demand_of_files(
     settings: DemandSettings = demand.DEFAULTS,
 ) -> DemandOutput:
     """Write the demand of CSV files by the month in their names, and report unreadable files."""
-    months = _months_of(files) if months is None else months
+    months = files.months() if months is None else months
     output = write_demand(deliveries.canonical_trips(files), folder, months, settings)
     unreadable = deliveries.unreadable_files(files.where(month_of_file().isin(list(months))))
     report = _file_report(unreadable, folder, "unreadable_files")
@@ -120,5 +116,5 @@ def run_demand(
         return write_demand_of_files(CsvFiles.from_folder(spark, source, months), folder, months, job.settings)
     files = CsvFiles.from_folder(spark, source, months, [layout.fleet for layout in job.layouts])
     if months is None:
-        months = _months_of(files.where(fleet_of_file().isin([layout.fleet for layout in job.leading])))
+        months = files.where(fleet_of_file().isin([layout.fleet for layout in job.leading])).months()
     return write_demand_of_files(files, folder, months, job.settings)

@@ -58,4 +58,5 @@ def stream_score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     train = read_demand_year(spark, data_dir, TRAIN_YEAR)
     forest = stored_forest(train, scratch_folder(spark, "forest"), COUNT_FOREST)
     job = DemandScoring(spark, scratch_folder(spark, "scoring"), forest)
-    return job.catch_up(of_years(stream_table(spark, data_dir, "demand_archive"), TEST_YEAR)).result()
+    arriving = of_years(stream_table(spark, data_dir, "demand_archive"), TEST_YEAR)
+    return job.catch_up(arriving).result().drop("file_year")

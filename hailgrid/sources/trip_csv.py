@@ -98,6 +98,11 @@ class CsvFiles:
         headers = splits.rows.where(F.col("split_start") == 0).select("file_path", "header")
         return cls(headers, lines.where(F.col("line_no") > 1))
 
+    def months(self) -> list[str]:
+        """The distinct months in the names of the files that have a header, ascending."""
+        months = self.headers.select(month_of_file().alias("month")).dropna().distinct()
+        return sorted(row.month for row in months.collect())
+
     def where(self, file_test: Column) -> CsvFiles:
         """The files whose ``file_path`` passes a test."""
         return CsvFiles(self.headers.where(file_test), self.lines.where(file_test))
