@@ -75,7 +75,7 @@ def bucket_hour(tf: Column) -> Column:
     return (tf % HOURS_PER_DAY).cast("int")
 
 
-def is_holiday(year: Column, day: Column, holidays: Holidays = HOLIDAYS) -> Column:
+def _is_listed(year: Column, day: Column, holidays: Holidays) -> Column:
     """Whether ``day`` is in the list of its year. A year without a list has no holidays."""
     listed = F.lit(False)
     for listed_year, days in holidays.items():
@@ -83,13 +83,18 @@ def is_holiday(year: Column, day: Column, holidays: Holidays = HOLIDAYS) -> Colu
     return F.coalesce(listed, F.lit(False))
 
 
+def falls_on_holiday(ts: Column, holidays: Holidays = HOLIDAYS) -> Column:
+    """Whether a date or time is on a calendar holiday."""
+    return _is_listed(F.year(ts), F.dayofyear(ts), holidays)
+
+
 def bucket_holiday_flag(year: Column, tf: Column, holidays: Holidays = HOLIDAYS) -> Column:
     """The demand model's ``is_holiday``: 1 if ``tf % 365`` is in the year's list, else 0.
 
     The model compares hours with a list of days, so this flag does not follow the calendar.
-    Pass a day of the year to :func:`is_holiday` for one that does.
+    :func:`falls_on_holiday` does.
     """
-    return is_holiday(year, tf % DAYS_PER_CYCLE, holidays).cast("int")
+    return _is_listed(year, tf % DAYS_PER_CYCLE, holidays).cast("int")
 
 
 def iso_weekday(ts: Column) -> Column:
@@ -100,3 +105,8 @@ def iso_weekday(ts: Column) -> Column:
 def year_month(ts: Column) -> Column:
     """A time's month as ``yyyy-MM``."""
     return F.substring_index(ts.cast("date").cast("string"), "-", 2)
+
+
+def month_of_hour(hours: Column) -> Column:
+    """The month of an :func:`epoch_hour` as ``yyyy-MM``."""
+    return year_month(time_of_hour(hours))

@@ -30,12 +30,22 @@ def _spread(index: Column) -> Column:
     return index
 
 
+def _gather_half(half: Column) -> Column:
+    """Move bit ``2 * i`` of the lowest 32 to bit ``i`` and drop all other bits."""
+    half_mask, moved = (1 << AXIS_BITS) - 1, 0
+    index = half.bitwiseAND(Y_MASK & half_mask)
+    for width in (1, 2, 4, 8):
+        # The product lays a shifted copy into the gaps. Unlike a shift and an OR it names its
+        # input once, so the expression does not double with every step.
+        moved += width
+        index = (index * (1 + (1 << width))).bitwiseAND((_lanes(2 * width) & half_mask) << moved)
+    return F.shiftright(index, moved)
+
+
 def _gather(key: Column) -> Column:
-    """Move bit ``2 * i`` to bit ``i`` and drop the odd bits."""
-    index = key.bitwiseAND(Y_MASK)
-    for width in (1, 2, 4, 8, 16):
-        index = index.bitwiseOR(F.shiftright(index, width)).bitwiseAND(_lanes(2 * width))
-    return index
+    """Move bit ``2 * i`` to bit ``i`` and drop the odd bits. Halves keep products from overflow."""
+    high = _gather_half(F.shiftright(key, AXIS_BITS))
+    return F.shiftleft(high, AXIS_BITS // 2).bitwiseOR(_gather_half(key))
 
 
 def x_part(x: Column) -> Column:

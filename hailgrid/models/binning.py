@@ -1,0 +1,75 @@
+"""Feature bins, which bound the work of a forest however many demand rows there are.
+
+A tree only ever splits a feature between two of a few bins. Rows that share all six bins, a
+*pattern*, can't be told apart by any tree. So the forest learns from one weighted row per pattern
+and predicts once per pattern, and the rows themselves cost only an aggregation or a lookup.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hailgrid.models.features import FEATURES, feature_values
+from hailgrid.runtime.skew import with_running_totals
+
+_BIN_BITS = 5
+N_BINS = 1 << _BIN_BITS
+
+# Most bins go where the rows are. This share is spread over the distinct values instead, so that
+# a feature with one dominant value keeps several bins and is not mistaken for a categorical one.
+_SHARE_BY_VALUES = 0.25
+
+
+@dataclass(frozen=True)
+class FeatureBins:
+    """For each feature, the least training value of each of its bins, ascending."""
+
+    edges: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> FeatureBins:
+        """Cut each feature at its exact quantiles. One with few values gets a bin for each."""
+        counts = feature_values(rows, FEATURES).groupBy("feature", "value").agg(
+            F.count("*").alias("rows"), F.lit(1).alias("values")
+        )
+        ranked = with_running_totals(counts, "value", ["rows", "values"], ["feature"])
+        by_rows, by_values = (
+            (F.col(f"{n}_up_to") - F.col(n) / 2) / F.col(f"{n}_total") for n in ("rows", "values")
+        )
+        quantile = (1 - _SHARE_BY_VALUES) * by_rows + _SHARE_BY_VALUES * by_values
+        place = F.when(F.col("values_total") > N_BINS, quantile).otherwise(by_values)
+        bins = ranked.groupBy("feature", F.floor(place * N_BINS)).agg(F.min("value").alias("edge"))
+        found = bins.collect()
+        if not found:
+            raise ValueError("there are no complete demand rows to train on")
+        return cls({name: sorted(b.edge for b in found if b.feature == name) for name in FEATURES})
+
+    def with_pattern(self, rows: DataFrame) -> DataFrame:
+        """Add ``pattern``: the numbers of a row's six bins, packed into one bigint.
+
+        A value beyond those seen in training falls into the first or the last bin.
+        """
+        buckets = [f"_{name}_bucket" for name in FEATURES]
+        bucketizer = Bucketizer(
+            splitsArray=[[-math.inf, *self.edges[name], math.inf] for name in FEATURES],
+            inputCols=list(FEATURES),
+            outputCols=buckets,
+        )
+        pattern = sum(
+            F.shiftleft(F.greatest(F.col(bucket).cast("long") - 1, F.lit(0)), place * _BIN_BITS)
+            for place, bucket in enumerate(buckets)
+        )
+        return bucketizer.transform(rows).select(*rows.columns, pattern.alias("pattern"))
+
+    def with_features(self, patterns: DataFrame) -> DataFrame:
+        """Add the six feature values that stand for each ``pattern``."""
+        values = {}
+        for place, name in enumerate(FEATURES):
+            bin_no = F.shiftright("pattern", place * _BIN_BITS).bitwiseAND(N_BINS - 1)
+            values[name] = F.get(F.lit(self.edges[name]), bin_no.cast("int"))
+        return patterns.withColumns(values)

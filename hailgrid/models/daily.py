@@ -34,7 +34,7 @@ def _inputs() -> dict[str, Column]:
     level = mean_of_last(_WEEKS_OF_HISTORY * DAYS_PER_WEEK)
     weeks_back = [F.lag("pickups", DAYS_PER_WEEK * (i + 1), 0).over(days) for i in range(_WEEKS_OF_HISTORY)]
     flags = {f"weekday_{day}": clock.iso_weekday(date) == day for day in range(1, DAYS_PER_WEEK + 1)}
-    flags["holiday"] = clock.is_holiday(F.year(date), F.dayofyear(date))
+    flags["holiday"] = clock.falls_on_holiday(date)
     return {
         "day_before": F.lag("pickups", 1, 0).over(days),
         "week_before": weeks_back[0],

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock, sphere
-from hailgrid.functions.clock import HOLIDAYS, Holidays
 from hailgrid.runtime.session import small_table
 from hailgrid.runtime.skew import join_lookup, with_running_totals
 from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot
@@ -35,21 +34,24 @@ def of_years(demand: DataFrame, *years: int) -> DataFrame:
     return demand.where(F.col("file_year").isin(*years))
 
 
-def with_calendar(demand: DataFrame, holidays: Holidays = HOLIDAYS) -> DataFrame:
-    """Add the features ``day``, ``hour`` and ``is_holiday``, which all come from ``tf``."""
+def with_calendar(demand: DataFrame, true_dates: bool = False) -> DataFrame:
+    """Add the features ``day``, ``hour`` and ``is_holiday``, which all come from ``tf``.
+
+    With ``true_dates``, ``tf`` must be plain hours since 1970, and holidays follow the calendar.
+    """
     tf = F.col("tf")
+    if true_dates:
+        holiday = clock.falls_on_holiday(clock.time_of_hour(tf)).cast("int")
+    else:
+        holiday = clock.bucket_holiday_flag(F.col("file_year"), tf)
     return demand.withColumns(
-        {
-            "day": clock.bucket_day(tf),
-            "hour": clock.bucket_hour(tf),
-            "is_holiday": clock.bucket_holiday_flag(F.col("file_year"), tf, holidays),
-        }
+        {"day": clock.bucket_day(tf), "hour": clock.bucket_hour(tf), "is_holiday": holiday}
     )
 
 
-def model_rows(demand: DataFrame, holidays: Holidays = HOLIDAYS) -> DataFrame:
+def model_rows(demand: DataFrame, true_dates: bool = False) -> DataFrame:
     """The complete demand rows, with all six features."""
-    return with_calendar(demand.where(is_complete()), holidays)
+    return with_calendar(demand.where(is_complete()), true_dates)
 
 
 def assembler() -> VectorAssembler:
@@ -105,13 +107,17 @@ def compare_labels(rows: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame
     )
 
 
+def feature_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One ``feature, value`` row for each row and column, with the values widened to double."""
+    widened = rows.withColumns({name: F.col(name).cast("double") for name in columns})
+    return widened.unpivot(list(keep), list(columns), "feature", "value")
+
+
 def _value_counts(rows: DataFrame, columns: Sequence[str], years: tuple[int, int]) -> DataFrame:
     """``feature, value, n_train, n_test``: how often each column has each value in two years."""
     in_train, in_test = (F.col("file_year") == year for year in years)
     return (
-        of_years(rows, *years)
-        .withColumns({name: F.col(name).cast("double") for name in columns})
-        .unpivot("file_year", list(columns), "feature", "value")
+        feature_values(of_years(rows, *years), columns, "file_year")
         .groupBy("feature", "value")
         .agg(F.count_if(in_train).alias("n_train"), F.count_if(in_test).alias("n_test"))
     )
@@ -155,13 +161,10 @@ def categorical_report(
 
 
 def drift_report(rows: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
-    """For each feature and ``p_cnt``: its two yearly means and exact Kolmogorov-Smirnov distance."""
+    """For each feature and ``p_cnt``: its yearly means and exact Kolmogorov-Smirnov distance."""
     columns, sizes = (*FEATURES, "p_cnt"), ("n_train", "n_test")
-    counts = snapshot(
-        _value_counts(rows, columns, years), **{n: F.sum(n) / len(columns) for n in sizes}
-    )
-    running = with_running_totals(counts.rows, "value", {f"{n}_up_to": n for n in sizes}, ["feature"])
-    train_share, test_share = (F.try_divide(f"{n}_up_to", F.lit(counts.totals[n] or 0)) for n in sizes)
+    running = with_running_totals(_value_counts(rows, columns, years), "value", sizes, ["feature"])
+    train_share, test_share = (F.try_divide(f"{n}_up_to", f"{n}_total") for n in sizes)
     report = running.groupBy("feature").agg(
         *(
             F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n)).alias(f"mean_{year}")

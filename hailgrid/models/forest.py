@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 from typing import Any, Literal
 
@@ -11,15 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.models import features
+from hailgrid.models.binning import N_BINS, FeatureBins
 from hailgrid.models.features import FEATURES, MAX_CATEGORIES
 from hailgrid.runtime.session import small_table
-from hailgrid.runtime.snapshots import snapshot
+from hailgrid.runtime.skew import join_lookup, shuffle_width
+from hailgrid.runtime.snapshots import Snapshot, snapshot
 from hailgrid.sources.files import SharedPath
 
 Target = Literal["rank", "count"]
 
 # Every task sends statistics for every open tree node, so tiny tasks cost more than they save.
-_MIN_ROWS_PER_TASK = 5_000
+_PATTERNS_PER_TASK = 5_000
+
+# A tree's bootstrap takes or leaves a weighted row as a whole. Patterns with more than this share
+# of all rows are therefore cut into several, so that no tree misses a large part of the data.
+_MAX_ROW_SHARE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -30,7 +37,8 @@ class ForestSettings:
         target: ``rank`` predicts the frequency rank of ``p_cnt`` within its own year, so errors
             are in ranks. ``count`` predicts ``p_cnt`` itself and is the one for real forecasts.
         max_categories: features with at most this many training values are categorical.
-        seed: the same seed gives the same forest on the same rows, partitioned alike.
+        seed: the same seed and shuffle width give the same forest on the same rows in any order.
+        true_dates: read ``tf`` as plain hours since 1970 and flag holidays by the calendar.
     """
 
     target: Target = "rank"
@@ -38,6 +46,7 @@ class ForestSettings:
     max_depth: int = 5
     max_categories: int = MAX_CATEGORIES
     seed: int = 42
+    true_dates: bool = False
 
     def __post_init__(self) -> None:
         if self.target not in ("rank", "count"):
@@ -55,15 +64,28 @@ def with_labels(rows: DataFrame, target: Target) -> DataFrame:
     return rows.withColumn("label", F.col("p_cnt").cast("double"))
 
 
+def _spread_in_order(rows: DataFrame, patterns: Snapshot) -> DataFrame:
+    """Rows over enough tasks for so many patterns, in an order that a retried task repeats.
+
+    Neighbouring patterns take the same way through a tree, so the order also makes trees fast.
+    """
+    wanted = math.ceil(patterns.n_rows / _PATTERNS_PER_TASK)
+    n_tasks = max(1, min(wanted, shuffle_width(rows.sparkSession)))
+    return rows.repartition(n_tasks, "pattern").sortWithinPartitions("pattern")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled features, checkpointed: a lost executor re-reads the same rows in the same order.
+    """Demand rows reduced to their feature patterns.
 
     Attributes:
+        patterns: the six features, the mean ``label`` of the rows and their number as ``weight``.
+            A split removes as much variance from these as from the rows themselves.
         ranks: which ``p_cnt`` each label stands for, or ``None`` if labels are counts.
     """
 
-    rows: DataFrame
+    bins: FeatureBins
+    patterns: DataFrame
     n_rows: int
     mean_label: float
     ranks: DataFrame | None
@@ -71,41 +93,53 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, target: Target) -> TrainingSet:
         """Prepare :func:`features.model_rows` for training."""
+        bins = FeatureBins.fit(rows)
         ranks = snapshot(features.label_ranks(rows)) if target == "rank" else None
         labelled = features.with_rank_labels(rows, ranks) if ranks else with_labels(rows, target)
-        stored = snapshot(labelled.select(*FEATURES, "label"), mean=F.avg("label"))
-        if not stored.n_rows:
-            raise ValueError("there are no complete demand rows to train on")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, stored.n_rows // _MIN_ROWS_PER_TASK)
-        spread = stored.rows
-        if spread.rdd.getNumPartitions() < tasks:
-            spread = spread.repartition(tasks)
-        return cls(spread, stored.n_rows, stored.totals["mean"], ranks and ranks.rows)
+        n, label_sum = F.col("n"), F.col("label_sum")
+        totals = snapshot(
+            bins.with_pattern(labelled)
+            .groupBy("pattern")
+            .agg(F.count("*").alias("n"), F.sum("label").alias("label_sum")),
+            rows=F.sum(n),
+            mean=F.sum(label_sum) / F.sum(n),
+        )
+        n_rows, mean_label = totals.totals["rows"], totals.totals["mean"]
+        n_pieces = F.ceil(n / max(1.0, n_rows * _MAX_ROW_SHARE))
+        pieces = totals.rows.withColumn("piece", F.explode(F.sequence(F.lit(1), n_pieces))).select(
+            "pattern", (label_sum / n).alias("label"), (n / n_pieces).alias("weight")
+        )
+        patterns = bins.with_features(_spread_in_order(pieces, totals))
+        return cls(bins, patterns, n_rows, mean_label, ranks and ranks.rows)
 
 
 @dataclass(frozen=True)
 class DemandForest:
-    """A trained forest together with its category and label mappings."""
+    """A trained forest together with its bins and its category and label mappings."""
 
     settings: ForestSettings
+    bins: FeatureBins
     pipeline: PipelineModel
     n_train: int
     ranks: DataFrame | None
 
     @classmethod
-    def fit(cls, rows: DataFrame | TrainingSet, settings: ForestSettings = RANK_FOREST) -> DemandForest:
+    def fit(
+        cls, rows: DataFrame | TrainingSet, settings: ForestSettings = RANK_FOREST
+    ) -> DemandForest:
         """Train on :func:`features.model_rows`, or on a set prepared for the same target."""
         training = rows if isinstance(rows, TrainingSet) else TrainingSet.of(rows, settings.target)
         indexer = features.category_indexer(settings.max_categories)
         forest = RandomForestRegressor(
             featuresCol=indexer.getOutputCol(),
+            weightCol="weight",
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
+            maxBins=N_BINS,
             seed=settings.seed,
         )
-        pipeline = Pipeline(stages=[features.assembler(), indexer, forest]).fit(training.rows)
-        return cls(settings, pipeline, training.n_rows, training.ranks)
+        pipeline = Pipeline(stages=[features.assembler(), indexer, forest]).fit(training.patterns)
+        return cls(settings, training.bins, pipeline, training.n_rows, training.ranks)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DemandForest:
@@ -113,8 +147,13 @@ class DemandForest:
         path = SharedPath(spark, folder)
         about = (path / "forest.json").read_json()
         settings = ForestSettings(**about["settings"])
-        ranks = spark.read.parquet((path / "label_ranks").uri) if settings.target == "rank" else None
-        return cls(settings, PipelineModel.load((path / "pipeline").uri), about["n_train"], ranks)
+        return cls(
+            settings,
+            FeatureBins((path / "bins.json").read_json()),
+            PipelineModel.load((path / "pipeline").uri),
+            about["n_train"],
+            spark.read.parquet((path / "label_ranks").uri) if settings.target == "rank" else None,
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the forest in a new folder, which appears only once it is complete."""
@@ -122,6 +161,7 @@ class DemandForest:
             self.pipeline.save((staged / "pipeline").uri)
             if self.ranks is not None:
                 self.ranks.write.parquet((staged / "label_ranks").uri)
+            (staged / "bins.json").write_json(self.bins.edges)
             (staged / "forest.json").write_json(self.summary())
 
     @property
@@ -129,8 +169,12 @@ class DemandForest:
         return self.pipeline.stages[-1]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to a batch or a stream of rows that have the features."""
-        return self.pipeline.transform(rows).select(*rows.columns, "prediction")
+        """Add ``prediction`` to rows that have the features. Each pattern is predicted once."""
+        keyed = self.bins.with_pattern(rows)
+        distinct = snapshot(keyed.select("pattern").distinct())
+        patterns = self.bins.with_features(_spread_in_order(distinct.rows, distinct))
+        predictions = snapshot(self.pipeline.transform(patterns).select("pattern", "prediction"))
+        return join_lookup(keyed, predictions, ["pattern"]).select(*rows.columns, "prediction")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the variance that the forest's splits remove."""

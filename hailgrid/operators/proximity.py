@@ -33,6 +33,11 @@ _CATCHMENT_CUBE_M = 256.0
 _CATCHMENT_CUBE_GROWTH = 16.0
 _CUBES_PER_RADIUS = 4
 
+# Small cubes leave few stands contending for a pickup. Where more than this many stands are near
+# one cube, they are searched like any other crowd of points.
+_CUBES_PER_REACH = 6
+_MAX_CONTENDERS = 256
+
 
 def locate(points: DataFrame, *keep: str) -> DataFrame:
     """Some columns of the rows with a usable ``lat, lon``, and that position in space as ``at``."""
@@ -186,40 +191,47 @@ def catchment_counts(stands: DataFrame, trips: DataFrame) -> DataFrame:
     return stands.select("stand_id").join(counts, "stand_id", "left").fillna(0)
 
 
-def _contenders(stands: DataFrame, reach_m: float, side: float) -> DataFrame:
-    """``cube, stand`` rows for the stands that may be the nearest to some position in a cube."""
-    low, high = _cube_corners(side)
-    least = sphere.chord_to_box(F.col("at"), low, high)
+def _contenders(stands: DataFrame, reach_m: float, side: float) -> Snapshot:
+    """``cube, stand_id, stand_at`` for the stands that may be the nearest somewhere in a cube.
+
+    The total ``most_near`` bounds the number of contenders in any cube.
+    """
+    least = sphere.chord_to_box(F.col("at"), *_cube_corners(side))
     near = _with_cubes_in_reach(stands, F.lit(reach_m), side).withColumn("least", least)
     # No position in a cube is further from its closest stand than this.
-    sure = near.groupBy("cube").agg((F.min("least") + side * math.sqrt(3) + _SLACK_M).alias("sure"))
-    contending = near.join(sure, "cube").where(F.col("least") <= F.col("sure"))
-    return contending.select("cube", F.struct("stand_id", "at").alias("stand"))
-
-
-def _nearest_of_few(pickups: DataFrame, contenders: Snapshot, side: float) -> DataFrame:
-    """Assign pickups with a small register: each is settled where it is read, without a shuffle."""
-    lists = contenders.rows.groupBy("cube").agg(F.collect_list("stand").alias("stands"))
-    ranked = F.transform(
-        "stands",
-        lambda stand: F.struct(
-            sphere.chord(F.col("at"), stand["at"]).alias("chord"), stand["stand_id"].alias("stand_id")
-        ),
+    furthest = F.min("least") + side * math.sqrt(3) + _SLACK_M
+    cubes = near.groupBy("cube").agg(furthest.alias("furthest"), F.count("*").alias("n_near"))
+    contending = near.join(cubes, "cube").where(F.col("least") <= F.col("furthest"))
+    contenders = snapshot(
+        contending.select("cube", "stand_id", F.col("at").alias("stand_at"), "n_near"),
+        most_near=F.coalesce(F.max("n_near"), F.lit(0)),
     )
+    return contenders.select("cube", "stand_id", "stand_at")
+
+
+def _nearest_of_few(pickups: DataFrame, contenders: DataFrame, side: float) -> DataFrame:
+    """Give each pickup to the contender of its cube that no other beats, without a shuffle."""
+    rivals = contenders.toDF("rival_cube", "rival_id", "rival_at")
+    chord, rival_chord = F.col("chord"), sphere.chord(F.col("at"), F.col("rival_at"))
+    wins_tie = (rival_chord == chord) & (F.col("rival_id") < F.col("stand_id"))
+    beaten = (F.col("rival_cube") == F.col("cube")) & ((rival_chord < chord) | wins_tie)
     return (
         pickups.withColumn("cube", sphere.cube_of(F.col("at"), side))
-        .join(F.broadcast(lists), "cube")
-        .select(F.inline(F.array(F.array_min(ranked))))
-        .select("stand_id", sphere.arc_of_chord(F.col("chord")).alias("distance"), F.lit(1).alias("n"))
+        .join(F.broadcast(contenders), "cube", "left")
+        .withColumn("chord", sphere.chord(F.col("at"), F.col("stand_at")))
+        .join(F.broadcast(rivals), beaten, "left_anti")
+        .select("stand_id", sphere.arc_of_chord(chord).alias("distance"), F.lit(1).alias("n"))
     )
 
 
 def _nearest_of_many(pickups: DataFrame, stands: DataFrame, reach_m: float) -> DataFrame:
     """Assign pickups with a register of any size, searching once per distinct position."""
-    positions = pickups.groupBy("at").agg(F.count("*").alias("n"))
-    probes = positions.select(F.struct("at", "n").alias("probe_id"), "at")
-    matches = nearest_neighbors(probes, stands.withColumnRenamed("stand_id", "point_id"), 1, reach_m)
-    return matches.select(F.col("point_id").alias("stand_id"), "distance", "probe_id.n")
+    positions = checkpoint(pickups.groupBy("at").agg(F.count("*").alias("n")))
+    probes = positions.withColumn("probe_id", F.col("at"))
+    points = stands.withColumnRenamed("stand_id", "point_id")
+    matches = nearest_neighbors(probes.drop("n"), points, 1, reach_m)
+    assigned = probes.join(matches, "probe_id", "left")
+    return assigned.select(F.col("point_id").alias("stand_id"), "distance", "n")
 
 
 def nearest_stand_counts(
@@ -231,19 +243,19 @@ def nearest_stand_counts(
     """
     stands = locate(stands, "stand_id").groupBy("at").agg(F.min("stand_id").alias("stand_id"))
     pickups = trips.select(sphere.in_space(F.col("pickup_lat"), F.col("pickup_lon")).alias("at"))
-    side = max(reach_m, 1.0) / _CUBES_PER_RADIUS
-    contenders = snapshot(_contenders(stands, reach_m, side))
-    if fits_broadcast(contenders):
-        assigned = _nearest_of_few(pickups, contenders, side)
+    side = max(reach_m, 1.0) / _CUBES_PER_REACH
+    contenders = _contenders(stands, reach_m, side)
+    if fits_broadcast(contenders) and contenders.totals["most_near"] <= _MAX_CONTENDERS:
+        assigned = _nearest_of_few(pickups, contenders.rows, side)
     else:
         assigned = _nearest_of_many(pickups, stands, reach_m)
-    n = F.col("n")
-    return (
-        assigned.where(F.col("distance") <= reach_m)
-        .groupBy("stand_id")
-        .agg(
-            F.sum(n).alias("pickups"),
-            (F.sum(n * F.col("distance")) / F.sum(n)).alias("mean_distance_m"),
-            (F.sum(n) / trips.select(F.count("*")).scalar()).alias("pickup_share"),
-        )
+
+    n, distance = F.col("n"), F.col("distance")
+    totals = snapshot(
+        assigned.groupBy(F.when(distance <= reach_m, F.col("stand_id")).alias("stand_id")).agg(
+            F.sum(n).alias("pickups"), (F.sum(n * distance) / F.sum(n)).alias("mean_distance_m")
+        ),
+        trips=F.sum("pickups"),
     )
+    served = totals.rows.where(F.col("stand_id").isNotNull())
+    return served.withColumn("pickup_share", F.col("pickups") / (totals.totals["trips"] or 1))

@@ -36,17 +36,18 @@ def picked_up_in(trips: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def hourly_counts(
-    trips: DataFrame, precision: int = DEMAND_PRECISION, also: Sequence[Column] = ()
+    trips: DataFrame, precision: int = DEMAND_PRECISION, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``pickups``, ``dropoffs`` and any further aggregates per ``epoch_hour`` and ``cell_id``."""
+    """``pickups`` and ``dropoffs`` per ``epoch_hour``, ``cell_id`` and any further columns."""
     hour = clock.epoch_hour(F.col("ts")).alias("epoch_hour")
-    return ends_in_cells(trips, precision).groupBy(hour, "cell_id").agg(*count_ends(), *also)
+    return ends_in_cells(trips, precision).groupBy(hour, "cell_id", *by).agg(*count_ends())
 
 
 def hourly_pickups(trips: DataFrame, precision: int = DEMAND_PRECISION) -> DataFrame:
     """``pickups`` per ``epoch_hour`` and ``cell_id``."""
     hour = clock.epoch_hour(F.col("ts")).alias("epoch_hour")
-    return pickups_in_cells(trips, precision).groupBy(hour, "cell_id").agg(F.count("*").alias("pickups"))
+    pickups = pickups_in_cells(trips, precision)
+    return pickups.groupBy(hour, "cell_id").agg(F.count("*").alias("pickups"))
 
 
 def name_cell_hours(rows: DataFrame, precision: int = DEMAND_PRECISION) -> DataFrame:
@@ -201,9 +202,9 @@ def holiday_effect(
     trips: DataFrame, holidays: Holidays = HOLIDAYS, precision: int = DISTRICT_PRECISION
 ) -> DataFrame:
     """Per year and district: mean daily pickups on holidays and on other days, and their ratio."""
-    year = F.col("pickup_year")
-    daily = daily_pickups(trips, list(holidays), precision).withColumn("pickup_year", F.year("pickup_date"))
-    on_holiday = clock.is_holiday(year, F.dayofyear("pickup_date"), holidays)
+    year, date = F.col("pickup_year"), F.col("pickup_date")
+    daily = daily_pickups(trips, list(holidays), precision).withColumn("pickup_year", F.year(date))
+    on_holiday = clock.falls_on_holiday(date, holidays)
     n_holidays = F.coalesce(*(F.when(year == y, len(set(days))) for y, days in holidays.items()))
     n_days = F.coalesce(*(F.when(year == y, _days_in(y)) for y in holidays))
 

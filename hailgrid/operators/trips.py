@@ -1,5 +1,6 @@
 """Validating canonical trips, splitting them into their two ends, and auditing deliveries."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -119,6 +120,11 @@ def place_ends(ends: DataFrame, precision: int = DEMAND_PRECISION) -> DataFrame:
     return ends.withColumns({"tf": clock.hour_bucket(F.col("ts")), "cell": square.geohash})
 
 
+def of_months(trips: DataFrame, months: Iterable[str]) -> DataFrame:
+    """The trips that the files of some months brought."""
+    return trips.where(F.col("file_month").isin(list(months)))
+
+
 def file_months(trips: DataFrame) -> list[str]:
     """The distinct ``file_month`` values, ascending. There are twelve to a year."""
     return sorted(row.file_month for row in trips.select("file_month").distinct().collect())

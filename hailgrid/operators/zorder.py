@@ -150,12 +150,12 @@ def block_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
     )
     keys = records.where(F.col("zkey").isNotNull()).groupBy("zkey").agg(F.count("*").alias("n"))
     totals = with_running_totals(
-        readings.unionByName(keys, allowMissingColumns=True), "zkey", {"up_to": "n"}
+        readings.unionByName(keys, allowMissingColumns=True), "zkey", ["n"]
     )
-    signed = F.col("sign") * F.col("up_to")
+    signed = F.col("sign") * F.col("n_up_to")
     counts = (
         totals.where(F.col("reading").isNotNull())
-        .select("reading.*", "up_to")
+        .select("reading.*", "n_up_to")
         .groupBy(*place)
         .agg(
             F.sum(F.when(F.col("is_own"), signed)).alias("square_points"),

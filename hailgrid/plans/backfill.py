@@ -61,7 +61,7 @@ def backfill(
     for step in islice(batched(sorted(wanted.items() - finished.items()), months_per_step), max_steps):
         stamps = dict(step)
         rows = demand.demand_table(trips.where(month.isin(*stamps)), settings)
-        table.replace(table.manifest(), rows, stamps)
+        table.replace(rows, stamps)
         logger.info("rebuilt the demand of %s", ", ".join(stamps))
         rebuilt += stamps
     return rebuilt

@@ -37,10 +37,16 @@ class CellCountTable:
 
         A continuous feed keeps one ``load`` name and numbers its batches with ``sequence``.
         """
-        span = F.min("file_month").alias("first_file_month"), F.max("file_month").alias("last_file_month")
-        counts = name_cell_hours(hourly_counts(valid_trips(trips), also=span))
-        delta = counts.withColumn("month", clock.year_month(F.col("hour_start")))
-        return self._table.merge(delta, _add_up, load, sequence)
+        # The least and greatest string need a sort, so they are taken over counts, not trips.
+        counts = name_cell_hours(hourly_counts(valid_trips(trips), by=["file_month"]))
+        delta = counts.withColumns(
+            {
+                "month": clock.year_month(F.col("hour_start")),
+                "first_file_month": F.col("file_month"),
+                "last_file_month": F.col("file_month"),
+            }
+        )
+        return self._table.merge(_add_up(delta), _add_up, load, sequence)
 
     def applied_loads(self) -> list[str]:
         """The names of the loads in the table, oldest first."""

@@ -43,22 +43,27 @@ def _stage(path: SharedPath, build: Callable[[], DataFrame]) -> DataFrame:
     return path.spark.read.parquet(path.uri)
 
 
-def stored_forest(train: DataFrame, folder: str, settings: ForestSettings = RANK_FOREST) -> DemandForest:
-    """The forest in a folder, loaded back. If there is none, it is trained on demand rows first."""
+def ensure_forest(
+    train: DataFrame, folder: str, settings: ForestSettings = RANK_FOREST
+) -> DemandForest:
+    """The forest in a folder. If there is none, it is trained on demand rows and stored there."""
     spark = train.sparkSession
-    if not SharedPath(spark, folder).exists():
-        DemandForest.fit(features.model_rows(train), settings).save(spark, folder)
-    forest = DemandForest.load(spark, folder)
-    if forest.settings != settings:
-        raise ValueError(f"{folder} holds a forest with other settings: {forest.settings}")
+    if SharedPath(spark, folder).exists():
+        forest = DemandForest.load(spark, folder)
+        if forest.settings != settings:
+            raise ValueError(f"{folder} holds a forest with other settings: {forest.settings}")
+    else:
+        forest = DemandForest.fit(features.model_rows(train, settings.true_dates), settings)
+        forest.save(spark, folder)
     return forest
 
 
 def stored_predictions(forest: DemandForest, test: DataFrame, folder: str) -> DataFrame:
     """Every complete test row with its features, ``label`` and ``prediction``, as written."""
+    rows = features.model_rows(test, forest.settings.true_dates)
     return _stage(
         SharedPath(test.sparkSession, folder),
-        lambda: forest.score(with_labels(features.model_rows(test), forest.settings.target)),
+        lambda: forest.score(with_labels(rows, forest.settings.target)),
     )
 
 
@@ -79,7 +84,7 @@ def run_forecast(
     """
     root = SharedPath(train.sparkSession, folder)
     _stage(root / "incomplete_rows", lambda: train.unionByName(test).where(~features.is_complete()))
-    forest = stored_forest(train, (root / "model").uri, settings)
+    forest = ensure_forest(train, (root / "model").uri, settings)
     predictions = stored_predictions(forest, test, (root / "predictions").uri)
     summary = forest.summary()
     metrics = _stage(

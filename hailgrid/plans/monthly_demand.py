@@ -13,11 +13,10 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hailgrid.operators import deliveries, demand
 from hailgrid.operators.demand import DemandSettings
-from hailgrid.operators.trips import file_months
+from hailgrid.operators.trips import file_months, of_months
 from hailgrid.runtime.session import small_table
 from hailgrid.runtime.snapshots import checkpoint
 from hailgrid.sources.demand_csv import DemandFolders
@@ -32,7 +31,7 @@ class DemandJob:
     """Which trips make up a demand table.
 
     Attributes:
-        leading: the layouts whose months are run unless the caller names months.
+        leading: the layouts that decide which months there are.
         joining: further layouts that are pooled into those months.
     """
 
@@ -50,7 +49,12 @@ FLEETS_2014 = DemandJob((YELLOW_2014,), (GREEN,))
 FLEETS_2015 = DemandJob((YELLOW_2015,), (GREEN,))
 ALL_TRIPS = DemandJob(LAYOUTS)
 
-JOBS = {"green": GREEN_ALONE, "fleets-2014": FLEETS_2014, "fleets-2015": FLEETS_2015, "all": ALL_TRIPS}
+JOBS = {
+    "green": GREEN_ALONE,
+    "fleets-2014": FLEETS_2014,
+    "fleets-2015": FLEETS_2015,
+    "all": ALL_TRIPS,
+}
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,7 @@ def write_demand(
     spark, months = trips.sparkSession, sorted(set(months))
     output = DemandFolders(spark, folder)
     output.check_unwritten(months)
-    counts = demand.bucket_counts(trips.where(F.col("file_month").isin(months)), settings)
+    counts = demand.bucket_counts(of_months(trips, months), settings)
     history = checkpoint(demand.with_dropoff_history(counts, settings))
     output.write(demand.demand_rows(history, settings), months, demand.latest_first())
 
@@ -97,6 +101,13 @@ def write_demand_of_files(
     return replace(output, reports={**output.reports, "unreadable_files": report})
 
 
+def _months_to_run(found: list[str], asked: Sequence[str] | None, source: str) -> Sequence[str]:
+    """A month that has not been delivered is an error: its empty folder would block a later run."""
+    if missing := sorted(set(asked or ()) - set(found)):
+        raise FileNotFoundError(f"{source} has no trips for {', '.join(missing)}")
+    return found if asked is None else asked
+
+
 def run_demand(
     spark: SparkSession,
     job: DemandJob,
@@ -110,11 +121,15 @@ def run_demand(
     CSV files are chosen by fleet and month alone: each file's own header tells its layout.
     """
     if input_format == "tables":
-        months = file_months(read_trips(spark, source, job.leading)) if months is None else months
-        return write_demand(read_trips(spark, source, job.layouts), folder, months, job.settings)
+        leading = read_trips(spark, source, job.leading)
+        found = file_months(leading if months is None else of_months(leading, months))
+        trips = read_trips(spark, source, job.layouts)
+        return write_demand(trips, folder, _months_to_run(found, months, source), job.settings)
+
     if job.leading == LAYOUTS:
-        return write_demand_of_files(CsvFiles.from_folder(spark, source, months), folder, months, job.settings)
-    files = CsvFiles.from_folder(spark, source, months, [layout.fleet for layout in job.layouts])
-    if months is None:
-        months = files.where(fleet_of_file().isin([layout.fleet for layout in job.leading])).months()
-    return write_demand_of_files(files, folder, months, job.settings)
+        files = CsvFiles.from_folder(spark, source, months)
+        found = files.months()
+    else:
+        files = CsvFiles.from_folder(spark, source, months, [each.fleet for each in job.layouts])
+        found = files.where(fleet_of_file().isin([each.fleet for each in job.leading])).months()
+    return write_demand_of_files(files, folder, _months_to_run(found, months, source), job.settings)

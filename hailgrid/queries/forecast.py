@@ -43,6 +43,12 @@ def _scored(spark: SparkSession, data_dir: str, settings: ForestSettings) -> Dat
     return forest.score(with_labels(_rows(spark, data_dir, TEST_YEAR), settings.target))
 
 
+def _reloaded_forest(spark: SparkSession, data_dir: str) -> DemandForest:
+    folder = scratch_folder(spark, "forest")
+    forecasting.ensure_forest(_archive(spark, data_dir, TRAIN_YEAR), folder)
+    return DemandForest.load(spark, folder)
+
+
 def day_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive row's place in the seven-day cycle."""
     return _calendar_feature(spark, data_dir, "day")
@@ -137,14 +143,12 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the demand forest, and report from the stored copy which features it relies on."""
-    train = _archive(spark, data_dir, TRAIN_YEAR)
-    return forecasting.stored_forest(train, scratch_folder(spark, "forest")).importances(spark)
+    return _reloaded_forest(spark, data_dir).importances(spark)
 
 
 def forest_score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the demand forest, and write the stored copy's prediction for every test row."""
-    train, test = (_archive(spark, data_dir, year) for year in YEARS)
-    forest = forecasting.stored_forest(train, scratch_folder(spark, "forest"))
+    forest, test = _reloaded_forest(spark, data_dir), _archive(spark, data_dir, TEST_YEAR)
     scored = forecasting.stored_predictions(forest, test, scratch_folder(spark, "predictions"))
     return scored.select(*DEMAND_COLUMNS, "label", "prediction")
 

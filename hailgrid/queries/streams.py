@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.models.features import TEST_YEAR, TRAIN_YEAR, of_years
-from hailgrid.models.forest import COUNT_FOREST
-from hailgrid.plans.forecasting import read_demand_year, stored_forest
+from hailgrid.models.forest import COUNT_FOREST, DemandForest
+from hailgrid.plans.forecasting import ensure_forest, read_demand_year
 from hailgrid.runtime.session import scratch_folder
 from hailgrid.sources.tables import stream_table, stream_trips
 from hailgrid.streaming.activity import BusySpells, SuppliedPickups
@@ -55,8 +55,8 @@ def stream_supplied_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test year's rows, scored on arrival by a count forest that was stored beforehand."""
-    train = read_demand_year(spark, data_dir, TRAIN_YEAR)
-    forest = stored_forest(train, scratch_folder(spark, "forest"), COUNT_FOREST)
-    job = DemandScoring(spark, scratch_folder(spark, "scoring"), forest)
+    model = scratch_folder(spark, "forest")
+    ensure_forest(read_demand_year(spark, data_dir, TRAIN_YEAR), model, COUNT_FOREST)
+    job = DemandScoring(spark, scratch_folder(spark, "scoring"), DemandForest.load(spark, model))
     arriving = of_years(stream_table(spark, data_dir, "demand_archive"), TEST_YEAR)
     return job.catch_up(arriving).result().drop("file_year")

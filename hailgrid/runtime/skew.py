@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot
+from hailgrid.runtime.snapshots import Snapshot, snapshot
 
 # The largest lookup, in measured bytes, that is sent to every executor.
 BROADCAST_SETTING = "spark.hailgrid.broadcastBytes"
@@ -72,28 +72,37 @@ def join_lookup(
 
 
 def with_running_totals(
-    rows: DataFrame, order: str, totals: dict[str, str], by: Sequence[str] = ()
+    rows: DataFrame, order: str, counts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each ``{name: column}``, the column's sum over rows with ``order`` at most as great.
+    """Add ``<count>_up_to`` and ``<count>_total`` for each of some columns, within ``by`` groups.
 
-    A plain window would pass a whole group through one task. Here the numeric ``order`` column
-    is cut at its quantiles into slices; each slice is summed on its own and then lifted by the
-    slices before it. Aggregate first, so that no value of ``order`` has many rows.
+    The first sums the rows whose numeric ``order`` is at most as great, the second all rows.
+
+    A plain window would pass a whole group through one task. Here ``order`` is cut at its
+    quantiles into slices; each slice is summed on its own and then lifted by the slices before
+    it. Aggregate first, so that no value of ``order`` has many rows.
     """
-    rows = checkpoint(rows.withColumn("_position", F.col(order).cast("double")))
-    slices = shuffle_width(rows.sparkSession)
-    cuts = rows.approxQuantile("_position", [i / slices for i in range(slices)], 0.1 / slices)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    sliced = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice").transform(rows)
+    n_slices = shuffle_width(rows.sparkSession)
+    shares = [i / n_slices for i in range(n_slices)]
+    stored = snapshot(
+        rows.withColumn("_position", F.col(order).cast("double")),
+        cuts=F.percentile_approx("_position", shares, 10 * n_slices),
+    )
+    splits = sorted({-math.inf, 0.0, *(stored.totals["cuts"] or ()), math.inf})
+    slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
+    sliced = slicer.transform(stored.rows)
 
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*by).orderBy("_slice")
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lifts = sliced.groupBy(*by, "_slice").agg(
-        *(F.sum(F.sum(column)).over(earlier).alias(name) for name, column in totals.items())
+        *(F.sum(F.sum(count)).over(earlier).alias(f"{count}_up_to") for count in counts),
+        *(F.sum(F.sum(count)).over(whole).alias(f"{count}_total") for count in counts),
     )
     within = Window.partitionBy(*by, "_slice").orderBy(order)
     running = {
-        name: F.coalesce(name, F.lit(0)) + F.sum(column).over(within)
-        for name, column in totals.items()
+        f"{count}_up_to": F.coalesce(f"{count}_up_to", F.lit(0)) + F.sum(count).over(within)
+        for count in counts
     }
     lifted = join_lookup(sliced, snapshot(lifts), [*by, "_slice"])
     return lifted.withColumns(running).drop("_position", "_slice")

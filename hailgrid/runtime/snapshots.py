@@ -54,7 +54,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
+def snapshot(rows: DataFrame, /, **totals: Column) -> Snapshot:
     """Checkpoint rows, taking their size and the given aggregates in the same pass."""
     observation = Observation()
     stored = checkpoint(

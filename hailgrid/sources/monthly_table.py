@@ -41,6 +41,14 @@ class Manifest:
     stamps: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def has_applied(self, source: str, sequence: int) -> bool:
+        """Whether the notes record this or a later delivery of a source."""
+        return sequence <= self.notes.get(source, -1)
+
+    def next_stamps(self, months: Iterable[str]) -> dict[str, str]:
+        """Stamps that mark some months as changed by the next version."""
+        return dict.fromkeys(months, f"version {self.version + 1}")
+
 
 class MonthlyTable:
     """Rows with a fixed ``schema`` under ``folder``, kept by their string column ``month``."""
@@ -73,59 +81,74 @@ class MonthlyTable:
         paths = [(self._root / folders[month]).uri for month in sorted(wanted)]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def replace(
+    def _write(self, base: Manifest, rows: DataFrame) -> dict[str, str]:
+        """Write rows where no reader looks yet, and return the folder of each of their months."""
+        attempt = f"data/{base.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        typed = (F.col(column.name).cast(column.dataType) for column in self._schema)
+        filed = rows.select(*typed, F.col(self._month).alias(_FOLDER_COLUMN))
+        # Rebalancing gathers a month into few files but still splits a large one.
+        writer = filed.hint("rebalance", _FOLDER_COLUMN).write.partitionBy(_FOLDER_COLUMN)
+        writer.parquet((self._root / attempt).uri)
+        written = (self._root / attempt).partitions(_FOLDER_COLUMN)
+        return {month: f"{attempt}/{name}" for month, name in written.items()}
+
+    def _commit(
         self,
         base: Manifest,
-        rows: DataFrame,
+        written: Mapping[str, str],
         stamps: Mapping[str, str],
-        notes: Mapping[str, Any] | None = None,
+        notes: Mapping[str, Any],
     ) -> None:
-        """Make ``rows`` the content of the months in ``stamps``, leaving all other months alone.
-
-        ``base`` is the version on which the caller decided. If another writer has moved on since,
-        the commit fails with ``FileExistsError``.
-        """
-        attempt = f"data/{base.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
-        # Rebalancing gathers a month into few files but still splits a large one.
-        filed = typed.withColumn(_FOLDER_COLUMN, F.col(self._month)).hint("rebalance", _FOLDER_COLUMN)
-        filed.write.partitionBy(_FOLDER_COLUMN).parquet((self._root / attempt).uri)
+        """Publish the version after ``base``; ``FileExistsError`` if another writer already has."""
+        kept = {month: folder for month, folder in base.folders.items() if month not in stamps}
+        latest = Manifest(
+            base.version + 1, {**kept, **written}, {**base.stamps, **stamps}, {**base.notes, **notes}
+        )
+        self._manifest_path(latest.version).write_json(asdict(latest))
 
-        written = (self._root / attempt).partitions(_FOLDER_COLUMN)
+    def replace(self, rows: DataFrame, stamps: Mapping[str, str]) -> None:
+        """Make ``rows`` the content of the months in ``stamps``, leaving all other months alone."""
+        base = self.manifest()
+        written = self._write(base, rows)
         if stray := written.keys() - stamps.keys():
             raise ValueError(f"rows for months that are not being replaced: {sorted(stray)}")
-        folders = {month: path for month, path in base.folders.items() if month not in stamps}
-        folders |= {month: f"{attempt}/{name}" for month, name in written.items()}
-        latest = Manifest(base.version + 1, folders, {**base.stamps, **stamps}, {**base.notes, **(notes or {})})
-        self._manifest_path(latest.version).write_json(asdict(latest))
+        self._commit(base, written, stamps, {})
+
+    def overwrite(self, rows: DataFrame, notes: Mapping[str, Any]) -> None:
+        """Make ``rows`` the whole table, and commit some notes with them."""
+        base = self.manifest()
+        written = self._write(base, rows)
+        self._commit(base, written, base.next_stamps([*base.folders, *written]), notes)
 
     def merge(self, delta: DataFrame, combine: Transform, source: str, sequence: int = 0) -> bool:
         """Fold new rows into the months that they touch. Returns False for a replay.
 
-        ``combine`` reduces any mix of stored and new rows to the rows to store. A ``source``
-        numbers its deliveries upwards, and the last number applied is committed with the rows.
+        ``delta`` is what an empty table would store, and ``combine`` reduces the union of two such
+        tables to one. A ``source`` numbers its deliveries upwards, and the last number applied is
+        committed with the rows.
         """
         base = self.manifest()
-        if sequence <= base.notes.get(source, -1):
+        if base.has_applied(source, sequence):
             return False
-        new = snapshot(combine(delta), months=F.collect_set(self._month))
-        months, merged = new.totals["months"], new.rows
-        if base.folders.keys() & months:
-            merged = combine(self.read(months).unionByName(merged))
-        self.replace(base, merged, dict.fromkeys(months, str(base.version + 1)), {source: sequence})
+        if base.folders:
+            new = snapshot(delta.select(*self._schema.names), months=F.collect_set(self._month))
+            delta = combine(self.read(new.totals["months"]).unionByName(new.rows))
+        written = self._write(base, delta)
+        self._commit(base, written, base.next_stamps(written), {source: sequence})
         return True
 
     def refresh_from(self, source: MonthlyTable, derive: Transform) -> None:
         """Rebuild the months that have changed in ``source``; ``derive`` must keep months apart."""
-        base = self.manifest()
-        stale = dict(source.manifest().stamps.items() - base.stamps.items())
-        if stale:
-            self.replace(base, derive(source.read(stale)), stale)
+        if stale := dict(source.manifest().stamps.items() - self.manifest().stamps.items()):
+            self.replace(derive(source.read(stale)), stale)
 
     def superseded_folders(self) -> list[str]:
         """The month folders that the latest version does not use, for housekeeping to remove."""
-        latest = self.manifest()
-        data = self._root / "data"
-        attempts = [name for name in data.names() if int(name.partition("-")[0]) <= latest.version]
-        stored = {f"data/{attempt}/{name}" for attempt in attempts for name in (data / attempt).names()}
-        return [(self._root / folder).uri for folder in sorted(stored - set(latest.folders.values()))]
+        latest, data = self.manifest(), self._root / "data"
+        stored = {
+            f"data/{attempt}/{name}"
+            for attempt in data.names()
+            if int(attempt.partition("-")[0]) <= latest.version
+            for name in (data / attempt).names()
+        }
+        return [(self._root / folder).uri for folder in sorted(stored - {*latest.folders.values()})]

@@ -1,4 +1,4 @@
-"""Raw trip deliveries: CSV files named ``<fleet>_tripdata_<yyyy-MM>.csv``, each with its own header."""
+"""Raw deliveries: files named ``<fleet>_tripdata_<yyyy-MM>.csv``, each with its own header."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.runtime.skew import join_lookup
-from hailgrid.runtime.snapshots import snapshot
+from hailgrid.runtime.snapshots import checkpoint, snapshot
 
 _MONTH = r"\d{4}-(?:0[1-9]|1[0-2])"
 
@@ -32,13 +32,34 @@ def fleet_of_file() -> Column:
     return F.nullif(F.regexp_extract("file_path", r"([^/]*)_tripdata[^/]*\z", 1), F.lit(""))
 
 
+def _with_file_and_place(text: DataFrame) -> DataFrame:
+    """Text lines with their file and split. ``row_id`` rises by one from line to line of a split."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """``file_path, line_no, line_text``, from the lengths of the splits and without a shuffle."""
+    # Another read could split the files differently, for instance after the loss of an executor.
+    rows, split = checkpoint(_with_file_and_place(text)), ["file_path", "split_start"]
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = rows.groupBy(*split).agg((lines_so_far - F.max("row_id")).alias("shift"))
+    return join_lookup(rows, snapshot(shifts), split).select(
+        "file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """Any number of CSV files as text.
 
     Attributes:
         headers: ``file_path, header``, one row for each file that has a first line.
-        lines: ``file_path, line_no, line_text`` for the later lines.
+        lines: ``file_path, line_no, line_text`` for the later lines. They may repeat the header.
     """
 
     headers: DataFrame
@@ -58,45 +79,27 @@ class CsvFiles:
         root: str,
         months: Sequence[str] | None = None,
         fleets: Sequence[str] | None = None,
+        numbered: bool = False,
     ) -> CsvFiles:
         """The files at any depth under ``root``; others than the chosen ones are never opened.
 
-        Large files are read in splits by many tasks. A first pass notes each split's first line
-        and length, which gives the headers and lets the lines be numbered without a shuffle.
+        Large files are read in splits by many tasks. Numbering their lines takes a checkpoint of
+        the text, so ``line_no`` is null unless it is asked for.
         """
         prefix = "*" if fleets is None else "{" + ",".join(fleets) + "}_tripdata_"
         month = "*" if months is None else "{" + ",".join(map(check_month, months)) + "}"
-        text = spark.read.text(root, pathGlobFilter=f"{prefix}{month}.csv", recursiveFileLookup=True)
-        rows = text.select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
+        pattern = f"{prefix}{month}.csv"
+        text = spark.read.text(root, pathGlobFilter=pattern, recursiveFileLookup=True)
+        if numbered:
+            return cls.from_lines(_numbered_lines(text))
+        headers = (
+            _with_file_and_place(text.where(F.col("_metadata.file_block_start") == 0))
+            .groupBy("file_path")
+            .agg(F.min_by("line_text", "row_id").alias("header"))
         )
-        return cls._number_lines(rows)
-
-    @classmethod
-    def _number_lines(cls, rows: DataFrame) -> CsvFiles:
-        split = ["file_path", "split_start"]
-        up_to_here = Window.partitionBy("file_path").orderBy("split_start")
-        splits = snapshot(
-            rows.groupBy(*split).agg(
-                F.min("row_id").alias("first_id"),
-                F.count("*").alias("n_lines"),
-                (F.sum(F.count("*")).over(up_to_here) - F.count("*")).alias("lines_before"),
-                F.min_by(F.when(F.col("split_start") == 0, F.col("line_text")), "row_id").alias("header"),
-            )
-        )
-        # Both passes split the files alike unless the cluster is resized between them.
-        place = F.col("row_id") - F.col("first_id")
-        line_no = F.when(place.between(0, F.col("n_lines") - 1), F.col("lines_before") + place + 1)
-        resized = F.raise_error("CSV splits changed while reading; set spark.sql.files.minPartitionNum")
-        sizes = splits.select(*split, "first_id", "n_lines", "lines_before")
-        lines = join_lookup(rows, sizes, split, "left").select(
-            "file_path", line_no.otherwise(resized).alias("line_no"), "line_text"
-        )
-        headers = splits.rows.where(F.col("split_start") == 0).select("file_path", "header")
-        return cls(headers, lines.where(F.col("line_no") > 1))
+        no_number = F.lit(None).cast("long").alias("line_no")
+        lines = _with_file_and_place(text).select("file_path", no_number, "line_text")
+        return cls(checkpoint(headers), lines)
 
     def months(self) -> list[str]:
         """The distinct months in the names of the files that have a header, ascending."""

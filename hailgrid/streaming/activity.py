@@ -9,14 +9,14 @@ from hailgrid.operators.cells import name_cells
 from hailgrid.operators.series import ends_in_cells, pickups_in_cells
 from hailgrid.operators.trips import valid_trips
 from hailgrid.sources.monthly_table import MonthlyTable
-from hailgrid.streaming.base import STREAM, MergingJob
+from hailgrid.streaming.base import STREAM, BatchwiseJob
 
 
 def _seconds(n: int) -> Column:
     return F.make_dt_interval(secs=F.lit(n))
 
 
-class BusySpells(MergingJob):
+class BusySpells(BatchwiseJob):
     """Tracks each cell's spells of pickups that are never more than ``gap_seconds`` apart.
 
     Pickups within one slot of that length always share a spell, so a batch is first reduced to one
@@ -28,7 +28,10 @@ class BusySpells(MergingJob):
     ) -> None:
         super().__init__(spark, folder)
         self._gap, self._min_pickups = gap_seconds, min_pickups
-        schema = "month string, cell_id long, spell_start timestamp_ntz, spell_end timestamp_ntz, pickups long"
+        schema = (
+            "month string, cell_id long, "
+            "spell_start timestamp_ntz, spell_end timestamp_ntz, pickups long"
+        )
         self._spells = MonthlyTable(spark, f"{folder}/spells", schema)
 
     def _join_spans(self, spans: DataFrame, *by: str) -> DataFrame:
@@ -46,14 +49,21 @@ class BusySpells(MergingJob):
             .drop("spell_no")
         )
 
+    def _join_in_month(self, spans: DataFrame) -> DataFrame:
+        return self._join_spans(spans, "month", "cell_id")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spans = (
             pickups_in_cells(valid_trips(batch))
             .groupBy("cell_id", clock.epoch_slot(F.col("ts"), self._gap).alias("slot"))
-            .agg(F.min("ts").alias("spell_start"), F.max("ts").alias("spell_end"), F.count("*").alias("pickups"))
+            .agg(
+                F.min("ts").alias("spell_start"),
+                F.max("ts").alias("spell_end"),
+                F.count("*").alias("pickups"),
+            )
             .withColumn("month", clock.year_month(F.col("spell_start")))
         )
-        self._spells.merge(spans, lambda rows: self._join_spans(rows, "month", "cell_id"), STREAM, batch_id)
+        self._spells.merge(self._join_in_month(spans), self._join_in_month, STREAM, batch_id)
 
     def result(self) -> DataFrame:
         """The spells with at least ``min_pickups``."""
@@ -61,7 +71,7 @@ class BusySpells(MergingJob):
         return name_cells(spells.where(F.col("pickups") >= self._min_pickups), DEMAND_PRECISION)
 
 
-class SuppliedPickups(MergingJob):
+class SuppliedPickups(BatchwiseJob):
     """Counts the pickups that come at most ``within_seconds`` after a dropoff in their cell.
 
     Pickups and dropoffs are never paired. In slots of that length, all that matters of the
@@ -88,7 +98,11 @@ class SuppliedPickups(MergingJob):
         """Fold supplied pickups into their slot's one row without ``unsupplied_at``."""
         key, at = ["cell_id", "slot", "unsupplied_at"], F.col("unsupplied_at")
         after, until = F.min("supplied_after"), F.max("supplied_until")
-        totals = F.sum("pickups").alias("pickups"), after.alias("supplied_after"), until.alias("supplied_until")
+        totals = (
+            F.sum("pickups").alias("pickups"),
+            after.alias("supplied_after"),
+            until.alias("supplied_until"),
+        )
         slot = Window.partitionBy("cell_id", "slot")
         supplied = (at > after.over(slot)) | (at <= until.over(slot))
         return (
@@ -114,7 +128,7 @@ class SuppliedPickups(MergingJob):
                 F.when(ahead == 1, ts + _seconds(self._within)).alias("supplied_until"),
             )
         )
-        self._slots.merge(events, self._settle, STREAM, batch_id)
+        self._slots.merge(self._settle(events), self._settle, STREAM, batch_id)
 
     def result(self) -> DataFrame:
         """``pickups`` and ``supplied`` per calendar day and cell."""

@@ -39,11 +39,12 @@ class StreamJob(ABC):
         return self
 
 
-class MergingJob(StreamJob):
-    """A job whose state is a monthly table, into which it merges each batch.
+class BatchwiseJob(StreamJob):
+    """A job that takes in each micro-batch as a DataFrame and keeps any state in tables.
 
     Trips come up to months late, and one wrong clock would push a watermark years ahead, so no
-    state may ever expire. In a table it can rest: a batch reads only the months that it touches.
+    state may ever expire. Spark's state store would keep it all on the executors. In a table it
+    can rest: a batch reads only the months that it touches.
     """
 
     @abstractmethod

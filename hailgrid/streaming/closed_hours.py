@@ -7,36 +7,19 @@ from hailgrid.functions import clock
 from hailgrid.operators.series import hourly_counts, name_cell_hours
 from hailgrid.operators.trips import sum_ends, valid_trips
 from hailgrid.runtime.snapshots import snapshot
-from hailgrid.sources.files import SharedPath
+from hailgrid.sources.batch_log import BatchLog
 from hailgrid.sources.monthly_table import MonthlyTable
 from hailgrid.sources.tables import TRIP_SCHEMA
-from hailgrid.streaming.base import STREAM, MergingJob
+from hailgrid.streaming.base import STREAM, BatchwiseJob
 
 _FIRST_OPEN_HOUR = "first_open_hour"
 
 
-class _BatchLog:
-    """An append-only table with one folder per batch; a replayed batch is not written again."""
-
-    def __init__(self, folder: SharedPath, schema: str) -> None:
-        self._folder, self._schema = folder, schema
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        target = self._folder.partition("batch_no", str(batch_id))
-        if not target.exists():
-            with target.publishing() as staged:
-                rows.write.parquet(staged.uri)
-
-    def read(self) -> DataFrame:
-        paths = [self._folder.uri] if self._folder.exists() else []
-        return self._folder.spark.read.schema(f"{self._schema}, batch_no long").parquet(*paths)
-
-
 def _is_before(epoch_hour: Column, first_open_hour: int | None) -> Column:
     return F.lit(False) if first_open_hour is None else epoch_hour < first_open_hour
 
 
-class ClosedHours(MergingJob):
+class ClosedHours(BatchwiseJob):
     """Publishes each hour's cell counts once, ``allowance_hours`` after the hour has ended.
 
     Time is told by the latest believable pickup: one that is not dated after the month of the file
@@ -48,42 +31,43 @@ class ClosedHours(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, allowance_hours: int = 24) -> None:
         super().__init__(spark, folder)
         self._allowance = allowance_hours
-        root, counts = SharedPath(spark, folder), "pickups long, dropoffs long"
-        self._published = _BatchLog(root / "closed", f"hour_start timestamp_ntz, cell string, {counts}")
-        self._late = _BatchLog(root / "late", TRIP_SCHEMA)
+        counts = "pickups long, dropoffs long"
+        self._published = BatchLog(
+            spark, f"{folder}/closed", f"hour_start timestamp_ntz, cell string, {counts}"
+        )
+        self._late = BatchLog(spark, f"{folder}/late", TRIP_SCHEMA)
         self._open = MonthlyTable(
             spark, f"{folder}/open", f"month string, epoch_hour long, cell_id long, {counts}"
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        base = self._open.manifest()
-        if batch_id <= base.notes.get(STREAM, -1):
+        state = self._open.manifest()
+        if state.has_applied(STREAM, batch_id):
             return
-        first_open, hour = base.notes.get(_FIRST_OPEN_HOUR), F.col("epoch_hour")
+        first_open, hour = state.notes.get(_FIRST_OPEN_HOUR), F.col("epoch_hour")
         trips = valid_trips(batch)
         is_late = _is_before(clock.epoch_hour(F.least("pickup_ts", "dropoff_ts")), first_open)
         self._late.append(trips.where(is_late), batch_id)
 
-        pickup_file = F.max(F.when(F.col("is_pickup"), F.col("file_month"))).alias("last_file")
+        month = clock.month_of_hour(hour)
+        believable = (F.col("pickups") > 0) & (month <= F.col("file_month"))
         counts = snapshot(
-            hourly_counts(trips.where(~is_late), also=[pickup_file])
+            hourly_counts(trips.where(~is_late), by=["file_month"])
             .unionByName(self._open.read(), allowMissingColumns=True)
             .groupBy(hour, "cell_id")
-            .agg(*sum_ends(), F.max("last_file").alias("last_file"))
-            .withColumn("month", clock.year_month(clock.time_of_hour(hour))),
-            now=F.max(F.when(F.col("month") <= F.col("last_file"), hour)),
+            .agg(*sum_ends(), F.bool_or(believable).alias("believable")),
+            now=F.max(F.when(F.col("believable"), hour)),
         )
         if (now := counts.totals["now"]) is not None:
             due = now - self._allowance
             first_open = due if first_open is None else max(first_open, due)
         closes = _is_before(hour, first_open)
-        self._published.append(name_cell_hours(counts.rows.where(closes).drop("month", "last_file")), batch_id)
+        closed = counts.rows.where(closes).drop("believable")
+        self._published.append(name_cell_hours(closed), batch_id)
 
         # The open hours move on last: until then a replay works out the same two outputs.
-        still_open = counts.rows.where(~closes)
-        months = {row.month for row in still_open.select("month").distinct().collect()}
-        stamps = dict.fromkeys(months | base.folders.keys(), str(batch_id))
-        self._open.replace(base, still_open, stamps, {STREAM: batch_id, _FIRST_OPEN_HOUR: first_open})
+        notes = {STREAM: batch_id, _FIRST_OPEN_HOUR: first_open}
+        self._open.overwrite(counts.rows.where(~closes).withColumn("month", month), notes)
 
     def result(self) -> DataFrame:
         """The published counts, each with the ``batch_no`` that closed its hour."""

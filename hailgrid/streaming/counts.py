@@ -1,34 +1,43 @@
 """Live counts and what is derived from them: cell-hours, the demand table and surge alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
 from hailgrid.operators import demand
 from hailgrid.operators.demand import DemandSettings
-from hailgrid.operators.series import hourly_pickups, name_cell_hours
-from hailgrid.operators.trips import sum_ends, valid_trips
+from hailgrid.operators.series import hourly_counts, hourly_pickups, name_cell_hours
+from hailgrid.operators.trips import valid_trips
 from hailgrid.plans.backfill import stored_demand
-from hailgrid.plans.cell_counts import CellCountTable
 from hailgrid.sources.monthly_table import MonthlyTable
-from hailgrid.streaming.base import STREAM, MergingJob
+from hailgrid.streaming.base import STREAM, BatchwiseJob
 
 
-class LiveCellCounts(MergingJob):
+def _add_up(counts: DataFrame) -> DataFrame:
+    """Sum the pickups and dropoffs of rows that agree in all other columns."""
+    keys = counts.drop("pickups", "dropoffs").columns
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    return counts.groupBy(*keys).agg(*sums)
+
+
+class LiveCellCounts(BatchwiseJob):
     """Keeps one stored row of pickups and dropoffs per clock hour and cell."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._counts = CellCountTable(spark, f"{folder}/counts")
+        schema = "month string, hour_start timestamp_ntz, cell string, pickups long, dropoffs long"
+        self._counts = MonthlyTable(spark, f"{folder}/counts", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.merge(batch, STREAM, batch_id)
+        counts = hourly_counts(valid_trips(batch))
+        dated = counts.withColumn("month", clock.month_of_hour(F.col("epoch_hour")))
+        self._counts.merge(name_cell_hours(dated), _add_up, STREAM, batch_id)
 
     def result(self) -> DataFrame:
-        return self._counts.read().select("hour_start", "cell", "pickups", "dropoffs")
+        return self._counts.read().drop("month")
 
 
-class LiveDemand(MergingJob):
+class LiveDemand(BatchwiseJob):
     """Keeps the monthly demand tables current.
 
     A late dropoff changes ``d_cnt`` in later hours of its cell, so each month that a batch touches
@@ -45,26 +54,18 @@ class LiveDemand(MergingJob):
         self._demand = stored_demand(spark, f"{folder}/demand")
 
     def _demand_of(self, counts: DataFrame) -> DataFrame:
-        return demand.demand_rows(demand.with_dropoff_history(counts, self._settings), self._settings)
+        history = demand.with_dropoff_history(counts, self._settings)
+        return demand.demand_rows(history, self._settings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.merge(
-            demand.bucket_counts(batch, self._settings),
-            lambda counts: counts.groupBy("file_month", "tf", "cell_id").agg(*sum_ends()),
-            STREAM,
-            batch_id,
-        )
+        self._counts.merge(demand.bucket_counts(batch, self._settings), _add_up, STREAM, batch_id)
         self._demand.refresh_from(self._counts, self._demand_of)
 
     def result(self) -> DataFrame:
         return self._demand.read()
 
 
-def _month_of_hour(epoch_hour: Column) -> Column:
-    return clock.year_month(clock.time_of_hour(epoch_hour))
-
-
-class SurgeAlerts(MergingJob):
+class SurgeAlerts(BatchwiseJob):
     """Keeps an alert for every sliding window whose pickups are ``factor`` times those before it.
 
     Windows start at every clock hour and need ``min_pickups``. An hourly count is stored with
@@ -90,31 +91,32 @@ class SurgeAlerts(MergingJob):
         self._alerts = MonthlyTable(
             spark,
             f"{folder}/alerts",
-            "month string, window_start timestamp_ntz, cell string, pickups long, previous_pickups long",
+            "month string, window_start timestamp_ntz, cell string, "
+            "pickups long, previous_pickups long",
         )
 
     def _alerts_of(self, counts: DataFrame) -> DataFrame:
-        pickups, lead = F.col("pickups"), F.col("lead")
-        windows = (
-            counts.withColumn("lead", F.explode(F.sequence(F.lit(1 - self._hours), F.lit(self._hours))))
-            .groupBy("month", (F.col("epoch_hour") + lead).alias("epoch_hour"), "cell_id")
+        """An hour counts for the windows that hold it, and as ``previous`` for those that follow."""
+        hour, pickups, lead = F.col("epoch_hour"), F.col("pickups"), F.col("lead")
+        leads = F.sequence(F.lit(1 - self._hours), F.lit(self._hours))
+        alerts = (
+            counts.withColumn("lead", F.explode(leads))
+            .groupBy("month", (hour + lead).alias("epoch_hour"), "cell_id")
             .agg(
                 F.sum(F.when(lead <= 0, pickups).otherwise(0)).alias("pickups"),
                 F.sum(F.when(lead > 0, pickups).otherwise(0)).alias("previous_pickups"),
             )
+            .where(pickups >= self._min_pickups)
+            .where(pickups >= self._factor * F.col("previous_pickups"))
+            .where(F.col("month") == clock.month_of_hour(hour))
         )
-        surging = (pickups >= self._min_pickups) & (pickups >= self._factor * F.col("previous_pickups"))
-        alerts = windows.where(surging & (F.col("month") == _month_of_hour(F.col("epoch_hour"))))
         return name_cell_hours(alerts).withColumnRenamed("hour_start", "window_start")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = (_month_of_hour(F.col("epoch_hour") + lead) for lead in (1 - self._hours, self._hours))
-        self._counts.merge(
-            hourly_pickups(valid_trips(batch)).withColumn("month", F.explode(F.array_distinct(F.array(*months)))),
-            lambda counts: counts.groupBy("month", "epoch_hour", "cell_id").agg(F.sum("pickups").alias("pickups")),
-            STREAM,
-            batch_id,
-        )
+        first, last = (F.col("epoch_hour") + lead for lead in (1 - self._hours, self._hours))
+        months = F.array_distinct(F.array(clock.month_of_hour(first), clock.month_of_hour(last)))
+        counts = hourly_pickups(valid_trips(batch)).withColumn("month", F.explode(months))
+        self._counts.merge(counts, _add_up, STREAM, batch_id)
         self._alerts.refresh_from(self._counts, self._alerts_of)
 
     def result(self) -> DataFrame:

@@ -1,27 +1,18 @@
 """Streams that pass rows on, each exactly once: validated, deduplicated or scored."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from hailgrid.models import features
 from hailgrid.models.forest import DemandForest
-from hailgrid.operators.trips import OK, trip_status, valid_trips
+from hailgrid.operators.trips import trip_status, valid_trips
 from hailgrid.plans.ingest import clean_trip_table
-from hailgrid.runtime.session import overriding
-from hailgrid.sources.screened import ScreenedTable
+from hailgrid.sources.batch_log import BatchLog
 from hailgrid.sources.tables import FIELDS_SCHEMA, SCHEMAS, TRIP_FIELDS
-from hailgrid.streaming.base import StreamJob
+from hailgrid.streaming.base import BatchwiseJob, StreamJob
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_TRIP_KEY = ["fleet", *TRIP_FIELDS]
 
 
 class TripIngest(StreamJob):
@@ -47,47 +38,50 @@ class TripIngest(StreamJob):
         )
 
 
-class UniqueTrips(StreamJob):
+class UniqueTrips(BatchwiseJob):
     """Appends each valid trip when it is first seen, however often and however late it is resent.
 
-    That means remembering every trip, so the state is kept in RocksDB and not on the heap.
+    The output is its own memory. Copies of a trip share its pickup month, so a batch is compared
+    with the stored trips of just the months in which it has pickups.
     """
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        unique = valid_trips(stream).select("fleet", *TRIP_FIELDS).dropDuplicates()
-        return unique.writeStream.format("parquet").option("path", f"{self.folder}/trips")
-
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        with overriding(self.spark, _STATE_ON_DISK):
-            return super().start(stream, **trigger)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        schema = f"fleet string, {FIELDS_SCHEMA}, pickup_month int"
+        self._trips = BatchLog(spark, f"{folder}/trips", schema, ["pickup_month"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        month = (F.year("pickup_ts") * 100 + F.month("pickup_ts")).alias("pickup_month")
+        arrived = valid_trips(batch).select(*_TRIP_KEY, month)
+        fresh = arrived.distinct()
+        if not self._trips.is_unwritten():
+            months = arrived.select(F.collect_set("pickup_month")).first()[0]
+            seen = self._trips.read().where(F.col("pickup_month").isin(months))
+            fresh = fresh.join(seen, arrived.columns, "left_anti")
+        self._trips.append(fresh, batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(f"fleet string, {FIELDS_SCHEMA}").parquet(f"{self.folder}/trips")
+        return self._trips.read().select(*_TRIP_KEY)
 
 
-class DemandScoring(StreamJob):
-    """Scores arriving archive rows with a trained forest. Incomplete rows go to a quarantine."""
+class DemandScoring(BatchwiseJob):
+    """Scores arriving archive rows with a trained forest. Incomplete rows are set aside."""
 
     def __init__(self, spark: SparkSession, folder: str, forest: DemandForest) -> None:
         super().__init__(spark, folder)
         self._forest = forest
-        schema = f"{SCHEMAS['demand_archive']}, prediction double"
-        self.table = ScreenedTable(spark, f"{folder}/predictions", schema)
+        schema = SCHEMAS["demand_archive"]
+        self._predictions = BatchLog(spark, f"{folder}/predictions", f"{schema}, prediction double")
+        self._incomplete = BatchLog(spark, f"{folder}/incomplete_rows", schema)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Both kinds of row share one sink, so incomplete ones pass the forest with features of 0.
-        complete = F.col("complete")
-        inputs = features.with_calendar(stream).select(
-            F.struct(*stream.columns).alias("row"),
-            features.is_complete().alias("complete"),
-            *(F.when(complete, F.col(name)).otherwise(0).alias(name) for name in features.FEATURES),
-        )
-        scored = self._forest.score(inputs).select(
-            "row.*",
-            F.when(complete, F.col("prediction")).alias("prediction"),
-            F.when(complete, OK).otherwise("incomplete").alias("status"),
-        )
-        return self.table.stream_writer(scored)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._incomplete.append(batch.where(~features.is_complete()), batch_id)
+        scored = self._forest.score(features.model_rows(batch, self._forest.settings.true_dates))
+        self._predictions.append(scored.select(*batch.columns, "prediction"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.accepted()
+        return self._predictions.read().drop("batch_no")
+
+    def incomplete_rows(self) -> DataFrame:
+        """The rows that could not be scored, each with the ``batch_no`` that brought it."""
+        return self._incomplete.read()
