@@ -17,13 +17,15 @@ AXES = ("x", "y", "z")
 
 
 def is_finite(value: Column) -> Column:
-    """False for null, NaN and the infinities. Spark orders NaN above infinity."""
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    """False for null, NaN and the infinities."""
+    # Parquet's statistics leave out NaN. Were this a range test, a scan for the rows that fail it
+    # would skip every row group in which NaN is the only fault.
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != math.inf)
 
 
 def is_usable(lat: Column, lon: Column) -> Column:
     """True for a latitude in [-90, 90) with any finite longitude; never null."""
-    return lat.isNotNull() & (lat >= -90.0) & (lat < 90.0) & is_finite(lon)
+    return is_finite(lat) & (lat >= -90.0) & (lat < 90.0) & is_finite(lon)
 
 
 def position_status(lat: Column, lon: Column) -> Column:

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -52,17 +50,20 @@ def _squared_distances(axes: Sequence[str], centers: Centers) -> Column:
     """An array with the squared distance to each centre."""
 
     def to(center: Sequence[float]) -> Column:
-        gaps = (F.col(axis) - value for axis, value in zip(axes, center, strict=True))
-        return reduce(add, (gap * gap for gap in gaps))
+        gaps = (f"{axis} - {value!r}D" for axis, value in zip(axes, center, strict=True))
+        return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
 
     return F.array(*map(to, centers)).cast("array<double>")
 
 
 def with_nearest(points: DataFrame, axes: Sequence[str], centers: Centers) -> DataFrame:
     """Add the nearest ``cluster_no``, the lowest on ties, and the squared distance as ``cost``."""
-    measured = points.withColumn("costs", _squared_distances(axes, centers))
-    cluster_no = (F.array_position("costs", F.col("cost")) - 1).cast("int")
-    return measured.withColumn("cost", F.array_min("costs")).withColumn("cluster_no", cluster_no).drop("costs")
+    return (
+        points.withColumn("costs", _squared_distances(axes, centers))
+        .withColumn("cost", F.array_min("costs"))
+        .withColumn("cluster_no", (F.array_position("costs", F.col("cost")) - 1).cast("int"))
+        .drop("costs")
+    )
 
 
 def measure(points: DataFrame, axes: Sequence[str], centers: Centers) -> Clustering:
@@ -75,6 +76,11 @@ def measure(points: DataFrame, axes: Sequence[str], centers: Centers) -> Cluster
     return Clustering(centers, sorted(groups.collect()))
 
 
+def _some_distinct(points: DataFrame, axes: Sequence[str], n: int) -> Centers:
+    """Any ``n`` distinct points, or all if there are fewer."""
+    return sorted(map(tuple, points.select(*axes).distinct().take(n)))
+
+
 def _worst_served(points: DataFrame, axes: Sequence[str], centers: Centers, n: int) -> Centers:
     """Up to ``n`` distinct points that are furthest from their centres."""
     distinct = with_nearest(points.select(*axes).distinct(), axes, centers)
@@ -83,17 +89,19 @@ def _worst_served(points: DataFrame, axes: Sequence[str], centers: Centers, n: i
 
 
 def settle(
-    points: DataFrame, axes: Sequence[str], starts: Sequence[Centers], k: int, tolerance: float = 0.01
+    points: DataFrame,
+    axes: Sequence[str],
+    starts: Sequence[Centers],
+    k: int,
+    tolerance: float = 0.01,
 ) -> Clustering:
     """Improve the best start until a further Lloyd step gains at most ``tolerance`` of the cost.
 
     The result has ``k`` centres that all have rows, or one per distinct point if those are fewer.
     """
     current = min((measure(points, axes, start) for start in starts), key=lambda fit: fit.cost)
-    if len(current.groups) < k:
-        distinct = points.select(*axes).distinct().take(k + 1)
-        if len(distinct) <= k:
-            return measure(points, axes, sorted(map(tuple, distinct)))
+    if len(current.groups) < k and len(distinct := _some_distinct(points, axes, k + 1)) <= k:
+        return measure(points, axes, distinct)
     while True:
         if len(current.groups) < k:
             used = [current.centers[group.cluster_no] for group in current.groups]
@@ -106,8 +114,8 @@ def settle(
 
 
 def _proposed_centers(weighted: DataFrame, axes: Sequence[str], k: int, seed: int) -> Centers:
-    if weighted.isEmpty():
-        return []
+    if len(distinct := _some_distinct(weighted, axes, k + 1)) <= k:
+        return distinct
     vectors = weighted.select(array_to_vector(F.array(*axes)).alias("features"), "weight")
     model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=10).fit(vectors)
     return [tuple(center.tolist()) for center in model.clusterCenters()]
@@ -125,9 +133,8 @@ def waiting_positions(trips: DataFrame, k: int = 20, seed: int = 42) -> DataFram
         (F.col("pickup_lat") * KM_PER_LAT).alias("north_km"),
         (F.col("pickup_lon") * KM_PER_LON).alias("east_km"),
     )
-    streets = checkpoint(
-        points.groupBy("cell_id").agg(F.count("*").alias("weight"), *(F.avg(a).alias(a) for a in axes))
-    )
+    means = (F.avg(axis).alias(axis) for axis in axes)
+    streets = checkpoint(points.groupBy("cell_id").agg(F.count("*").alias("weight"), *means))
     district_id = cell_of(STREET_PRECISION).ancestor(precision_bits(DISTRICT_PRECISION)).id
     district = cell_of(DISTRICT_PRECISION)
     busiest = (
@@ -184,7 +191,10 @@ def rhythm_groups(
     fit = settle(profiles, axes, [start], k)
     to_means = _squared_distances(axes, [group.mean for group in fit.groups])
     grouped = with_nearest(profiles, axes, fit.centers).select(
-        "cell_id", "pickups", "peak_hour", "cluster_no",
+        "cell_id",
+        "pickups",
+        "peak_hour",
+        "cluster_no",
         F.sqrt(F.get(to_means, F.col("cluster_no"))).alias("distance"),
     )
     return name_cells(grouped, precision)

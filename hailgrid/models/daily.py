@@ -19,31 +19,41 @@ from hailgrid.models.features import YEARS
 from hailgrid.operators.series import daily_pickups, fill_quiet_days
 
 _WEEKS_OF_HISTORY = 4
+_DAYS_OF_HISTORY = _WEEKS_OF_HISTORY * DAYS_PER_WEEK
 
 # A little ridge penalty keeps the fit stable where inputs move together.
 _RIDGE = 1e-3
 
 
-def _inputs() -> dict[str, Column]:
+def _history() -> dict[str, Column]:
+    """What is known of a district on the morning of a day. Days before its series count as 0."""
     days = Window.partitionBy("district").orderBy("pickup_date")
-    date = F.col("pickup_date")
 
     def mean_of_last(n_days: int) -> Column:
-        return F.coalesce(F.avg("pickups").over(days.rowsBetween(-n_days, -1)), F.lit(0.0))
+        return F.coalesce(F.sum("pickups").over(days.rowsBetween(-n_days, -1)), F.lit(0)) / n_days
 
-    level = mean_of_last(_WEEKS_OF_HISTORY * DAYS_PER_WEEK)
-    weeks_back = [F.lag("pickups", DAYS_PER_WEEK * (i + 1), 0).over(days) for i in range(_WEEKS_OF_HISTORY)]
-    flags = {f"weekday_{day}": clock.iso_weekday(date) == day for day in range(1, DAYS_PER_WEEK + 1)}
-    flags["holiday"] = clock.falls_on_holiday(date)
+    same_weekday = [
+        F.lag("pickups", weeks * DAYS_PER_WEEK, 0).over(days)
+        for weeks in range(1, _WEEKS_OF_HISTORY + 1)
+    ]
     return {
         "day_before": F.lag("pickups", 1, 0).over(days),
-        "week_before": weeks_back[0],
-        "same_weekday_mean": sum(weeks_back) / _WEEKS_OF_HISTORY,
+        "week_before": same_weekday[0],
+        "same_weekday_mean": sum(same_weekday) / _WEEKS_OF_HISTORY,
         "week_mean": mean_of_last(DAYS_PER_WEEK),
-        **{f"level_on_{name}": level * flag.cast("int") for name, flag in flags.items()},
+        "level": mean_of_last(_DAYS_OF_HISTORY),
     }
 
 
+def _calendar_effects() -> dict[str, Column]:
+    """The district's ``level`` on each weekday but Monday, and on holidays; 0 on other days."""
+    date = F.col("pickup_date")
+    weekday = clock.iso_weekday(date)
+    flags = {f"weekday_{day}": weekday == day for day in range(2, DAYS_PER_WEEK + 1)}
+    flags["holiday"] = clock.falls_on_holiday(date)
+    return {f"level_on_{name}": F.col("level") * flag.cast("int") for name, flag in flags.items()}
+
+
 def district_days(trips: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
     """Every day of two years with its ``pickups`` and model inputs, per district of the first."""
     train_year, test_year = years
@@ -51,22 +61,24 @@ def district_days(trips: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame
     first_year = F.min(F.year("pickup_date")).over(Window.partitionBy("district"))
     known = daily.withColumn("first_year", first_year).where(F.col("first_year") == train_year)
     span = dt.date(train_year, 1, 1), dt.date(test_year, 12, 31)
-    return fill_quiet_days(known, span).withColumns(_inputs())
+    return fill_quiet_days(known, span).withColumns(_history()).withColumns(_calendar_effects())
 
 
 def fit(days: DataFrame, train_year: int) -> PipelineModel:
     """Fit on the :func:`district_days` of one year that have their full history within it."""
     date = F.col("pickup_date")
-    warmed_up = F.dayofyear(date) > _WEEKS_OF_HISTORY * DAYS_PER_WEEK
+    training = days.where((F.year(date) == train_year) & (F.dayofyear(date) > _DAYS_OF_HISTORY))
+    if training.isEmpty():
+        raise ValueError(f"there are no pickups in {train_year} to train on")
     stages = [
-        VectorAssembler(inputCols=list(_inputs()), outputCol="features"),
+        VectorAssembler(inputCols=[*_history(), *_calendar_effects()], outputCol="features"),
         LinearRegression(labelCol="pickups", regParam=_RIDGE, solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(days.where((F.year(date) == train_year) & warmed_up))
+    return Pipeline(stages=stages).fit(training)
 
 
 def forecast(model: PipelineModel, days: DataFrame, year: int) -> DataFrame:
-    """Each day's ``prediction`` beside the ``actual`` count and the ``naive`` one of a week before."""
+    """Each day's ``prediction``, its ``actual`` count and the ``naive`` one of a week before."""
     return model.transform(days.where(F.year("pickup_date") == year)).select(
         "district",
         "pickup_date",

@@ -6,7 +6,9 @@ All functions take :func:`hailgrid.models.features.model_rows`, or rows scored b
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,7 @@ from hailgrid.runtime.snapshots import snapshot
 
 # The columns on which each baseline looks up the mean of the training rows.
 BASELINES = {"hour": ("hour",), "cell": ("lat", "lon"), "cell_hour": ("lat", "lon", "hour")}
+_BASELINE_KEY = BASELINES["cell_hour"]
 
 # A forest leaves the cluster idle between tree levels; a few at once fill those gaps.
 _PARALLEL_FITS = 4
@@ -38,7 +41,7 @@ def rmse(prediction: Column | None = None) -> Column:
 
 
 def error_metrics(scored: DataFrame, *by: str) -> DataFrame:
-    """``n_test, label_variance, rmse, r2``, overall or by group. Without variance, ``r2`` is null."""
+    """``n_test, label_variance, rmse, r2``, overall or by group; no ``r2`` without variance."""
     variance = F.var_pop("label")
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_test"),
@@ -58,44 +61,50 @@ def errors_by_cell(scored: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_mean(value: Column, weight: str) -> Column:
+    return F.try_divide(F.sum(value.cast("double") * F.col(weight)), F.sum(weight))
+
+
+def _for_each_baseline(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``baseline``, with 0 in the key columns that it does not use."""
+    keys = [
+        F.struct(
+            F.lit(baseline).alias("baseline"),
+            *((F.col(name) if name in used else F.lit(0)).alias(name) for name in _BASELINE_KEY),
+        )
+        for baseline, used in BASELINES.items()
+    ]
+    return rows.select(F.inline(F.array(*keys)), *rows.drop(*_BASELINE_KEY).columns)
+
+
 def baseline_metrics(rows: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
     """Test errors of predicting ``p_cnt`` by its training mean per hour, per cell, and per both.
 
     Where training has no such row the overall mean stands in, and ``n_fallback`` counts that.
     """
-    p_cnt, n_train, n_test = F.col("p_cnt"), F.col("n_train"), F.col("n_test")
+    p_cnt, n_test = F.col("p_cnt"), F.col("n_test")
     in_train, in_test = (F.col("file_year") == year for year in years)
     histogram = snapshot(
         of_years(rows, *years)
-        .groupBy(*BASELINES["cell_hour"], p_cnt)
+        .groupBy(*_BASELINE_KEY, p_cnt)
         .agg(F.count_if(in_train).alias("n_train"), F.count_if(in_test).alias("n_test")),
-        train_mean=F.try_divide(F.sum(p_cnt * n_train), F.sum(n_train)),
-        test_mean=F.try_divide(F.sum(p_cnt * n_test), F.sum(n_test)),
+        train=_weighted_mean(p_cnt, "n_train"),
+        test=_weighted_mean(p_cnt, "n_test"),
     )
-    train_mean, test_mean = (F.lit(mean).cast("double") for mean in histogram.totals.values())
-
-    keys = [
-        F.struct(
-            F.lit(name).alias("baseline"),
-            *((F.col(c) if c in used else F.lit(0)).alias(c) for c in BASELINES["cell_hour"]),
-        )
-        for name, used in BASELINES.items()
-    ]
-    keyed = histogram.rows.select(F.inline(F.array(*keys)), p_cnt, n_train, n_test)
-    key = ["baseline", *BASELINES["cell_hour"]]
-    means = keyed.where(n_train > 0).groupBy(*key).agg((F.sum(p_cnt * n_train) / F.sum(n_train)).alias("mean"))
-    tested = join_lookup(keyed.where((n_test > 0) & train_mean.isNotNull()), snapshot(means), key, "left")
+    train_mean, test_mean = (F.lit(histogram.totals[n]).cast("double") for n in ("train", "test"))
 
-    def mean_of(value: Column) -> Column:
-        return F.sum(value * n_test) / F.sum(n_test)
+    keyed, key = _for_each_baseline(histogram.rows), ["baseline", *_BASELINE_KEY]
+    means = snapshot(keyed.groupBy(*key).agg(_weighted_mean(p_cnt, "n_train").alias("mean")))
+    tested = join_lookup(keyed.where((n_test > 0) & train_mean.isNotNull()), means, key)
 
     error, spread = F.coalesce("mean", train_mean) - p_cnt, test_mean - p_cnt
+    squared_error, variance = (_weighted_mean(gap * gap, "n_test") for gap in (error, spread))
     return tested.groupBy("baseline").agg(
         F.sum(n_test).alias("n_test"),
         F.sum(F.when(F.col("mean").isNull(), n_test).otherwise(0)).alias("n_fallback"),
-        F.sqrt(mean_of(error * error)).alias("rmse"),
-        mean_of(F.abs(error)).alias("mae"),
-        (1 - F.try_divide(mean_of(error * error), mean_of(spread * spread))).alias("r2"),
+        F.sqrt(squared_error).alias("rmse"),
+        _weighted_mean(F.abs(error), "n_test").alias("mae"),
+        (1 - F.try_divide(squared_error, variance)).alias("r2"),
     )
 
 
@@ -105,14 +114,25 @@ def _side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iter
         return [future.result() for future in futures]
 
 
-def _trial(
-    training: TrainingSet, held_out: DataFrame, settings: ForestSettings
-) -> tuple[DemandForest, tuple[int, int, float, float]]:
-    """A forest, and ``n_train, n_test, baseline_rmse, rmse`` beside predicting the training mean."""
+class _Errors(NamedTuple):
+    """How a forest does on held-out rows, beside the baseline of predicting the training mean."""
+
+    n_train: int
+    n_held_out: int
+    baseline_rmse: float
+    rmse: float
+
+
+class _Trial(NamedTuple):
+    forest: DemandForest
+    errors: _Errors
+
+
+def _try_forest(training: TrainingSet, held_out: DataFrame, settings: ForestSettings) -> _Trial:
     forest = DemandForest.fit(training, settings)
     scored = forest.score(with_labels(held_out, settings.target))
     errors = scored.agg(F.count("*"), rmse(F.lit(training.mean_label)), rmse()).first()
-    return forest, (training.n_rows, *errors)
+    return _Trial(forest, _Errors(training.n_rows, *errors))
 
 
 def backtest(
@@ -127,8 +147,8 @@ def backtest(
     def test(quarter: int) -> tuple:
         earlier = of_years(rows, train_year).unionByName(test_rows.where(month <= 3 * quarter - 3))
         held_out = test_rows.where(month.between(3 * quarter - 2, 3 * quarter))
-        _, errors = _trial(TrainingSet.of(earlier, settings.target), held_out, settings)
-        return quarter, *errors
+        trial = _try_forest(TrainingSet.of(earlier, settings.target), held_out, settings)
+        return quarter, *trial.errors
 
     return small_table(
         spark,
@@ -155,11 +175,14 @@ def tune(
     # The slowest go first, so that the small ones fill in around them.
     sizes = sorted(product(depths, tree_counts), reverse=True)
     candidates = [replace(settings, max_depth=depth, n_trees=trees) for depth, trees in sizes]
-    trials = _side_by_side(spark, lambda candidate: _trial(training, held_out, candidate), candidates)
-    best, _ = min(reversed(trials), key=lambda trial: trial[1][-1])
+    trials = _side_by_side(spark, partial(_try_forest, training, held_out), candidates)
+    best = min(reversed(trials), key=lambda trial: trial.errors.rmse).forest
     results = small_table(
         spark,
-        [(f.settings.n_trees, f.settings.max_depth, *errors, f is best) for f, errors in trials],
+        [
+            (forest.settings.n_trees, forest.settings.max_depth, *errors, forest is best)
+            for forest, errors in trials
+        ],
         "n_trees int, max_depth int, n_train long, n_valid long, "
         "baseline_rmse double, rmse double, is_best boolean",
     )

@@ -100,7 +100,7 @@ def compare_labels(rows: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame
         label_ranks(of_years(rows, *years))
         .groupBy("p_cnt")
         .agg(
-            *(F.coalesce(in_year(year, "n_rows"), F.lit(0)).alias(f"rows_{year}") for year in years),
+            *(F.ifnull(in_year(year, "n_rows"), F.lit(0)).alias(f"rows_{year}") for year in years),
             *(in_year(year, "label").alias(f"label_{year}") for year in years),
             F.coalesce(first == second, F.lit(False)).alias("same_label"),
         )
@@ -147,7 +147,8 @@ def categorical_report(
         .agg(F.sort_array(F.collect_list(F.struct("index", value)))["value"].alias("categories"))
     )
     totals = counts.groupBy("feature").agg(
-        F.count_if(trained).alias("n_values"), F.sum(F.when(~trained, F.col("n_test"))).alias("n_unseen")
+        F.count_if(trained).alias("n_values"),
+        F.sum(F.when(~trained, F.col("n_test"))).alias("n_unseen"),
     )
     few, none = F.col("n_values") <= max_categories, F.array().cast("array<double>")
     report = _one_row_each(totals.join(categories, "feature", "left"), FEATURES)

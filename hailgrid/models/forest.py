@@ -184,7 +184,7 @@ class DemandForest:
 
     def trees(self, spark: SparkSession) -> DataFrame:
         """The depth and number of nodes of each tree."""
-        rows = [(number, tree.depth, tree.numNodes) for number, tree in enumerate(self._forest.trees)]
+        rows = [(no, tree.depth, tree.numNodes) for no, tree in enumerate(self._forest.trees)]
         return small_table(spark, rows, "tree_no int, depth int, n_nodes int")
 
     def summary(self) -> dict[str, Any]:

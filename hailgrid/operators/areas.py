@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from hailgrid.functions import grid
 from hailgrid.functions.grid import BITS_PER_CHAR, BLOCK, MAX_PRECISION, Square
 from hailgrid.operators.cells import decode_cells, step_around, with_square
+from hailgrid.operators.trips import count_ends, split_ends, sum_ends
 from hailgrid.runtime.skew import fits_broadcast, join_lookup
 from hailgrid.runtime.snapshots import Snapshot, snapshot
-from hailgrid.operators.trips import count_ends, split_ends, sum_ends
 
 _KEY = ["area_id", "cell"]
 
@@ -81,7 +81,8 @@ def _ends_per_cell(trips: DataFrame, wanted: Snapshot) -> DataFrame:
     if fits_broadcast(wanted):
         hits = ends.join(F.broadcast(ids), "cell_id", "left_semi")
         return hits.groupBy("cell_id").agg(*count_ends())
-    return ends.groupBy("cell_id").agg(*count_ends()).join(ids.hint("merge"), "cell_id", "left_semi")
+    counts = ends.groupBy("cell_id").agg(*count_ends())
+    return counts.join(ids.hint("merge"), "cell_id", "left_semi")
 
 
 def count_trip_ends(areas: DataFrame, trips: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.runtime.pinning import with_pinned
 from hailgrid.functions import grid, sphere
 from hailgrid.functions.grid import BITS_PER_CHAR, BLOCK, DIRECTIONS, Square
+from hailgrid.runtime.pinning import with_pinned
 
 
 def name_cells(rows: DataFrame, precision: int, **names: str) -> DataFrame:
@@ -67,10 +67,13 @@ def _is_decodable(cell: Column) -> Column:
 
 def decode_cells(cells: DataFrame) -> tuple[DataFrame, Square]:
     """Decode the ``cell`` column, of any lengths. The square is null where that can't be done."""
-    cell = F.col("cell")
-    keyed = cells.withColumn("first_key", F.when(_is_decodable(cell), grid.geohash_key(cell)))
-    length = F.least(F.length(cell), F.lit(grid.MAX_PRECISION))
-    keyed = keyed.withColumn("bits", length * BITS_PER_CHAR)
+    cell = F.when(_is_decodable(F.col("cell")), F.col("cell"))
+    keyed = cells.withColumn("decodable", cell).withColumns(
+        {
+            "first_key": grid.geohash_key(F.col("decodable")),
+            "bits": F.length("decodable") * BITS_PER_CHAR,
+        }
+    )
     return with_square(keyed, Square.from_key(F.col("first_key"), F.col("bits")))
 
 

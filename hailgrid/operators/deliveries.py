@@ -4,35 +4,33 @@ Each header is interpreted once and joined to its file's lines, so files with di
 orders go through one job and a large file is never gathered in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.runtime.pinning import with_pinned
 from hailgrid.functions import csv_text
+from hailgrid.operators.trips import SERVICE_AREA, ServiceArea, trip_status
+from hailgrid.runtime.pinning import with_pinned
 from hailgrid.runtime.skew import join_lookup
 from hailgrid.runtime.snapshots import Snapshot, snapshot
-from hailgrid.operators.trips import SERVICE_AREA, ServiceArea, trip_status
 from hailgrid.sources.tables import LAYOUTS, TIME_FIELDS, TRIP_FIELDS
 from hailgrid.sources.trip_csv import CsvFiles, fleet_of_file, month_of_file
 
 UNKNOWN_LAYOUT = "unknown_layout"
 
-_LAYOUT_PREFIX = rf"\A(?:{'|'.join(layout.time_prefix for layout in LAYOUTS if layout.time_prefix)})"
+_LAYOUT_PREFIX = "|".join(rf"\A{layout.time_prefix}" for layout in LAYOUTS if layout.time_prefix)
 
 # The types that a value fits, as bits. A column fits what all of its values fit.
 _INTEGER, _DOUBLE, _TIMESTAMP = 1, 2, 4
 
 
-def _plain_names() -> Column:
-    """The names in ``header`` without case, outer spaces and layout prefixes."""
-    return F.transform(
+def _with_names(headers: DataFrame) -> DataFrame:
+    """Add a header's ``names`` without case, outer spaces and prefixes, and ``missing_columns``."""
+    names = F.transform(
         csv_text.split_fields(F.col("header")),
         lambda field: F.regexp_replace(F.lower(csv_text.field_value(field)), _LAYOUT_PREFIX, ""),
     )
-
-
-def _missing_names() -> Column:
-    return F.array_except(F.lit(list(TRIP_FIELDS.values())), _plain_names())
+    missing = F.array_except(F.lit(list(TRIP_FIELDS.values())), "names")
+    return headers.withColumn("names", names).withColumn("missing_columns", missing)
 
 
 def _data_lines(files: CsvFiles, per_file: Snapshot, how: str) -> DataFrame:
@@ -44,7 +42,7 @@ def _data_lines(files: CsvFiles, per_file: Snapshot, how: str) -> DataFrame:
 
 def unreadable_files(files: CsvFiles) -> DataFrame:
     """``file_path, missing_columns`` for the files whose header lacks a needed name."""
-    missing = files.headers.select("file_path", _missing_names().alias("missing_columns"))
+    missing = _with_names(files.headers).select("file_path", "missing_columns")
     return missing.where(F.size("missing_columns") > 0)
 
 
@@ -55,13 +53,13 @@ def parse_lines(files: CsvFiles, area: ServiceArea = SERVICE_AREA) -> DataFrame:
     malformed is null. The status is ``unknown_layout`` if the header is absent or lacks a name,
     else that of the trip.
     """
-    places = [F.array_position(_plain_names(), name).cast("int") - 1 for name in TRIP_FIELDS.values()]
-    per_file = files.headers.withColumns(
-        {
-            "fleet": fleet_of_file(),
-            "file_month": month_of_file(),
-            "places": F.when(F.size(_missing_names()) == 0, F.array(*places)),
-        }
+    places = [F.array_position("names", name).cast("int") - 1 for name in TRIP_FIELDS.values()]
+    per_file = _with_names(files.headers).select(
+        "file_path",
+        "header",
+        fleet_of_file().alias("fleet"),
+        month_of_file().alias("file_month"),
+        F.when(F.size("missing_columns") == 0, F.array(*places)).alias("places"),
     )
     lines = _data_lines(files, snapshot(per_file), "left")
     texts = {

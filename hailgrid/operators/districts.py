@@ -23,7 +23,7 @@ MIN_MERGE_GAIN = 0.001
 
 @dataclass(frozen=True)
 class _Division:
-    """Cells with their district, and each district's ``district_ends`` and ``inside`` trips."""
+    """Cells with their district, and each district's ``district_ends`` and ``inside_ends``."""
 
     cells: Snapshot
     districts: Snapshot
@@ -44,8 +44,8 @@ class _RideGraph:
         """The links with ``origin_district`` and ``destination_district``."""
         links = self.links
         for end in ("origin", "destination"):
-            districts = cells.select(F.col("cell_id").alias(end), F.col("district").alias(f"{end}_district"))
-            links = join_lookup(links, districts, [end])
+            district = F.col("district").alias(f"{end}_district")
+            links = join_lookup(links, cells.select(F.col("cell_id").alias(end), district), [end])
         return links
 
     def _seen_from_both_ends(self, cells: Snapshot) -> DataFrame:
@@ -77,6 +77,20 @@ class _RideGraph:
         term = F.col("inside_ends") / all_ends - F.pow(F.col("district_ends") / all_ends, 2)
         return _Division(stored, snapshot(districts, modularity=F.sum(term)))
 
+    def _options(self, cells: Snapshot) -> DataFrame:
+        """``cell_id, option, trips``: a cell's trips with each linked district and with its own."""
+        linked = (
+            self._seen_from_both_ends(cells)
+            .where(F.col("cell_id") != F.col("other_id"))
+            .select("cell_id", F.col("other_district").alias("option"), "trips")
+        )
+        own = cells.rows.select("cell_id", F.col("district").alias("option"))
+        return (
+            linked.unionByName(own.withColumn("trips", F.lit(0)))
+            .groupBy("cell_id", "option")
+            .agg(F.sum("trips").alias("trips"))
+        )
+
     def move_cells(self, division: _Division, sweep: int) -> DataFrame:
         """Move cells to the linked district that suits each best.
 
@@ -84,16 +98,9 @@ class _RideGraph:
         them therefore stays put in each sweep.
         """
         district, option = F.col("district"), F.col("option")
-        linked = self._seen_from_both_ends(division.cells).where(F.col("cell_id") != F.col("other_id"))
-        own = division.cells.rows.select("cell_id", district.alias("option"), F.lit(0).alias("trips"))
-        ties = (
-            linked.select("cell_id", F.col("other_district").alias("option"), "trips")
-            .unionByName(own)
-            .groupBy("cell_id", option)
-            .agg(F.sum("trips").alias("trips"))
-        )
         sizes = division.districts.select(district.alias("option"), "district_ends")
-        options = join_lookup(join_lookup(ties, division.cells, ["cell_id"]), sizes, ["option"])
+        options = join_lookup(self._options(division.cells), division.cells, ["cell_id"])
+        options = join_lookup(options, sizes, ["option"])
         ends, is_own = F.col("trip_ends"), option == district
         other_ends = F.col("district_ends") - F.when(is_own, ends).otherwise(0)
         pull = F.col("trips") - ends * (other_ends / (2.0 * self.n_trips))
@@ -128,10 +135,12 @@ class _RideGraph:
         rows, columns = (np.searchsorted(ids, between[name].to_numpy()) for name in pair)
         shares[rows, columns] = between["trips"].to_numpy() / self.n_trips
         end_shares = np.array([ends[i] for i in ids]) / (2 * self.n_trips)
-        merged = {ids[i]: ids[j] for i, j in enumerate(_greedy_merges(shares + shares.T, end_shares))}
-        renames = small_table(self.links.sparkSession, merged.items(), "district long, merged long")
+        groups = _greedy_merges(shares + shares.T, end_shares)
+
+        merged = [(old, ids[group]) for old, group in zip(ids, groups, strict=True)]
+        renames = small_table(self.links.sparkSession, merged, "district long, merged long")
         renamed = division.cells.rows.join(F.broadcast(renames), "district", "left")
-        return renamed.select("cell_id", "trip_ends", F.coalesce("merged", "district").alias("district"))
+        return renamed.withColumn("district", F.coalesce("merged", "district")).drop("merged")
 
 
 def _greedy_merges(trip_shares: np.ndarray, end_shares: np.ndarray) -> np.ndarray:

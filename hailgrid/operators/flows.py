@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.grid import DEMAND_PRECISION, STREET_PRECISION, cell_of
 from hailgrid.operators.cells import name_cells
+from hailgrid.operators.trips import ENDS, duration_seconds, end_cell_id
 from hailgrid.runtime.skew import join_lookup
 from hailgrid.runtime.snapshots import checkpoint, snapshot
-from hailgrid.operators.trips import duration_seconds, end_cell_id
 
 ROUTE = ("origin", "destination")
 
@@ -21,9 +21,8 @@ MAX_RIDE_SECONDS = 10_800
 
 def with_routes(trips: DataFrame, precision: int) -> DataFrame:
     """Add the cell ids ``origin`` and ``destination``."""
-    return trips.withColumns(
-        {"origin": end_cell_id("pickup", precision), "destination": end_cell_id("dropoff", precision)}
-    )
+    origin, destination = (end_cell_id(end, precision) for end in ENDS)
+    return trips.withColumns({"origin": origin, "destination": destination})
 
 
 def name_routes(routes: DataFrame, precision: int) -> DataFrame:
@@ -94,7 +93,8 @@ def flow_rank(
     """
     links = checkpoint(route_counts(trips, precision))
     score, has_exit = F.col("score"), F.col("trips_out") > 0
-    cells = snapshot(cell_degrees(links).withColumn("score", F.lit(1.0)), stuck=F.count_if(~has_exit))
+    start = cell_degrees(links).withColumn("score", F.lit(1.0))
+    cells = snapshot(start, stuck=F.count_if(~has_exit))
     # Scores are kept multiplied by the number of cells, so that they start at 1.
     n_cells = max(cells.n_rows, 1)
     for _ in range(iterations):
@@ -102,7 +102,8 @@ def flow_rank(
             F.col("cell_id").alias("origin"), (score / F.col("trips_out")).alias("per_trip")
         )
         passed = join_lookup(links, per_trip, ["origin"]).select(
-            F.col("destination").alias("cell_id"), (F.col("trips") * F.col("per_trip")).alias("inflow")
+            F.col("destination").alias("cell_id"),
+            (F.col("trips") * F.col("per_trip")).alias("inflow"),
         )
         for_all = 1 - damping + damping * (cells.totals["stuck"] or 0) / n_cells
         updated = (
@@ -157,7 +158,7 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
 def travel_time_reach(trips: DataFrame, precision: int = DEMAND_PRECISION) -> DataFrame:
     """How fast each cell is reached from the busiest one, chaining rides at their median time."""
     timed = route_times(trips, precision).where(F.col("timed_trips") > 0)
-    links = checkpoint(timed.select(*ROUTE, "timed_trips", F.col("median_seconds").alias("seconds")))
+    links = checkpoint(timed.drop("trips").withColumnRenamed("median_seconds", "seconds"))
     busiest = (
         links.groupBy(F.col("origin").alias("cell_id"))
         .agg(F.sum("timed_trips").alias("pickups"))

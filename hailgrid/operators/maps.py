@@ -17,8 +17,8 @@ from hailgrid.operators.series import (
     name_cell_hours,
     pickups_in_cells,
 )
-from hailgrid.runtime.snapshots import checkpoint, snapshot
 from hailgrid.operators.trips import count_ends, sum_ends
+from hailgrid.runtime.snapshots import checkpoint, snapshot
 from hailgrid.sources.tables import FLEETS
 
 
@@ -93,8 +93,8 @@ def pyramid(trips: DataFrame, coarsest: int = 3, finest: int = 8) -> DataFrame:
         .groupBy(length, F.left("cell", length).alias("cell"))
         .agg(*sum_ends())
     )
-    siblings = Window.partitionBy(F.left("cell", length - 1))
-    return levels.withColumn("parent_share", F.try_divide("pickups", F.sum("pickups").over(siblings)))
+    parent_pickups = F.sum("pickups").over(Window.partitionBy(F.left("cell", length - 1)))
+    return levels.withColumn("parent_share", F.try_divide("pickups", parent_pickups))
 
 
 def _geojson_feature(square: Square, properties: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""Great-circle distance searches: nearest neighbours, and the demand around taxi stands.
+"""Nearest neighbours by great-circle distance.
 
 Space is cut into cubes. A search visits the few cubes within its reach, so every search is an
 equi-join on the cube followed by an exact distance test.
@@ -12,54 +12,42 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import sphere
 from hailgrid.functions.sphere import AXES, EARTH_RADIUS_M
-from hailgrid.runtime.skew import fits_broadcast, join_lookup
-from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot
-from hailgrid.operators.trips import count_ends, split_ends
 from hailgrid.operators.zorder import usable_points
-
-WALKING_DISTANCE_M = 1000.0
+from hailgrid.runtime.skew import join_lookup
+from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot
 
 # Pruning allows this much for floating-point error, which is about a nanometre.
-_SLACK_M = 1e-7
+SLACK_M = 1e-7
 
 # The points that one cube offers to a search. The rest move on to cubes a quarter as wide.
 _CUBE_CAPACITY = 32
 _CUBE_SHRINK = 4
 _SMALLEST_CUBE_M = 1e-6
 
-# Catchments use cubes of 256 m, 4 km, 65 km and so on: the smallest that is a quarter of their
-# radius or more.
-_CATCHMENT_CUBE_M = 256.0
-_CATCHMENT_CUBE_GROWTH = 16.0
-_CUBES_PER_RADIUS = 4
-
-# Small cubes leave few stands contending for a pickup. Where more than this many stands are near
-# one cube, they are searched like any other crowd of points.
-_CUBES_PER_REACH = 6
-_MAX_CONTENDERS = 256
-
 
 def locate(points: DataFrame, *keep: str) -> DataFrame:
     """Some columns of the rows with a usable ``lat, lon``, and that position in space as ``at``."""
-    return usable_points(points).select(*keep, sphere.in_space(F.col("lat"), F.col("lon")).alias("at"))
+    at = sphere.in_space(F.col("lat"), F.col("lon"))
+    return usable_points(points).select(*keep, at.alias("at"))
 
 
-def _cube_corners(side: Column | float) -> tuple[Column, Column]:
+def cube_corners(side: Column | float) -> tuple[Column, Column]:
+    """The least and the greatest corner of each row's ``cube``."""
     low, high = ([(F.col("cube")[axis] + i) * side for axis in AXES] for i in (0, 1))
     return sphere.vector(low), sphere.vector(high)
 
 
-def _with_cubes_in_reach(centers: DataFrame, reach_m: Column, side: Column | float) -> DataFrame:
+def with_cubes_in_reach(centers: DataFrame, reach_m: Column, side: Column | float) -> DataFrame:
     """Repeat each row for every ``cube`` that may hold a position within reach of its ``at``."""
     at, chord = F.col("at"), F.col("reach_chord")
-    rows = centers.withColumn("reach_chord", sphere.chord_of_arc(reach_m) + _SLACK_M)
+    rows = centers.withColumn("reach_chord", sphere.chord_of_arc(reach_m) + SLACK_M)
     for axis in AXES:
         span = F.sequence(F.floor((at[axis] - chord) / side), F.floor((at[axis] + chord) / side))
         rows = rows.withColumn(f"cube_{axis}", F.explode(span))
     rows = rows.withColumn("cube", sphere.vector([F.col(f"cube_{axis}") for axis in AXES]))
-    low, high = _cube_corners(side)
+    low, high = cube_corners(side)
     altitude = sphere.length([(low[axis] + high[axis]) / 2 for axis in AXES]) - EARTH_RADIUS_M
-    meets_surface = F.abs(altitude) <= side * (math.sqrt(3) / 2) + _SLACK_M
+    meets_surface = F.abs(altitude) <= side * (math.sqrt(3) / 2) + SLACK_M
     in_reach = sphere.chord_to_box(at, low, high) <= chord
     return rows.where(meets_surface & in_reach).select(*centers.columns, "cube")
 
@@ -87,7 +75,7 @@ def nearest_neighbors(
     exact, and a crowd is never compared as a whole with the probes around it.
     """
     side = 4 * max(reach_m, _SMALLEST_CUBE_M)
-    visits = _with_cubes_in_reach(probes, F.lit(reach_m), side)
+    visits = with_cubes_in_reach(probes, F.lit(reach_m), side)
     points = points.withColumnRenamed("at", "point_at")
     points = points.withColumn("cube", sphere.cube_of(F.col("point_at"), side))
     metres = sphere.arc_of_chord(sphere.chord(F.col("at"), F.col("point_at")))
@@ -108,7 +96,8 @@ def nearest_neighbors(
 
         best, side = checkpoint(best), side / _CUBE_SHRINK
         points = _pass_down(points, offered.where(is_last), k, side)
-        promising = snapshot(_follow(visits, points, best.where(F.col("match_no") == k), reach_m, measure))
+        to_beat = best.where(F.col("match_no") == k)
+        promising = snapshot(_follow(visits, points, to_beat, reach_m, measure))
         if not promising.n_rows:
             return best
         visits, points = promising.rows, points.drop("parent")
@@ -141,7 +130,7 @@ def _follow(
     bars = to_beat.select("probe_id", F.struct("distance", "point_id").alias("bar"))
     visits = visits.withColumnRenamed("cube", "parent").join(bars, "probe_id", "left")
     gap = sphere.chord_to_box(F.col("at"), F.col("low"), F.col("high"))
-    least_metres = F.greatest(sphere.arc_of_chord(gap) - _SLACK_M, F.lit(0.0))
+    least_metres = F.greatest(sphere.arc_of_chord(gap) - SLACK_M, F.lit(0.0))
     at_best = F.struct(measure(least_metres).alias("distance"), F.col("least_id").alias("point_id"))
     return (
         join_lookup(visits, snapshot(boxes), ["parent"])
@@ -164,98 +153,3 @@ def nearest_points(
     return matches.where(F.col("distance") <= max_cm).select(
         "probe_id", "match_no", "point_id", F.col("distance").alias("distance_cm")
     )
-
-
-def catchment_counts(stands: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per usable stand: the ``pickups`` and ``dropoffs`` of valid trips within its ``radius_m``.
-
-    A null or negative radius catches nothing. Cubes grow with the radius, so a huge catchment
-    does not make the small ones coarse.
-    """
-    stands = locate(stands, "stand_id", "radius_m")
-    radius, side = F.col("radius_m"), F.col("side")
-    outgrown = F.greatest(radius / (_CUBES_PER_RADIUS * _CATCHMENT_CUBE_M), F.lit(1.0))
-    growth = F.pow(F.lit(_CATCHMENT_CUBE_GROWTH), F.ceil(F.log(_CATCHMENT_CUBE_GROWTH, outgrown)))
-    catching = stands.where(radius >= 0).withColumn("side", (growth * _CATCHMENT_CUBE_M).cast("long"))
-    cover = snapshot(_with_cubes_in_reach(catching, radius, side), sides=F.collect_set(side))
-
-    ends = split_ends(trips).select(
-        "is_pickup", sphere.in_space(F.col("lat"), F.col("lon")).alias("end_at")
-    )
-    ends = ends.withColumn("side", F.explode(F.lit(sorted(cover.totals["sides"])).cast("array<long>")))
-    ends = ends.withColumn("cube", sphere.cube_of(F.col("end_at"), side))
-    caught = join_lookup(ends, cover, ["side", "cube"]).where(
-        sphere.arc_of_chord(sphere.chord(F.col("end_at"), F.col("at"))) <= radius
-    )
-    counts = caught.groupBy("stand_id").agg(*count_ends())
-    return stands.select("stand_id").join(counts, "stand_id", "left").fillna(0)
-
-
-def _contenders(stands: DataFrame, reach_m: float, side: float) -> Snapshot:
-    """``cube, stand_id, stand_at`` for the stands that may be the nearest somewhere in a cube.
-
-    The total ``most_near`` bounds the number of contenders in any cube.
-    """
-    least = sphere.chord_to_box(F.col("at"), *_cube_corners(side))
-    near = _with_cubes_in_reach(stands, F.lit(reach_m), side).withColumn("least", least)
-    # No position in a cube is further from its closest stand than this.
-    furthest = F.min("least") + side * math.sqrt(3) + _SLACK_M
-    cubes = near.groupBy("cube").agg(furthest.alias("furthest"), F.count("*").alias("n_near"))
-    contending = near.join(cubes, "cube").where(F.col("least") <= F.col("furthest"))
-    contenders = snapshot(
-        contending.select("cube", "stand_id", F.col("at").alias("stand_at"), "n_near"),
-        most_near=F.coalesce(F.max("n_near"), F.lit(0)),
-    )
-    return contenders.select("cube", "stand_id", "stand_at")
-
-
-def _nearest_of_few(pickups: DataFrame, contenders: DataFrame, side: float) -> DataFrame:
-    """Give each pickup to the contender of its cube that no other beats, without a shuffle."""
-    rivals = contenders.toDF("rival_cube", "rival_id", "rival_at")
-    chord, rival_chord = F.col("chord"), sphere.chord(F.col("at"), F.col("rival_at"))
-    wins_tie = (rival_chord == chord) & (F.col("rival_id") < F.col("stand_id"))
-    beaten = (F.col("rival_cube") == F.col("cube")) & ((rival_chord < chord) | wins_tie)
-    return (
-        pickups.withColumn("cube", sphere.cube_of(F.col("at"), side))
-        .join(F.broadcast(contenders), "cube", "left")
-        .withColumn("chord", sphere.chord(F.col("at"), F.col("stand_at")))
-        .join(F.broadcast(rivals), beaten, "left_anti")
-        .select("stand_id", sphere.arc_of_chord(chord).alias("distance"), F.lit(1).alias("n"))
-    )
-
-
-def _nearest_of_many(pickups: DataFrame, stands: DataFrame, reach_m: float) -> DataFrame:
-    """Assign pickups with a register of any size, searching once per distinct position."""
-    positions = checkpoint(pickups.groupBy("at").agg(F.count("*").alias("n")))
-    probes = positions.withColumn("probe_id", F.col("at"))
-    points = stands.withColumnRenamed("stand_id", "point_id")
-    matches = nearest_neighbors(probes.drop("n"), points, 1, reach_m)
-    assigned = probes.join(matches, "probe_id", "left")
-    return assigned.select(F.col("point_id").alias("stand_id"), "distance", "n")
-
-
-def nearest_stand_counts(
-    stands: DataFrame, trips: DataFrame, reach_m: float = WALKING_DISTANCE_M
-) -> DataFrame:
-    """Give each valid trip's pickup to its nearest stand within reach, and total them per stand.
-
-    Ties go to the lowest ``stand_id``. ``pickup_share`` is of all trips, in reach or not.
-    """
-    stands = locate(stands, "stand_id").groupBy("at").agg(F.min("stand_id").alias("stand_id"))
-    pickups = trips.select(sphere.in_space(F.col("pickup_lat"), F.col("pickup_lon")).alias("at"))
-    side = max(reach_m, 1.0) / _CUBES_PER_REACH
-    contenders = _contenders(stands, reach_m, side)
-    if fits_broadcast(contenders) and contenders.totals["most_near"] <= _MAX_CONTENDERS:
-        assigned = _nearest_of_few(pickups, contenders.rows, side)
-    else:
-        assigned = _nearest_of_many(pickups, stands, reach_m)
-
-    n, distance = F.col("n"), F.col("distance")
-    totals = snapshot(
-        assigned.groupBy(F.when(distance <= reach_m, F.col("stand_id")).alias("stand_id")).agg(
-            F.sum(n).alias("pickups"), (F.sum(n * distance) / F.sum(n)).alias("mean_distance_m")
-        ),
-        trips=F.sum("pickups"),
-    )
-    served = totals.rows.where(F.col("stand_id").isNotNull())
-    return served.withColumn("pickup_share", F.col("pickups") / (totals.totals["trips"] or 1))

@@ -27,7 +27,8 @@ def ends_in_cells(trips: DataFrame, precision: int = DEMAND_PRECISION) -> DataFr
 
 def pickups_in_cells(trips: DataFrame, precision: int = DEMAND_PRECISION) -> DataFrame:
     """Trips with the ``ts`` and ``cell_id`` of their pickup."""
-    return trips.withColumns({"ts": F.col("pickup_ts"), "cell_id": end_cell_id("pickup", precision)})
+    cell_id = end_cell_id("pickup", precision)
+    return trips.withColumns({"ts": F.col("pickup_ts"), "cell_id": cell_id})
 
 
 def picked_up_in(trips: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -57,7 +58,7 @@ def name_cell_hours(rows: DataFrame, precision: int = DEMAND_PRECISION) -> DataF
 
 
 def _earlier(measure: Column, first: int, last: int) -> Column:
-    """An aggregate over a cell's hours from ``first`` to ``last``, relative to the row; 0 if none."""
+    """An aggregate over a cell's hours ``first`` to ``last``, counted from the row's; 0 if none."""
     hours = Window.partitionBy("cell_id").orderBy("epoch_hour").rangeBetween(first, last)
     return F.coalesce(measure.over(hours), F.lit(0))
 
@@ -118,7 +119,7 @@ def lag_features(
 def daily_pickups(
     trips: DataFrame, years: Sequence[int] = STUDY_YEARS, precision: int = DISTRICT_PRECISION
 ) -> DataFrame:
-    """``pickups`` per ``district`` and ``pickup_date`` of the given years; quiet days have no row."""
+    """``pickups`` per ``district`` and ``pickup_date`` of some years; quiet days have no row."""
     days = (
         pickups_in_cells(picked_up_in(trips, years), precision)
         .groupBy("cell_id", F.col("ts").cast("date").alias("pickup_date"))
@@ -252,7 +253,7 @@ def next_pickup_waits(
     stretch_seconds = max(max_wait, 1) * HOURS_PER_DAY
     second, stretch = F.col("second"), F.col("stretch")
     own = F.floor(second / stretch_seconds)
-    earliest = F.when(F.col("is_pickup"), F.floor((second - max_wait) / stretch_seconds)).otherwise(own)
+    earliest = F.floor((second - F.col("is_pickup").cast("int") * max_wait) / stretch_seconds)
     instants = (
         ends_in_cells(trips, precision)
         .withColumn("second", clock.epoch_second(F.col("ts")))

@@ -10,8 +10,8 @@ from hailgrid.functions.grid import DEMAND_PRECISION, DISTRICT_PRECISION, STREET
 from hailgrid.operators.cells import name_cells
 from hailgrid.operators.flows import ROUTE, name_routes, route_counts, with_routes
 from hailgrid.operators.series import pickups_in_cells
-from hailgrid.runtime.snapshots import snapshot
 from hailgrid.operators.trips import duration_seconds, end_cell_id
+from hailgrid.runtime.snapshots import snapshot
 
 # 2^15 HyperLogLog registers: a standard error of 0.6% in at most 32 KiB.
 _SKETCH_LOG_SIZE = 15
@@ -40,9 +40,10 @@ def estimate_activity(summaries: DataFrame, *by: str) -> DataFrame:
     What occurs in several months of a group counts once.
     """
     distinct = (
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("routes", "cell_hours")
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+        for name in ("routes", "cell_hours")
     )
-    return summaries.groupBy(*by).agg(F.sum("trips").alias("trips"), *distinct)
+    return summaries.groupBy(*by).agg(F.sum("trips").alias("trips"), *distinct).fillna(0, "trips")
 
 
 def duration_quantiles(
@@ -69,7 +70,9 @@ def duration_quantiles(
     return name_cells(groups, precision, cell_id="district")
 
 
-def heavy_routes(trips: DataFrame, one_in: int = 1000, precision: int = DEMAND_PRECISION) -> DataFrame:
+def heavy_routes(
+    trips: DataFrame, one_in: int = 1000, precision: int = DEMAND_PRECISION
+) -> DataFrame:
     """The routes that carry at least one in ``one_in`` of all trips.
 
     Routes are far fewer than trips and are counted before the shuffle. That takes one pass,

@@ -5,6 +5,7 @@ eight around it, wrapping in longitude but not over a pole.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -14,11 +15,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.runtime.pinning import with_pinned
 from hailgrid.functions import morton, sphere
 from hailgrid.functions.grid import BLOCK, Square
 from hailgrid.functions.morton import AXIS_BITS, KEY_BITS, MAX_KEY, MIN_KEY
 from hailgrid.operators.cells import step_around, with_square
+from hailgrid.runtime.pinning import with_pinned
 from hailgrid.runtime.skew import is_hot, join_lookup, with_running_totals
 from hailgrid.runtime.snapshots import snapshot
 
@@ -27,6 +28,9 @@ DEFAULT_BITS = 50
 # A rectangle is covered by at most this many grid squares along each side.
 _COVER_SQUARES = 4
 
+# A search of up to this many squares names their key ranges in a filter on the store.
+_MAX_PUSHED_SQUARES = 128
+
 
 def usable_points(points: DataFrame) -> DataFrame:
     """The rows whose ``lat, lon`` can be keyed."""
@@ -125,6 +129,29 @@ def block_ranges(probes: DataFrame) -> DataFrame:
     )
 
 
+def _range_readings(squares: DataFrame, square: Square) -> DataFrame:
+    """Where to read the running total of records in order to count squares and their blocks.
+
+    Each key range gives its last key with the ``sign`` +1, and the key before its first with -1.
+    ``is_own`` tells the square's own range from those of its block.
+    """
+    lo, range_no, sign = F.col("lo"), F.col("range_no"), F.col("sign")
+    runs = _with_block_runs(squares, square).withColumn("own", square.first_key)
+    ranges = runs.select(
+        *squares.columns,
+        "stops",
+        F.posexplode(F.concat(F.array("own"), "starts")).alias("range_no", "lo"),
+    )
+    is_own = range_no == 0
+    hi = F.when(is_own, _key_after(lo, square.bits)).otherwise(F.get("stops", range_no - 1))
+    signs = F.when(lo > MIN_KEY, F.lit([1, -1])).otherwise(F.lit([1]))
+    zkey = F.when(sign > 0, F.coalesce(hi - 1, F.lit(MAX_KEY))).otherwise(lo - 1)
+    return ranges.withColumn("sign", F.explode(signs)).select(
+        F.struct(*squares.columns, is_own.alias("is_own"), sign).alias("reading"),
+        zkey.alias("zkey"),
+    )
+
+
 def block_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
     """How many records lie in each probe's square and block, each at its own ``key_bits``.
 
@@ -134,27 +161,14 @@ def block_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
     """
     placed, square = _probe_squares(probes)
     place = ["bits", "x", "y"]
-    squares = _with_block_runs(placed.select(*place).distinct(), square)
-    squares = squares.withColumn("own", square.first_key)
-
-    ranges = squares.select(
-        *place, "stops", F.posexplode(F.concat(F.array("own"), "starts")).alias("range_no", "lo")
-    )
-    lo, is_own = F.col("lo"), F.col("range_no") == 0
-    hi = F.when(is_own, _key_after(lo, square.bits)).otherwise(F.get("stops", F.col("range_no") - 1))
-    last_key = F.when(F.col("sign") > 0, F.coalesce(hi - 1, F.lit(MAX_KEY))).otherwise(lo - 1)
-    readings = (
-        ranges.withColumn("sign", F.explode(F.when(lo > MIN_KEY, F.lit([1, -1])).otherwise(F.lit([1]))))
-        .select(F.struct(*place, is_own.alias("is_own"), "sign").alias("reading"), last_key.alias("zkey"))
-        .withColumn("n", F.lit(0))
-    )
+    readings = _range_readings(placed.select(*place).distinct(), square).withColumn("n", F.lit(0))
     keys = records.where(F.col("zkey").isNotNull()).groupBy("zkey").agg(F.count("*").alias("n"))
-    totals = with_running_totals(
-        readings.unionByName(keys, allowMissingColumns=True), "zkey", ["n"]
-    )
+    together = readings.unionByName(keys, allowMissingColumns=True)
+
     signed = F.col("sign") * F.col("n_up_to")
     counts = (
-        totals.where(F.col("reading").isNotNull())
+        with_running_totals(together, "zkey", ["n"])
+        .where(F.col("reading").isNotNull())
         .select("reading.*", "n_up_to")
         .groupBy(*place)
         .agg(
@@ -166,10 +180,18 @@ def block_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
     return counted.select("probe_id", "bits", "square_points", "block_points")
 
 
+def _in_squares(zkey: Column, corners: Iterable[tuple[int, int]], bits: int) -> Column:
+    """Whether a key is in a square with one of some corners, as ranges that a scan can skip by."""
+    n_keys = 1 << KEY_BITS - bits
+    firsts = sorted({morton.literal_key(x, y) for x, y in corners})
+    return reduce(or_, (zkey.between(first, first + n_keys - 1) for first in firsts), F.lit(False))
+
+
 def block_search(probes: DataFrame, records: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     """``probe_id, record_id, same_square`` for every record in a probe's block.
 
-    With one precision for all probes, this is an equi-join on the square.
+    With one precision for all probes, this is an equi-join on the square. For a few probes, a
+    store in key order is read only where their blocks lie.
     """
     if not 0 <= bits <= KEY_BITS:
         raise ValueError(f"bits must be 0 to {KEY_BITS}, not {bits}")
@@ -178,15 +200,20 @@ def block_search(probes: DataFrame, records: DataFrame, bits: int = DEFAULT_BITS
     distinct = {(east % n_columns, north): name for name, (east, north) in BLOCK.items()}
     placed, own = _place(probes, bits)
     blocks, reached = step_around(placed, own, {name: step for step, name in distinct.items()})
-    wanted = blocks.select(
-        "probe_id",
-        reached.x.alias("x"),
-        reached.y.alias("y"),
-        ((F.col("east") == 0) & (F.col("north") == 0)).alias("same_square"),
+    same_square = (F.col("east") == 0) & (F.col("north") == 0)
+    wanted = snapshot(
+        blocks.select(
+            "probe_id", reached.x.alias("x"), reached.y.alias("y"), same_square.alias("same_square")
+        )
     )
-    keyed = records.where(F.col("zkey").isNotNull())
-    stored, _ = with_square(keyed, Square.from_key(F.col("zkey"), bits))
-    matches = join_lookup(stored.select("record_id", "x", "y"), snapshot(wanted), ["x", "y"])
+    zkey = F.col("zkey")
+    keyed = records.where(zkey.isNotNull())
+    if wanted.n_rows <= _MAX_PUSHED_SQUARES:
+        corner = Square(F.col("x"), F.col("y"), bits).corner
+        corners = wanted.rows.select(corner.x, corner.y).collect()
+        keyed = keyed.where(_in_squares(zkey, corners, bits))
+    stored, _ = with_square(keyed, Square.from_key(zkey, bits))
+    matches = join_lookup(stored.select("record_id", "x", "y"), wanted, ["x", "y"])
     return matches.select("probe_id", "record_id", "same_square")
 
 
@@ -214,8 +241,7 @@ def _in_index_box(zkey: Column, xs: range, ys: range) -> Column:
     """Whether a key's column and row are in two spans: coarse key ranges, then an exact test."""
     shift = (max(len(xs), len(ys)) // (_COVER_SQUARES - 1)).bit_length()
     cover = product(*(range(span[0] >> shift, (span[-1] >> shift) + 1) for span in (xs, ys)))
-    firsts = sorted(morton.literal_key(x << shift, y << shift) for x, y in cover)
-    inside = reduce(or_, ((zkey >= first) & (zkey <= first + 4**shift - 1) for first in firsts))
+    inside = _in_squares(zkey, ((x << shift, y << shift) for x, y in cover), KEY_BITS - 2 * shift)
     least, greatest = morton.literal_key(xs[0], ys[0]), morton.literal_key(xs[-1], ys[-1])
     for mask in (morton.X_MASK, morton.Y_MASK):
         inside &= zkey.bitwiseAND(mask).between(least & mask, greatest & mask)

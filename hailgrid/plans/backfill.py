@@ -57,8 +57,8 @@ def backfill(
     finished = table.manifest().stamps
     wanted = dict.fromkeys(filter(in_range, finished), _NO_INPUT) | _fingerprints(trips, settings)
 
-    rebuilt = []
-    for step in islice(batched(sorted(wanted.items() - finished.items()), months_per_step), max_steps):
+    stale, rebuilt = sorted(wanted.items() - finished.items()), []
+    for step in islice(batched(stale, months_per_step), max_steps):
         stamps = dict(step)
         rows = demand.demand_table(trips.where(month.isin(*stamps)), settings)
         table.replace(rows, stamps)

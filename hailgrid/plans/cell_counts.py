@@ -1,17 +1,27 @@
 """A stored table of hourly cell counts that grows load by load."""
 
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
 from hailgrid.operators.series import hourly_counts, name_cell_hours
-from hailgrid.operators.trips import sum_ends, valid_trips
+from hailgrid.operators.trips import of_months, sum_ends, valid_trips
 from hailgrid.sources.monthly_table import MonthlyTable
 
 _SCHEMA = (
     "month string, hour_start timestamp_ntz, cell string, pickups long, dropoffs long, "
     "first_file_month string, last_file_month string"
 )
+_APPLIED = "file_months"
+
+
+def split_into_loads(months: Sequence[str], n_loads: int) -> list[Sequence[str]]:
+    """Cut a backlog of months into so many consecutive loads of about equal length."""
+    cuts = (len(months) * load // n_loads for load in range(n_loads + 1))
+    return [months[start:stop] for start, stop in pairwise(cuts)]
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -22,6 +32,18 @@ def _add_up(counts: DataFrame) -> DataFrame:
     )
 
 
+def _counts_of(trips: DataFrame) -> DataFrame:
+    # Spark sorts its input to find a least or greatest string, so trips are counted first.
+    counts = hourly_counts(trips, by=["file_month"]).withColumns(
+        {
+            "month": clock.month_of_hour(F.col("epoch_hour")),
+            "first_file_month": F.col("file_month"),
+            "last_file_month": F.col("file_month"),
+        }
+    )
+    return _add_up(name_cell_hours(counts))
+
+
 class CellCountTable:
     """Pickups and dropoffs per clock hour and cell, with the span of files that contributed.
 
@@ -32,25 +54,21 @@ class CellCountTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = MonthlyTable(spark, folder, _SCHEMA)
 
-    def merge(self, trips: DataFrame, load: str, sequence: int = 0) -> bool:
-        """Add the valid ones of some raw trips. Returns False if the load was applied before.
+    def add(self, trips: DataFrame, months: Iterable[str]) -> list[str]:
+        """Add the valid trips of some file months as one load; returns the months that were new.
 
-        A continuous feed keeps one ``load`` name and numbers its batches with ``sequence``.
+        A month that has been added before is ignored, in whatever load it comes again.
         """
-        # The least and greatest string need a sort, so they are taken over counts, not trips.
-        counts = name_cell_hours(hourly_counts(valid_trips(trips), by=["file_month"]))
-        delta = counts.withColumns(
-            {
-                "month": clock.year_month(F.col("hour_start")),
-                "first_file_month": F.col("file_month"),
-                "last_file_month": F.col("file_month"),
-            }
-        )
-        return self._table.merge(_add_up(delta), _add_up, load, sequence)
-
-    def applied_loads(self) -> list[str]:
-        """The names of the loads in the table, oldest first."""
-        return list(self._table.manifest().notes)
+        applied = self.applied_months()
+        new = sorted(set(months) - set(applied))
+        if new:
+            counts = _counts_of(valid_trips(of_months(trips, new)))
+            self._table.merge(counts, _add_up, {_APPLIED: applied + new})
+        return new
+
+    def applied_months(self) -> list[str]:
+        """The file months in the table, in the order in which they were added."""
+        return self._table.manifest().notes.get(_APPLIED, [])
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge, one row per ``hour_start`` and ``cell``."""

@@ -10,13 +10,18 @@ from hailgrid.sources.demand_csv import DemandFolders
 
 
 def _control_totals(demand: DataFrame) -> DataFrame:
-    """Totals per ``file_year``. Counting keys, then cells, avoids one shuffle per distinct count."""
+    """Totals per ``file_year``. Grouping by key and then by cell gives both distinct counts."""
     sums = [F.sum(name).alias(name) for name in ("n_rows", "sum_d_cnt", "sum_p_cnt")]
     keys = demand.groupBy("file_year", "lat", "lon", "tf").agg(
-        F.count("*").alias("n_rows"), F.sum("d_cnt").alias("sum_d_cnt"), F.sum("p_cnt").alias("sum_p_cnt")
+        F.count("*").alias("n_rows"),
+        F.sum("d_cnt").alias("sum_d_cnt"),
+        F.sum("p_cnt").alias("sum_p_cnt"),
     )
     cells = keys.groupBy("file_year", "lat", "lon").agg(
-        *sums, F.count("*").alias("n_keys"), F.min("tf").alias("min_tf"), F.max("tf").alias("max_tf")
+        *sums,
+        F.count("*").alias("n_keys"),
+        F.min("tf").alias("min_tf"),
+        F.max("tf").alias("max_tf"),
     )
     n_rows, *count_sums = sums
     return cells.groupBy("file_year").agg(
@@ -34,13 +39,16 @@ def write_year_files(demand: DataFrame, folder: str) -> DataFrame:
 
     Incomplete rows go to ``_rejected/rows``. With ``n_rows`` they add up to each year's input.
     """
-    rejected = demand.groupBy("file_year").agg(F.count_if(~is_complete()).alias("n_rejected"))
-    years = snapshot(rejected, years=F.collect_set("file_year"))
+    rejected = snapshot(
+        demand.groupBy("file_year").agg(F.count_if(~is_complete()).alias("n_rejected")),
+        years=F.collect_set("file_year"),
+    )
+    years = rejected.totals["years"]
     output = DemandFolders(demand.sparkSession, folder, "file_year", "int")
-    output.write(demand.where(is_complete()), years.totals["years"])
+    output.write(demand.where(is_complete()), years)
     demand.where(~is_complete()).write.mode("append").parquet(f"{folder}/_rejected/rows")
 
-    totals = years.rows.join(_control_totals(output.read(years.totals["years"])), "file_year", "left")
+    totals = rejected.rows.join(_control_totals(output.read(years)), "file_year", "left")
     return totals.fillna(0, ["n_rows", "n_cells", "n_keys", "sum_d_cnt", "sum_p_cnt"])
 
 

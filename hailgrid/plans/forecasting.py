@@ -6,8 +6,9 @@ therefore picks up after the last finished stage; use a new folder for new input
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from hailgrid.models import daily, evaluation, features
 from hailgrid.models.features import FEATURES, TEST_YEAR, TRAIN_YEAR, YEARS
 from hailgrid.models.forest import RANK_FOREST, DemandForest, ForestSettings, with_labels
+from hailgrid.operators.demand import DEFAULTS, DemandSettings
 from hailgrid.operators.trips import file_months
-from hailgrid.plans.monthly_demand import FLEETS_2014, FLEETS_2015, InputFormat, run_demand
+from hailgrid.plans.monthly_demand import FLEETS_2014, FLEETS_2015, InputFormat, write_demand
 from hailgrid.runtime.snapshots import checkpoint
 from hailgrid.sources.demand_csv import DEMAND_COLUMNS, DemandFolders, read_demand_csv
 from hailgrid.sources.files import SharedPath
 from hailgrid.sources.tables import read_table, read_trips
 
+logger = logging.getLogger(__name__)
+
 N_EXAMPLES = 5
 
 
@@ -30,17 +34,21 @@ def read_demand_year(
 ) -> DataFrame:
     """One year's demand rows: from a data folder's archive, or all rows of demand CSV files."""
     if input_format == "csv":
-        return read_demand_csv(spark, source).select(F.lit(year).alias("file_year"), *DEMAND_COLUMNS)
+        rows = read_demand_csv(spark, source)
+        return rows.select(F.lit(year).alias("file_year"), *DEMAND_COLUMNS)
     archive = read_table(spark, source, "demand_archive")
     return features.of_years(archive, year).select("file_year", *DEMAND_COLUMNS)
 
 
 def _stage(path: SharedPath, build: Callable[[], DataFrame]) -> DataFrame:
     """The table at a path, which is built only if no earlier run has finished it."""
-    if not path.exists():
-        with path.publishing() as staged:
-            build().write.parquet(staged.uri)
-    return path.spark.read.parquet(path.uri)
+    if path.exists():
+        logger.info("reusing %s", path.uri)
+        return path.spark.read.parquet(path.uri)
+    rows = build()
+    with path.publishing() as staged:
+        rows.write.parquet(staged.uri)
+    return path.spark.read.schema(rows.schema).parquet(path.uri)
 
 
 def ensure_forest(
@@ -105,34 +113,50 @@ def run_forecast(
     return ForecastOutput(metrics, report.read_json())
 
 
+def _check_same_as_before(path: SharedPath, settings: DemandSettings) -> None:
+    """Record the settings of a folder's first run, and refuse to go on with others."""
+    if not path.exists():
+        path.write_json(asdict(settings))
+    elif path.read_json() != asdict(settings):
+        raise ValueError(f"an earlier run used other demand settings; see {path.uri}")
+
+
 def run_chain(
-    spark: SparkSession, data_dir: str, folder: str, settings: ForestSettings = RANK_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    demand_settings: DemandSettings = DEFAULTS,
+    forest_settings: ForestSettings = RANK_FOREST,
 ) -> ForecastOutput:
     """From two years of trips to monthly demand folders, and from those to a tested forest."""
+    _check_same_as_before(SharedPath(spark, folder) / "demand_settings.json", demand_settings)
     years = []
     for year, job in ((TRAIN_YEAR, FLEETS_2014), (TEST_YEAR, FLEETS_2015)):
         demand_folder = f"{folder}/demand_{year}"
         written = DemandFolders(spark, demand_folder)
         months = file_months(read_trips(spark, data_dir, job.leading))
         if missing := sorted(set(months) - set(written.periods())):
-            run_demand(spark, job, data_dir, demand_folder, missing)
+            trips = read_trips(spark, data_dir, job.layouts)
+            write_demand(trips, demand_folder, missing, demand_settings)
         years.append(written.read(months).select(F.lit(year).alias("file_year"), *DEMAND_COLUMNS))
-    return run_forecast(*years, f"{folder}/forecast", settings)
+    return run_forecast(*years, f"{folder}/forecast", forest_settings)
 
 
-def run_tuning(demand: DataFrame, folder: str) -> DataFrame:
-    """Tune the count forest on one year of demand rows; writes the best ``model`` and ``trials``."""
-    root = SharedPath(demand.sparkSession, folder)
+def run_tuning(archive: DataFrame, folder: str, year: int = TRAIN_YEAR) -> DataFrame:
+    """Tune the count forest on one archive year; writes ``trials`` and the best ``model``."""
+    root = SharedPath(archive.sparkSession, folder)
     if not root.exists():
         with root.publishing() as staged:
-            best, trials = evaluation.tune(features.model_rows(demand))
+            best, trials = evaluation.tune(features.model_rows(features.of_years(archive, year)))
             best.save(root.spark, (staged / "model").uri)
             trials.write.parquet((staged / "trials").uri)
     return root.spark.read.parquet((root / "trials").uri)
 
 
-def run_next_day_forecast(trips: DataFrame, folder: str, years: tuple[int, int] = YEARS) -> DataFrame:
-    """Fit the day-ahead model on one year of valid trips; writes ``model`` and the next year's ``forecasts``."""
+def run_next_day_forecast(
+    trips: DataFrame, folder: str, years: tuple[int, int] = YEARS
+) -> DataFrame:
+    """Write the day-ahead ``model`` of one year's valid trips, and the other's ``forecasts``."""
     root, (train_year, test_year) = SharedPath(trips.sparkSession, folder), years
     if not root.exists():
         with root.publishing() as staged:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.operators import areas, cells
-from hailgrid.queries.trips import union_fleets
+from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.sources.tables import read_table
 
 
@@ -58,4 +58,4 @@ def area_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that start and end in each watched area."""
-    return areas.count_trip_ends(_area_cells(spark, data_dir), union_fleets(spark, data_dir))
+    return areas.count_trip_ends(_area_cells(spark, data_dir), read_valid_trips(spark, data_dir))

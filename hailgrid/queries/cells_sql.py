@@ -55,11 +55,13 @@ _FULL_CELLS = ", ".join(
 AREA_COMPACTION = f"""
     WITH {_LISTED}, full_12 AS (SELECT * FROM listed), {_FULL_CELLS}
     SELECT a.* FROM full_1 a
-    ANTI JOIN full_1 b ON a.area_id = b.area_id AND a.cell <> b.cell AND starts_with(a.cell, b.cell)"""
+    ANTI JOIN full_1 b
+      ON a.area_id = b.area_id AND a.cell <> b.cell AND starts_with(a.cell, b.cell)"""
 
 AREA_BUFFER = f"""
     WITH {_LISTED},
-    widened AS (SELECT DISTINCT area_id, neighbor FROM listed JOIN ({sql.blocks("listed")}) USING (cell))
+    widened AS (
+        SELECT DISTINCT area_id, neighbor FROM listed JOIN ({sql.blocks("listed")}) USING (cell))
     SELECT area_id, neighbor AS cell, NOT bool_or(starts_with(neighbor, listed.cell)) AS is_new
     FROM widened JOIN listed USING (area_id) GROUP BY area_id, neighbor"""
 
@@ -67,7 +69,8 @@ AREA_PICKUPS = f"""{sql.with_trips(12)}, {_LISTED},
     spots AS (SELECT cell AS spot, {sql.COUNT_ENDS} FROM ends GROUP BY cell),
     inside AS (
         SELECT DISTINCT area_id, spot, pickups, dropoffs
-        FROM (SELECT *, left(spot, unnest(range(1, 13))) AS cell FROM spots) JOIN listed USING (cell)),
+        FROM (SELECT *, left(spot, unnest(range(1, 13))) AS cell FROM spots)
+        JOIN listed USING (cell)),
     areas AS (
         SELECT area_id, count(*) FILTER (NOT {sql.IS_GEOHASH}) AS n_bad_cells
         FROM area_cells GROUP BY area_id)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from hailgrid.functions.grid import DEMAND_PRECISION
 from hailgrid.operators import demand
 from hailgrid.operators.cells import name_cells
-from hailgrid.plans import backfill, exports, monthly_demand
+from hailgrid.operators.trips import file_months
+from hailgrid.plans import backfill, cell_counts, exports, monthly_demand
+from hailgrid.queries.inputs import read_deliveries
 from hailgrid.runtime.session import scratch_folder
 from hailgrid.sources.tables import read_table, read_trips
-from hailgrid.sources.trip_csv import CsvFiles
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def demand_fleets_2015(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_from_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write monthly demand straight from raw CSV deliveries of any layout."""
-    files = CsvFiles.from_lines(read_table(spark, data_dir, "trip_csv_lines"))
+    files = read_deliveries(spark, data_dir)
     return monthly_demand.write_demand_of_files(files, scratch_folder(spark, "csv-demand")).rows
 
 
@@ -113,6 +114,16 @@ def demand_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.stored_demand(spark, folder).read()
 
 
+def cell_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly cell counts after three loads, of which the second is offered twice."""
+    trips = read_trips(spark, data_dir)
+    table = cell_counts.CellCountTable(spark, scratch_folder(spark, "cell-counts"))
+    first, second, third = cell_counts.split_into_loads(file_months(trips), 3)
+    for months in (first, second, third, second):
+        table.add(trips, months)
+    return table.read()
+
+
 def demand_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive as one CSV folder per year, and prove the copy with control totals."""
     archive = read_table(spark, data_dir, "demand_archive")

@@ -5,43 +5,43 @@ from pyspark.sql import functions as F
 
 from hailgrid.operators import districts, flows, sketches
 from hailgrid.plans import exports
-from hailgrid.queries.trips import union_fleets
+from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.runtime.session import scratch_folder
 
 
 def cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin-destination matrix, with median travel times."""
-    return flows.flow_matrix(union_fleets(spark, data_dir))
+    return flows.flow_matrix(read_valid_trips(spark, data_dir))
 
 
 def flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where taxis end up when they keep following passenger trips."""
-    return flows.flow_rank(union_fleets(spark, data_dir))
+    return flows.flow_rank(read_valid_trips(spark, data_dir))
 
 
 def travel_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast every cell is reached from the busiest cell by chaining observed rides."""
-    return flows.travel_time_reach(union_fleets(spark, data_dir))
+    return flows.travel_time_reach(read_valid_trips(spark, data_dir))
 
 
 def flow_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells divided into service districts that keep as many trips inside as they can."""
-    return districts.flow_districts(union_fleets(spark, data_dir))
+    return districts.flow_districts(read_valid_trips(spark, data_dir))
 
 
 def approx_active_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct routes and cell-hours of each month and of ``all``, from stored monthly sketches."""
     folder = scratch_folder(spark, "activity")
-    stored = exports.store_monthly_activity(union_fleets(spark, data_dir), folder)
-    periods = stored.withColumn("file_month", F.explode(F.array("file_month", F.lit("all"))))
-    return sketches.estimate_activity(periods, "file_month")
+    stored = exports.store_monthly_activity(read_valid_trips(spark, data_dir), folder)
+    overall = sketches.estimate_activity(stored).withColumn("file_month", F.lit("all"))
+    return sketches.estimate_activity(stored, "file_month").unionByName(overall)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and bad-case ride durations by pickup district and hour of day."""
-    return sketches.duration_quantiles(union_fleets(spark, data_dir))
+    return sketches.duration_quantiles(read_valid_trips(spark, data_dir))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that carry at least a thousandth of all trips."""
-    return sketches.heavy_routes(union_fleets(spark, data_dir))
+    return sketches.heavy_routes(read_valid_trips(spark, data_dir))

@@ -6,7 +6,8 @@ _ROUTES = f"""{sql.with_trips()},
     routes AS MATERIALIZED (
         SELECT origin, destination, count(*) AS n,
                count(*) FILTER (seconds BETWEEN 1 AND 10800) AS n_timed,
-               (list(seconds ORDER BY seconds) FILTER (seconds BETWEEN 1 AND 10800))[(n_timed + 1) // 2]
+               (list(seconds ORDER BY seconds)
+                FILTER (seconds BETWEEN 1 AND 10800))[(n_timed + 1) // 2]
                    AS median_seconds
         FROM rides GROUP BY origin, destination)"""
 

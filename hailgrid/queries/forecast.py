@@ -14,8 +14,9 @@ from hailgrid.models.forest import (
     ForestSettings,
     with_labels,
 )
+from hailgrid.operators.demand import DemandSettings
 from hailgrid.plans import forecasting
-from hailgrid.queries.trips import union_fleets
+from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.runtime.session import scratch_folder
 from hailgrid.sources.demand_csv import DEMAND_COLUMNS
 from hailgrid.sources.tables import read_table
@@ -77,7 +78,8 @@ def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of both years with calendar features, feature vector and rank label."""
     labelled = _with_feature_array(features.with_rank_labels(_rows(spark, data_dir, *YEARS)))
-    return labelled.select("file_year", *DEMAND_COLUMNS, "day", "hour", "is_holiday", "features", "label")
+    added = "day", "hour", "is_holiday", "features", "label"
+    return labelled.select("file_year", *DEMAND_COLUMNS, *added)
 
 
 def prepare_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +91,9 @@ def prepare_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test year's feature vectors before and after the training year's category numbering."""
     stages = Pipeline(stages=[features.assembler(), features.category_indexer()])
-    indexed = stages.fit(_rows(spark, data_dir, TRAIN_YEAR)).transform(_rows(spark, data_dir, TEST_YEAR))
-    return indexed.select(*(vector_to_array(name).alias(name) for name in ("features", "indexed_features")))
+    train, test = (_rows(spark, data_dir, year) for year in YEARS)
+    vectors = (vector_to_array(name).alias(name) for name in ("features", "indexed_features"))
+    return stages.fit(train).transform(test).select(*vectors)
 
 
 def label_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +168,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose and store the count forest's size and depth on the training year's last months."""
-    return forecasting.run_tuning(_archive(spark, data_dir, TRAIN_YEAR), scratch_folder(spark, "tuning"))
+    return forecasting.run_tuning(_archive(spark, data_dir), scratch_folder(spark, "tuning"))
 
 
 def trips_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +177,19 @@ def trips_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.metrics.drop("n_trees", "n_features")
 
 
+def leak_free_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain as a real forecast needs it: pickup counts, true dates, past dropoffs."""
+    output = forecasting.run_chain(
+        spark,
+        data_dir,
+        scratch_folder(spark, "chain"),
+        DemandSettings(cycle=None, horizon=0, dropoffs="sum"),
+        ForestSettings("count", true_dates=True),
+    )
+    return output.metrics.drop("n_trees", "n_features")
+
+
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district's pickups for each day of 2015, forecast from earlier days alone."""
-    trips = union_fleets(spark, data_dir)
+    trips = read_valid_trips(spark, data_dir)
     return forecasting.run_next_day_forecast(trips, scratch_folder(spark, "next-day"))

@@ -14,23 +14,27 @@ _ROWS = f"""
         FROM dated WHERE {sql.IS_COMPLETE}),
     ranks AS (
         SELECT file_year, p_cnt, count(*) AS n_rows,
-               (row_number() OVER (PARTITION BY file_year ORDER BY count(*) DESC, p_cnt::VARCHAR) - 1)::DOUBLE
-                   AS label
+               (row_number() OVER (PARTITION BY file_year ORDER BY count(*) DESC, p_cnt::VARCHAR)
+                - 1)::DOUBLE AS label
         FROM complete GROUP BY file_year, p_cnt),
     labelled AS (
-        SELECT * FROM complete JOIN ranks USING (file_year, p_cnt) WHERE file_year IN (2014, 2015))"""
+        SELECT * FROM complete JOIN ranks USING (file_year, p_cnt)
+        WHERE file_year IN (2014, 2015))"""
 
 
 def _value_counts(columns: tuple[str, ...]) -> str:
     """``counts``: how often each column has each value in the two years, or one null row."""
     names = ", ".join(f"('{name}')" for name in columns)
     values = " UNION ALL ".join(
-        f"SELECT file_year, '{name}' AS feature, {name}::DOUBLE AS value FROM labelled" for name in columns
+        f"SELECT file_year, '{name}' AS feature, {name}::DOUBLE AS value FROM labelled"
+        for name in columns
     )
     return f"""{_ROWS},
     counts AS (
-        SELECT feature, value, count(*) FILTER (file_year = 2014) AS a, count(*) FILTER (file_year = 2015) AS b
-        FROM (VALUES {names}) AS names(feature) LEFT JOIN ({values}) USING (feature) GROUP BY ALL)"""
+        SELECT feature, value,
+               count(*) FILTER (file_year = 2014) AS a, count(*) FILTER (file_year = 2015) AS b
+        FROM (VALUES {names}) AS names(feature) LEFT JOIN ({values}) USING (feature)
+        GROUP BY ALL)"""
 
 
 DAY_FEATURE = f"{_ROWS} SELECT file_year, tf, day FROM dated"
@@ -40,20 +44,24 @@ ASSEMBLE_FEATURES = f"{_ROWS} SELECT file_year, features, p_cnt FROM complete"
 INDEX_LABEL = f"{_ROWS} SELECT * FROM ranks"
 
 FORECAST_FEATURES = f"""{_ROWS}
-    SELECT file_year, tf, lat, lon, d_cnt, p_cnt, day, hour, is_holiday, features, label FROM labelled"""
+    SELECT file_year, tf, lat, lon, d_cnt, p_cnt, day, hour, is_holiday, features, label
+    FROM labelled"""
 
 PREPARE_HOLDOUT = f"""{_ROWS}
-    SELECT CASE file_year WHEN 2014 THEN 'train' ELSE 'test' END AS split, features, label FROM labelled"""
+    SELECT CASE file_year WHEN 2014 THEN 'train' ELSE 'test' END AS split, features, label
+    FROM labelled"""
 
 LABEL_RANKS = f"""{_ROWS}
     SELECT p_cnt, coalesce(a.n_rows, 0) AS rows_2014, coalesce(b.n_rows, 0) AS rows_2015,
-           a.label AS label_2014, b.label AS label_2015, coalesce(a.label = b.label, false) AS same_label
+           a.label AS label_2014, b.label AS label_2015,
+           coalesce(a.label = b.label, false) AS same_label
     FROM (SELECT * FROM ranks WHERE file_year = 2014) a
     FULL JOIN (SELECT * FROM ranks WHERE file_year = 2015) b USING (p_cnt)"""
 
 CATEGORICAL_FEATURES = f"""{_value_counts(_FEATURES)}
     SELECT feature, count(*) FILTER (a > 0) AS n_values, n_values <= 4 AS is_categorical,
-           coalesce(CASE WHEN n_values <= 4 THEN list(value ORDER BY value <> 0, value) FILTER (a > 0) END, [])
+           coalesce(CASE WHEN n_values <= 4
+                         THEN list(value ORDER BY value <> 0, value) FILTER (a > 0) END, [])
                AS categories,
            coalesce(CASE WHEN n_values <= 4 THEN sum(b) FILTER (a = 0) END, 0)::BIGINT AS n_unseen
     FROM counts GROUP BY feature"""
@@ -62,7 +70,8 @@ FEATURE_DRIFT = f"""{_value_counts((*_FEATURES, "p_cnt"))},
     gaps AS (
         SELECT *, sum(a) OVER up_to / nullif(sum(a) OVER whole, 0)
                   - sum(b) OVER up_to / nullif(sum(b) OVER whole, 0) AS gap
-        FROM counts WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
+        FROM counts
+        WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
     SELECT feature, sum(value * a) / nullif(sum(a), 0) AS mean_2014,
            sum(value * b) / nullif(sum(b), 0) AS mean_2015, max(abs(gap)) AS ks
     FROM gaps GROUP BY feature"""
@@ -80,4 +89,5 @@ BASELINE_FORECAST_METRICS = f"""{_ROWS}
            sqrt(avg(pow(coalesce(own, overall) - p_cnt, 2))) AS rmse,
            avg(abs(coalesce(own, overall) - p_cnt)) AS mae,
            1 - rmse * rmse / nullif(var_pop(p_cnt), 0) AS r2
-    FROM ({_BASELINE_PREDICTIONS}) WHERE file_year = 2015 AND overall IS NOT NULL GROUP BY baseline"""
+    FROM ({_BASELINE_PREDICTIONS}) WHERE file_year = 2015 AND overall IS NOT NULL
+    GROUP BY baseline"""

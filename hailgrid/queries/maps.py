@@ -5,45 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from hailgrid.models import clustering
 from hailgrid.operators import maps, regions
 from hailgrid.plans import exports
-from hailgrid.queries.trips import union_fleets
+from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.runtime.session import scratch_folder
 
 
 def neighborhood_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell-hour with pickups, matched to the cells of its block where taxis dropped off."""
-    return maps.nearby_dropoffs(union_fleets(spark, data_dir))
+    return maps.nearby_dropoffs(read_valid_trips(spark, data_dir))
 
 
 def neighborhood_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every active cell and hour, the pickups in the surrounding 3x3 block."""
-    return maps.neighborhood_pickups(union_fleets(spark, data_dir))
+    return maps.neighborhood_pickups(read_valid_trips(spark, data_dir))
 
 
 def hotspot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusually busy each cell's block is, and which cells are local peaks."""
-    return maps.hotspot_scores(union_fleets(spark, data_dir))
+    return maps.hotspot_scores(read_valid_trips(spark, data_dir))
 
 
 def demand_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and dropoffs at every zoom level, for maps that drill down."""
-    return maps.pyramid(union_fleets(spark, data_dir))
+    return maps.pyramid(read_valid_trips(spark, data_dir))
 
 
 def demand_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a GeoJSON layer of cells with each fleet's pickups."""
-    return exports.write_map_layer(union_fleets(spark, data_dir), scratch_folder(spark, "map"))
+    return exports.write_map_layer(read_valid_trips(spark, data_dir), scratch_folder(spark, "map"))
 
 
 def busy_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touching busy cells joined into contiguous regions."""
-    return regions.busy_regions(union_fleets(spark, data_dir))
+    return regions.busy_regions(read_valid_trips(spark, data_dir))
 
 
 def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty waiting positions close to where passengers are picked up."""
-    return clustering.waiting_positions(union_fleets(spark, data_dir))
+    return clustering.waiting_positions(read_valid_trips(spark, data_dir))
 
 
 def cell_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells in four groups by their daily rhythm, such as home, office and night-life areas."""
-    return clustering.rhythm_groups(union_fleets(spark, data_dir))
+    return clustering.rhythm_groups(read_valid_trips(spark, data_dir))

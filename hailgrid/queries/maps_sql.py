@@ -10,7 +10,8 @@ _HOURS = f"""{sql.with_trips()},
         JOIN hours n ON n.cell = neighbor AND n.hour_start = h.hour_start
         WHERE h.pickups > 0)"""
 
-_STREETS = f"{sql.with_trips(7)}, streets AS (SELECT cell, count(*) AS n FROM pickups GROUP BY cell)"
+_STREETS = f"""{sql.with_trips(7)},
+    streets AS (SELECT cell, count(*) AS n FROM pickups GROUP BY cell)"""
 
 NEIGHBORHOOD_JOIN = f"""{_HOURS}
     SELECT hour_start, cell, pickups, d AS dropoffs, neighbor FROM around WHERE d > 0"""
@@ -43,7 +44,8 @@ DEMAND_PYRAMID = f"""{sql.with_trips(8)},
 BUSY_REGIONS = f"""{_STREETS},
     busy AS MATERIALIZED (SELECT * FROM streets WHERE n >= (SELECT avg(n) FROM streets)),
     touching AS MATERIALIZED (
-        SELECT cell, neighbor FROM ({sql.blocks("busy")}) WHERE neighbor IN (SELECT cell FROM busy)),
+        SELECT cell, neighbor FROM ({sql.blocks("busy")})
+        WHERE neighbor IN (SELECT cell FROM busy)),
     reach(cell, start) AS (
         SELECT cell, cell FROM touching GROUP BY cell HAVING cell = min(neighbor)
         UNION SELECT neighbor, start FROM reach JOIN touching USING (cell)),

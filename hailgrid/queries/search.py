@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailgrid.operators import proximity, zorder
+from hailgrid.operators import proximity, stands, zorder
 from hailgrid.operators.zorder import Rectangle
 from hailgrid.plans import ingest
-from hailgrid.queries.trips import union_fleets
+from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.runtime.session import scratch_folder
 from hailgrid.sources.tables import read_table
 
@@ -55,11 +55,11 @@ def nearest_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stand_radius_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickups and dropoffs within each taxi stand's catchment radius."""
-    stands = read_table(spark, data_dir, "taxi_stands")
-    return proximity.catchment_counts(stands, union_fleets(spark, data_dir))
+    register = read_table(spark, data_dir, "taxi_stands")
+    return stands.catchment_counts(register, read_valid_trips(spark, data_dir))
 
 
 def nearest_stand_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickups whose nearest stand within walking distance is each taxi stand."""
-    stands = read_table(spark, data_dir, "taxi_stands")
-    return proximity.nearest_stand_counts(stands, union_fleets(spark, data_dir))
+    register = read_table(spark, data_dir, "taxi_stands")
+    return stands.nearest_stand_counts(register, read_valid_trips(spark, data_dir))

@@ -6,7 +6,8 @@ _HALF = "9223372036854775808::HUGEINT"
 
 
 def _usable(table: str) -> str:
-    return f"MATERIALIZED (SELECT * REPLACE ({sql.wrapped('lon')} AS lon) FROM {table} WHERE {sql.IS_USABLE})"
+    return f"""MATERIALIZED (
+        SELECT * REPLACE ({sql.wrapped("lon")} AS lon) FROM {table} WHERE {sql.IS_USABLE})"""
 
 
 def _indexed(points: str) -> str:
@@ -26,7 +27,8 @@ def _key_axis(offset: int) -> str:
     return f"list_sum(list_transform(range(32), lambda i: {bit} << i))"
 
 
-_RECORDS = f"records AS (SELECT record_id, {_key_axis(1)} AS x, {_key_axis(0)} AS y FROM zkey_points)"
+_RECORDS = f"""records AS (
+    SELECT record_id, {_key_axis(1)} AS x, {_key_axis(0)} AS y FROM zkey_points)"""
 
 
 def _with_blocks(bits: str) -> str:
@@ -34,9 +36,11 @@ def _with_blocks(bits: str) -> str:
     return f"""
     WITH usable AS {_usable("search_probes")},
     probes AS MATERIALIZED (
-        SELECT probe_id, x, y, {bits} AS bits FROM {_indexed("usable")} WHERE {bits} BETWEEN 0 AND 64),
+        SELECT probe_id, x, y, {bits} AS bits FROM {_indexed("usable")}
+        WHERE {bits} BETWEEN 0 AND 64),
     sized AS (
-        SELECT *, 1::HUGEINT << (32 - (bits + 1) // 2) AS width, 1::HUGEINT << (32 - bits // 2) AS height
+        SELECT *, 1::HUGEINT << (32 - (bits + 1) // 2) AS width,
+                  1::HUGEINT << (32 - bits // 2) AS height
         FROM probes),
     corners AS MATERIALIZED (
         SELECT probe_id, bits, width * height AS n_keys,
@@ -55,7 +59,8 @@ ZORDER_CLUSTER = f"""
 
 ZORDER_POINTS = f"""
     WITH {_RECORDS}
-    SELECT record_id, 180 * y::DOUBLE / 4294967296 - 90 AS lat, 360 * x::DOUBLE / 4294967296 - 180 AS lon
+    SELECT record_id, 180 * y::DOUBLE / 4294967296 - 90 AS lat,
+           360 * x::DOUBLE / 4294967296 - 180 AS lon
     FROM records"""
 
 ZORDER_BOX_SEARCH = f"""
@@ -85,7 +90,8 @@ NEAREST_POINTS = f"""
     pairs AS (
         SELECT probe_id, point_id, round(100 * {sql.metres("a", "b")}) AS cm
         FROM probes a JOIN points b ON b.lat > a.lat - 0.001 AND b.lat < a.lat + 0.001)
-    SELECT probe_id, row_number() OVER (PARTITION BY probe_id ORDER BY cm, point_id)::INT AS match_no,
+    SELECT probe_id,
+           row_number() OVER (PARTITION BY probe_id ORDER BY cm, point_id)::INT AS match_no,
            point_id, cm::INT AS distance_cm
     FROM pairs WHERE cm <= 1000 QUALIFY match_no <= 3"""
 

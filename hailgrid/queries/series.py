@@ -3,50 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.operators import series
-from hailgrid.queries.trips import union_fleets
+from hailgrid.queries.inputs import read_valid_trips
 
 
 def demand_past_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickups beside all strictly earlier dropoffs of their cell."""
-    return series.past_only_demand(union_fleets(spark, data_dir))
+    return series.past_only_demand(read_valid_trips(spark, data_dir))
 
 
 def demand_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active cell-hour's pickups an hour, a day and a week before, and recent dropoffs."""
-    return series.lag_features(union_fleets(spark, data_dir))
+    return series.lag_features(read_valid_trips(spark, data_dir))
 
 
 def dense_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily pickups per district, with a seven-day moving mean."""
-    daily = series.daily_pickups(union_fleets(spark, data_dir))
+    daily = series.daily_pickups(read_valid_trips(spark, data_dir))
     return series.with_moving_mean(series.fill_quiet_days(daily))
 
 
 def weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's week, by weekday and hour."""
-    return series.weekly_profile(union_fleets(spark, data_dir))
+    return series.weekly_profile(read_valid_trips(spark, data_dir))
 
 
 def top_cells_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's ten best pickup cells for every hour of the week."""
-    return series.top_cells_by_hour(union_fleets(spark, data_dir))
+    return series.top_cells_by_hour(read_valid_trips(spark, data_dir))
 
 
 def year_over_year_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's monthly pickups in 2015 against 2014."""
-    return series.year_over_year(union_fleets(spark, data_dir))
+    return series.year_over_year(read_valid_trips(spark, data_dir))
 
 
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each district's daily pickups differ on calendar holidays."""
-    return series.holiday_effect(union_fleets(spark, data_dir))
+    return series.holiday_effect(read_valid_trips(spark, data_dir))
 
 
 def demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a cell had far more pickups than usual at that time of day."""
-    return series.surges(union_fleets(spark, data_dir))
+    return series.surges(read_valid_trips(spark, data_dir))
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a taxi that drops off in a cell waits for the next pickup there."""
-    return series.next_pickup_waits(union_fleets(spark, data_dir))
+    return series.next_pickup_waits(read_valid_trips(spark, data_dir))

@@ -2,12 +2,14 @@
 
 from hailgrid.queries import shared_sql as sql
 
-_HOURS = f"{sql.with_trips()}, hours AS (SELECT hour_start, cell, {sql.COUNT_ENDS} FROM ends GROUP BY ALL)"
+_HOURS = f"""{sql.with_trips()},
+    hours AS (SELECT hour_start, cell, {sql.COUNT_ENDS} FROM ends GROUP BY ALL)"""
 _STUDIED = "pickups WHERE year(ts) IN (2014, 2015)"
 
 DEMAND_PAST_ONLY = f"""{_HOURS}
     SELECT p.hour_start, p.cell, p.pickups AS p_cnt,
-           coalesce(sum(d.dropoffs), 0)::BIGINT AS past_dropoffs, count(d.cell) AS past_dropoff_hours
+           coalesce(sum(d.dropoffs), 0)::BIGINT AS past_dropoffs,
+           count(d.cell) AS past_dropoff_hours
     FROM hours p LEFT JOIN (SELECT * FROM hours WHERE dropoffs > 0) d
       ON d.cell = p.cell AND d.hour_start < p.hour_start
     WHERE p.pickups > 0 GROUP BY ALL"""
@@ -15,7 +17,8 @@ DEMAND_PAST_ONLY = f"""{_HOURS}
 DEMAND_LAG_FEATURES = f"""{_HOURS},
     wanted AS (
         SELECT h.*, neighbor, back, hour_start - to_hours(back) AS earlier
-        FROM hours h JOIN ({sql.blocks("hours")}) USING (cell), (VALUES (1), (2), (3), (24), (168)) AS lags(back)
+        FROM hours h JOIN ({sql.blocks("hours")}) USING (cell),
+             (VALUES (1), (2), (3), (24), (168)) AS lags(back)
         WHERE pickups > 0),
     found AS (
         SELECT w.hour_start, w.cell, w.pickups, back, w.cell = neighbor AS is_own,
@@ -30,7 +33,9 @@ DEMAND_LAG_FEATURES = f"""{_HOURS},
     FROM found GROUP BY hour_start, cell, pickups"""
 
 DENSE_DAILY_DEMAND = f"""{sql.with_trips(5)},
-    days AS (SELECT cell AS district, ts::DATE AS pickup_date, count(*) AS n FROM {_STUDIED} GROUP BY ALL),
+    days AS (
+        SELECT cell AS district, ts::DATE AS pickup_date, count(*) AS n
+        FROM {_STUDIED} GROUP BY ALL),
     calendar AS (
         SELECT district,
                unnest(generate_series(min(pickup_date), max(pickup_date), INTERVAL 1 DAY))::DATE
@@ -52,7 +57,8 @@ TOP_CELLS_BY_HOUR = f"""{sql.with_trips()},
         SELECT fleet, isodow(ts)::INT AS weekday, hour(ts)::INT AS hour, cell, count(*) AS n
         FROM pickups GROUP BY ALL)
     SELECT fleet, weekday, hour,
-           row_number() OVER (PARTITION BY fleet, weekday, hour ORDER BY n DESC, cell)::INT AS rank_no,
+           row_number() OVER (PARTITION BY fleet, weekday, hour ORDER BY n DESC, cell)::INT
+               AS rank_no,
            cell, center_lat AS lat, center_lon AS lon, n AS pickups
     FROM ({sql.decoded("counts")}) QUALIFY rank_no <= 10"""
 
@@ -75,9 +81,11 @@ HOLIDAY_EFFECT = f"""{sql.with_trips(5)},
     FROM dated GROUP BY pickup_year, district, n_holidays"""
 
 DEMAND_SURGES = f"""{sql.with_trips()},
-    counts AS (SELECT hour_start, cell, hour(ts) AS hour, count(*) AS n FROM {_STUDIED} GROUP BY ALL),
+    counts AS (
+        SELECT hour_start, cell, hour(ts) AS hour, count(*) AS n FROM {_STUDIED} GROUP BY ALL),
     every_day AS (
-        SELECT cell, hour, TIMESTAMP '2014-01-01' + to_hours(24 * unnest(range(730)) + hour) AS hour_start
+        SELECT cell, hour,
+               TIMESTAMP '2014-01-01' + to_hours(24 * unnest(range(730)) + hour) AS hour_start
         FROM (SELECT DISTINCT cell, hour FROM counts WHERE n >= 3)),
     usual AS (
         SELECT cell, hour, avg(coalesce(n, 0)) AS usual, stddev_pop(coalesce(n, 0)) AS s
@@ -90,7 +98,8 @@ NEXT_PICKUP_WAIT = f"""{sql.with_trips()},
     waits AS (
         SELECT d.cell, hour(d.ts)::INT AS hour, date_diff('second', d.ts, p.ts) AS wait
         FROM (SELECT * FROM timed WHERE kind = 'dropoff') d
-        ASOF LEFT JOIN (SELECT * FROM timed WHERE kind = 'pickup') p ON d.cell = p.cell AND d.ts < p.ts)
+        ASOF LEFT JOIN (SELECT * FROM timed WHERE kind = 'pickup') p
+          ON d.cell = p.cell AND d.ts < p.ts)
     SELECT cell, hour, count(*) AS dropoffs, count(*) FILTER (wait <= 3600) AS matched,
            avg(wait) FILTER (wait <= 3600) AS mean_wait_seconds
     FROM waits GROUP BY ALL"""

@@ -14,7 +14,8 @@ STEPS = "(VALUES (-1), (0), (1)) AS east(dx), (VALUES (-1), (0), (1)) AS north(d
 def wrapped(lon: str) -> str:
     """A longitude in [-180, 180)."""
     turn = f"(({lon}) % 360)"
-    return f"CASE WHEN {turn} >= 180 THEN {turn} - 360 WHEN {turn} < -180 THEN {turn} + 360 ELSE {turn} END"
+    return f"""CASE WHEN {turn} >= 180 THEN {turn} - 360
+                    WHEN {turn} < -180 THEN {turn} + 360 ELSE {turn} END"""
 
 
 def geohash(lat: str, lon: str, length: str | int) -> str:
@@ -23,7 +24,8 @@ def geohash(lat: str, lon: str, length: str | int) -> str:
     y = f"(floor(({lat}) * 536870912 / 90)::BIGINT + 536870912)"
     bit = f"((CASE WHEN (5 * c + b) % 2 = 0 THEN {x} ELSE {y} END >> (29 - (5 * c + b) // 2)) & 1)"
     digit = f"list_sum(list_transform(range(5), lambda b: {bit} << (4 - b)))::INT"
-    return f"array_to_string(list_transform(range({length}), lambda c: substr({ALPHABET}, {digit} + 1, 1)), '')"
+    chars = f"list_transform(range({length}), lambda c: substr({ALPHABET}, {digit} + 1, 1))"
+    return f"array_to_string({chars}, '')"
 
 
 def _axis_share(cell: str, first_bit: int) -> str:
@@ -101,7 +103,8 @@ ALL_LAYOUTS = f"{YELLOW_2014} UNION ALL {YELLOW_2015} UNION ALL {GREEN}"
 def both_ends(trips: str) -> str:
     """Two rows for each trip of a relation."""
     return " UNION ALL ".join(
-        f"""SELECT fleet, file_month, '{end}' AS kind, {end}_ts AS ts, {end}_lat AS lat, {end}_lon AS lon
+        f"""SELECT fleet, file_month, '{end}' AS kind,
+                   {end}_ts AS ts, {end}_lat AS lat, {end}_lon AS lon
             FROM {trips}"""
         for end in ("pickup", "dropoff")
     )
@@ -121,7 +124,8 @@ def with_trips(precision: int = 6, trips: str = ALL_LAYOUTS, ends_of: str = "val
                {geohash("pickup_lat", "pickup_lon", precision)} AS origin,
                {geohash("dropoff_lat", "dropoff_lon", precision)} AS destination
         FROM valid),
-    good_ends AS MATERIALIZED (SELECT * FROM ({both_ends(ends_of)}) WHERE {present()} AND {in_box()}),
+    good_ends AS MATERIALIZED (
+        SELECT * FROM ({both_ends(ends_of)}) WHERE {present()} AND {in_box()}),
     ends AS MATERIALIZED (
         SELECT *, {hour_bucket("ts")} AS tf, date_trunc('hour', ts) AS hour_start,
                {geohash("lat", "lon", precision)} AS cell
@@ -136,7 +140,8 @@ COUNT_ENDS = """count(*) FILTER (kind = 'pickup') AS pickups,
 # Continues ``with_trips``: every pickup hour is paired with each dropoff hour that counts for it.
 DEMAND_STEPS = f""",
     pickup_groups AS (SELECT file_month, tf, cell, count(*) AS pickups FROM pickups GROUP BY ALL),
-    dropoff_groups AS (SELECT file_month, tf, cell, count(*) AS dropoffs FROM dropoffs GROUP BY ALL),
+    dropoff_groups AS (
+        SELECT file_month, tf, cell, count(*) AS dropoffs FROM dropoffs GROUP BY ALL),
     pairs AS (
         SELECT p.*, d.tf AS dropoff_tf, d.dropoffs
         FROM pickup_groups p JOIN dropoff_groups d
@@ -176,12 +181,14 @@ CSV_TRIPS = f"""
             ['pickup_datetime', 'dropoff_datetime', 'pickup_latitude', 'pickup_longitude',
              'dropoff_latitude', 'dropoff_longitude'],
             lambda wanted: list_position(
-                list_transform(names, lambda n: regexp_replace(lower(trim(n, ' ')), '^[tl]pep_', '')),
+                list_transform(
+                    names, lambda n: regexp_replace(lower(trim(n, ' ')), '^[tl]pep_', '')),
                 wanted)) AS places
         FROM csv_data),
     texts AS (
         SELECT file_path, line_no, list_count(places) = 6 AS is_known,
-               CASE WHEN is_known THEN list_transform(places, lambda i: trim(fields[i], ' ')) END AS texts
+               CASE WHEN is_known THEN list_transform(places, lambda i: trim(fields[i], ' ')) END
+                   AS texts
         FROM placed),
     typed AS (
         SELECT *, list_transform(texts, lambda value: {AS_TIME}) AS times,
@@ -191,7 +198,8 @@ CSV_TRIPS = f"""
         FROM texts)
     SELECT file_path, line_no, is_known,
            nullif(regexp_extract(file_path, '([^/]*)_tripdata[^/]*$', 1), '') AS fleet,
-           nullif(regexp_extract(file_path, '([0-9]{{4}}-(0[1-9]|1[0-2]))[.]csv$', 1), '') AS file_month,
+           nullif(regexp_extract(file_path, '([0-9]{{4}}-(0[1-9]|1[0-2]))[.]csv$', 1), '')
+               AS file_month,
            times[1] AS pickup_ts, times[2] AS dropoff_ts,
            numbers[3] AS pickup_lat, numbers[4] AS pickup_lon,
            numbers[5] AS dropoff_lat, numbers[6] AS dropoff_lon

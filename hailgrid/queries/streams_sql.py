@@ -20,15 +20,18 @@ STREAM_SURGE_ALERTS = f"""{sql.with_trips()},
         SELECT hour_start - to_hours(back) AS window_start, cell, count(*) AS n
         FROM pickups, (VALUES (0), (1), (2)) AS offsets(back) GROUP BY ALL)
     SELECT w.window_start, w.cell, w.n AS pickups, coalesce(p.n, 0) AS previous_pickups
-    FROM windows w LEFT JOIN windows p ON p.cell = w.cell AND p.window_start = w.window_start - to_hours(3)
+    FROM windows w LEFT JOIN windows p
+      ON p.cell = w.cell AND p.window_start = w.window_start - to_hours(3)
     WHERE w.n >= 4 AND w.n >= 3 * coalesce(p.n, 0)"""
 
 STREAM_BUSY_SPELLS = f"""{sql.with_trips()},
     marked AS (
-        SELECT cell, ts, ts > lag(ts) OVER (PARTITION BY cell ORDER BY ts) + to_seconds(1800) AS after_gap
+        SELECT cell, ts,
+               ts > lag(ts) OVER (PARTITION BY cell ORDER BY ts) + to_seconds(1800) AS after_gap
         FROM pickups),
     numbered AS (
-        SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY cell ORDER BY ts) AS spell FROM marked)
+        SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY cell ORDER BY ts) AS spell
+        FROM marked)
     SELECT cell, min(ts) AS spell_start, max(ts) AS spell_end, count(*) AS pickups
     FROM numbered GROUP BY cell, spell HAVING count(*) >= 3"""
 

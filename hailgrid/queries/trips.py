@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from hailgrid.functions import clock
 from hailgrid.operators import deliveries, trips
 from hailgrid.plans import ingest
+from hailgrid.queries.inputs import read_deliveries, read_valid_trips
 from hailgrid.runtime.session import scratch_folder
-from hailgrid.sources.tables import GREEN, YELLOW_2014, YELLOW_2015, read_table, read_trips
-from hailgrid.sources.trip_csv import CsvFiles
+from hailgrid.sources.tables import GREEN, YELLOW_2014, YELLOW_2015, read_trips
 
 
 def normalize_yellow_2014(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def normalize_green(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid trips of all layouts, pooled with their repeats. Most other queries start here."""
-    return trips.valid_trips(read_trips(spark, data_dir))
+    """The valid trips of all layouts, pooled with their repeats."""
+    return read_valid_trips(spark, data_dir)
 
 
 def trip_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +82,16 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips that were delivered more than once, which the demand jobs count each time."""
-    return trips.repeated_trips(union_fleets(spark, data_dir))
+    return trips.repeated_trips(read_valid_trips(spark, data_dir))
 
 
 def trip_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store raw CSV lines as typed trips with a quarantine; returns every data line's verdict."""
-    files = CsvFiles.from_lines(read_table(spark, data_dir, "trip_csv_lines"))
+    files = read_deliveries(spark, data_dir)
     stored = ingest.store_csv_trips(files, scratch_folder(spark, "csv-trips"))
     return stored.all_rows().drop("line_text")
 
 
 def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's columns with their inferred types, to reveal drift and junk."""
-    return deliveries.schema_report(CsvFiles.from_lines(read_table(spark, data_dir, "trip_csv_lines")))
+    return deliveries.schema_report(read_deliveries(spark, data_dir))

@@ -23,7 +23,8 @@ VALID_ENDPOINTS = f"""{sql.with_trips(ends_of="trips")}
 
 HOUR_BUCKET = f"""
     SELECT fleet, pickup_ts, dropoff_ts,
-           {sql.hour_bucket("pickup_ts")} AS pickup_tf, {sql.hour_bucket("dropoff_ts")} AS dropoff_tf
+           {sql.hour_bucket("pickup_ts")} AS pickup_tf,
+           {sql.hour_bucket("dropoff_ts")} AS dropoff_tf
     FROM {_TRIPS}"""
 
 TRIP_QUALITY_REPORT = f"""
@@ -54,7 +55,8 @@ TRIP_CSV_INGEST = f"""
 CSV_SCHEMA_REPORT = f"""
     WITH {sql.CSV_LINES},
     header_fields AS (
-        SELECT file_path, unnest(range(1, len(names) + 1))::INT AS column_no, unnest(names) AS column_name
+        SELECT file_path, unnest(range(1, len(names) + 1))::INT AS column_no,
+               unnest(names) AS column_name
         FROM csv_headers WHERE header <> ''),
     field_values AS (
         SELECT h.*, line_no, nullif(trim(fields[column_no], ' '), '') AS value

@@ -15,4 +15,5 @@ def with_pinned(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     yields exactly one row.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    kept = (name for name in rows.columns if name not in columns)
+    return rows.select(*kept, F.inline(F.array(values)))

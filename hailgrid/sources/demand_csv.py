@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.sources.files import SharedPath
@@ -17,11 +17,13 @@ def read_demand_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     No header is taken for data, also not inside a file that was joined together from several. A
     value that can't be read is null, and a file with other columns is an error.
     """
-    reader = spark.read.schema(DEMAND_SCHEMA).option("recursiveFileLookup", True)
-    return _without_headers(reader, [paths] if isinstance(paths, str) else list(paths), DEMAND_SCHEMA)
+    reader = spark.read.option("recursiveFileLookup", True)
+    return _without_headers(reader, [paths] if isinstance(paths, str) else list(paths))
 
 
-def _without_headers(reader, paths: list[str], schema: str) -> DataFrame:
+def _without_headers(
+    reader: DataFrameReader, paths: list[str], schema: str = DEMAND_SCHEMA
+) -> DataFrame:
     rows = reader.schema(f"{schema}, malformed string").csv(
         paths, header=True, enforceSchema=False, columnNameOfCorruptRecord="malformed"
     )
@@ -36,7 +38,11 @@ class DemandFolders:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, period: str = "file_month", period_type: str = "string"
+        self,
+        spark: SparkSession,
+        root: str,
+        period: str = "file_month",
+        period_type: str = "string",
     ) -> None:
         self._root = SharedPath(spark, root)
         self._period = period
@@ -63,7 +69,8 @@ class DemandFolders:
         With an ``order``, a folder's files hold its rows in that order when read by name.
         """
         self.check_unwritten(periods)
-        rows = demand.where(F.col(self._period).isin(list(periods))).select(self._period, *DEMAND_COLUMNS)
+        period = F.col(self._period)
+        rows = demand.where(period.isin(list(periods))).select(period, *DEMAND_COLUMNS)
         if order:
             rows = rows.orderBy(self._period, *order)
         with self._root.staging() as staged:

@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from hailgrid.runtime.snapshots import snapshot
 from hailgrid.sources.files import SharedPath
 
+# The note in which a table records the last micro-batch that it has taken in.
+LAST_BATCH = "last_batch"
+
 _FOLDER_COLUMN = "part"
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -41,9 +44,9 @@ class Manifest:
     stamps: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def has_applied(self, source: str, sequence: int) -> bool:
-        """Whether the notes record this or a later delivery of a source."""
-        return sequence <= self.notes.get(source, -1)
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this micro-batch, or a later one, has been taken in."""
+        return batch_id <= self.notes.get(LAST_BATCH, -1)
 
     def next_stamps(self, months: Iterable[str]) -> dict[str, str]:
         """Stamps that mark some months as changed by the next version."""
@@ -102,7 +105,10 @@ class MonthlyTable:
         """Publish the version after ``base``; ``FileExistsError`` if another writer already has."""
         kept = {month: folder for month, folder in base.folders.items() if month not in stamps}
         latest = Manifest(
-            base.version + 1, {**kept, **written}, {**base.stamps, **stamps}, {**base.notes, **notes}
+            version=base.version + 1,
+            folders={**kept, **written},
+            stamps={**base.stamps, **stamps},
+            notes={**base.notes, **notes},
         )
         self._manifest_path(latest.version).write_json(asdict(latest))
 
@@ -120,22 +126,23 @@ class MonthlyTable:
         written = self._write(base, rows)
         self._commit(base, written, base.next_stamps([*base.folders, *written]), notes)
 
-    def merge(self, delta: DataFrame, combine: Transform, source: str, sequence: int = 0) -> bool:
-        """Fold new rows into the months that they touch. Returns False for a replay.
+    def merge(self, delta: DataFrame, combine: Transform, notes: Mapping[str, Any]) -> None:
+        """Fold new rows into the months that they touch, and commit some notes with them.
 
         ``delta`` is what an empty table would store, and ``combine`` reduces the union of two such
-        tables to one. A ``source`` numbers its deliveries upwards, and the last number applied is
-        committed with the rows.
+        tables to one.
         """
         base = self.manifest()
-        if base.has_applied(source, sequence):
-            return False
         if base.folders:
             new = snapshot(delta.select(*self._schema.names), months=F.collect_set(self._month))
             delta = combine(self.read(new.totals["months"]).unionByName(new.rows))
         written = self._write(base, delta)
-        self._commit(base, written, base.next_stamps(written), {source: sequence})
-        return True
+        self._commit(base, written, base.next_stamps(written), notes)
+
+    def merge_batch(self, delta: DataFrame, combine: Transform, batch_id: int) -> None:
+        """Merge a micro-batch, unless it is one that comes again after a stop."""
+        if not self.manifest().has_batch(batch_id):
+            self.merge(delta, combine, {LAST_BATCH: batch_id})
 
     def refresh_from(self, source: MonthlyTable, derive: Transform) -> None:
         """Rebuild the months that have changed in ``source``; ``derive`` must keep months apart."""

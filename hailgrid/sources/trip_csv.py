@@ -33,7 +33,7 @@ def fleet_of_file() -> Column:
 
 
 def _with_file_and_place(text: DataFrame) -> DataFrame:
-    """Text lines with their file and split. ``row_id`` rises by one from line to line of a split."""
+    """Text lines with their file and split. Within a split, ``row_id`` rises by one per line."""
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),

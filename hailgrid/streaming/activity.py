@@ -9,7 +9,7 @@ from hailgrid.operators.cells import name_cells
 from hailgrid.operators.series import ends_in_cells, pickups_in_cells
 from hailgrid.operators.trips import valid_trips
 from hailgrid.sources.monthly_table import MonthlyTable
-from hailgrid.streaming.base import STREAM, BatchwiseJob
+from hailgrid.streaming.base import BatchwiseJob
 
 
 def _seconds(n: int) -> Column:
@@ -63,7 +63,7 @@ class BusySpells(BatchwiseJob):
             )
             .withColumn("month", clock.year_month(F.col("spell_start")))
         )
-        self._spells.merge(self._join_in_month(spans), self._join_in_month, STREAM, batch_id)
+        self._spells.merge_batch(self._join_in_month(spans), self._join_in_month, batch_id)
 
     def result(self) -> DataFrame:
         """The spells with at least ``min_pickups``."""
@@ -118,7 +118,7 @@ class SuppliedPickups(BatchwiseJob):
         ts, is_pickup, ahead = F.col("ts"), F.col("is_pickup"), F.col("slots_ahead")
         events = (
             ends_in_cells(valid_trips(batch))
-            .withColumn("slots_ahead", F.explode(F.when(is_pickup, F.lit([0])).otherwise(F.lit([0, 1]))))
+            .withColumn("slots_ahead", F.explode(F.sequence(F.lit(0), (~is_pickup).cast("int"))))
             .select(
                 "cell_id",
                 (clock.epoch_slot(ts, self._within) + ahead).alias("slot"),
@@ -128,7 +128,7 @@ class SuppliedPickups(BatchwiseJob):
                 F.when(ahead == 1, ts + _seconds(self._within)).alias("supplied_until"),
             )
         )
-        self._slots.merge(self._settle(events), self._settle, STREAM, batch_id)
+        self._slots.merge_batch(self._settle(events), self._settle, batch_id)
 
     def result(self) -> DataFrame:
         """``pickups`` and ``supplied`` per calendar day and cell."""

@@ -6,9 +6,6 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# The name under which a table records the last micro-batch that it has taken in.
-STREAM = "stream"
-
 
 class StreamJob(ABC):
     """A job whose results and checkpoint lie in one folder.

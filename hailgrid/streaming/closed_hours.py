@@ -8,9 +8,9 @@ from hailgrid.operators.series import hourly_counts, name_cell_hours
 from hailgrid.operators.trips import sum_ends, valid_trips
 from hailgrid.runtime.snapshots import snapshot
 from hailgrid.sources.batch_log import BatchLog
-from hailgrid.sources.monthly_table import MonthlyTable
+from hailgrid.sources.monthly_table import LAST_BATCH, MonthlyTable
 from hailgrid.sources.tables import TRIP_SCHEMA
-from hailgrid.streaming.base import STREAM, BatchwiseJob
+from hailgrid.streaming.base import BatchwiseJob
 
 _FIRST_OPEN_HOUR = "first_open_hour"
 
@@ -42,7 +42,7 @@ class ClosedHours(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         state = self._open.manifest()
-        if state.has_applied(STREAM, batch_id):
+        if state.has_batch(batch_id):
             return
         first_open, hour = state.notes.get(_FIRST_OPEN_HOUR), F.col("epoch_hour")
         trips = valid_trips(batch)
@@ -66,7 +66,7 @@ class ClosedHours(BatchwiseJob):
         self._published.append(name_cell_hours(closed), batch_id)
 
         # The open hours move on last: until then a replay works out the same two outputs.
-        notes = {STREAM: batch_id, _FIRST_OPEN_HOUR: first_open}
+        notes = {LAST_BATCH: batch_id, _FIRST_OPEN_HOUR: first_open}
         self._open.overwrite(counts.rows.where(~closes).withColumn("month", month), notes)
 
     def result(self) -> DataFrame:

@@ -10,7 +10,7 @@ from hailgrid.operators.series import hourly_counts, hourly_pickups, name_cell_h
 from hailgrid.operators.trips import valid_trips
 from hailgrid.plans.backfill import stored_demand
 from hailgrid.sources.monthly_table import MonthlyTable
-from hailgrid.streaming.base import STREAM, BatchwiseJob
+from hailgrid.streaming.base import BatchwiseJob
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ class LiveCellCounts(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counts = hourly_counts(valid_trips(batch))
         dated = counts.withColumn("month", clock.month_of_hour(F.col("epoch_hour")))
-        self._counts.merge(name_cell_hours(dated), _add_up, STREAM, batch_id)
+        self._counts.merge_batch(name_cell_hours(dated), _add_up, batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read().drop("month")
@@ -58,7 +58,7 @@ class LiveDemand(BatchwiseJob):
         return demand.demand_rows(history, self._settings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.merge(demand.bucket_counts(batch, self._settings), _add_up, STREAM, batch_id)
+        self._counts.merge_batch(demand.bucket_counts(batch, self._settings), _add_up, batch_id)
         self._demand.refresh_from(self._counts, self._demand_of)
 
     def result(self) -> DataFrame:
@@ -96,7 +96,7 @@ class SurgeAlerts(BatchwiseJob):
         )
 
     def _alerts_of(self, counts: DataFrame) -> DataFrame:
-        """An hour counts for the windows that hold it, and as ``previous`` for those that follow."""
+        """An hour counts for the windows that hold it, and as ``previous`` for the next ones."""
         hour, pickups, lead = F.col("epoch_hour"), F.col("pickups"), F.col("lead")
         leads = F.sequence(F.lit(1 - self._hours), F.lit(self._hours))
         alerts = (
@@ -116,7 +116,7 @@ class SurgeAlerts(BatchwiseJob):
         first, last = (F.col("epoch_hour") + lead for lead in (1 - self._hours, self._hours))
         months = F.array_distinct(F.array(clock.month_of_hour(first), clock.month_of_hour(last)))
         counts = hourly_pickups(valid_trips(batch)).withColumn("month", F.explode(months))
-        self._counts.merge(counts, _add_up, STREAM, batch_id)
+        self._counts.merge_batch(counts, _add_up, batch_id)
         self._alerts.refresh_from(self._counts, self._alerts_of)
 
     def result(self) -> DataFrame:

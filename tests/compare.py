@@ -1,5 +1,7 @@
 """Comparing a DataFrame with what DuckDB computes over the same tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,7 +20,9 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
             path = Path(table_path(str(data_dir), table))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+                # Unless told, DuckDB trusts statistics that leave out NaN and skips its filters.
+                rows = f"read_parquet('{files}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM {rows}")
         return pa.table(connection.sql(statement))
 
 
@@ -31,7 +35,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     exact, inexact = {}, {}
     for name, column in zip(table.column_names, table.columns, strict=True):
         if pa.types.is_list(column.type):
-            exact[name] = pa.array([repr(value) for value in column.to_pylist()], pa.string())
+            # Adding zero turns -0.0 into the 0.0 that it equals.
+            texts = [repr([item + 0.0 for item in value]) for value in column.to_pylist()]
+            exact[name] = pa.array(texts, pa.string())
         else:
             (inexact if pa.types.is_float64(column.type) else exact)[name] = column
     keys = pa.table(exact | inexact)
@@ -42,7 +48,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
-    assert [_kind(kind) for kind in actual.schema.types] == [_kind(kind) for kind in expected.schema.types]
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
@@ -52,10 +58,23 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), 1e-9, 1e-12, err_msg=name)
         elif got.to_pylist() != wanted.to_pylist():
             row = next(i for i in range(len(got)) if got[i].as_py() != wanted[i].as_py())
-            raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+            assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first."""
     rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode=mode)
+    return printed.getvalue()
+
+
+def files_under(folder: Path) -> dict[str, int]:
+    """Every file at any depth, with the time of its last change."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
