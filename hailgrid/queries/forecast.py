@@ -14,7 +14,6 @@ from hailgrid.models.forest import (
     ForestSettings,
     with_labels,
 )
-from hailgrid.operators.demand import DemandSettings
 from hailgrid.plans import forecasting
 from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.runtime.session import scratch_folder
@@ -177,18 +176,6 @@ def trips_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.metrics.drop("n_trees", "n_features")
 
 
-def leak_free_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole chain as a real forecast needs it: pickup counts, true dates, past dropoffs."""
-    output = forecasting.run_chain(
-        spark,
-        data_dir,
-        scratch_folder(spark, "chain"),
-        DemandSettings(cycle=None, horizon=0, dropoffs="sum"),
-        ForestSettings("count", true_dates=True),
-    )
-    return output.metrics.drop("n_trees", "n_features")
-
-
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district's pickups for each day of 2015, forecast from earlier days alone."""
     trips = read_valid_trips(spark, data_dir)

@@ -6,14 +6,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hailgrid.models import daily
-from hailgrid.models.forest import RANK_FOREST, DemandForest
+from hailgrid.models.forest import RANK_FOREST, DemandForest, ForestSettings
 from hailgrid.operators.demand import DemandSettings
 from hailgrid.plans import forecasting
 from hailgrid.queries import demand_sql, forecast
 from hailgrid.queries import shared_sql as sql
 from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.sources.tables import read_table
-from tests.builders import Stop, stop
+from tests.builders import SQUARE, Stop, stop, trip, trip_tables, write_tables
 from tests.compare import assert_same_table, files_under, run_sql
 
 SMALL_FOREST = replace(RANK_FOREST, n_trees=5)
@@ -64,20 +64,24 @@ def test_a_stopped_chain_goes_on_after_its_finished_stages(spark, odd_dir, tmp_p
         run(horizon=0)
 
 
-def test_the_leak_free_chain_has_a_row_for_each_pickup_hour_with_a_past(spark, sample_dir):
-    (found,) = forecast.leak_free_forecast(spark, sample_dir).collect()
-    (expected,) = run_sql(
-        sample_dir,
-        f"""{sql.with_trips()},
-        hours AS (
-            SELECT count(*) AS n FROM pickups p SEMI JOIN dropoffs d
-              ON d.file_month = p.file_month AND d.cell = p.cell AND d.hour_start < p.hour_start
-            WHERE file_month LIKE '2015%' GROUP BY file_month, cell, hour_start)
-        SELECT count(*) AS n_test, var_pop(n) AS variance FROM hours""",
-    ).to_pylist()
-    assert found.n_test == expected["n_test"]
-    assert found.label_variance == pytest.approx(expected["variance"])
-    assert found.r2 > 0
+def test_with_true_dates_a_weekly_rhythm_carries_over_to_the_next_year(spark, tmp_path):
+    days = [dt.datetime(2014, 1, 1, 8) + dt.timedelta(days=n) for n in range(730)]
+    trips = [
+        trip(day, SQUARE, day, SQUARE, month=f"{day:%Y-%m}")
+        for day in days
+        for _ in range(5 if day.isoweekday() == 6 else 1)
+    ]
+    output = forecasting.run_chain(
+        spark,
+        write_tables(tmp_path / "in", trip_tables(trips)),
+        f"{tmp_path}/out",
+        DemandSettings(cycle=None, horizon=0),
+        ForestSettings("count", n_trees=50, true_dates=True),
+    )
+    assert output.metrics.first().n_test == 365 - 12, "a month's first day has no earlier dropoff"
+    found = spark.read.parquet(f"{tmp_path}/out/forecast/predictions").toPandas()
+    saturdays, other_days = (found.prediction[found.p_cnt == count] for count in (5, 1))
+    assert saturdays.min() > other_days.max()
 
 
 def test_tuning_stores_the_forest_with_the_lowest_error(spark, small_dir, tmp_path):
