@@ -34,9 +34,8 @@ class FeatureBins:
     @classmethod
     def fit(cls, rows: DataFrame) -> FeatureBins:
         """Cut each feature at its exact quantiles. One with few values gets a bin for each."""
-        counts = feature_values(rows, FEATURES).groupBy("feature", "value").agg(
-            F.count("*").alias("rows"), F.lit(1).alias("values")
-        )
+        values = feature_values(rows, FEATURES).groupBy("feature", "value")
+        counts = values.agg(F.count("*").alias("rows"), F.lit(1).alias("values"))
         ranked = with_running_totals(counts, "value", ["rows", "values"], ["feature"])
         by_rows, by_values = (
             (F.col(f"{n}_up_to") - F.col(n) / 2) / F.col(f"{n}_total") for n in ("rows", "values")
@@ -54,17 +53,20 @@ class FeatureBins:
 
         A value beyond those seen in training falls into the first or the last bin.
         """
+        # Adding zero turns -0.0, which the bucketizer would sort below 0.0, into 0.0.
+        values = {f"_{name}_value": F.col(name) + 0.0 for name in FEATURES}
         buckets = [f"_{name}_bucket" for name in FEATURES]
         bucketizer = Bucketizer(
             splitsArray=[[-math.inf, *self.edges[name], math.inf] for name in FEATURES],
-            inputCols=list(FEATURES),
+            inputCols=list(values),
             outputCols=buckets,
         )
         pattern = sum(
             F.shiftleft(F.greatest(F.col(bucket).cast("long") - 1, F.lit(0)), place * _BIN_BITS)
             for place, bucket in enumerate(buckets)
         )
-        return bucketizer.transform(rows).select(*rows.columns, pattern.alias("pattern"))
+        bucketed = bucketizer.transform(rows.withColumns(values))
+        return bucketed.select(*rows.columns, pattern.alias("pattern"))
 
     def with_features(self, patterns: DataFrame) -> DataFrame:
         """Add the six feature values that stand for each ``pattern``."""

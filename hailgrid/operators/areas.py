@@ -4,70 +4,94 @@ An area is the union of its valid cells. Work is keyed by area *and* cell, so an
 any size.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions import grid
-from hailgrid.functions.grid import BITS_PER_CHAR, BLOCK, MAX_PRECISION, Square
+from hailgrid.functions.grid import BITS_PER_CHAR, DIRECTIONS, MAX_PRECISION, Square
 from hailgrid.operators.cells import decode_cells, step_around, with_square
 from hailgrid.operators.trips import count_ends, split_ends, sum_ends
+from hailgrid.runtime.pinning import with_pinned
 from hailgrid.runtime.skew import fits_broadcast, join_lookup
 from hailgrid.runtime.snapshots import Snapshot, snapshot
 
 _KEY = ["area_id", "cell"]
+_N_CHILDREN = len(grid.ALPHABET)
 
 
-def _listed_cells(areas: DataFrame) -> Snapshot:
-    return snapshot(areas.where(grid.is_geohash(F.col("cell"))).select(*_KEY).distinct())
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
-def _with_prefixes(cells: DataFrame) -> DataFrame:
-    """Repeat each row for every non-empty ``prefix`` of its cell, the cell itself included."""
-    lengths = cells.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("cell"))))
-    return lengths.select(*cells.columns, F.left("cell", "length").alias("prefix"))
+def _listed_cells(areas: DataFrame) -> Snapshot:
+    """The distinct valid cells, with their area's ``n_rows`` and cell ``lengths``, as bits."""
+    valid = areas.where(grid.is_geohash(F.col("cell")))
+    shapes = valid.groupBy("area_id").agg(
+        F.count("*").alias("n_rows"), F.bit_or(_bit(F.length("cell"))).alias("lengths")
+    )
+    return snapshot(join_lookup(valid.select(*_KEY).distinct(), snapshot(shapes), ["area_id"]))
 
 
-def _with_cover_count(cells: DataFrame, listed: Snapshot) -> DataFrame:
-    """Distinct ``cells`` with ``n_covers``: how many listed cells of their area contain them."""
-    covers = listed.select("area_id", F.col("cell").alias("prefix"), F.lit(1).alias("cover"))
-    matched = join_lookup(_with_prefixes(cells), covers, ["area_id", "prefix"], "left")
-    return matched.groupBy(*_KEY).agg(F.count("cover").alias("n_covers"))
+def _nested(cells: DataFrame, listed: Snapshot) -> DataFrame:
+    """The ``cells`` that lie inside a larger listed cell of their area, perhaps more than once."""
+    length = F.col("length")
+    prefixes = (
+        cells.withColumn("length", F.explode(F.sequence(F.lit(0), F.length("cell") - 1)))
+        .where(F.bit_get("lengths", length) == 1)
+        .select(*_KEY, F.left("cell", length).alias("prefix"))
+    )
+    covers = listed.select("area_id", F.col("cell").alias("prefix"))
+    return join_lookup(prefixes, covers, ["area_id", "prefix"], "left_semi").select(*_KEY)
 
 
-def _outermost(cells: Snapshot) -> DataFrame:
-    """Drop the cells that lie inside another cell of their area."""
-    return _with_cover_count(cells.rows, cells).where(F.col("n_covers") == 1).select(*_KEY)
+def _outermost_cells(areas: DataFrame) -> DataFrame:
+    """The listed cells that lie inside no other cell of their area. They are disjoint."""
+    listed = _listed_cells(areas)
+    return listed.rows.join(_nested(listed.rows, listed), _KEY, "left_anti")
 
 
-def _finest_cells_in(cell: str) -> Column:
-    """A cell's ground, as its number of 12-character cells."""
-    spare_bits = (MAX_PRECISION - F.length(cell)) * BITS_PER_CHAR
-    return F.call_function("shiftleft", F.lit(1).cast("long"), spare_bits)
+def _ground(cell: str) -> Column:
+    """A cell's size, as its number of 12-character cells."""
+    return _bit((MAX_PRECISION - F.length(cell)) * BITS_PER_CHAR)
 
 
 def compact(areas: DataFrame) -> DataFrame:
     """Rewrite each area as the fewest cells that cover exactly the same ground.
 
-    Once nested cells are gone the rest are disjoint, and a prefix is full exactly if the ground
-    of the cells under it adds up to its own. That merges all levels at once, without iterating.
+    A prefix is full exactly if the ground of the disjoint cells under it adds up to its own. That
+    merges all levels at once, without iterating.
     """
+    # Every level by which a cell rises takes 31 other cells, so in small areas few rise at all.
+    levels = F.floor((F.col("n_rows") - 1) / (_N_CHILDREN - 1))
+    lengths = F.sequence(F.greatest(F.length("cell") - levels, F.lit(1)), F.length("cell"))
     full = (
-        _with_prefixes(_outermost(_listed_cells(areas)))
-        .groupBy("area_id", "prefix")
-        .agg(F.sum(_finest_cells_in("cell")).alias("ground"))
-        .where(F.col("ground") == _finest_cells_in("prefix"))
+        _outermost_cells(areas)
+        .withColumn("length", F.explode(lengths))
+        .groupBy("area_id", F.left("cell", F.col("length").cast("int")).alias("prefix"))
+        .agg(F.sum(_ground("cell")).alias("ground"))
+        .where(F.col("ground") == _ground("prefix"))
+    )
+    parent = F.left("prefix", F.length("prefix") - 1)
+    n_full_siblings = F.count("*").over(Window.partitionBy("area_id", parent))
+    return (
+        full.withColumn("gives_way", (n_full_siblings == _N_CHILDREN) & (parent != ""))
+        .where(~F.col("gives_way"))
         .select("area_id", F.col("prefix").alias("cell"))
     )
-    return _outermost(snapshot(full))
 
 
 def buffer(areas: DataFrame) -> DataFrame:
     """Widen each area by the ring around each of its cells; ``is_new`` marks added ground."""
     listed = _listed_cells(areas)
-    rings, reached = step_around(*decode_cells(listed.rows), BLOCK)
-    widened = rings.select("area_id", reached.geohash.alias("cell")).distinct()
-    covered = _with_cover_count(widened, listed)
-    return covered.select(*_KEY, (F.col("n_covers") == 0).alias("is_new"))
+    steps, reached = step_around(*decode_cells(listed.rows), DIRECTIONS)
+    rings = with_pinned(steps, {"cell": reached.geohash})
+    old = listed.rows.select(*_KEY).union(_nested(rings, listed))
+    return (
+        rings.select(*_KEY, F.lit(True).alias("is_new"))
+        .union(old.withColumn("is_new", F.lit(False)))
+        .groupBy(*_KEY)
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
 
 
 def _ends_per_cell(trips: DataFrame, wanted: Snapshot) -> DataFrame:
@@ -91,7 +115,7 @@ def count_trip_ends(areas: DataFrame, trips: DataFrame) -> DataFrame:
     Ends are counted once per distinct cell and areas add up their cells, so an end is never
     paired with each of the many areas that overlap it.
     """
-    decoded, square = decode_cells(_outermost(_listed_cells(areas)))
+    decoded, square = decode_cells(_outermost_cells(areas))
     parts = snapshot(decoded.select("area_id", "bits", square.id.alias("cell_id"))).rows
     wanted = snapshot(parts.select("bits", "cell_id").distinct(), sizes=F.collect_set("bits"))
     counted = join_lookup(parts, snapshot(_ends_per_cell(trips, wanted)), ["cell_id"])

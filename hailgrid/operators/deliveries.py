@@ -4,7 +4,7 @@ Each header is interpreted once and joined to its file's lines, so files with di
 orders go through one job and a large file is never gathered in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import csv_text
@@ -19,8 +19,10 @@ UNKNOWN_LAYOUT = "unknown_layout"
 
 _LAYOUT_PREFIX = "|".join(rf"\A{layout.time_prefix}" for layout in LAYOUTS if layout.time_prefix)
 
-# The types that a value fits, as bits. A column fits what all of its values fit.
-_INTEGER, _DOUBLE, _TIMESTAMP = 1, 2, 4
+# The types that a value fits, as bits. A column fits what all of its values fit, and an empty
+# value fits every type.
+_TYPE_BITS = {"empty": 1, "integer": 2, "double": 4, "timestamp": 8}
+_ANY_TYPE = sum(_TYPE_BITS.values())
 
 
 def _with_names(headers: DataFrame) -> DataFrame:
@@ -83,49 +85,53 @@ def canonical_trips(files: CsvFiles) -> DataFrame:
     return dated.select("fleet", "file_month", *TRIP_FIELDS)
 
 
+def _fitting_types(value: Column) -> Column:
+    return (
+        F.when(value.isNull() | (value == ""), _ANY_TYPE)
+        .when(csv_text.is_integer(value), _TYPE_BITS["integer"] | _TYPE_BITS["double"])
+        .when(csv_text.is_decimal(value), _TYPE_BITS["double"])
+        .when(csv_text.to_time(value).isNotNull(), _TYPE_BITS["timestamp"])
+        .otherwise(0)
+    )
+
+
+def _first_type(fits: Column) -> Column:
+    fitting = (F.when(fits.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items())
+    return F.coalesce(*fitting, F.lit("string"))
+
+
 def schema_report(files: CsvFiles) -> DataFrame:
     """Per file and header field: how many data lines fill it, and the type that fits them all."""
-    named = files.headers.where(F.col("header") != "")
-    per_file = snapshot(named.withColumn("names", csv_text.split_fields(F.col("header"))))
-    widths = per_file.select("file_path", "header", F.size("names").alias("width"))
-
-    value = F.col("value")
-    fits = (
-        F.when(csv_text.is_integer(value), _INTEGER | _DOUBLE)
-        .when(csv_text.is_decimal(value), _DOUBLE)
-        .when(csv_text.to_time(value).isNotNull(), _TIMESTAMP)
-        .otherwise(0)
+    # Every single value is grouped by its file, and a number is much cheaper for that than a path.
+    per_file = snapshot(
+        files.headers.where(F.col("header") != "")
+        .withColumn("names", csv_text.split_fields(F.col("header")))
+        .withColumn("file_no", F.monotonically_increasing_id())
     )
+    widths = per_file.select("file_path", "file_no", "header", F.size("names").alias("width"))
     observed = (
         _data_lines(files, widths, "inner")
         .withColumn("fields", csv_text.split_fields(F.col("line_text")))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
         .withColumn("value", csv_text.field_value(F.get("fields", F.col("place"))))
-        .groupBy("file_path", "place")
+        .withColumn("fits", _fitting_types(F.col("value")))
+        .groupBy("file_no", "place")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(value != "").alias("n_values"),
-            F.bit_and(F.when(value != "", fits)).alias("fits"),
+            F.count_if(F.col("fits") != _ANY_TYPE).alias("n_values"),
+            F.count_if(F.col("fits") == _ANY_TYPE).alias("n_missing"),
+            F.bit_and("fits").alias("fits"),
         )
     )
-    all_fit = F.col("fits")
-    inferred_type = (
-        F.when(F.col("n_values") == 0, "empty")
-        .when(all_fit.bitwiseAND(_INTEGER) > 0, "integer")
-        .when(all_fit.bitwiseAND(_DOUBLE) > 0, "double")
-        .when(all_fit.bitwiseAND(_TIMESTAMP) > 0, "timestamp")
-        .otherwise("string")
-    )
-    columns = per_file.rows.select("file_path", F.posexplode("names").alias("place", "name"))
     return (
-        columns.join(observed, ["file_path", "place"], "left")
-        .fillna(0)
+        per_file.rows.select("file_path", "file_no", F.posexplode("names").alias("place", "name"))
+        .join(observed, ["file_no", "place"], "left")
+        .fillna({"n_values": 0, "n_missing": 0, "fits": _ANY_TYPE})
         .select(
             "file_path",
             (F.col("place") + 1).alias("column_no"),
             csv_text.unquote(F.col("name")).alias("column_name"),
             "n_values",
-            (F.col("n_lines") - F.col("n_values")).alias("n_missing"),
-            inferred_type.alias("inferred_type"),
+            "n_missing",
+            _first_type(F.col("fits")).alias("inferred_type"),
         )
     )

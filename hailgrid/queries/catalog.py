@@ -14,21 +14,16 @@ TOPICS = ("trips", "demand", "cells", "search", "series", "maps", "flows", "fore
 class Query:
     """A query, with the DuckDB statement of its result where SQL can state it."""
 
-    topic: str
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
-    @property
-    def summary(self) -> str:
-        return inspect.getdoc(self.run).splitlines()[0]
-
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of each topic's module."""
+    """The public functions of each topic's module, each with the SQL constant of the same name."""
     queries = {}
     for topic in TOPICS:
         module, statements = (import_module(f"{__package__}.{topic}{end}") for end in ("", "_sql"))
         for name, run in vars(module).items():
             if inspect.isfunction(run) and run.__module__ == module.__name__ and name[0] != "_":
-                queries[name] = Query(topic, run, getattr(statements, name.upper(), None))
+                queries[name] = Query(run, getattr(statements, name.upper(), None))
     return queries

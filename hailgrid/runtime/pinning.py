@@ -14,6 +14,5 @@ def with_pinned(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     generated code no longer compiles. A generator's output is opaque to it, and this generator
     yields exactly one row.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
     kept = (name for name in rows.columns if name not in columns)
-    return rows.select(*kept, F.inline(F.array(values)))
+    return rows.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))

@@ -103,7 +103,7 @@ class SuppliedPickups(BatchwiseJob):
             after.alias("supplied_after"),
             until.alias("supplied_until"),
         )
-        slot = Window.partitionBy("cell_id", "slot")
+        slot = Window.partitionBy("slot", "cell_id")
         supplied = (at > after.over(slot)) | (at <= until.over(slot))
         return (
             rows.groupBy(*key)
