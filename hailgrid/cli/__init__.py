@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from hailgrid.cli import commands
 from hailgrid.runtime.session import session_builder
 
@@ -32,4 +34,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         logger.error("%s", error)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_ALREADY_EXISTS", "PATH_NOT_FOUND"):
+            raise
+        logger.error("%s", error)
+        return 1
     return 0

@@ -99,7 +99,7 @@ def demand(spark: SparkSession, args: Namespace) -> None:
     job = replace(job, settings=demand_settings(args, job.settings))
     done = monthly_demand.run_demand(spark, job, args.input, args.output, args.months, args.format)
     for name, report in done.reports.items():
-        _show(name, report)
+        _show(name, report.orderBy(report.columns[0]))
 
 
 @command(

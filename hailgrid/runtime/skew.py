@@ -21,6 +21,8 @@ DEFAULT_HOT_KEY_ROWS = 2_000_000
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+_MIN_ROWS_PER_SLICE = 2_000
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
@@ -45,16 +47,28 @@ def is_hot(rows: DataFrame, key: Column) -> Column:
     return key.isin([row.key for row in hottest.take(_MAX_HOT_KEYS)])
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that scatters the hot keys of ``facts`` and copies their lookup rows along."""
-    salts = shuffle_width(facts.sparkSession)
-    hot = is_hot(facts, F.xxhash64(*on))
+def _with_salt(rows: DataFrame, scattered: Column, copied: Column) -> DataFrame:
+    """Give ``scattered`` rows one of many salts, ``copied`` rows every salt, and other rows 0."""
+    n_salts = shuffle_width(rows.sparkSession)
     # The partition number tells exact copies apart and is the same when a task is run again.
-    scatter = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    one = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
+    first = F.when(scattered, one).otherwise(0)
+    last = F.when(copied, n_salts - 1).otherwise(F.col("_salt"))
+    return rows.withColumn("_salt", first).withColumn("_salt", F.explode(F.sequence("_salt", last)))
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that scatters a hot key's rows and copies their partners along.
+
+    Only an inner join may copy facts, so only there can a key be hot in the lookup as well.
+    """
+    # Both sides must hash a key alike, even if they store it in different types.
+    key = F.xxhash64(*(F.col(name).try_cast(dict(facts.dtypes)[name]) for name in on))
+    hot_facts = is_hot(facts, key)
+    hot_lookup = is_hot(lookup, key) & ~hot_facts if how == "inner" else F.lit(False)
     return (
-        facts.withColumn("_salt", F.when(hot, scatter).otherwise(0))
-        .join(lookup.withColumn("_salt", F.explode(copies)).hint("merge"), [*on, "_salt"], how)
+        _with_salt(facts, hot_facts, hot_lookup)
+        .join(_with_salt(lookup, hot_lookup, hot_facts).hint("merge"), [*on, "_salt"], how)
         .drop("_salt")
     )
 
@@ -71,6 +85,18 @@ def join_lookup(
     return salted_join(facts, lookup.rows, on, how)
 
 
+def _in_slices(rows: DataFrame, order: str) -> DataFrame:
+    """Checkpoint rows and add ``_slice``, which rises with ``order`` and cuts them about evenly."""
+    stored = snapshot(rows.withColumn("_position", F.col(order).cast("double")))
+    n_slices = min(shuffle_width(rows.sparkSession), stored.n_rows // _MIN_ROWS_PER_SLICE)
+    shares = [number / n_slices for number in range(1, n_slices)]
+    cuts = stored.rows.approxQuantile("_position", shares, 0.1 / n_slices) if shares else []
+    # A bucketizer insists on at least one cut, hence the zero.
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
+    return slicer.transform(stored.rows).drop("_position")
+
+
 def with_running_totals(
     rows: DataFrame, order: str, counts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -82,16 +108,7 @@ def with_running_totals(
     quantiles into slices; each slice is summed on its own and then lifted by the slices before
     it. Aggregate first, so that no value of ``order`` has many rows.
     """
-    n_slices = shuffle_width(rows.sparkSession)
-    shares = [i / n_slices for i in range(n_slices)]
-    stored = snapshot(
-        rows.withColumn("_position", F.col(order).cast("double")),
-        cuts=F.percentile_approx("_position", shares, 10 * n_slices),
-    )
-    splits = sorted({-math.inf, 0.0, *(stored.totals["cuts"] or ()), math.inf})
-    slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
-    sliced = slicer.transform(stored.rows)
-
+    sliced = _in_slices(rows, order)
     group = Window.partitionBy(*by).orderBy("_slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,4 +122,4 @@ def with_running_totals(
         for count in counts
     }
     lifted = join_lookup(sliced, snapshot(lifts), [*by, "_slice"])
-    return lifted.withColumns(running).drop("_position", "_slice")
+    return lifted.withColumns(running).drop("_slice")

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The six values of a trip: canonical name, and name in a delivery once its prefix is removed.
 TRIP_FIELDS = {
@@ -49,8 +48,8 @@ class Layout:
 
     def normalize(self, rows: DataFrame) -> DataFrame:
         """Rows of this layout in the canonical trip schema."""
-        fields = (F.col(self.source_name(name)).alias(name) for name in TRIP_FIELDS)
-        return rows.select(F.lit(self.fleet).alias("fleet"), "file_month", *fields)
+        fields = (f"{self.source_name(name)} AS {name}" for name in TRIP_FIELDS)
+        return rows.selectExpr(f"'{self.fleet}' AS fleet", "file_month", *fields)
 
 
 YELLOW_2014 = Layout("yellow_trips_2014", YELLOW_FLEET, "")

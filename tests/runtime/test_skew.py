@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,12 +33,16 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_a_hot_key_is_spread_over_tasks(spark, facts, lookup):
+@pytest.mark.parametrize("hot_side", ["facts", "lookup"])
+def test_a_hot_key_is_spread_over_tasks(spark, facts, lookup, hot_side):
+    if hot_side == "lookup":
+        facts, lookup = lookup.rows, snapshot(facts)
     unmerged = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32}
     with session_settings(spark, unmerged):
         joined = join_lookup(facts, lookup, ["key"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 5
+    assert_same_table(joined, facts.join(lookup.rows, "key"))
 
 
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, facts, lookup):
@@ -50,13 +55,12 @@ def test_running_totals_include_ties_and_stay_within_their_group(spark):
     chance = random.Random(0)
     # Neighbouring large keys are the same as doubles, and must still be told apart.
     keys = [*range(-20, 20), *range(2**62, 2**62 + 5), -(2**63)]
-    rows = [(chance.choice("ab"), chance.choice(keys), chance.randrange(9)) for _ in range(200)]
+    rows = [(chance.choice("ab"), chance.choice(keys), chance.randrange(9)) for _ in range(10_000)]
+    totals, up_to = Counter(), {}
+    for name, key, n in sorted(rows):
+        totals[name] += n
+        up_to[name, key] = totals[name]
     table = small_table(spark, rows, "name string, key long, n long")
-    assert rows_of(with_running_totals(table, "key", ["n"], ["name"])) == sorted(
-        (
-            *row,
-            sum(n for name, key, n in rows if name == row[0] and key <= row[1]),
-            sum(n for name, _, n in rows if name == row[0]),
-        )
-        for row in rows
-    )
+    assert rows_of(with_running_totals(table, "key", ["n"], ["name"])) == [
+        (name, key, n, up_to[name, key], totals[name]) for name, key, n in sorted(rows)
+    ]

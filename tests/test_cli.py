@@ -101,3 +101,9 @@ def test_a_named_query_is_written_as_parquet(spark, odd_dir, tmp_path):
 def test_a_misspelled_month_is_a_usage_error(delivery):
     with pytest.raises(SystemExit, match="2"):
         hailgrid("demand", "all", *delivery, "--months", "2014-13")
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_missing_input_is_reported_without_a_traceback(tmp_path, caplog):
+    assert hailgrid("map", "--input", tmp_path / "nowhere", "--output", tmp_path / "out") == 1
+    assert "nowhere" in caplog.text
