@@ -219,6 +219,25 @@ def score(spark: SparkSession, args: Namespace) -> None:
     _run_stream(job, stream_table(spark, args.input, "demand_archive"), args.every)
 
 
+@command(
+    "export",
+    option("job", "whose result the input is", choices=["backfill", "add-counts", *TRIP_STREAMS]),
+    INPUT,
+    OUTPUT,
+)
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the current result of an incremental or streaming job to plain Parquet."""
+    if args.job == "backfill":
+        result = backfill.stored_demand(spark, args.input).read()
+    elif args.job == "add-counts":
+        result = CellCountTable(spark, args.input).read()
+    else:
+        result = TRIP_STREAMS[args.job](spark, args.input).result()
+    if not result.inputFiles():
+        raise FileNotFoundError(f"{args.input} holds no rows of {args.job}")
+    result.write.parquet(args.output)
+
+
 @command(
     "query",
     option("name", "one of: %(choices)s", choices=all_queries(), metavar="NAME"),

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
@@ -24,10 +24,17 @@ _DAYS_OF_HISTORY = _WEEKS_OF_HISTORY * DAYS_PER_WEEK
 # A little ridge penalty keeps the fit stable where inputs move together.
 _RIDGE = 1e-3
 
+# A day with this many times the district's level is a one-off, such as a show or a stuck meter.
+_BURST_FACTOR = 10
+
+
+def _series() -> WindowSpec:
+    return Window.partitionBy("district").orderBy("pickup_date")
+
 
 def _history() -> dict[str, Column]:
     """What is known of a district on the morning of a day. Days before its series count as 0."""
-    days = Window.partitionBy("district").orderBy("pickup_date")
+    days = _series()
 
     def mean_of_last(n_days: int) -> Column:
         return F.coalesce(F.sum("pickups").over(days.rowsBetween(-n_days, -1)), F.lit(0)) / n_days
@@ -65,9 +72,17 @@ def district_days(trips: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame
 
 
 def fit(days: DataFrame, train_year: int) -> PipelineModel:
-    """Fit on the :func:`district_days` of one year that have their full history within it."""
-    date = F.col("pickup_date")
-    training = days.where((F.year(date) == train_year) & (F.dayofyear(date) > _DAYS_OF_HISTORY))
+    """Fit on the :func:`district_days` of one year that have their full history within it.
+
+    A single burst would outweigh all other days in a least-squares fit, so the model does not
+    learn from a day that is one or has one in its history.
+    """
+    date, is_burst = F.col("pickup_date"), F.col("pickups") > _BURST_FACTOR * (F.col("level") + 1)
+    training = (
+        days.where(F.year(date) == train_year)
+        .withColumn("burst", F.bool_or(is_burst).over(_series().rowsBetween(-_DAYS_OF_HISTORY, 0)))
+        .where((F.dayofyear(date) > _DAYS_OF_HISTORY) & ~F.col("burst"))
+    )
     if training.isEmpty():
         raise ValueError(f"there are no pickups in {train_year} to train on")
     stages = [

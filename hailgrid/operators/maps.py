@@ -48,7 +48,9 @@ def with_block_pickups(counts: DataFrame, precision: int, by: Sequence[str] = ()
 
 def neighborhood_pickups(trips: DataFrame, precision: int = DEMAND_PRECISION) -> DataFrame:
     """For every cell and hour with pickups, the pickups and active cells of its 3x3 block."""
-    blocks = with_block_pickups(hourly_pickups(trips, precision), precision, ["epoch_hour"])
+    # With each hour's counts in one place, their nine copies are added up without being shuffled.
+    counts = hourly_pickups(trips, precision).repartition("epoch_hour")
+    blocks = with_block_pickups(counts, precision, ["epoch_hour"])
     return name_cell_hours(blocks.drop("busiest_neighbor"), precision)
 
 

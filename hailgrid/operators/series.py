@@ -103,17 +103,14 @@ def lag_features(
             F.sum("dropoffs").alias("block_dropoffs"),
         )
     )
-    features = blocks.select(
-        "epoch_hour",
-        "cell_id",
-        "pickups",
-        *(_earlier(F.sum("pickups"), -lag, -lag).alias(f"pickups_{lag}h") for lag in lags),
-        *(
-            _earlier(F.sum(name), -recent_hours, -1).alias(f"{name}_{recent_hours}h")
-            for name in ("dropoffs", "block_dropoffs")
-        ),
-    )
-    return name_cell_hours(features.where(F.col("pickups") > 0), precision)
+    recent = {
+        f"{name}_{recent_hours}h": _earlier(F.sum(name), -recent_hours, -1)
+        for name in ("dropoffs", "block_dropoffs")
+    }
+    lagged = (_earlier(F.sum("pickups"), -lag, -lag).alias(f"pickups_{lag}h") for lag in lags)
+    active = blocks.withColumns(recent).where(F.col("pickups") > 0)
+    features = active.select("epoch_hour", "cell_id", "pickups", *lagged, *recent)
+    return name_cell_hours(features, precision)
 
 
 def daily_pickups(

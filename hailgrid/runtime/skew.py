@@ -85,16 +85,25 @@ def join_lookup(
     return salted_join(facts, lookup.rows, on, how)
 
 
-def _in_slices(rows: DataFrame, order: str) -> DataFrame:
-    """Checkpoint rows and add ``_slice``, which rises with ``order`` and cuts them about evenly."""
-    stored = snapshot(rows.withColumn("_position", F.col(order).cast("double")))
-    n_slices = min(shuffle_width(rows.sparkSession), stored.n_rows // _MIN_ROWS_PER_SLICE)
+def _with_slice(rows: DataFrame, order: str, n_slices: int) -> DataFrame:
+    """Add ``_slice``, which rises with ``order`` and cuts the rows about evenly."""
+    placed = rows.withColumn("_position", F.col(order).cast("double"))
     shares = [number / n_slices for number in range(1, n_slices)]
-    cuts = stored.rows.approxQuantile("_position", shares, 0.1 / n_slices) if shares else []
-    # A bucketizer insists on at least one cut, hence the zero.
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    cuts = placed.approxQuantile("_position", shares, 0.1 / n_slices)
+    splits = sorted({-math.inf, *cuts, math.inf})
     slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
-    return slicer.transform(stored.rows).drop("_position")
+    return slicer.transform(placed).drop("_position")
+
+
+def _totals_in_window(
+    rows: DataFrame, order: str, counts: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*by)
+    return rows.select(
+        "*",
+        *(F.sum(count).over(group.orderBy(order)).alias(f"{count}_up_to") for count in counts),
+        *(F.sum(count).over(group).alias(f"{count}_total") for count in counts),
+    )
 
 
 def with_running_totals(
@@ -102,24 +111,24 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``<count>_up_to`` and ``<count>_total`` for each of some columns, within ``by`` groups.
 
-    The first sums the rows whose numeric ``order`` is at most as great, the second all rows.
+    The first sums the rows whose finite ``order`` is at most as great, the second all rows.
 
-    A plain window would pass a whole group through one task. Here ``order`` is cut at its
-    quantiles into slices; each slice is summed on its own and then lifted by the slices before
-    it. Aggregate first, so that no value of ``order`` has many rows.
+    A plain window would pass a whole group through one task. Beyond a few thousand rows, ``order``
+    is therefore cut at its quantiles into slices; each slice is summed on its own and then lifted
+    by the slices before it. Aggregate first, so that no value of ``order`` has many rows.
     """
-    sliced = _in_slices(rows, order)
-    group = Window.partitionBy(*by).orderBy("_slice")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lifts = sliced.groupBy(*by, "_slice").agg(
-        *(F.sum(F.sum(count)).over(earlier).alias(f"{count}_up_to") for count in counts),
-        *(F.sum(F.sum(count)).over(whole).alias(f"{count}_total") for count in counts),
+    stored = snapshot(rows)
+    n_slices = min(shuffle_width(rows.sparkSession), stored.n_rows // _MIN_ROWS_PER_SLICE)
+    if n_slices <= 1:
+        return _totals_in_window(stored.rows, order, counts, by)
+
+    sliced, key = _with_slice(stored.rows, order, n_slices), [*by, "_slice"]
+    sums = sliced.groupBy(*key).agg(*(F.sum(count).alias(count) for count in counts))
+    before = {f"{count}_up_to": F.col(f"{count}_up_to") - F.col(count) for count in counts}
+    lifts = _totals_in_window(sums, "_slice", counts, by).withColumns(before).drop(*counts)
+
+    within = Window.partitionBy(*key).orderBy(order)
+    lifted = join_lookup(sliced, snapshot(lifts), key).withColumns(
+        {f"{count}_up_to": F.col(f"{count}_up_to") + F.sum(count).over(within) for count in counts}
     )
-    within = Window.partitionBy(*by, "_slice").orderBy(order)
-    running = {
-        f"{count}_up_to": F.coalesce(f"{count}_up_to", F.lit(0)) + F.sum(count).over(within)
-        for count in counts
-    }
-    lifted = join_lookup(sliced, snapshot(lifts), [*by, "_slice"])
-    return lifted.withColumns(running).drop("_slice")
+    return lifted.select(*rows.columns, *lifts.drop(*key).columns)

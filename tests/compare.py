@@ -18,7 +18,7 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(table_path(str(data_dir), table))
-            if path.exists():
+            if table in statement:
                 files = path / "*.parquet" if path.is_dir() else path
                 # Unless told, DuckDB trusts statistics that leave out NaN and skips its filters.
                 rows = f"read_parquet('{files}', can_have_nan = true)"

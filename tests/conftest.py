@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .master("local[4, 2]")
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.ui.showConsoleProgress", False)
         .getOrCreate()
     )

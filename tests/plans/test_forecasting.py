@@ -13,7 +13,8 @@ from hailgrid.queries import demand_sql, forecast
 from hailgrid.queries import shared_sql as sql
 from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.sources.tables import read_table
-from tests.builders import SQUARE, Stop, stop, trip, trip_tables, write_tables
+from tests import odd_tables
+from tests.builders import SQUARE, Stop, stop, trip, trip_frame, trip_tables, write_tables
 from tests.compare import assert_same_table, files_under, run_sql
 
 SMALL_FOREST = replace(RANK_FOREST, n_trees=5)
@@ -94,6 +95,11 @@ def test_tuning_stores_the_forest_with_the_lowest_error(spark, small_dir, tmp_pa
     assert (stored.settings.n_trees, stored.settings.max_depth, stored.n_train) == best[:3]
 
 
+def squared_errors(forecasts):
+    errors = (F.sum(F.pow(F.col(name) - F.col("actual"), 2)) for name in ("prediction", "naive"))
+    return forecasts.select(*errors).first()
+
+
 @pytest.fixture(scope="module")
 def next_day(spark, sample_dir, tmp_path_factory):
     folder = f"{tmp_path_factory.mktemp('next-day')}/run"
@@ -112,10 +118,9 @@ def test_every_district_has_every_day_and_beats_the_naive_forecast(sample_dir, n
         (SELECT DATE '2015-01-01' + range::INT AS pickup_date FROM range(365)) GROUP BY ALL"""
     assert_same_table(forecasts.drop("prediction"), run_sql(sample_dir, expected))
 
-    errors = (F.sum(F.pow(F.col(name) - F.col("actual"), 2)) for name in ("prediction", "naive"))
-    least, error, naive_error = forecasts.select(F.min("prediction"), *errors).first()
-    assert least >= 0
+    error, naive_error = squared_errors(forecasts)
     assert error < naive_error
+    assert forecasts.where("prediction < 0").isEmpty()
 
 
 def test_pickups_of_the_day_itself_or_later_change_no_forecast(spark, sample_dir, next_day):
@@ -125,3 +130,11 @@ def test_pickups_of_the_day_itself_or_later_change_no_forecast(spark, sample_dir
     early = daily.forecast(model, daily.district_days(known), 2015)
     up_to_today = F.col("pickup_date") <= today
     assert_same_table(*(rows.where(up_to_today).drop("actual") for rows in (early, forecasts)))
+
+
+def test_one_huge_burst_does_not_spoil_the_day_ahead_model(spark, sample_dir):
+    burst = trip_frame(spark, [trip("2014-06-03 08:00", odd_tables.RANK)])
+    copies = burst.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50_000)))).drop("copy")
+    days = daily.district_days(read_valid_trips(spark, sample_dir).union(copies))
+    error, naive_error = squared_errors(daily.forecast(daily.fit(days, 2014), days, 2015))
+    assert error < naive_error

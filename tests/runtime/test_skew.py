@@ -51,11 +51,12 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, facts, lookup
             assert ("Broadcast" in plan_of(join_lookup(facts, lookup, ["key"]))) == is_broadcast
 
 
-def test_running_totals_include_ties_and_stay_within_their_group(spark):
+@pytest.mark.parametrize("n_rows", [100, 10_000])
+def test_running_totals_include_ties_and_stay_within_their_group(spark, n_rows):
     chance = random.Random(0)
     # Neighbouring large keys are the same as doubles, and must still be told apart.
     keys = [*range(-20, 20), *range(2**62, 2**62 + 5), -(2**63)]
-    rows = [(chance.choice("ab"), chance.choice(keys), chance.randrange(9)) for _ in range(10_000)]
+    rows = [(chance.choice("ab"), chance.choice(keys), chance.randrange(9)) for _ in range(n_rows)]
     totals, up_to = Counter(), {}
     for name, key, n in sorted(rows):
         totals[name] += n

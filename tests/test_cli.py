@@ -3,9 +3,8 @@ import json
 import pytest
 
 from hailgrid.cli import main
-from hailgrid.queries import streams_sql, trips_sql
+from hailgrid.queries import demand_sql, streams_sql, trips_sql
 from hailgrid.sources.demand_csv import read_demand_csv
-from hailgrid.streaming.counts import LiveCellCounts
 from tests.builders import write_file
 from tests.compare import assert_same_table, rows_of, run_sql
 
@@ -86,10 +85,21 @@ def test_commands_write_to_their_output_folder(odd_dir, tmp_path, command, writt
     assert any(tmp_path.glob(f"out/{written}"))
 
 
-def test_a_stream_catches_up_and_stops(spark, odd_dir, tmp_path):
-    assert hailgrid("stream", "cell-counts", "--input", odd_dir, "--output", tmp_path) == 0
-    expected = run_sql(odd_dir, streams_sql.STREAM_CELL_HOUR_COUNTS)
-    assert_same_table(LiveCellCounts(spark, str(tmp_path)).result(), expected)
+@pytest.mark.parametrize(
+    ("command", "statement"),
+    [
+        pytest.param(["backfill"], demand_sql.DEMAND_PROJECTION, id="backfill"),
+        pytest.param(["add-counts"], demand_sql.CELL_COUNTS_UPSERT, id="add-counts"),
+        pytest.param(["stream", "busy-spells"], streams_sql.STREAM_BUSY_SPELLS, id="stream"),
+    ],
+)
+def test_a_kept_result_is_exported_once_it_exists(spark, odd_dir, tmp_path, command, statement):
+    kept, copy = f"{tmp_path}/kept", f"{tmp_path}/copy"
+    export = "export", command[-1], "--input", kept, "--output", copy
+    assert hailgrid(*export) == 1
+    assert hailgrid(*command, "--input", odd_dir, "--output", kept) == 0
+    assert hailgrid(*export) == 0
+    assert_same_table(spark.read.parquet(copy), run_sql(odd_dir, statement))
 
 
 def test_a_named_query_is_written_as_parquet(spark, odd_dir, tmp_path):

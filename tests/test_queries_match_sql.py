@@ -34,19 +34,10 @@ def assert_matches_sql(spark, name, data_dir):
     assert_same_table(query.run(spark, data_dir), run_sql(data_dir, query.sql))
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, name, empty_dir)
+def test_on_sample_odd_and_empty_tables(spark, request, name, tables):
+    assert_matches_sql(spark, name, request.getfixturevalue(tables))
 
 
 @pytest.mark.usefixtures("as_if_huge")
