@@ -64,14 +64,21 @@ def with_labels(rows: DataFrame, target: Target) -> DataFrame:
     return rows.withColumn("label", F.col("p_cnt").cast("double"))
 
 
-def _spread_in_order(rows: DataFrame, patterns: Snapshot) -> DataFrame:
-    """Rows over enough tasks for so many patterns, in an order that a retried task repeats.
+def _spread_in_order(patterns: Snapshot) -> DataFrame:
+    """Patterns over enough tasks, in an order that a retried task repeats.
 
     Neighbouring patterns take the same way through a tree, so the order also makes trees fast.
     """
     wanted = math.ceil(patterns.n_rows / _PATTERNS_PER_TASK)
-    n_tasks = max(1, min(wanted, shuffle_width(rows.sparkSession)))
-    return rows.repartition(n_tasks, "pattern").sortWithinPartitions("pattern")
+    n_tasks = max(1, min(wanted, shuffle_width(patterns.rows.sparkSession)))
+    return patterns.rows.repartition(n_tasks, "pattern").sortWithinPartitions("pattern")
+
+
+def _in_pieces(patterns: DataFrame, max_weight: float) -> DataFrame:
+    """Cut the rows whose ``weight`` is too great into equal rows that share it."""
+    n_pieces = F.ceil(F.col("weight") / max_weight)
+    pieces = patterns.withColumn("piece", F.explode(F.sequence(F.lit(1), n_pieces)))
+    return pieces.withColumn("weight", F.col("weight") / n_pieces).drop("piece")
 
 
 @dataclass(frozen=True)
@@ -96,21 +103,22 @@ class TrainingSet:
         bins = FeatureBins.fit(rows)
         ranks = snapshot(features.label_ranks(rows)) if target == "rank" else None
         labelled = features.with_rank_labels(rows, ranks) if ranks else with_labels(rows, target)
-        n, label_sum = F.col("n"), F.col("label_sum")
-        totals = snapshot(
+        weighted = snapshot(
             bins.with_pattern(labelled)
             .groupBy("pattern")
-            .agg(F.count("*").alias("n"), F.sum("label").alias("label_sum")),
-            rows=F.sum(n),
-            mean=F.sum(label_sum) / F.sum(n),
+            .agg(F.avg("label").alias("label"), F.count("*").alias("weight")),
+            weight=F.sum("weight"),
+            label_sum=F.sum(F.col("label") * F.col("weight")),
         )
-        n_rows, mean_label = totals.totals["rows"], totals.totals["mean"]
-        n_pieces = F.ceil(n / max(1.0, n_rows * _MAX_ROW_SHARE))
-        pieces = totals.rows.withColumn("piece", F.explode(F.sequence(F.lit(1), n_pieces))).select(
-            "pattern", (label_sum / n).alias("label"), (n / n_pieces).alias("weight")
+        n_rows = weighted.totals["weight"]
+        patterns = _in_pieces(_spread_in_order(weighted), max(1.0, n_rows * _MAX_ROW_SHARE))
+        return cls(
+            bins=bins,
+            patterns=bins.with_features(patterns),
+            n_rows=n_rows,
+            mean_label=weighted.totals["label_sum"] / n_rows,
+            ranks=ranks.rows if ranks else None,
         )
-        patterns = bins.with_features(_spread_in_order(pieces, totals))
-        return cls(bins, patterns, n_rows, mean_label, ranks and ranks.rows)
 
 
 @dataclass(frozen=True)
@@ -172,7 +180,7 @@ class DemandForest:
         """Add ``prediction`` to rows that have the features. Each pattern is predicted once."""
         keyed = self.bins.with_pattern(rows)
         distinct = snapshot(keyed.select("pattern").distinct())
-        patterns = self.bins.with_features(_spread_in_order(distinct.rows, distinct))
+        patterns = self.bins.with_features(_spread_in_order(distinct))
         predictions = snapshot(self.pipeline.transform(patterns).select("pattern", "prediction"))
         return join_lookup(keyed, predictions, ["pattern"]).select(*rows.columns, "prediction")
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
-from hailgrid.operators.series import hourly_counts, name_cell_hours
-from hailgrid.operators.trips import of_months, sum_ends, valid_trips
+from hailgrid.operators.series import ends_in_cells, name_cell_hours
+from hailgrid.operators.trips import count_ends, of_months, sum_ends, valid_trips
 from hailgrid.sources.monthly_table import MonthlyTable
 
 _SCHEMA = (
@@ -32,16 +32,20 @@ def _add_up(counts: DataFrame) -> DataFrame:
     )
 
 
-def _counts_of(trips: DataFrame) -> DataFrame:
-    # Spark sorts its input to find a least or greatest string, so trips are counted first.
-    counts = hourly_counts(trips, by=["file_month"]).withColumns(
-        {
-            "month": clock.month_of_hour(F.col("epoch_hour")),
-            "first_file_month": F.col("file_month"),
-            "last_file_month": F.col("file_month"),
-        }
+def _counts_of(trips: DataFrame, months: list[str]) -> DataFrame:
+    """The rows to store for the valid trips of some ascending file months."""
+    # To find the least of some strings Spark would sort the trips, so months go by their number.
+    names, number, hour = F.lit(months), F.col("month_no"), F.col("epoch_hour")
+    counts = (
+        ends_in_cells(trips.withColumn("month_no", F.array_position(names, F.col("file_month"))))
+        .groupBy(clock.epoch_hour(F.col("ts")).alias("epoch_hour"), "cell_id")
+        .agg(
+            *count_ends(),
+            F.element_at(names, F.min(number).cast("int")).alias("first_file_month"),
+            F.element_at(names, F.max(number).cast("int")).alias("last_file_month"),
+        )
     )
-    return _add_up(name_cell_hours(counts))
+    return name_cell_hours(counts.withColumn("month", clock.month_of_hour(hour)))
 
 
 class CellCountTable:
@@ -62,7 +66,7 @@ class CellCountTable:
         applied = self.applied_months()
         new = sorted(set(months) - set(applied))
         if new:
-            counts = _counts_of(valid_trips(of_months(trips, new)))
+            counts = _counts_of(valid_trips(of_months(trips, new)), new)
             self._table.merge(counts, _add_up, {_APPLIED: applied + new})
         return new
 

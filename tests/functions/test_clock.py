@@ -1,3 +1,5 @@
+"""Hour buckets and calendar features."""
+
 import datetime as dt
 import math
 

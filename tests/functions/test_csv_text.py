@@ -1,3 +1,5 @@
+"""Splitting CSV lines and typing their values."""
+
 import csv
 import io
 import random

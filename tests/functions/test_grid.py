@@ -1,3 +1,5 @@
+"""The grid arithmetic against slow and exact versions of it."""
+
 import math
 import random
 

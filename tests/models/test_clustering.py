@@ -1,3 +1,5 @@
+"""The clusterings, recomputed from the rows with NumPy."""
+
 import numpy as np
 import pytest
 

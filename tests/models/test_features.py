@@ -1,3 +1,5 @@
+"""Labels, categories and bins."""
+
 import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Training, scoring and storing the forest."""
+
 from dataclasses import replace
 
 import pytest

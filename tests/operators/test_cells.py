@@ -1,3 +1,5 @@
+"""Geohash cells and areas, on known values."""
+
 import math
 
 import pytest

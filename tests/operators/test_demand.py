@@ -1,3 +1,5 @@
+"""The demand table and its settings, on cases worked out by hand."""
+
 import pytest
 
 from hailgrid.operators import demand

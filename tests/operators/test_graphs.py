@@ -1,3 +1,5 @@
+"""Regions, paths and districts."""
+
 import random
 from collections import Counter, defaultdict
 from itertools import product

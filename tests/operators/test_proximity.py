@@ -1,3 +1,5 @@
+"""Distance searches against brute force."""
+
 import random
 from collections import Counter
 

@@ -1,3 +1,5 @@
+"""The estimates stay within their error bounds."""
+
 import math
 
 import pytest

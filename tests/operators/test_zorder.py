@@ -1,3 +1,5 @@
+"""Z-order keys, ranges and searches."""
+
 import random
 
 import pytest

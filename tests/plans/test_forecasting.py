@@ -1,3 +1,5 @@
+"""Forecast runs: their accuracy, their output and their restarts."""
+
 import datetime as dt
 from dataclasses import replace
 

@@ -1,3 +1,5 @@
+"""The backfill and the table of cell counts."""
+
 import pytest
 
 from hailgrid.operators.demand import DemandSettings, demand_table

@@ -1,3 +1,5 @@
+"""Demand runs from tables and CSV files to monthly folders."""
+
 import pytest
 
 from hailgrid.plans.monthly_demand import ALL_TRIPS, FLEETS_2014, GREEN_ALONE, run_demand

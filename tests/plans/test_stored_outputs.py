@@ -1,3 +1,5 @@
+"""What the ingest and export jobs leave on disk."""
+
 import json
 from itertools import pairwise
 

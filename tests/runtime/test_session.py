@@ -1,3 +1,5 @@
+"""The shared folder and measured checkpoints."""
+
 from types import SimpleNamespace
 
 import pytest

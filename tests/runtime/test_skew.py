@@ -1,3 +1,5 @@
+"""Joins and running totals over lopsided data."""
+
 import random
 from collections import Counter
 

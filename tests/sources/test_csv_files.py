@@ -1,3 +1,5 @@
+"""Reading trip and demand CSV files. The faulty lines are made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""Publishing files and folders."""
+
 import pytest
 
 from hailgrid.sources.files import SharedPath

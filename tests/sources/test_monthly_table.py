@@ -1,3 +1,5 @@
+"""The monthly table's commits, replays and stops."""
+
 import pytest
 from pyspark.sql import functions as F
 
