@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 AXES = ("x", "y", "z")
 
+# A cube's id keeps this many bits of its index on each axis. Cubes of at least the size below
+# differ in their ids all over the Earth; smaller ones only within two million cubes of each other.
+_CUBE_AXIS_BITS = 21
+SMALLEST_UNIQUE_CUBE_M = 8.0
+
 
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities."""
@@ -87,6 +92,12 @@ def chord_of_arc(arc_m: Column) -> Column:
     return F.sin(F.least(arc_m / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2))) * (2 * EARTH_RADIUS_M)
 
 
+def cube_id(indexes: list[Column]) -> Column:
+    """One bigint for the cube with an index on each axis, when space is cut into equal cubes."""
+    kept = (index.bitwiseAND((1 << _CUBE_AXIS_BITS) - 1) for index in indexes)
+    return reduce(lambda high, low: F.shiftleft(high, _CUBE_AXIS_BITS).bitwiseOR(low), kept)
+
+
 def cube_of(point: Column, side_m: Column | float) -> Column:
-    """The index of the cube that holds a point, when space is cut into cubes of one size."""
-    return vector([F.floor(point[axis] / side_m) for axis in AXES])
+    """The id of the cube that holds a point."""
+    return cube_id([F.floor(point[axis] / side_m) for axis in AXES])

@@ -22,7 +22,11 @@ SLACK_M = 1e-7
 # The points that one cube offers to a search. The rest move on to cubes a quarter as wide.
 _CUBE_CAPACITY = 32
 _CUBE_SHRINK = 4
-_SMALLEST_CUBE_M = 1e-6
+
+# Cubes shrink at most this often, which keeps the ids of those around one probe distinct.
+_LAST_LEVEL = 10
+
+_MATCH = ["probe_id", "distance", "point_id"]
 
 
 def locate(points: DataFrame, *keep: str) -> DataFrame:
@@ -31,25 +35,25 @@ def locate(points: DataFrame, *keep: str) -> DataFrame:
     return usable_points(points).select(*keep, at.alias("at"))
 
 
-def cube_corners(side: Column | float) -> tuple[Column, Column]:
-    """The least and the greatest corner of each row's ``cube``."""
-    low, high = ([(F.col("cube")[axis] + i) * side for axis in AXES] for i in (0, 1))
-    return sphere.vector(low), sphere.vector(high)
-
-
 def with_cubes_in_reach(centers: DataFrame, reach_m: Column, side: Column | float) -> DataFrame:
-    """Repeat each row for every ``cube`` that may hold a position within reach of its ``at``."""
+    """Repeat each row for every ``cube`` that may hold a position within reach of its ``at``.
+
+    ``gap`` is the straight distance to that cube.
+    """
     at, chord = F.col("at"), F.col("reach_chord")
     rows = centers.withColumn("reach_chord", sphere.chord_of_arc(reach_m) + SLACK_M)
     for axis in AXES:
         span = F.sequence(F.floor((at[axis] - chord) / side), F.floor((at[axis] + chord) / side))
         rows = rows.withColumn(f"cube_{axis}", F.explode(span))
-    rows = rows.withColumn("cube", sphere.vector([F.col(f"cube_{axis}") for axis in AXES]))
-    low, high = cube_corners(side)
-    altitude = sphere.length([(low[axis] + high[axis]) / 2 for axis in AXES]) - EARTH_RADIUS_M
-    meets_surface = F.abs(altitude) <= side * (math.sqrt(3) / 2) + SLACK_M
-    in_reach = sphere.chord_to_box(at, low, high) <= chord
-    return rows.where(meets_surface & in_reach).select(*centers.columns, "cube")
+    indexes = [F.col(f"cube_{axis}") for axis in AXES]
+    low, middle, high = ([(index + step) * side for index in indexes] for step in (0, 0.5, 1))
+    altitude = sphere.length(middle) - EARTH_RADIUS_M
+    return (
+        rows.where(F.abs(altitude) <= side * (math.sqrt(3) / 2) + SLACK_M)
+        .withColumn("gap", sphere.chord_to_box(at, sphere.vector(low), sphere.vector(high)))
+        .where(F.col("gap") <= chord)
+        .select(*centers.columns, sphere.cube_id(indexes).alias("cube"), "gap")
+    )
 
 
 def _keep_first(rows: DataFrame, n: int, per: list[str], order: list[str], name: str) -> DataFrame:
@@ -67,50 +71,62 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Each probe's first ``k`` points within reach, by ``distance`` and then by ``point_id``.
 
-    Takes ``probe_id, at`` and ``point_id, at``, and returns ``probe_id, point_id, distance,
+    Takes ``probe_id, at`` and ``point_id, at``, and returns ``probe_id, distance, point_id,
     match_no``. ``measure`` turns metres into the reported distance and must never decrease.
 
     A cube offers only its lowest few ids; a crowded one passes the others down to smaller cubes.
     A probe follows them only into cubes that could still beat its ``k``-th match. The result is
     exact, and a crowd is never compared as a whole with the probes around it.
     """
-    side = 4 * max(reach_m, _SMALLEST_CUBE_M)
-    visits = with_cubes_in_reach(probes, F.lit(reach_m), side)
+    side = 4 * (reach_m + SLACK_M)
+    visits = with_cubes_in_reach(probes, F.lit(reach_m), side).drop("gap")
     points = points.withColumnRenamed("at", "point_at")
     points = points.withColumn("cube", sphere.cube_of(F.col("point_at"), side))
     metres = sphere.arc_of_chord(sphere.chord(F.col("at"), F.col("point_at")))
     best = None
-    while True:
-        capacity = max(k, _CUBE_CAPACITY) if side > _SMALLEST_CUBE_M else math.inf
+    for level in range(_LAST_LEVEL + 1):
+        capacity = max(k, _CUBE_CAPACITY) if level < _LAST_LEVEL else math.inf
         is_last = F.col("slot") == capacity
         offered = snapshot(
             _keep_first(points, capacity, ["cube"], ["point_id"], "slot"), full=F.count_if(is_last)
         )
         found = join_lookup(visits, offered, ["cube"]).where(metres <= reach_m)
-        found = found.select("probe_id", "point_id", measure(metres).alias("distance"))
+        found = found.withColumn("distance", measure(metres))
         if best is not None:
-            found = found.unionByName(best.drop("match_no"))
-        best = _keep_first(found, k, ["probe_id"], ["distance", "point_id"], "match_no")
+            found = found.where(_beats_bar(F.col("distance"), F.col("point_id")))
+            found = found.select(*_MATCH).union(best.select(*_MATCH))
+        best = _keep_first(found.select(*_MATCH), k, ["probe_id"], _MATCH[1:], "match_no")
         if not offered.totals["full"]:
-            return best
+            break
 
         best, side = checkpoint(best), side / _CUBE_SHRINK
         points = _pass_down(points, offered.where(is_last), k, side)
         to_beat = best.where(F.col("match_no") == k)
         promising = snapshot(_follow(visits, points, to_beat, reach_m, measure))
         if not promising.n_rows:
-            return best
+            break
         visits, points = promising.rows, points.drop("parent")
+    return best
+
+
+def _beats_bar(distance: Column, point_id: Column) -> Column:
+    """Whether a match would displace a probe's last one, its ``bar``, or fill a free place."""
+    match = F.struct(distance.alias("distance"), point_id.alias("point_id"))
+    return F.col("bar").isNull() | (match < F.col("bar"))
 
 
 def _pass_down(points: DataFrame, last_offered: Snapshot, k: int, side: float) -> DataFrame:
     """The points that full cubes did not offer, in smaller cubes that know their ``parent``."""
     cut_offs = snapshot(last_offered.rows.select("cube", F.col("point_id").alias("cut_off")))
-    rest = join_lookup(points, cut_offs, ["cube"]).where(F.col("point_id") > F.col("cut_off"))
+    child = sphere.cube_of(F.col("point_at"), side)
+    rest = (
+        join_lookup(points, cut_offs, ["cube"])
+        .where(F.col("point_id") > F.col("cut_off"))
+        .select("point_id", "point_at", F.col("cube").alias("parent"), child.alias("cube"))
+    )
     # Of the points at one position, only the k lowest ids can match any probe.
-    rest = _keep_first(rest, k, ["point_at"], ["point_id"], "copy_no")
-    child = sphere.cube_of(F.col("point_at"), side).alias("cube")
-    return checkpoint(rest.select("point_id", "point_at", F.col("cube").alias("parent"), child))
+    copies = _keep_first(rest, k, ["cube", "point_at"], ["point_id"], "copy_no")
+    return checkpoint(copies.drop("copy_no"))
 
 
 def _follow(
@@ -128,14 +144,13 @@ def _follow(
         F.min("point_id").alias("least_id"),
     )
     bars = to_beat.select("probe_id", F.struct("distance", "point_id").alias("bar"))
-    visits = visits.withColumnRenamed("cube", "parent").join(bars, "probe_id", "left")
+    visits = visits.select("probe_id", "at", F.col("cube").alias("parent"))
     gap = sphere.chord_to_box(F.col("at"), F.col("low"), F.col("high"))
     least_metres = F.greatest(sphere.arc_of_chord(gap) - SLACK_M, F.lit(0.0))
-    at_best = F.struct(measure(least_metres).alias("distance"), F.col("least_id").alias("point_id"))
     return (
-        join_lookup(visits, snapshot(boxes), ["parent"])
-        .where((least_metres <= reach_m) & (F.col("bar").isNull() | (at_best < F.col("bar"))))
-        .select("probe_id", "at", "cube")
+        join_lookup(visits.join(bars, "probe_id", "left"), snapshot(boxes), ["parent"])
+        .where((least_metres <= reach_m) & _beats_bar(measure(least_metres), F.col("least_id")))
+        .select("probe_id", "at", "cube", "bar")
     )
 
 

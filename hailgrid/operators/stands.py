@@ -10,13 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import sphere
-from hailgrid.operators.proximity import (
-    SLACK_M,
-    cube_corners,
-    locate,
-    nearest_neighbors,
-    with_cubes_in_reach,
-)
+from hailgrid.operators.proximity import SLACK_M, locate, nearest_neighbors, with_cubes_in_reach
 from hailgrid.operators.trips import count_ends, split_ends
 from hailgrid.runtime.skew import fits_broadcast, join_lookup
 from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot
@@ -77,12 +71,11 @@ def _contenders(stands: DataFrame, reach_m: float, side: float) -> Snapshot:
 
     The total ``most_near`` bounds the number of contenders in any cube.
     """
-    least = sphere.chord_to_box(F.col("at"), *cube_corners(side))
-    near = with_cubes_in_reach(stands, F.lit(reach_m), side).withColumn("least", least)
+    near = with_cubes_in_reach(stands, F.lit(reach_m), side)
     # No position in a cube is further from its closest stand than this.
-    furthest = F.min("least") + side * math.sqrt(3) + SLACK_M
+    furthest = F.min("gap") + side * math.sqrt(3) + SLACK_M
     cubes = near.groupBy("cube").agg(furthest.alias("furthest"), F.count("*").alias("n_near"))
-    contending = near.join(cubes, "cube").where(F.col("least") <= F.col("furthest"))
+    contending = near.join(cubes, "cube").where(F.col("gap") <= F.col("furthest"))
     contenders = snapshot(
         contending.select("cube", "stand_id", F.col("at").alias("stand_at"), "n_near"),
         most_near=F.coalesce(F.max("n_near"), F.lit(0)),
@@ -124,7 +117,7 @@ def nearest_stand_counts(
     """
     stands = locate(stands, "stand_id").groupBy("at").agg(F.min("stand_id").alias("stand_id"))
     pickups = trips.select(sphere.in_space(F.col("pickup_lat"), F.col("pickup_lon")).alias("at"))
-    side = max(reach_m, 1.0) / _CUBES_PER_REACH
+    side = max(reach_m / _CUBES_PER_REACH, sphere.SMALLEST_UNIQUE_CUBE_M)
     contenders = _contenders(stands, reach_m, side)
     if fits_broadcast(contenders) and contenders.totals["most_near"] <= _MAX_CONTENDERS:
         assigned = _nearest_of_few(pickups, contenders.rows, side)

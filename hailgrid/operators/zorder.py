@@ -20,7 +20,7 @@ from hailgrid.functions.grid import BLOCK, Square
 from hailgrid.functions.morton import AXIS_BITS, KEY_BITS, MAX_KEY, MIN_KEY
 from hailgrid.operators.cells import step_around, with_square
 from hailgrid.runtime.pinning import with_pinned
-from hailgrid.runtime.skew import is_hot, join_lookup, with_running_totals
+from hailgrid.runtime.skew import is_hot, join_lookup, shuffle_width, with_running_totals
 from hailgrid.runtime.snapshots import snapshot
 
 DEFAULT_BITS = 50
@@ -161,7 +161,10 @@ def block_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
     """
     placed, square = _probe_squares(probes)
     place = ["bits", "x", "y"]
-    readings = _range_readings(placed.select(*place).distinct(), square).withColumn("n", F.lit(0))
+    # A square becomes about ten readings. Spark sizes tasks by their input and would use too few.
+    n_tasks = shuffle_width(probes.sparkSession)
+    squares = placed.select(*place).distinct().repartition(n_tasks, "x", "y")
+    readings = _range_readings(squares, square).withColumn("n", F.lit(0))
     keys = records.where(F.col("zkey").isNotNull()).groupBy("zkey").agg(F.count("*").alias("n"))
     together = readings.unionByName(keys, allowMissingColumns=True)
 
@@ -187,6 +190,10 @@ def _in_squares(zkey: Column, corners: Iterable[tuple[int, int]], bits: int) ->
     return reduce(or_, (zkey.between(first, first + n_keys - 1) for first in firsts), F.lit(False))
 
 
+def _join_key(square: Square) -> Column:
+    return F.shiftleft(square.x, AXIS_BITS).bitwiseOR(square.y).alias("square")
+
+
 def block_search(probes: DataFrame, records: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     """``probe_id, record_id, same_square`` for every record in a probe's block.
 
@@ -199,21 +206,20 @@ def block_search(probes: DataFrame, records: DataFrame, bits: int = DEFAULT_BITS
     n_columns = 1 << (bits + 1) // 2
     distinct = {(east % n_columns, north): name for name, (east, north) in BLOCK.items()}
     placed, own = _place(probes, bits)
-    blocks, reached = step_around(placed, own, {name: step for step, name in distinct.items()})
+    squares = snapshot(placed.select("probe_id", "x", "y"))
+    steps, reached = step_around(squares.rows, own, {name: step for step, name in distinct.items()})
     same_square = (F.col("east") == 0) & (F.col("north") == 0)
-    wanted = snapshot(
-        blocks.select(
-            "probe_id", reached.x.alias("x"), reached.y.alias("y"), same_square.alias("same_square")
-        )
+    wanted = squares.fanned_out(
+        steps.select("probe_id", _join_key(reached), same_square.alias("same_square")), len(BLOCK)
     )
+
     zkey = F.col("zkey")
     keyed = records.where(zkey.isNotNull())
     if wanted.n_rows <= _MAX_PUSHED_SQUARES:
-        corner = Square(F.col("x"), F.col("y"), bits).corner
-        corners = wanted.rows.select(corner.x, corner.y).collect()
+        corners = steps.select(reached.corner.x, reached.corner.y).collect()
         keyed = keyed.where(_in_squares(zkey, corners, bits))
-    stored, _ = with_square(keyed, Square.from_key(zkey, bits))
-    matches = join_lookup(stored.select("record_id", "x", "y"), wanted, ["x", "y"])
+    stored, square = with_square(keyed, Square.from_key(zkey, bits))
+    matches = join_lookup(stored.select("record_id", _join_key(square)), wanted, ["square"])
     return matches.select("probe_id", "record_id", "same_square")
 
 

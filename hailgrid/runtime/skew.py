@@ -21,6 +21,8 @@ DEFAULT_HOT_KEY_ROWS = 2_000_000
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# Slices are hashed to tasks, and it takes several per task for those to come out even.
+_SLICES_PER_TASK = 5
 _MIN_ROWS_PER_SLICE = 2_000
 
 
@@ -89,7 +91,7 @@ def _with_slice(rows: DataFrame, order: str, n_slices: int) -> DataFrame:
     """Add ``_slice``, which rises with ``order`` and cuts the rows about evenly."""
     placed = rows.withColumn("_position", F.col(order).cast("double"))
     shares = [number / n_slices for number in range(1, n_slices)]
-    cuts = placed.approxQuantile("_position", shares, 0.1 / n_slices)
+    cuts = placed.approxQuantile("_position", shares, 0.5 / n_slices)
     splits = sorted({-math.inf, *cuts, math.inf})
     slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
     return slicer.transform(placed).drop("_position")
@@ -118,7 +120,8 @@ def with_running_totals(
     by the slices before it. Aggregate first, so that no value of ``order`` has many rows.
     """
     stored = snapshot(rows)
-    n_slices = min(shuffle_width(rows.sparkSession), stored.n_rows // _MIN_ROWS_PER_SLICE)
+    most_slices = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    n_slices = min(most_slices, stored.n_rows // _MIN_ROWS_PER_SLICE)
     if n_slices <= 1:
         return _totals_in_window(stored.rows, order, counts, by)
 

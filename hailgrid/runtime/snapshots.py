@@ -32,6 +32,10 @@ class Snapshot:
         """Fewer rows. The measured number and size stay as upper bounds."""
         return replace(self, rows=self.rows.where(condition))
 
+    def fanned_out(self, rows: DataFrame, factor: int) -> Snapshot:
+        """Rows derived from these, up to ``factor`` for each and no wider, without storing them."""
+        return Snapshot(rows, factor * self.n_rows, factor * self.n_bytes, {})
+
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
     """About how many bytes a value takes in one of Spark's binary rows."""
