@@ -1,17 +1,6 @@
-"""K-means over valid trips: waiting positions, and groups of cells with a like daily rhythm.
+"""Clusterings of valid trips: waiting positions, and groups of cells with a like daily rhythm."""
 
-MLlib proposes centres. Lloyd steps written as aggregations then settle them on the exact rows,
-which MLlib can't do from a given start, and refill any centre that is left without rows.
-"""
-
-from __future__ import annotations
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import HOURS_PER_DAY
@@ -22,6 +11,7 @@ from hailgrid.functions.grid import (
     cell_of,
     precision_bits,
 )
+from hailgrid.models import kmeans
 from hailgrid.operators.cells import name_cells
 from hailgrid.operators.series import pickups_in_cells
 from hailgrid.runtime.session import small_table
@@ -31,94 +21,21 @@ from hailgrid.runtime.snapshots import checkpoint
 KM_PER_LAT = 111.0
 KM_PER_LON = 82.0
 
-Centers = list[tuple[float, ...]]
-
-
-@dataclass(frozen=True)
-class Clustering:
-    """Centres, and for each one that has rows their ``cluster_no, size, cost`` and ``mean``."""
-
-    centers: Centers
-    groups: list[Row]
-
-    @property
-    def cost(self) -> float:
-        return sum(group.cost for group in self.groups)
-
+_PLANE_AXES = ("north_km", "east_km")
+_RHYTHM_AXES = tuple(f"share_{hour}" for hour in range(HOURS_PER_DAY))
 
-def _squared_distances(axes: Sequence[str], centers: Centers) -> Column:
-    """An array with the squared distance to each centre."""
 
-    def to(center: Sequence[float]) -> Column:
-        gaps = (f"{axis} - {value!r}D" for axis, value in zip(axes, center, strict=True))
-        return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
-
-    return F.array(*map(to, centers)).cast("array<double>")
-
-
-def with_nearest(points: DataFrame, axes: Sequence[str], centers: Centers) -> DataFrame:
-    """Add the nearest ``cluster_no``, the lowest on ties, and the squared distance as ``cost``."""
-    return (
-        points.withColumn("costs", _squared_distances(axes, centers))
-        .withColumn("cost", F.array_min("costs"))
-        .withColumn("cluster_no", (F.array_position("costs", F.col("cost")) - 1).cast("int"))
-        .drop("costs")
-    )
-
-
-def measure(points: DataFrame, axes: Sequence[str], centers: Centers) -> Clustering:
-    """Assign all points in one pass. One row per centre comes back."""
-    groups = with_nearest(points, axes, centers).groupBy("cluster_no").agg(
-        F.count("*").alias("size"),
-        F.sum("cost").alias("cost"),
-        F.array(*map(F.avg, axes)).alias("mean"),
+def _busiest_district_centers(streets: DataFrame, k: int) -> kmeans.Centers:
+    district_id = cell_of(STREET_PRECISION).ancestor(precision_bits(DISTRICT_PRECISION)).id
+    district = cell_of(DISTRICT_PRECISION)
+    busiest = (
+        streets.groupBy(district_id.alias("cell_id"))
+        .agg(F.sum("weight").alias("pickups"))
+        .orderBy(F.desc("pickups"), district.geohash)
+        .limit(k)
+        .select(district.center_lat * KM_PER_LAT, district.center_lon * KM_PER_LON)
     )
-    return Clustering(centers, sorted(groups.collect()))
-
-
-def _some_distinct(points: DataFrame, axes: Sequence[str], n: int) -> Centers:
-    """Any ``n`` distinct points, or all if there are fewer."""
-    return sorted(map(tuple, points.select(*axes).distinct().take(n)))
-
-
-def _worst_served(points: DataFrame, axes: Sequence[str], centers: Centers, n: int) -> Centers:
-    """Up to ``n`` distinct points that are furthest from their centres."""
-    distinct = with_nearest(points.select(*axes).distinct(), axes, centers)
-    worst = distinct.where(F.col("cost") > 0).orderBy(F.desc("cost"), *axes)
-    return [tuple(row) for row in worst.limit(n).select(*axes).collect()]
-
-
-def settle(
-    points: DataFrame,
-    axes: Sequence[str],
-    starts: Sequence[Centers],
-    k: int,
-    tolerance: float = 0.01,
-) -> Clustering:
-    """Improve the best start until a further Lloyd step gains at most ``tolerance`` of the cost.
-
-    The result has ``k`` centres that all have rows, or one per distinct point if those are fewer.
-    """
-    current = min((measure(points, axes, start) for start in starts), key=lambda fit: fit.cost)
-    if len(current.groups) < k and len(distinct := _some_distinct(points, axes, k + 1)) <= k:
-        return measure(points, axes, distinct)
-    while True:
-        if len(current.groups) < k:
-            used = [current.centers[group.cluster_no] for group in current.groups]
-            current = measure(points, axes, used + _worst_served(points, axes, used, k - len(used)))
-            continue
-        moved = measure(points, axes, [tuple(group.mean) for group in current.groups])
-        if current.cost - moved.cost <= tolerance * moved.cost:
-            return current
-        current = moved
-
-
-def _proposed_centers(weighted: DataFrame, axes: Sequence[str], k: int, seed: int) -> Centers:
-    if len(distinct := _some_distinct(weighted, axes, k + 1)) <= k:
-        return distinct
-    vectors = weighted.select(array_to_vector(F.array(*axes)).alias("features"), "weight")
-    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=10).fit(vectors)
-    return [tuple(center.tolist()) for center in model.clusterCenters()]
+    return [tuple(row) for row in busiest.collect()]
 
 
 def waiting_positions(trips: DataFrame, k: int = 20, seed: int = 42) -> DataFrame:
@@ -127,25 +44,15 @@ def waiting_positions(trips: DataFrame, k: int = 20, seed: int = 42) -> DataFram
     One start is learned on street-level cells weighted by their pickups. The other is the centres
     of the busiest districts, so the result is never worse than waiting there.
     """
-    axes = ("north_km", "east_km")
     points = pickups_in_cells(trips, STREET_PRECISION).select(
         "cell_id",
         (F.col("pickup_lat") * KM_PER_LAT).alias("north_km"),
         (F.col("pickup_lon") * KM_PER_LON).alias("east_km"),
     )
-    means = (F.avg(axis).alias(axis) for axis in axes)
+    means = (F.avg(axis).alias(axis) for axis in _PLANE_AXES)
     streets = checkpoint(points.groupBy("cell_id").agg(F.count("*").alias("weight"), *means))
-    district_id = cell_of(STREET_PRECISION).ancestor(precision_bits(DISTRICT_PRECISION)).id
-    district = cell_of(DISTRICT_PRECISION)
-    busiest = (
-        streets.groupBy(district_id.alias("cell_id"))
-        .agg(F.sum("weight").alias("pickups"))
-        .orderBy(F.desc("pickups"), district.geohash)
-        .limit(k)
-        .select(district.center_lat * KM_PER_LAT, district.center_lon * KM_PER_LON)
-    )
-    starts = [[tuple(row) for row in busiest.collect()], _proposed_centers(streets, axes, k, seed)]
-    fit = settle(points, axes, starts, k)
+    starts = _busiest_district_centers(streets, k), kmeans.propose(streets, _PLANE_AXES, k, seed)
+    fit = kmeans.settle(points, _PLANE_AXES, starts, k)
     return small_table(
         trips.sparkSession,
         [
@@ -156,6 +63,24 @@ def waiting_positions(trips: DataFrame, k: int = 20, seed: int = 42) -> DataFram
     )
 
 
+def _rhythms(trips: DataFrame, precision: int) -> DataFrame:
+    """Each cell's ``pickups``, its earliest ``peak_hour``, and its share in every hour of day."""
+    hourly = (F.count_if(F.col("hour") == hour) for hour in range(HOURS_PER_DAY))
+    by_hour, pickups = F.col("by_hour"), F.col("pickups")
+    return (
+        pickups_in_cells(trips, precision)
+        .withColumn("hour", F.hour("ts"))
+        .groupBy("cell_id")
+        .agg(F.count("*").alias("pickups"), F.array(*hourly).alias("by_hour"))
+        .select(
+            "cell_id",
+            pickups,
+            (F.array_position(by_hour, F.array_max(by_hour)) - 1).cast("int").alias("peak_hour"),
+            *((by_hour[hour] / pickups).alias(axis) for hour, axis in enumerate(_RHYTHM_AXES)),
+        )
+    )
+
+
 def rhythm_groups(
     trips: DataFrame,
     k: int = 4,
@@ -167,30 +92,11 @@ def rhythm_groups(
 
     ``distance`` is from a cell's shares to the plain mean of its group.
     """
-    hours = range(HOURS_PER_DAY)
-    axes = [f"share_{hour}" for hour in hours]
-    by_hour = F.col("by_hour")
-    cells = (
-        pickups_in_cells(trips, precision)
-        .withColumn("hour", F.hour("ts"))
-        .groupBy("cell_id")
-        .agg(
-            F.count("*").alias("pickups"),
-            F.array(*(F.count_if(F.col("hour") == hour) for hour in hours)).alias("by_hour"),
-        )
-    )
-    profiles = checkpoint(
-        cells.where(F.col("pickups") >= min_pickups).select(
-            "cell_id",
-            "pickups",
-            (F.array_position(by_hour, F.array_max(by_hour)) - 1).cast("int").alias("peak_hour"),
-            *((by_hour[hour] / F.col("pickups")).alias(axes[hour]) for hour in hours),
-        )
-    )
-    start = _proposed_centers(profiles.withColumn("weight", F.lit(1)), axes, k, seed)
-    fit = settle(profiles, axes, [start], k)
-    to_means = _squared_distances(axes, [group.mean for group in fit.groups])
-    grouped = with_nearest(profiles, axes, fit.centers).select(
+    cells = checkpoint(_rhythms(trips, precision).where(F.col("pickups") >= min_pickups))
+    start = kmeans.propose(cells.withColumn("weight", F.lit(1)), _RHYTHM_AXES, k, seed)
+    fit = kmeans.settle(cells, _RHYTHM_AXES, [start], k)
+    to_means = kmeans.squared_distances(_RHYTHM_AXES, [group.mean for group in fit.groups])
+    grouped = kmeans.with_nearest(cells, _RHYTHM_AXES, fit.centers).select(
         "cell_id",
         "pickups",
         "peak_hour",

@@ -11,7 +11,7 @@ from hailgrid.functions.grid import DEMAND_PRECISION, STREET_PRECISION, cell_of
 from hailgrid.operators.cells import name_cells
 from hailgrid.operators.trips import ENDS, duration_seconds, end_cell_id
 from hailgrid.runtime.skew import join_lookup
-from hailgrid.runtime.snapshots import checkpoint, snapshot
+from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot
 
 ROUTE = ("origin", "destination")
 
@@ -84,6 +84,27 @@ def cell_degrees(links: DataFrame) -> DataFrame:
     )
 
 
+def _inflow(cells: Snapshot, links: DataFrame) -> DataFrame:
+    """The cells with the ``inflow`` that they get when each shares its score among its trips."""
+    per_trip = cells.where(F.col("trips_out") > 0).select(
+        F.col("cell_id").alias("origin"), (F.col("score") / F.col("trips_out")).alias("per_trip")
+    )
+    passed = join_lookup(links, per_trip, ["origin"]).select(
+        F.col("destination").alias("cell_id"), (F.col("trips") * F.col("per_trip")).alias("inflow")
+    )
+    # Adding the cells themselves to the aggregation spares a join back to them.
+    return (
+        cells.rows.withColumn("inflow", F.lit(0.0))
+        .unionByName(passed, allowMissingColumns=True)
+        .groupBy("cell_id")
+        .agg(
+            F.max("trips_out").alias("trips_out"),
+            F.max("trips_in").alias("trips_in"),
+            F.sum("inflow").alias("inflow"),
+        )
+    )
+
+
 def flow_rank(
     trips: DataFrame, iterations: int = 10, damping: float = 0.85, precision: int = STREET_PRECISION
 ) -> DataFrame:
@@ -92,32 +113,15 @@ def flow_rank(
     A cell from which no trip starts passes its score to all cells alike.
     """
     links = checkpoint(route_counts(trips, precision))
-    score, has_exit = F.col("score"), F.col("trips_out") > 0
-    start = cell_degrees(links).withColumn("score", F.lit(1.0))
-    cells = snapshot(start, stuck=F.count_if(~has_exit))
+    stuck = F.sum(F.when(F.col("trips_out") == 0, F.col("score")))
     # Scores are kept multiplied by the number of cells, so that they start at 1.
+    cells = snapshot(cell_degrees(links).withColumn("score", F.lit(1.0)), stuck=stuck)
     n_cells = max(cells.n_rows, 1)
     for _ in range(iterations):
-        per_trip = cells.where(has_exit).select(
-            F.col("cell_id").alias("origin"), (score / F.col("trips_out")).alias("per_trip")
-        )
-        passed = join_lookup(links, per_trip, ["origin"]).select(
-            F.col("destination").alias("cell_id"),
-            (F.col("trips") * F.col("per_trip")).alias("inflow"),
-        )
         for_all = 1 - damping + damping * (cells.totals["stuck"] or 0) / n_cells
-        updated = (
-            cells.rows.withColumn("inflow", F.lit(0.0))
-            .unionByName(passed, allowMissingColumns=True)
-            .groupBy("cell_id")
-            .agg(
-                F.max("trips_out").alias("trips_out"),
-                F.max("trips_in").alias("trips_in"),
-                (F.sum("inflow") * damping + for_all).alias("score"),
-            )
-        )
-        cells = snapshot(updated, stuck=F.sum(F.when(~has_exit, score)))
-    return name_cells(cells.rows.withColumn("score", score / n_cells), precision)
+        scored = _inflow(cells, links).withColumn("score", F.col("inflow") * damping + for_all)
+        cells = snapshot(scored.drop("inflow"), stuck=stuck)
+    return name_cells(cells.rows.withColumn("score", F.col("score") / n_cells), precision)
 
 
 def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:

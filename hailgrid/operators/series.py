@@ -19,6 +19,9 @@ from hailgrid.operators.trips import count_ends, end_cell_id, split_ends
 
 STUDY_YEARS = (2014, 2015)
 
+# A stretch lasts this many of the longest waits, so only one pickup in so many is needed twice.
+_WAITS_PER_STRETCH = 24
+
 
 def ends_in_cells(trips: DataFrame, precision: int = DEMAND_PRECISION) -> DataFrame:
     """The ends of trips, each with its ``cell_id``."""
@@ -239,35 +242,37 @@ def surges(
     return name_cell_hours(scored.where((pickups >= min_pickups) & (F.col("z") > min_z)), precision)
 
 
-def next_pickup_waits(
-    trips: DataFrame, max_wait: int = SECONDS_PER_HOUR, precision: int = DEMAND_PRECISION
-) -> DataFrame:
-    """Per cell and hour of day: how long dropoffs wait for the cell's next, strictly later pickup.
+def _dropoff_instants(trips: DataFrame, max_wait: int, precision: int) -> DataFrame:
+    """``dropoffs`` per cell and ``second``, with the ``wait`` for the next pickup if that is near.
 
     Time is cut into stretches that are searched separately. Each also gets the pickups of the
     ``max_wait`` seconds that follow it, so no match is lost at a border.
     """
-    stretch_seconds = max(max_wait, 1) * HOURS_PER_DAY
-    second, stretch = F.col("second"), F.col("stretch")
-    own = F.floor(second / stretch_seconds)
-    earliest = F.floor((second - F.col("is_pickup").cast("int") * max_wait) / stretch_seconds)
-    instants = (
+    stretch_seconds = max(max_wait, 1) * _WAITS_PER_STRETCH
+    second, reach = F.col("second"), F.col("is_pickup").cast("int") * max_wait
+    first, last = F.floor((second - reach) / stretch_seconds), F.floor(second / stretch_seconds)
+    latest_first = Window.partitionBy("cell_id", "stretch").orderBy(second.desc())
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return (
         ends_in_cells(trips, precision)
         .withColumn("second", clock.epoch_second(F.col("ts")))
-        .withColumn("stretch", F.explode(F.sequence(earliest, own)))
-        .groupBy("cell_id", stretch, second)
+        .withColumn("stretch", F.explode(F.sequence(first, last)))
+        .groupBy("cell_id", "stretch", second)
         .agg(*count_ends())
+        .withColumn("wait", F.min(F.when(F.col("pickups") > 0, second)).over(later) - second)
+        .where(F.col("dropoffs") > 0)
     )
-    later = Window.partitionBy("cell_id", stretch).orderBy(second.desc())
-    next_pickup = F.min(F.when(F.col("pickups") > 0, second)).over(
-        later.rowsBetween(Window.unboundedPreceding, -1)
-    )
+
+
+def next_pickup_waits(
+    trips: DataFrame, max_wait: int = SECONDS_PER_HOUR, precision: int = DEMAND_PRECISION
+) -> DataFrame:
+    """Per cell and hour of day: how long dropoffs wait for a strictly later pickup in the cell."""
     wait, dropoffs = F.col("wait"), F.col("dropoffs")
     matched = F.when(wait <= max_wait, dropoffs).otherwise(0)
-    hour = F.pmod(F.floor(second / SECONDS_PER_HOUR), F.lit(HOURS_PER_DAY)).cast("int")
+    hour = F.pmod(F.floor(F.col("second") / SECONDS_PER_HOUR), F.lit(HOURS_PER_DAY)).cast("int")
     waits = (
-        instants.withColumn("wait", next_pickup - second)
-        .where(dropoffs > 0)
+        _dropoff_instants(trips, max_wait, precision)
         .groupBy("cell_id", hour.alias("hour"))
         .agg(
             F.sum(dropoffs).alias("dropoffs"),

@@ -84,30 +84,32 @@ def _key_after(first_key: Column, bits: Column) -> Column:
     return F.when((bits > 0) & (last < MAX_KEY), last + 1)
 
 
+def _with_block_keys(squares: DataFrame, square: Square) -> DataFrame:
+    """Add the arrays ``firsts`` and ``afters``: the key range of each square of the block.
+
+    The nine keys are put together from the bits of just three columns and three rows.
+    """
+    xs, ys = {}, {}
+    for number, step in enumerate((-1, 0, 1)):
+        moved = square.step(step, step)
+        # At a pole the square's own row stands in for the missing one, and so comes twice.
+        row = F.when(moved.is_on_globe, moved.y).otherwise(square.y)
+        corner = Square(moved.x, row, square.bits).corner
+        xs[f"x{number}"], ys[f"y{number}"] = corner.x, corner.y
+    parts = {x: morton.x_part(F.col(x)) for x in xs} | {y: morton.y_part(F.col(y)) for y in ys}
+    firsts = [F.col(x).bitwiseOR(F.col(y)) for x, y in product(xs, ys)]
+    afters = [_key_after(first, square.bits) for first in firsts]
+    keyed = squares.withColumns(xs | ys).withColumns(parts)
+    return keyed.withColumns({"firsts": F.array(*firsts), "afters": F.array(*afters)})
+
+
 def _with_block_runs(squares: DataFrame, square: Square) -> DataFrame:
     """Add the ascending arrays ``starts`` and ``stops`` of the runs of keys in each block.
 
     A run starts at a square that follows no other square of the block, and stops where none
     follows. A run that reaches the greatest key has no stop.
     """
-    parts = {}
-    for step in range(3):
-        moved = square.step(step - 1, step - 1)
-        # At a pole the probe's own row stands in for the missing one; repeats vanish below.
-        row = F.when(moved.is_on_globe, moved.y).otherwise(square.y)
-        corner = Square(moved.x, row, square.bits).corner
-        parts |= {f"x{step}": corner.x, f"y{step}": corner.y}
-    spread = {
-        name: (morton.x_part if name.startswith("x") else morton.y_part)(F.col(name))
-        for name in parts
-    }
-    first_keys = [F.col(f"x{i}").bitwiseOR(F.col(f"y{j}")) for i, j in product(range(3), repeat=2)]
-    keys = squares.withColumns(parts).withColumns(spread).withColumns(
-        {
-            "firsts": F.array(*first_keys),
-            "afters": F.array(*(_key_after(key, square.bits) for key in first_keys)),
-        }
-    )
+    keys = _with_block_keys(squares, square)
     runs = {
         "starts": F.sort_array(F.array_except("firsts", "afters")),
         "stops": F.sort_array(F.array_except("afters", F.concat("firsts", F.lit([None])))),

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from hailgrid.models import clustering
+from hailgrid.models import clustering, kmeans
 from hailgrid.queries import shared_sql as sql
 from hailgrid.queries.maps import cell_profile_clusters, pickup_clusters
+from hailgrid.runtime.session import small_table
 from tests.builders import AIRPORT, SQUARE, trip, trip_frame
 from tests.compare import rows_of, run_sql
 
@@ -74,3 +75,9 @@ def test_cells_with_one_and_the_same_rhythm_form_one_group(spark):
 @pytest.mark.parametrize("query", [pickup_clusters, cell_profile_clusters])
 def test_no_trips_give_no_clusters(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_centre_without_rows_moves_to_the_worst_served_point(spark):
+    points = small_table(spark, [(0,), (1,), (10,), (11,), (50,)], "x double")
+    fit = kmeans.settle(points, ["x"], [[(0.0,), (10.0,), (-99.0,)]], k=3)
+    assert fit.centers == [(0.5,), (10.5,), (50,)]

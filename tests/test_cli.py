@@ -104,6 +104,16 @@ def test_a_kept_result_is_exported_once_it_exists(spark, odd_dir, tmp_path, comm
     assert_same_table(spark.read.parquet(copy), run_sql(odd_dir, statement))
 
 
+@pytest.mark.usefixtures("spark")
+def test_true_dates_reach_both_halves_of_the_chain(odd_dir, tmp_path):
+    options = "--true-dates", "--horizon", 0, "--area", 42, 43, -74, -73, "--n-trees", 2
+    assert hailgrid("chain", "--input", odd_dir, "--output", tmp_path, *options) == 0
+    demand = json.loads((tmp_path / "demand_settings.json").read_text())
+    assert (demand["cycle"], demand["horizon"], demand["area"]["west"]) == (None, 0, -74)
+    forest = json.loads((tmp_path / "forecast/model/forest.json").read_text())
+    assert forest["settings"]["true_dates"]
+
+
 def test_a_named_query_is_written_as_parquet(spark, odd_dir, tmp_path):
     folder = f"{tmp_path}/out"
     assert hailgrid("query", "trip_quality_report", "--input", odd_dir, "--output", folder) == 0
