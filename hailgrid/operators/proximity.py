@@ -6,6 +6,7 @@ equi-join on the cube followed by an exact distance test.
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ _CUBE_SHRINK = 4
 # Cubes shrink at most this often, which keeps the ids of those around one probe distinct.
 _LAST_LEVEL = 10
 
+# Once no more comparisons than this are left in all, making them is cheaper than another level.
+_FEW_PAIRS = 10_000_000
+
 _MATCH = ["probe_id", "distance", "point_id"]
 
 
@@ -62,109 +66,105 @@ def _keep_first(rows: DataFrame, n: int, per: list[str], order: list[str], name:
     return rows.withColumn(name, number).where(F.col(name) <= n)
 
 
-def nearest_neighbors(
-    probes: DataFrame,
-    points: DataFrame,
-    k: int,
-    reach_m: float,
-    measure: Callable[[Column], Column] = lambda metres: metres,
-) -> DataFrame:
-    """Each probe's first ``k`` points within reach, by ``distance`` and then by ``point_id``.
-
-    Takes ``probe_id, at`` and ``point_id, at``, and returns ``probe_id, distance, point_id,
-    match_no``. ``measure`` turns metres into the reported distance and must never decrease.
-
-    A cube offers only its lowest few ids; a crowded one passes the others down to smaller cubes.
-    A probe follows them only into cubes that could still beat its ``k``-th match. The result is
-    exact, and a crowd is never compared as a whole with the probes around it.
-    """
-    side = 4 * (reach_m + SLACK_M)
-    visits = with_cubes_in_reach(probes, F.lit(reach_m), side).drop("gap")
-    points = points.withColumnRenamed("at", "point_at")
-    points = points.withColumn("cube", sphere.cube_of(F.col("point_at"), side))
-    metres = sphere.arc_of_chord(sphere.chord(F.col("at"), F.col("point_at")))
-    best = None
-    for level in range(_LAST_LEVEL + 1):
-        capacity = max(k, _CUBE_CAPACITY) if level < _LAST_LEVEL else math.inf
-        is_last = F.col("slot") == capacity
-        offered = snapshot(
-            _keep_first(points, capacity, ["cube"], ["point_id"], "slot"), full=F.count_if(is_last)
-        )
-        found = join_lookup(visits, offered, ["cube"]).where(metres <= reach_m)
-        found = found.withColumn("distance", measure(metres))
-        if best is not None:
-            found = found.where(_beats_bar(F.col("distance"), F.col("point_id")))
-            found = found.select(*_MATCH).union(best.select(*_MATCH))
-        best = _keep_first(found.select(*_MATCH), k, ["probe_id"], _MATCH[1:], "match_no")
-        if not offered.totals["full"]:
-            break
-
-        best, side = checkpoint(best), side / _CUBE_SHRINK
-        points = _pass_down(points, offered.where(is_last), k, side)
-        to_beat = best.where(F.col("match_no") == k)
-        promising = snapshot(_follow(visits, points, to_beat, reach_m, measure))
-        if not promising.n_rows:
-            break
-        visits, points = promising.rows, points.drop("parent")
-    return best
-
-
-def _beats_bar(distance: Column, point_id: Column) -> Column:
+def _beats_bar(distance: Column, point_id: str) -> Column:
     """Whether a match would displace a probe's last one, its ``bar``, or fill a free place."""
-    match = F.struct(distance.alias("distance"), point_id.alias("point_id"))
+    match = F.struct(distance.alias("distance"), F.col(point_id).alias("point_id"))
     return F.col("bar").isNull() | (match < F.col("bar"))
 
 
-def _pass_down(points: DataFrame, last_offered: Snapshot, k: int, side: float) -> DataFrame:
-    """The points that full cubes did not offer, in smaller cubes that know their ``parent``."""
-    cut_offs = snapshot(last_offered.rows.select("cube", F.col("point_id").alias("cut_off")))
-    child = sphere.cube_of(F.col("point_at"), side)
-    rest = (
-        join_lookup(points, cut_offs, ["cube"])
-        .where(F.col("point_id") > F.col("cut_off"))
-        .select("point_id", "point_at", F.col("cube").alias("parent"), child.alias("cube"))
-    )
-    # Of the points at one position, only the k lowest ids can match any probe.
-    copies = _keep_first(rest, k, ["cube", "point_at"], ["point_id"], "copy_no")
-    return checkpoint(copies.drop("copy_no"))
+@dataclass(frozen=True)
+class NeighborSearch:
+    """A search for each probe's first ``k`` points within reach, by distance and then by id.
+
+    A cube offers only its lowest few ids; a crowded one passes the others down to smaller cubes.
+    A probe follows them only into cubes that could still beat its ``k``-th match. The result is
+    exact, and a large crowd is never compared as a whole with the probes around it.
 
+    Attributes:
+        measure: turns metres into the reported distance, and must never decrease.
+    """
 
-def _follow(
-    visits: DataFrame,
-    points: DataFrame,
-    to_beat: DataFrame,
-    reach_m: float,
-    measure: Callable[[Column], Column],
-) -> DataFrame:
-    """Move visits on to the smaller cubes whose points could improve on their probe's matches."""
-    low, high = ([extreme(F.col("point_at")[axis]) for axis in AXES] for extreme in (F.min, F.max))
-    boxes = points.groupBy("parent", "cube").agg(
-        sphere.vector(low).alias("low"),
-        sphere.vector(high).alias("high"),
-        F.min("point_id").alias("least_id"),
-    )
-    bars = to_beat.select("probe_id", F.struct("distance", "point_id").alias("bar"))
-    visits = visits.select("probe_id", "at", F.col("cube").alias("parent"))
-    gap = sphere.chord_to_box(F.col("at"), F.col("low"), F.col("high"))
-    least_metres = F.greatest(sphere.arc_of_chord(gap) - SLACK_M, F.lit(0.0))
-    return (
-        join_lookup(visits.join(bars, "probe_id", "left"), snapshot(boxes), ["parent"])
-        .where((least_metres <= reach_m) & _beats_bar(measure(least_metres), F.col("least_id")))
-        .select("probe_id", "at", "cube", "bar")
-    )
+    k: int
+    reach_m: float
+    measure: Callable[[Column], Column] = lambda metres: metres
+
+    def matches(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """``probe_id, distance, point_id, match_no`` for ``probe_id, at`` and ``point_id, at``."""
+        side = 4 * (self.reach_m + SLACK_M)
+        visits = with_cubes_in_reach(probes, F.lit(self.reach_m), side).drop("gap")
+        points = points.withColumnRenamed("at", "point_at")
+        points = points.withColumn("cube", sphere.cube_of(F.col("point_at"), side))
+        capacity, best = max(self.k, _CUBE_CAPACITY), None
+        fills_cube = F.col("slot") == capacity
+        for _ in range(_LAST_LEVEL):
+            lowest = _keep_first(points, capacity, ["cube"], ["point_id"], "slot")
+            offered = snapshot(lowest, full_cubes=F.count_if(fills_cube))
+            best = self._improve(best, visits, offered)
+            if not offered.totals["full_cubes"]:
+                return best
+
+            best, side = checkpoint(best), side / _CUBE_SHRINK
+            points = self._pass_down(points, offered.where(fills_cube), side)
+            promising = snapshot(self._follow(visits, points, best), pairs=F.sum("n_points"))
+            if not promising.n_rows:
+                return best
+            visits = promising.rows
+            if promising.totals["pairs"] <= _FEW_PAIRS:
+                break
+        return self._improve(best, visits, snapshot(points))
+
+    def _improve(self, best: DataFrame | None, visits: DataFrame, offered: Snapshot) -> DataFrame:
+        """The best matches among the earlier ones and the points that visited cubes offer."""
+        metres = sphere.arc_of_chord(sphere.chord(F.col("at"), F.col("point_at")))
+        found = join_lookup(visits, offered, ["cube"]).where(metres <= self.reach_m)
+        found = found.withColumn("distance", self.measure(metres))
+        if best is not None:
+            better = found.where(_beats_bar(F.col("distance"), "point_id"))
+            found = better.select(*_MATCH).union(best.select(*_MATCH))
+        return _keep_first(found.select(*_MATCH), self.k, _MATCH[:1], _MATCH[1:], "match_no")
+
+    def _pass_down(self, points: DataFrame, last_offered: Snapshot, side: float) -> DataFrame:
+        """The points that full cubes did not offer, in smaller cubes that know their ``parent``."""
+        cut_offs = snapshot(last_offered.rows.select("cube", F.col("point_id").alias("cut_off")))
+        child = sphere.cube_of(F.col("point_at"), side)
+        rest = (
+            join_lookup(points, cut_offs, ["cube"])
+            .where(F.col("point_id") > F.col("cut_off"))
+            .select("point_id", "point_at", F.col("cube").alias("parent"), child.alias("cube"))
+        )
+        # Of the points at one position, only the k lowest ids can match any probe.
+        copies = _keep_first(rest, self.k, ["cube", "point_at"], ["point_id"], "copy_no")
+        return checkpoint(copies.drop("copy_no"))
+
+    def _follow(self, visits: DataFrame, points: DataFrame, best: DataFrame) -> DataFrame:
+        """Move visits on to the smaller cubes whose points could improve their probe's matches."""
+        low, high = ([bound(F.col("point_at")[axis]) for axis in AXES] for bound in (F.min, F.max))
+        boxes = points.groupBy("parent", "cube").agg(
+            sphere.vector(low).alias("low"),
+            sphere.vector(high).alias("high"),
+            F.min("point_id").alias("least_id"),
+            F.count("*").alias("n_points"),
+        )
+        last_matches = best.where(F.col("match_no") == self.k)
+        bars = last_matches.select("probe_id", F.struct("distance", "point_id").alias("bar"))
+        visits = visits.select("probe_id", "at", F.col("cube").alias("parent"))
+        gap = sphere.chord_to_box(F.col("at"), F.col("low"), F.col("high"))
+        nearest = F.greatest(sphere.arc_of_chord(gap) - SLACK_M, F.lit(0.0))
+        return (
+            join_lookup(visits.join(bars, "probe_id", "left"), snapshot(boxes), ["parent"])
+            .where((nearest <= self.reach_m) & _beats_bar(self.measure(nearest), "least_id"))
+            .select("probe_id", "at", "cube", "bar", "n_points")
+        )
 
 
 def nearest_points(
     probes: DataFrame, points: DataFrame, k: int = 3, max_cm: int = 1000
 ) -> DataFrame:
     """Match probes to their ``k`` nearest points, with distances in whole centimetres."""
-    matches = nearest_neighbors(
-        locate(probes, "probe_id"),
-        locate(points, "point_id"),
-        k,
-        reach_m=(max_cm + 1) / 100,
-        measure=lambda metres: F.floor(metres * 100 + 0.5).cast("int"),
+    search = NeighborSearch(
+        k, (max_cm + 1) / 100, lambda metres: F.floor(metres * 100 + 0.5).cast("int")
     )
+    matches = search.matches(locate(probes, "probe_id"), locate(points, "point_id"))
     return matches.where(F.col("distance") <= max_cm).select(
         "probe_id", "match_no", "point_id", F.col("distance").alias("distance_cm")
     )

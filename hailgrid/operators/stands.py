@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import sphere
-from hailgrid.operators.proximity import SLACK_M, locate, nearest_neighbors, with_cubes_in_reach
+from hailgrid.operators.proximity import SLACK_M, NeighborSearch, locate, with_cubes_in_reach
 from hailgrid.operators.trips import count_ends, split_ends
 from hailgrid.runtime.skew import fits_broadcast, join_lookup
 from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot
@@ -103,7 +103,7 @@ def _nearest_of_many(pickups: DataFrame, stands: DataFrame, reach_m: float) -> D
     positions = checkpoint(pickups.groupBy("at").agg(F.count("*").alias("n")))
     probes = positions.withColumn("probe_id", F.col("at"))
     points = stands.withColumnRenamed("stand_id", "point_id")
-    matches = nearest_neighbors(probes.drop("n"), points, 1, reach_m)
+    matches = NeighborSearch(1, reach_m).matches(probes.drop("n"), points)
     assigned = probes.join(matches, "probe_id", "left")
     return assigned.select(F.col("point_id").alias("stand_id"), "distance", "n")
 

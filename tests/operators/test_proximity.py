@@ -30,7 +30,12 @@ def table(spark, positions, id_column):
         pytest.param((42, 42.0000005), (-73, -72.9999995), id="a crowd of ties"),
     ],
 )
-def test_nearest_points_equal_a_comparison_of_all_pairs(spark, lat_range, lon_range):
+@pytest.mark.parametrize("down_all_levels", [False, True])
+def test_nearest_points_equal_a_comparison_of_all_pairs(
+    spark, monkeypatch, lat_range, lon_range, down_all_levels
+):
+    if down_all_levels:
+        monkeypatch.setattr(proximity, "_FEW_PAIRS", 0)
     points = scatter(0, 400, lat_range, lon_range)
     points += points[:1] * 100
     probes = [*scatter(1, 40, lat_range, lon_range), points[0], (lat_range[0] - 8e-5, lon_range[0])]
