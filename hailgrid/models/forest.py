@@ -28,6 +28,9 @@ _PATTERNS_PER_TASK = 5_000
 # of all rows are therefore cut into several, so that no tree misses a large part of the data.
 _MAX_ROW_SHARE = 1e-4
 
+# Fewer rows than this are cut up too, or a tree might draw none of them and predict 0.
+_MIN_PIECES = 50
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -74,8 +77,9 @@ def _spread_in_order(patterns: Snapshot) -> DataFrame:
     return patterns.rows.repartition(n_tasks, "pattern").sortWithinPartitions("pattern")
 
 
-def _in_pieces(patterns: DataFrame, max_weight: float) -> DataFrame:
+def _in_pieces(patterns: DataFrame, total_weight: int) -> DataFrame:
     """Cut the rows whose ``weight`` is too great into equal rows that share it."""
+    max_weight = max(total_weight * _MAX_ROW_SHARE, min(1.0, total_weight / _MIN_PIECES))
     n_pieces = F.ceil(F.col("weight") / max_weight)
     pieces = patterns.withColumn("piece", F.explode(F.sequence(F.lit(1), n_pieces)))
     return pieces.withColumn("weight", F.col("weight") / n_pieces).drop("piece")
@@ -111,7 +115,7 @@ class TrainingSet:
             label_sum=F.sum(F.col("label") * F.col("weight")),
         )
         n_rows = weighted.totals["weight"]
-        patterns = _in_pieces(_spread_in_order(weighted), max(1.0, n_rows * _MAX_ROW_SHARE))
+        patterns = _in_pieces(_spread_in_order(weighted), n_rows)
         return cls(
             bins=bins,
             patterns=bins.with_features(patterns),

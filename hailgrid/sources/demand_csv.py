@@ -89,4 +89,5 @@ class DemandFolders:
         if not paths:
             return spark.createDataFrame([], self._schema)
         rows = _without_headers(spark.read.option("basePath", self._root.uri), paths, self._schema)
-        return rows.select(self._period, *DEMAND_COLUMNS)
+        # Spark reads an empty partition value back as null.
+        return rows.select(self._period, *DEMAND_COLUMNS).fillna("", self._period)

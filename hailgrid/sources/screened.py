@@ -40,7 +40,9 @@ class ScreenedTable:
 
     def _read(self, *verdicts: str) -> DataFrame:
         stored = self._spark.read.schema(f"{self._schema}, verdict string").parquet(self._folder)
-        return stored.where(F.col("verdict").isin(*verdicts)).select(*self._columns)
+        # Spark reads an empty partition value back as null.
+        chosen = stored.where(F.col("verdict").isin(*verdicts)).fillna("", self._partition_by)
+        return chosen.select(*self._columns)
 
     def accepted(self) -> DataFrame:
         """The accepted rows, without their status."""

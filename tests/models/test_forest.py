@@ -113,6 +113,18 @@ def test_the_training_set_does_not_grow_with_the_rows(spark):
     assert training.mean_label == 12.5
 
 
+@pytest.mark.parametrize("n_rows", [1, 4])
+def test_a_forest_of_very_few_rows_scores_values_that_it_never_saw(spark, n_rows):
+    forest = DemandForest.fit(rising_with_the_hour(spark, n_rows), SMALL_FOREST)
+    predictions = forest.score(rising_with_the_hour(spark, 48)).toPandas().prediction
+    assert len(predictions) == 48
+    assert 1 <= min(predictions) <= max(predictions) <= n_rows
+
+
+def test_no_rows_get_no_predictions(forest, years):
+    assert forest.score(years[1].limit(0)).collect() == []
+
+
 def test_there_must_be_rows_to_train_on(spark):
     with pytest.raises(ValueError, match="no complete demand rows"):
         DemandForest.fit(rising_with_the_hour(spark, 0))

@@ -99,6 +99,8 @@ def trips() -> list[Trip]:
         rows.append(trip(start, position(), end, position(), fleet, month))
     rows += chance.sample(rows, 30)
     rows += [row._replace(fleet="green", file_month="2015-02") for row in chance.sample(rows, 20)]
+    rows += [trip("0001-01-01 00:00", RANK, "9999-12-31 23:59:59", RANK), trip("1582-10-10 10:00")]
+    rows += [trip(fleet="green", month=label) for label in ("", "2014/1 é:%")]
     return [*rows, trip(None, month="2014-05")]
 
 

@@ -1,5 +1,7 @@
 """Demand runs from tables and CSV files to monthly folders."""
 
+import re
+
 import pytest
 
 from hailgrid.plans.monthly_demand import ALL_TRIPS, FLEETS_2014, GREEN_ALONE, run_demand
@@ -41,10 +43,16 @@ CSV_LAYOUTS = {
 }
 
 
+def fits_a_delivery(row):
+    """CSV times are in whole seconds, and a file's name has a real month."""
+    fractional = any(time and time.microsecond for time in (row.pickup_ts, row.dropoff_ts))
+    return not fractional and re.fullmatch(r"\d{4}-\d\d", row.file_month)
+
+
 @pytest.fixture(scope="module")
 def same_trips(tmp_path_factory):
     """A data folder and a root of CSV files that hold the same odd trips."""
-    trips = [row for row in odd_tables.trips() if not any(t and t.microsecond for t in row[2:4])]
+    trips = list(filter(fits_a_delivery, odd_tables.trips()))
     root, files = tmp_path_factory.mktemp("deliveries"), {}
     for row in trips:
         layout = CSV_LAYOUTS["green" if row.fleet == "green" else f"yellow {row.file_month[:4]}"]
