@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hailgrid.runtime.session import shared_folder
+from hailgrid.runtime.session import scratch_folder, shared_folder
 
 _WORD_BYTES = 8
 
@@ -58,6 +58,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that readers pay only for the columns they use."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def snapshot(rows: DataFrame, /, **totals: Column) -> Snapshot:
     """Checkpoint rows, taking their size and the given aggregates in the same pass."""
     observation = Observation()

@@ -88,15 +88,19 @@ class SharedPath:
             yield staged
             staged.move_to(self)
 
-    def write_text(self, text: str) -> None:
-        """Publish a small text file."""
+    def write_bytes(self, content: bytes) -> None:
+        """Publish a small file."""
         with self.publishing() as staged:
             stream = self._fs.create(staged._path, False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Publish a small text file."""
+        self.write_bytes(text.encode())
+
     def write_json(self, value: Any) -> None:
         """Publish a small JSON document."""
         self.write_text(json.dumps(value, indent=1))
