@@ -1,6 +1,6 @@
 """Running Python over Arrow batches of texts, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -17,6 +17,30 @@ from hailgrid.runtime.shipping import ship_package
 # Working arrays are some tens of times the size of their text.
 SLICE_BYTES = 1 << 20
 
+# A batch exists several times over outside the JVM's heap, where Spark does not account for it.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this package, and limit the session's Arrow batches unless it has."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def gathered[T](items: Iterable[T], size: Callable[[T], int], enough: int) -> Iterator[list[T]]:
+    """Consecutive items in lists, each of which ends as soon as its sizes add up to ``enough``."""
+    group, total = [], 0
+    for item in items:
+        group.append(item)
+        total += size(item)
+        if total >= enough:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts with at most ``max_bytes``, or of one longer text."""
@@ -37,7 +61,7 @@ def map_slices(
     max_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column of type ``kind``, from a function that gives one value for each text of a slice."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(kind)
     def over_slices(texts: pa.Array) -> pa.Array:

@@ -17,9 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.llm.batches import map_slices, slices, struct_array, sums_between
+from hailgrid.llm.batches import map_slices, prepare_workers, slices, struct_array, sums_between
 from hailgrid.llm.columns import fields_of, whole_text
-from hailgrid.runtime.shipping import ship_package
 from hailgrid.runtime.snapshots import checkpoint
 
 UNDETERMINED = "und"
@@ -125,7 +124,7 @@ def train_language_model(
 
     ``smoothing`` is the share of each language's probability that is spread over all buckets.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull())
     labelled = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     count = partial(_count_ngrams, max_order=max_order, bits=bits)

@@ -13,8 +13,7 @@ tasks train from the same weights and the results are averaged.
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise
 
@@ -25,11 +24,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.llm.batches import map_slices, slices, split_words, struct_array, sums_between
-from hailgrid.llm.columns import fields_of, whole_text
+from hailgrid.llm.batches import BATCH_BYTES, gathered, prepare_workers, slices, split_words, sums_between
+from hailgrid.llm.columns import whole_text
 from hailgrid.llm.gru import END, Gru, GruSettings
-from hailgrid.runtime.shipping import ship_package
-from hailgrid.runtime.skew import salted_join
+from hailgrid.runtime.skew import salted_join, shuffle_width
 from hailgrid.runtime.snapshots import stored_table
 
 # This many of the commonest words are broadcast with their counts. The others are joined.
@@ -44,12 +42,15 @@ _PRIOR = 0.5
 # The network's token for a word that has no output of its own. The commonest word comes next.
 _OTHER = END + 1
 
-_SLICE_BYTES = 4 << 20
-_SCORING_BYTES = 64 << 20
+# A task adds up this many word counts before it passes them on.
+_COUNTS_AT_ONCE = 1 << 19
+
+# Documents are scored side by side, this many tokens at a time, so that a long one has company.
+_TOKENS_AT_ONCE = 1 << 22
 
 _PARTIAL_SCORES = (
-    "struct<n_tokens: long, n_other: long, log_counts: double, other_log_counts: double,"
-    " rare_words: array<string>, network_score: double>"
+    "doc_id long, n_tokens long, n_other long, log_counts double, other_log_counts double,"
+    " rare_words array<string>, network_score double"
 )
 
 
@@ -99,16 +100,28 @@ def _outputs(ranks: np.ndarray, settings: GruSettings) -> np.ndarray:
     return np.where(outputs < settings.n_tokens, outputs, _OTHER)
 
 
+def _texts_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return (texts for batch in batches for texts in slices(batch["text"], 2 * BATCH_BYTES))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``word, count`` of each batch. The empty word stands for the end of a document."""
-    for batch in batches:
-        parts = [pa.record_batch({"word": [""], "count": [len(batch)]})]
-        for texts in slices(batch["text"], _SLICE_BYTES):
-            words = split_words(pc.ascii_lower(texts))[0].cast(pa.string())
-            parts.append(pa.record_batch(words.value_counts().flatten(), ["word", "count"]))
-        totals = pa.Table.from_batches(parts).group_by("word", use_threads=False)
-        totals = totals.aggregate([("count", "sum")]).rename_columns(["word", "count"])
-        yield from totals.to_batches()
+    """Partial sums ``word, count``. The empty word stands for the end of a document."""
+
+    def counts_of(texts: pa.Array) -> pa.Table:
+        words = split_words(pc.ascii_lower(texts))[0].cast(pa.string())
+        tokens = pa.chunked_array([words, pa.repeat("", len(texts))])
+        return pa.table(tokens.value_counts().flatten(), ["word", "count"])
+
+    for parts in gathered(map(counts_of, _texts_in(batches)), len, _COUNTS_AT_ONCE):
+        totals = pa.concat_tables(parts).group_by("word", use_threads=False)
+        yield from totals.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
+
+
+def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the sum of all ``sums``, which are packed doubles, or none without rows."""
+    total = sum(np.frombuffer(row) for batch in batches for row in batch["sums"].to_pylist())
+    if np.ndim(total):
+        yield pa.record_batch({"sums": [total.tobytes()]})
 
 
 def _train_phase(
@@ -117,19 +130,21 @@ def _train_phase(
     """The mean of what each task makes of ``weights``, by the tokens that it learnt from."""
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
-                _, ranks, bounds = shortlist.value.rank(part)
-                yield np.insert(_outputs(ranks, settings), bounds[1:], END)
+        for part in _texts_in(batches):
+            _, ranks, bounds = shortlist.value.rank(part)
+            yield np.insert(_outputs(ranks, settings), bounds[1:], END)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Gru(settings, weights.copy())
         if n_tokens := network.train(streams(batches)):
             yield pa.record_batch({"sums": [(np.append(network.weights, 1) * n_tokens).tobytes()]})
 
-    by_task = texts.mapInArrow(train, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    sums = by_task.treeAggregate(0, operator.add, operator.add, depth=3)
-    return (sums[:-1] / sums[-1]).astype(np.float32) if np.ndim(sums) else weights
+    n_adders = math.isqrt(shuffle_width(texts.sparkSession))
+    by_task = texts.mapInArrow(train, "sums binary").repartition(n_adders)
+    for total in _add_vectors(by_task.mapInArrow(_add_vectors, "sums binary").toArrow().to_batches()):
+        sums = np.frombuffer(total["sums"][0].as_py())
+        weights = (sums[:-1] / sums[-1]).astype(np.float32)
+    return weights
 
 
 def train_corpus_model(
@@ -143,7 +158,7 @@ def train_corpus_model(
     Without rows the model is the untrained one. Counts never depend on how the input is
     partitioned. The weights do, but are the same whenever a task is run again.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
     counts = texts.select("text").mapInArrow(_count_words, "word string, count long")
     counts = stored_table(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
@@ -162,27 +177,32 @@ def train_corpus_model(
     return replace(model, weights=weights)
 
 
-def _partial_scores(texts: pa.Array, network: Gru, shortlist: Shortlist) -> pa.StructArray:
+def _partial_scores(
+    batches: Iterator[pa.RecordBatch], network: Gru, shortlist: Shortlist
+) -> Iterator[pa.RecordBatch]:
     """All that a text's scores need, but for the counts of its words beyond the shortlist."""
     log_counts = np.append(np.log10(shortlist.counts + _PRIOR), 0)
-    parts, streams = [], []
-    for part in slices(texts, _SLICE_BYTES):
-        words, ranks, bounds = shortlist.rank(part)
+
+    def tokenize(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        words, ranks, bounds = shortlist.rank(batch["text"])
         outputs, logs = _outputs(ranks, network.settings), log_counts[ranks]
         rare = np.flatnonzero(ranks < 0)
-        streams.append(np.insert(outputs, bounds[1:], END))
-        counted = struct_array(
-            n_tokens=np.diff(bounds) + 1,
-            n_other=sums_between(outputs == _OTHER, bounds, np.int64),
-            log_counts=sums_between(logs, bounds) + math.log10(shortlist.n_ends + _PRIOR),
-            other_log_counts=sums_between(logs * (outputs == _OTHER), bounds),
-            rare_words=pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words.take(rare)),
-        )
-        parts.append(counted)
-    counted = pa.RecordBatch.from_struct_array(pa.concat_arrays(parts))
-    bounds = np.append(0, np.cumsum(counted["n_tokens"]))
-    scores = network.log_likelihoods(np.concatenate(streams), bounds) / math.log(10)
-    return counted.append_column("network_score", pa.array(scores)).to_struct_array()
+        counted = {
+            # The ids are copied, since a view would keep the batch's texts in memory.
+            "doc_id": batch["doc_id"].take(np.arange(len(batch))),
+            "n_tokens": np.diff(bounds) + 1,
+            "n_other": sums_between(outputs == _OTHER, bounds, np.int64),
+            "log_counts": sums_between(logs, bounds) + math.log10(shortlist.n_ends + _PRIOR),
+            "other_log_counts": sums_between(logs * (outputs == _OTHER), bounds),
+            "rare_words": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words.take(rare)),
+        }
+        return pa.record_batch(counted), np.insert(outputs, bounds[1:], END)
+
+    for group in gathered(map(tokenize, batches), lambda part: len(part[1]), _TOKENS_AT_ONCE):
+        counted = pa.concat_batches([rows for rows, _ in group])
+        tokens = np.concatenate([tokens for _, tokens in group])
+        scores = network.log_likelihoods(tokens, np.append(0, np.cumsum(counted["n_tokens"])))
+        yield counted.append_column("network_score", pa.array(scores / math.log(10)))
 
 
 def _rare_word_totals(scored: DataFrame, word_counts: DataFrame) -> DataFrame:
@@ -206,14 +226,14 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
     settings = model.settings
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.shortlist))
 
-    def score(texts: pa.Array) -> pa.StructArray:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, shortlist = shared.value
-        return _partial_scores(texts, Gru(settings, weights), shortlist)
+        return _partial_scores(batches, Gru(settings, weights), shortlist)
 
-    partial = fields_of(map_slices(score, _PARTIAL_SCORES, max_bytes=_SCORING_BYTES))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    scored = texts.mapInArrow(score, _PARTIAL_SCORES)
     # Once stored, the row numbers are the same for every task that is run again.
-    scored = docs.select("doc_id", partial).withColumn("row_no", F.monotonically_increasing_id())
-    scored = stored_table(scored, "partial-scores")
+    scored = stored_table(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
     rare = _rare_word_totals(scored, model.word_counts)
     rows = scored.join(rare, "row_no", "left").fillna(0, ["rare_logs", "n_unseen"])
 

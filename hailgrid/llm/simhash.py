@@ -20,9 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.llm.batches import expand_ranges, map_texts
+from hailgrid.llm.batches import expand_ranges, map_texts, prepare_workers
 from hailgrid.llm.components import component_roots
-from hailgrid.runtime.shipping import ship_package
 from hailgrid.runtime.skew import join_lookup
 from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot, stored_table
 
@@ -111,7 +110,7 @@ def link_fingerprints(
     """``a, b`` links that connect distinct ``fingerprint`` values just as all close pairs would."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     n_segments = max(2, max_distance // 2 + 1)
     cuts = list(pairwise(_BITS * number // n_segments for number in range(n_segments + 1)))
     values = (
