@@ -6,20 +6,24 @@ piece of each length goes, so placing pieces comes down to numbering them within
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailgrid.llm.batches import map_texts
+from hailgrid.llm.batches import map_slices
 from hailgrid.llm.packing_plan import MAX_CAPACITY, Layout, plan_sequences
-from hailgrid.llm.tokens import ID_BYTES, ShortcutEncoder
+from hailgrid.llm.tokens import ENCODING_BYTES, ShortcutEncoder
 from hailgrid.runtime.session import small_table
 from hailgrid.runtime.skew import shuffle_width
 from hailgrid.runtime.snapshots import stored_table
 
 SEQUENCE_TOKENS = 2048
 
+_ID = np.dtype("<u4")
+
 # Shards are hashed to tasks, and it takes several per task for those to come out even.
 _SHARDS_PER_TASK = 4
 
@@ -39,18 +43,23 @@ def cut_pieces(
     rows has pieces of its own.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(ShortcutEncoder(tokenizer_file))
-    end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
-
-    def pieces_of(text: str) -> list[bytes]:
-        ids = encoder.value.encode(text) + end
-        return [ids[at : at + step] for at in range(0, len(ids), step)]
 
-    pieces = F.posexplode(map_texts(pieces_of, "array<binary>")).alias("piece", "ids")
-    return docs.select("doc_id", pieces).select(
+    def pieces_of(texts: pa.Array) -> pa.Array:
+        encoded = encoder.value.encode(texts)
+        bounds = encoded.offsets.to_numpy()
+        ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype(_ID, copy=False)
+        cut = [
+            [ids[at : min(at + capacity, end)].tobytes() for at in range(start, end, capacity)]
+            for start, end in pairwise((bounds + np.arange(len(bounds))).tolist())
+        ]
+        return pa.array(cut, pa.list_(pa.binary()))
+
+    pieces = map_slices(pieces_of, "array<binary>", max_bytes=ENCODING_BYTES)
+    return docs.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
-        (F.octet_length("ids") / ID_BYTES).cast("long").alias("length"),
+        (F.octet_length("ids") / _ID.itemsize).cast("long").alias("length"),
         "ids",
     )
 

@@ -2,31 +2,33 @@
 
 Being in a BPE vocabulary does not make a string encode as that one token, since earlier merges may
 lead elsewhere. So every vocabulary string is run through the merges once, ahead of the job, and
-only those that come out whole enter the shortcut table. Tasks look each pre-token up there and
-merge only the rest. The result is exactly that of the ``tokenizers`` library.
+only those that come out whole enter the shortcut table. Tasks look up the distinct pre-tokens of a
+batch there and merge only the rest. The result is exactly that of the ``tokenizers`` library.
 """
 
+import codecs
 import json
 import os
-import struct
-from collections.abc import Callable, Iterator
-from functools import cached_property
+import re
 from pathlib import Path
-from typing import Any
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hailgrid.llm.batches import map_texts
+from hailgrid.llm.batches import BATCH_BYTES, map_slices, split_words
 from hailgrid.llm.columns import whole_text
 
-# Ids are kept as little-endian unsigned 32-bit integers.
-ID_BYTES = 4
+# The more text is encoded at once, the fewer of its words are distinct.
+ENCODING_BYTES = 2 * BATCH_BYTES
 
-# A worker remembers this many words, and as many merged pre-tokens, at about 150 bytes each.
-_MEMO_ENTRIES = 340_000
+# Merging side by side takes quadratic time in the length, so longer pre-tokens go one by one.
+_MAX_SIDE_BY_SIDE = 48
 
 # The steps of a tokenizer that lower-cases and drops white space, so that words encode one by one.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -39,14 +41,18 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_find_pre_tokens = regex.compile(_WORD_PATTERN).findall
+_find_pre_tokens_and_breaks = regex.compile(rf"\n|{_WORD_PATTERN}").findall
 
 # Below the combining marks, text is its own normal form and all Unicode versions agree.
-_is_latin = regex.compile(r"[\x21-\x7e\xa1-\u02ff]+").fullmatch
+_BEYOND_LATIN = r"[^\x21-\x7e\xa1-\x{2ff}]"
 
 # Byte-level vocabularies spell the unprintable bytes, in order, as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
+_ALPHABET = [chr(0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b) for b in range(256)]
+_SPELLING_OF_LINES = "".join(chr(b) if b in b" \n" else _ALPHABET[b] for b in range(256))
+
+# This is not in the alphabet, so it tells an added token from any pre-token.
+_ADDED = " "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,10 +60,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _packed(*ids: int) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def prove_whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     """The id of every vocabulary string that, as a pre-token, encodes as just that token."""
     model = tokenizer.model
@@ -69,21 +71,66 @@ def prove_whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     return proved
 
 
-class _Memo(dict):
-    """The results of a function, which are all forgotten whenever there are too many."""
-
-    def __init__(self, compute: Callable[[Any], bytes]):
-        self._compute = compute
-
-    def __missing__(self, key: Any) -> bytes:
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value
+def _rows_as_lists(ids: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(ids) + 1) * ids.shape[1], ids.astype("u4").ravel())
+
+
+def _in_order(parts: list[tuple[np.ndarray, pa.Array]]) -> pa.Array:
+    """One array out of several, each of which comes with the places of its values."""
+    places, values = zip(*parts, strict=True)
+    return pa.concat_arrays(values).take(np.argsort(np.concatenate(places)))
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+    """The lists between each two bounds as one list."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
+class _Merges:
+    """The merge rules of a BPE model, applied to many pre-tokens side by side."""
+
+    def __init__(self, model: dict):
+        vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
+        self._pairs = pd.Index([vocabulary[a] << 32 | vocabulary[b] for a, b in rules], np.int64)
+        self._results = np.array([vocabulary[a + b] for a, b in rules], np.int64)
+        self._inner, self._final = np.zeros((2, 0x100 + len(_UNPRINTABLE)), np.int64)
+        for char in _ALPHABET:
+            self._inner[ord(char)] = vocabulary[char]
+            self._final[ord(char)] = vocabulary[char + suffix]
+
+    def apply(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """The ids of each pre-token. Those of one length form a matrix; a merge moves a row down."""
+        text = "".join(pre_tokens.to_numpy(zero_copy_only=False))
+        chars = np.frombuffer(text.encode("utf-16-le"), "<u2")
+        lengths = pc.utf8_length(pre_tokens).to_numpy()
+        ends, longest = np.cumsum(lengths), lengths.max(initial=1)
+        symbols = self._inner[chars]
+        symbols[ends - 1] = self._final[chars[ends - 1]]
+
+        finished, places, rows = [], np.empty(0, int), np.empty((0, longest), np.int64)
+        for length in range(longest, 0, -1):
+            joining = np.flatnonzero(lengths == length)
+            places = np.concatenate([places, joining])
+            rows = np.concatenate([rows, symbols[ends[joining, None] + np.arange(-length, 0)]])
+            if length == 1:
+                break
+            # A pair without a rule has rank -1, which is the greatest when read as unsigned.
+            ranks = self._pairs.get_indexer((rows[:, :-1] << 32 | rows[:, 1:]).ravel())
+            ranks, each = ranks.reshape(-1, length - 1), np.arange(len(rows))
+            best = ranks.view(np.uint64).argmin(axis=1)
+            rule = ranks[each, best]
+            merging = rule >= 0
+            finished.append((places[~merging], _rows_as_lists(rows[~merging])))
+            rows[merging, best[merging]] = self._results[rule[merging]]
+            staying = np.repeat(merging[:, None], length, axis=1)
+            staying[each, best + 1] = False
+            places, rows = places[merging], rows[staying].reshape(-1, length - 1)
+        return _in_order([*finished, (places, _rows_as_lists(rows))])
 
 
 class ShortcutEncoder:
-    """A BPE tokenizer file with its table of whole tokens, made to be broadcast.
+    """A byte-level BPE tokenizer file with its table of whole tokens, made to be broadcast.
 
     No special tokens are added and nothing is truncated or padded. The string of a special token
     inside a text gives that token.
@@ -92,67 +139,75 @@ class ShortcutEncoder:
     def __init__(self, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         spec = json.loads(definition)
-        if spec["model"]["type"] != "BPE" or spec["model"].get("dropout"):
-            raise ValueError(f"{path} is not a deterministic BPE tokenizer")
+        model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
+        steps = splitter.get("pretokenizers", [splitter])
+        unusual = model.get("dropout") or model.get("continuing_subword_prefix")
+        if model["type"] != "BPE" or steps[-1].get("type") != "ByteLevel" or unusual:
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         options = ("single_word", "lstrip", "rstrip", "normalized")
         if any(token[option] for token in spec["added_tokens"] for option in options):
             raise ValueError(f"{path} has added tokens that are not matched literally")
 
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._whole = {text: _packed(i) for text, i in prove_whole_tokens(self._tokenizer).items()}
-        self._added = {token["content"]: _packed(token["id"]) for token in spec["added_tokens"]}
-        longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
-        self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._by_word = (
-            (spec["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-            and (spec["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
-        )
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a whole text."""
-        return b"".join(self._encode_parts(text))
-
-    def count(self, text: str) -> int:
-        """The number of tokens of a whole text."""
-        return len(self.encode(text)) // ID_BYTES
-
-    def _encode_parts(self, text: str) -> Iterator[bytes]:
-        for number, part in enumerate(self._added_pattern.split(text)):
-            if number % 2:
-                yield self._added[part]
-            elif self._by_word:
-                yield b"".join(map(self._words.__getitem__, part.encode().split()))
-            else:
-                yield self._encode_pre_tokens(self._pre_tokenize(part))
-
-    def _pre_tokenize(self, text: str) -> list[str]:
+        self._tokenizer, self._merges = Tokenizer.from_str(definition), _Merges(model)
+        added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._added_patterns = list(map(re.escape, sorted(added, key=len, reverse=True)))
+        whole = prove_whole_tokens(self._tokenizer) | {_ADDED + text: i for text, i in added.items()}
+        self._whole, self._whole_ids = pa.array(list(whole)), np.array(list(whole.values()))
+        normalizers = (spec["normalizer"] or {}).get("normalizers")
+        self._by_word = normalizers == _WORD_NORMALIZERS and steps == _WORD_PRE_TOKENIZERS
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The unsigned 32-bit ids of each whole text."""
+        parts, bounds = split_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        parts = parts.dictionary_encode()
+        split = self._split_words if self._by_word else self._split_with_library
+        lists = split(parts.dictionary)
+        pre_tokens = lists.values.dictionary_encode()
+        ids = self._encode_pre_tokens(pre_tokens.dictionary).take(pre_tokens.indices)
+        return _joined(_joined(ids, lists.offsets).take(parts.indices), bounds)
+
+    def _split_with_library(self, texts: pa.Array) -> pa.ListArray:
+        """The pre-tokens and added tokens of any texts."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        text = text if normalizer is None else normalizer.normalize_str(text)
-        return [text] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(text)]
-
-    def _encode_word(self, utf8: bytes) -> bytes:
-        if utf8.isalpha():
-            pre_token = utf8.lower().decode()
-            return self._whole.get(pre_token) or self._merged[pre_token]
-        word = utf8.decode()
-        if not _is_latin(word):
-            return self._encode_pre_tokens(self._pre_tokenize(word))
-        found = _find_pre_tokens(word.lower())
-        if not word.isascii():
-            found = [part.encode().decode("latin-1").translate(_BYTE_SPELLING) for part in found]
-        return self._encode_pre_tokens(found)
-
-    def _encode_pre_tokens(self, pre_tokens: list[str]) -> bytes:
-        return b"".join([self._whole.get(part) or self._merged[part] for part in pre_tokens])
-
-    @cached_property
-    def _words(self) -> _Memo:
-        return _Memo(self._encode_word)
-
-    @cached_property
-    def _merged(self) -> _Memo:
-        merge = self._tokenizer.model.tokenize
-        return _Memo(lambda pre_token: _packed(*[token.id for token in merge(pre_token)]))
+        added = re.compile(f"({'|'.join(self._added_patterns) or '(?!)'})")
+
+        def split(text: str) -> list[str]:
+            found = []
+            for number, part in enumerate(added.split(text)):
+                if number % 2:
+                    found.append(_ADDED + part)
+                elif part:
+                    normal = part if normalizer is None else normalizer.normalize_str(part)
+                    found += (pre_token for pre_token, _ in splitter.pre_tokenize_str(normal))
+            return found
+
+        return pa.array(list(map(split, texts.to_pylist())), pa.list_(pa.string()))
+
+    def _split_words(self, words: pa.Array) -> pa.ListArray:
+        """The same for words. All plain Latin ones are split in one go, as the lines of a text."""
+        unusual = pc.match_substring_regex(words, "|".join([_BEYOND_LATIN, *self._added_patterns]))
+        unusual = unusual.to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(~unusual), np.flatnonzero(unusual)
+        text = "\n".join(words.take(plain).to_numpy(zero_copy_only=False)).lower()
+        spaced = " ".join(_find_pre_tokens_and_breaks(text)).encode()
+        spelled, _ = codecs.charmap_decode(spaced, "strict", _SPELLING_OF_LINES)
+        pre_tokens, bounds = split_words(pc.split_pattern([spelled], "\n").values[: len(plain)])
+        by_library = self._split_with_library(words.take(others))
+        return _in_order([(plain, pa.ListArray.from_arrays(bounds, pre_tokens)), (others, by_library)])
+
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
+        entry = pc.index_in(pre_tokens, self._whole).fill_null(-1).to_numpy()
+        is_long = pc.utf8_length(pre_tokens).to_numpy() > _MAX_SIDE_BY_SIDE
+        whole, rest = np.flatnonzero(entry >= 0), np.flatnonzero(entry < 0)
+        short, long, merge = rest[~is_long[rest]], rest[is_long[rest]], self._tokenizer.model.tokenize
+        one_by_one = [[token.id for token in merge(text)] for text in pre_tokens.take(long).tolist()]
+        return _in_order(
+            [
+                (whole, _rows_as_lists(self._whole_ids[entry[whole], None])),
+                (short, self._merges.apply(pre_tokens.take(short))),
+                (long, pa.array(one_by_one, pa.list_(pa.uint32()))),
+            ]
+        )
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -161,8 +216,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     A null or empty text has no bytes and no tokens. Only the submitting process reads the file.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(ShortcutEncoder(tokenizer_file))
+
+    def count(texts: pa.Array) -> pa.Array:
+        return encoder.value.encode(texts).value_lengths().cast(pa.int64())
+
     return docs.select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        map_texts(lambda text: encoder.value.count(text), "long").alias("n_tokens"),
+        map_slices(count, "long", max_bytes=ENCODING_BYTES).alias("n_tokens"),
     )
