@@ -7,8 +7,6 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text that is safe to process: null is empty, and broken UTF-8 is repaired."""

@@ -10,19 +10,24 @@ one projection that carries the table of ratios as a literal.
 """
 
 import math
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.llm.columns import WORD_PATTERN, constant, let, sliding, whole_text
+from hailgrid.llm.columns import constant, let, sliding, whole_text
 from hailgrid.runtime.pinning import with_pinned
 
 N_BUCKETS = 1 << 16
 
-# Runs of symbols are tokens of their own and case is kept, since junk shows in both.
-_TOKEN_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
-_SYMBOLS = "#*$%&|<>"
+# Runs of punctuation are tokens of their own and case is kept, since junk shows in both. Java
+# tests a class of listed characters with one lookup, and its white space is the ASCII one.
+_PUNCTUATION = re.escape(string.punctuation)
+_TOKEN_PATTERN = f"[^{_PUNCTUATION}{string.whitespace}]+|[{_PUNCTUATION}]+"
+_WORD_PATTERN = r"\S+"
+_SYMBOL_PATTERN = "[#*$%&|<>]"
 
 # Log ratios are whole multiples of this, so that sums of them are exact.
 _UNIT = 1e-4
@@ -37,18 +42,23 @@ class QualityRules:
     min_log_ratio: float = -0.25
 
 
-def _buckets(n_buckets: int) -> Column:
-    """The bucket of every token of the text and of every pair of neighbouring tokens."""
-    tokens = F.regexp_extract_all(whole_text(), F.lit(_TOKEN_PATTERN), 0)
-    hashes = let(
-        F.transform(tokens, lambda token: F.xxhash64(token)),
-        lambda unigrams: F.concat(unigrams, sliding(unigrams, 2, F.xxhash64)),
-    )
-    return F.transform(hashes, lambda value: F.pmod(value, F.lit(n_buckets)).cast("int"))
+def _tokens() -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(_TOKEN_PATTERN), 0)
+
+
+def _bucket(n_buckets: int, *ngram: Column) -> Column:
+    if n_buckets.bit_count() != 1:
+        raise ValueError(f"the number of buckets must be a power of two, not {n_buckets}")
+    return F.hash(*ngram).bitwiseAND(n_buckets - 1)
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
-    buckets = docs.select(F.explode(_buckets(n_buckets)).alias("bucket"))
+    """Generators, unlike functions over arrays, keep this whole pass in generated code."""
+    texts = docs.select(_tokens().alias("token"))
+    following = F.slice("token", 2, F.size("token")).alias("next")
+    pairs = texts.select(F.inline(F.arrays_zip("token", following)).alias("token", "next"))
+    bigram = F.when(pairs.next.isNotNull(), _bucket(n_buckets, pairs.token, pairs.next))
+    buckets = pairs.select(F.explode(F.array(_bucket(n_buckets, pairs.token), bigram)).alias("bucket"))
     counts = dict(buckets.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(n_buckets)]
 
@@ -72,41 +82,44 @@ def fit_log_ratios(
 def _mean_log_ratio(log_ratios: list[float]) -> Column:
     table = constant([round(ratio / _UNIT) for ratio in log_ratios], "array<long>")
 
-    def mean(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, at: so_far + table[at])
-        return total * _UNIT / F.greatest(F.size(buckets), F.lit(1))
-
-    return let(_buckets(len(log_ratios)), mean)
+    def total(tokens: Column, order: int) -> Column:
+        ratios = sliding(tokens, order, lambda *ngram: table[_bucket(len(log_ratios), *ngram)])
+        return F.aggregate(ratios, F.lit(0).cast("long"), lambda so_far, ratio: so_far + ratio)
 
+    def mean(tokens: Column) -> Column:
+        n_ngrams = F.greatest(2 * F.size(tokens) - 1, F.lit(1))
+        return (total(tokens, 1) + total(tokens, 2)) * _UNIT / n_ngrams
 
-def _n_repeat_words(words: Column) -> Column:
-    """The words under 3-word windows that occur twice or more. Sorting brings those together."""
+    return let(_tokens(), mean)
 
-    def covered(windows: Column) -> Column:
-        def is_repeated(window: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["hash"] for step in (-1, 1))
-            return (window["hash"] == before) | (window["hash"] == after)
-
-        starts = F.filter(windows, is_repeated)["start"]
-        places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-        return F.size(F.array_distinct(places))
 
+def _sorted_windows(words: Column) -> Column:
+    """The 64-bit ``hash`` and the ``start`` of each 3-word window, with equal ones side by side."""
     windows = F.transform(
         sliding(words, 3, F.xxhash64),
         lambda value, start: F.struct(value.alias("hash"), start.alias("start")),
     )
-    return let(F.sort_array(windows), covered)
+    return F.sort_array(windows)
+
+
+def _n_repeat_words(windows: Column) -> Column:
+    def is_repeated(window: Column, place: Column) -> Column:
+        before, after = (F.get(windows, place + step)["hash"] for step in (-1, 1))
+        return (window["hash"] == before) | (window["hash"] == after)
+
+    starts = F.filter(windows, is_repeated)["start"]
+    places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.size(F.array_distinct(places))
 
 
-def _counts(text: Column, words: Column) -> dict[str, Column]:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    without = (F.replace(text, F.lit(symbol)) for symbol in _SYMBOLS)
+def _counts(text: Column, words: Column, windows: Column) -> dict[str, Column]:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_PATTERN))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": sum(F.octet_length(text) - F.octet_length(rest) for rest in without),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL_PATTERN)),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _n_repeat_words(words),
+        "n_repeat_words": _n_repeat_words(windows),
     }
     return {name: count.cast("long") for name, count in counts.items()}
 
@@ -122,10 +135,12 @@ def judge_quality(
     few or too many repeated words; ``kept`` means neither that nor too low a ratio. A null or empty
     text has zero for all numbers, so it fails for lack of words.
     """
-    texts = with_pinned(docs.select("doc_id", "text"), {"text": whole_text()})
-    texts = with_pinned(texts, {"words": F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)})
-    measures = _counts(F.col("text"), F.col("words")) | {"log_ratio": _mean_log_ratio(log_ratios)}
-    rows = with_pinned(texts, measures).drop("text", "words")
+    words = F.regexp_extract_all("text", F.lit(_WORD_PATTERN), 0)
+    rows = with_pinned(docs.select("doc_id", whole_text().alias("text")), {"words": words})
+    rows = with_pinned(rows, {"windows": _sorted_windows(rows.words)})
+    measures = _counts(rows.text, rows.words, rows.windows)
+    rows = with_pinned(rows, measures | {"log_ratio": _mean_log_ratio(log_ratios)})
+    rows = rows.drop("text", "words", "windows")
     repetitive = 100 * rows.n_repeat_words > rules.max_repeat_percent * rows.n_words
     failed = (rows.n_words < rules.min_words) | repetitive
     return rows.withColumns(
