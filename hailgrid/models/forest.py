@@ -12,24 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.models import features
-from hailgrid.models.binning import N_BINS, FeatureBins
 from hailgrid.models.features import FEATURES, MAX_CATEGORIES
 from hailgrid.runtime.session import small_table
-from hailgrid.runtime.skew import join_lookup, shuffle_width
-from hailgrid.runtime.snapshots import Snapshot, snapshot
+from hailgrid.runtime.skew import shuffle_width
+from hailgrid.runtime.snapshots import checkpoint, snapshot
 from hailgrid.sources.files import SharedPath
 
 Target = Literal["rank", "count"]
 
 # Every task sends statistics for every open tree node, so tiny tasks cost more than they save.
-_PATTERNS_PER_TASK = 5_000
-
-# A tree's bootstrap takes or leaves a weighted row as a whole. Patterns with more than this share
-# of all rows are therefore cut into several, so that no tree misses a large part of the data.
-_MAX_ROW_SHARE = 1e-4
-
-# Fewer rows than this are cut up too, or a tree might draw none of them and predict 0.
-_MIN_PIECES = 50
+_ROWS_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -67,72 +59,69 @@ def with_labels(rows: DataFrame, target: Target) -> DataFrame:
     return rows.withColumn("label", F.col("p_cnt").cast("double"))
 
 
-def _spread_in_order(patterns: Snapshot) -> DataFrame:
-    """Patterns over enough tasks, in an order that a retried task repeats.
+def _dealt_out(counted: DataFrame, n_rows: int) -> DataFrame:
+    """All ``copies`` of each distinct row, spread over tasks in a way that their values decide.
 
-    Neighbouring patterns take the same way through a tree, so the order also makes trees fast.
+    The bootstrap goes by a row's place, so this is what makes a seed give the same forest again.
+    Many copies of one row are first shared out between the tasks.
     """
-    wanted = math.ceil(patterns.n_rows / _PATTERNS_PER_TASK)
-    n_tasks = max(1, min(wanted, shuffle_width(patterns.rows.sparkSession)))
-    return patterns.rows.repartition(n_tasks, "pattern").sortWithinPartitions("pattern")
-
-
-def _in_pieces(patterns: DataFrame, total_weight: int) -> DataFrame:
-    """Cut the rows whose ``weight`` is too great into equal rows that share it."""
-    max_weight = max(total_weight * _MAX_ROW_SHARE, min(1.0, total_weight / _MIN_PIECES))
-    n_pieces = F.ceil(F.col("weight") / max_weight)
-    pieces = patterns.withColumn("piece", F.explode(F.sequence(F.lit(1), n_pieces)))
-    return pieces.withColumn("weight", F.col("weight") / n_pieces).drop("piece")
+    n_tasks = min(math.ceil(n_rows / _ROWS_PER_TASK), shuffle_width(counted.sparkSession))
+    columns = counted.drop("copies").columns
+    shares = counted.withColumn("share", F.expr(f"explode(sequence(1, least(copies, {n_tasks})))"))
+    placed = shares.repartition(n_tasks, *columns, "share").sortWithinPartitions(*columns)
+    copy_no = F.explode(F.sequence("share", "copies", F.lit(n_tasks)))
+    return placed.withColumn("copy_no", copy_no).select(*columns)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Demand rows reduced to their feature patterns.
+    """Every training row, stored once for the learner's several passes.
 
     Attributes:
-        patterns: the six features, the mean ``label`` of the rows and their number as ``weight``.
-            A split removes as much variance from these as from the rows themselves.
+        rows: the six features and the ``label``.
         ranks: which ``p_cnt`` each label stands for, or ``None`` if labels are counts.
     """
 
-    bins: FeatureBins
-    patterns: DataFrame
+    rows: DataFrame
+    ranks: DataFrame | None
     n_rows: int
+    least_label: float
     mean_label: float
-    ranks: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, target: Target) -> TrainingSet:
         """Prepare :func:`features.model_rows` for training."""
-        bins = FeatureBins.fit(rows)
         ranks = snapshot(features.label_ranks(rows)) if target == "rank" else None
         labelled = features.with_rank_labels(rows, ranks) if ranks else with_labels(rows, target)
-        weighted = snapshot(
-            bins.with_pattern(labelled)
-            .groupBy("pattern")
-            .agg(F.avg("label").alias("label"), F.count("*").alias("weight")),
-            weight=F.sum("weight"),
-            label_sum=F.sum(F.col("label") * F.col("weight")),
+        counted = snapshot(
+            labelled.groupBy(*FEATURES, "label").agg(F.count("*").alias("copies")),
+            copies=F.sum("copies"),
+            least=F.min("label"),
+            total=F.sum(F.col("label") * F.col("copies")),
         )
-        n_rows = weighted.totals["weight"]
-        patterns = _in_pieces(_spread_in_order(weighted), n_rows)
+        if not (n_rows := counted.totals["copies"]):
+            raise ValueError("there are no complete demand rows to train on")
         return cls(
-            bins=bins,
-            patterns=bins.with_features(patterns),
-            n_rows=n_rows,
-            mean_label=weighted.totals["label_sum"] / n_rows,
+            rows=checkpoint(_dealt_out(counted.rows, n_rows)),
             ranks=ranks.rows if ranks else None,
+            n_rows=n_rows,
+            least_label=counted.totals["least"],
+            mean_label=counted.totals["total"] / n_rows,
         )
 
 
 @dataclass(frozen=True)
 class DemandForest:
-    """A trained forest together with its bins and its category and label mappings."""
+    """A trained forest together with its category and label mappings.
+
+    The trees learn how far a label lies above ``least_label``. One whose bootstrap drew none of a
+    few rows predicts 0, and so still a label that occurred.
+    """
 
     settings: ForestSettings
-    bins: FeatureBins
     pipeline: PipelineModel
     n_train: int
+    least_label: float
     ranks: DataFrame | None
 
     @classmethod
@@ -144,14 +133,13 @@ class DemandForest:
         indexer = features.category_indexer(settings.max_categories)
         forest = RandomForestRegressor(
             featuresCol=indexer.getOutputCol(),
-            weightCol="weight",
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
-            maxBins=N_BINS,
             seed=settings.seed,
         )
-        pipeline = Pipeline(stages=[features.assembler(), indexer, forest]).fit(training.patterns)
-        return cls(settings, training.bins, pipeline, training.n_rows, training.ranks)
+        above_least = training.rows.withColumn("label", F.col("label") - training.least_label)
+        pipeline = Pipeline(stages=[features.assembler(), indexer, forest]).fit(above_least)
+        return cls(settings, pipeline, training.n_rows, training.least_label, training.ranks)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DemandForest:
@@ -161,9 +149,9 @@ class DemandForest:
         settings = ForestSettings(**about["settings"])
         return cls(
             settings,
-            FeatureBins((path / "bins.json").read_json()),
             PipelineModel.load((path / "pipeline").uri),
             about["n_train"],
+            about["least_label"],
             spark.read.parquet((path / "label_ranks").uri) if settings.target == "rank" else None,
         )
 
@@ -173,7 +161,6 @@ class DemandForest:
             self.pipeline.save((staged / "pipeline").uri)
             if self.ranks is not None:
                 self.ranks.write.parquet((staged / "label_ranks").uri)
-            (staged / "bins.json").write_json(self.bins.edges)
             (staged / "forest.json").write_json(self.summary())
 
     @property
@@ -181,12 +168,9 @@ class DemandForest:
         return self.pipeline.stages[-1]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows that have the features. Each pattern is predicted once."""
-        keyed = self.bins.with_pattern(rows)
-        distinct = snapshot(keyed.select("pattern").distinct())
-        patterns = self.bins.with_features(_spread_in_order(distinct))
-        predictions = snapshot(self.pipeline.transform(patterns).select("pattern", "prediction"))
-        return join_lookup(keyed, predictions, ["pattern"]).select(*rows.columns, "prediction")
+        """Add ``prediction`` to rows that have the features, without a shuffle."""
+        prediction = (F.col("prediction") + self.least_label).alias("prediction")
+        return self.pipeline.transform(rows).select(*rows.columns, prediction)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the variance that the forest's splits remove."""
@@ -205,6 +189,7 @@ class DemandForest:
             "settings": asdict(self.settings),
             "features": list(FEATURES),
             "n_train": self.n_train,
+            "least_label": self.least_label,
             "n_trees": self._forest.getNumTrees,
             "n_features": self._forest.numFeatures,
             "n_nodes": self._forest.totalNumNodes,

@@ -1,13 +1,11 @@
-"""Labels, categories and bins."""
+"""Labels, categories and calendar features."""
 
-import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
 from hailgrid.models import features
-from hailgrid.models.binning import N_BINS, FeatureBins
-from hailgrid.models.features import FEATURES, MAX_CATEGORIES
+from hailgrid.models.features import FEATURES
 from hailgrid.queries.forecast import categorical_features, index_categoricals
 from hailgrid.runtime.session import small_table
 from hailgrid.sources.tables import read_table
@@ -46,38 +44,3 @@ def test_with_true_dates_holidays_follow_the_calendar(spark):
     tf = clock.hour_bucket(F.col("ts"), cycle=None).alias("tf")
     rows = features.with_calendar(small_table(spark, times, "ts timestamp_ntz").select(tf), True)
     assert rows.drop("tf").collect() == [(1, 12, 1), (1, 12, 0), (1, 1, 0)]
-
-
-@pytest.fixture(scope="module")
-def bins(spark):
-    row = F.col("id")
-    values = {
-        "day": row % 7,
-        "hour": row % 24,
-        "is_holiday": (row == 0).cast("int"),
-        "lat": F.lit(42.0),
-        "lon": row / 3200,
-        "d_cnt": F.greatest(row - 3100, F.lit(1)),
-    }
-    return FeatureBins.fit(spark.range(3200).withColumns(values))
-
-
-def test_few_values_get_a_bin_each_however_rare(bins):
-    assert bins.edges["hour"] == list(range(24))
-    assert bins.edges["is_holiday"] == [0, 1]
-    assert bins.edges["lat"] == [42]
-
-
-def test_many_values_are_cut_at_their_quantiles(bins):
-    assert bins.edges["lon"] == [step / N_BINS for step in range(N_BINS)]
-
-
-def test_a_dominant_value_does_not_make_a_feature_categorical(bins):
-    assert len(bins.edges["d_cnt"]) > MAX_CATEGORIES
-
-
-def test_a_value_stands_for_its_bin_and_unseen_ones_for_the_outer_bins(spark, bins):
-    schema = ", ".join(f"{name} double" for name in FEATURES)
-    row = small_table(spark, [(-1, 99, 1, 0, 0.51, 1)], schema)
-    snapped = bins.with_features(bins.with_pattern(row).select("pattern"))
-    assert rows_of(snapped, *FEATURES) == [(0, 23, 1, 42, 0.5, 1)]

@@ -13,7 +13,7 @@ from hailgrid.models.features import FEATURES, YEARS
 from hailgrid.models.forest import COUNT_FOREST, DemandForest, TrainingSet, with_labels
 from hailgrid.runtime.session import small_table
 from hailgrid.sources.tables import read_table
-from tests.compare import assert_same_table, rows_of
+from tests.compare import assert_same_table, plan_of, rows_of
 
 SMALL_FOREST = replace(COUNT_FOREST, n_trees=10)
 
@@ -54,12 +54,12 @@ def test_the_forest_has_its_full_size(spark, forest):
     assert (len(depths), max(depths), forest.summary()["n_features"]) == (200, 5, 6)
 
 
-def test_patterns_are_as_good_to_learn_from_as_single_rows(years, scored):
+def test_the_forest_is_as_good_as_a_plain_pipeline_with_another_seed(years, scored):
     train, test = (with_labels(year, "rank") for year in years)
     on_rows = RandomForestRegressor(featuresCol="indexed_features", numTrees=200, seed=1)
     model = Pipeline(stages=[features.assembler(), features.category_indexer(), on_rows]).fit(train)
     r2 = evaluation.error_metrics(scored).first().r2
-    assert r2 > max(0.2, evaluation.error_metrics(model.transform(test)).first().r2 - 0.05)
+    assert r2 > max(0.2, evaluation.error_metrics(model.transform(test)).first().r2 - 0.02)
 
 
 def test_every_row_gets_one_prediction_within_the_training_labels(forest, years, scored):
@@ -81,9 +81,8 @@ def test_a_stored_forest_predicts_and_explains_alike(spark, forest, years, score
     assert importance["hour"] > importance["is_holiday"]
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_predictions_are_the_same_without_a_broadcast(forest, years, scored):
-    assert_same_table(forest.score(years[1]), scored.drop("label"))
+def test_scoring_adds_no_exchange(forest, years):
+    assert "Exchange" not in plan_of(forest.score(years[1]))
 
 
 def test_metrics_are_those_of_the_evaluator(scored):
@@ -103,14 +102,23 @@ def test_the_order_of_the_rows_does_not_change_the_forest(years):
     assert_same_table(*(forest.score(test) for forest in forests))
 
 
-def test_the_training_set_does_not_grow_with_the_rows(spark):
-    training = TrainingSet.of(rising_with_the_hour(spark, 480_000), "count")
-    measures = F.count("*"), F.sum("weight"), F.max("weight")
-    size, total, heaviest = training.patterns.agg(*measures).first()
-    assert size < 11_000
-    assert total == pytest.approx(training.n_rows) == 480_000
-    assert heaviest <= 48
-    assert training.mean_label == 12.5
+def test_the_learner_receives_every_row_as_it_is(years, monkeypatch):
+    received, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(
+        RandomForestRegressor, "fit", lambda self, rows: received.append(rows) or fit(self, rows)
+    )
+    forest = DemandForest.fit(years[0], replace(SMALL_FOREST, target="rank"))
+    (rows,) = received
+    assert rows.count() == forest.n_train
+    expected = with_labels(years[0], "rank").select(*FEATURES, "label")
+    assert_same_table(rows.select(*expected.columns), expected)
+
+
+def test_the_copies_of_one_row_are_spread_over_tasks(spark):
+    copies = rising_with_the_hour(spark, 1).withColumn("copy", F.expr("explode(sequence(1, 40001))"))
+    training = TrainingSet.of(copies, "count")
+    sizes = [size for (size,) in rows_of(training.rows.groupBy(F.spark_partition_id()).count(), "count")]
+    assert max(sizes) < sum(sizes) == training.n_rows == 40_001
 
 
 @pytest.mark.parametrize("n_rows", [1, 4])
