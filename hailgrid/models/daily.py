@@ -24,8 +24,11 @@ _DAYS_OF_HISTORY = _WEEKS_OF_HISTORY * DAYS_PER_WEEK
 # A little ridge penalty keeps the fit stable where inputs move together.
 _RIDGE = 1e-3
 
-# A day with this many times the district's level is a one-off, such as a show or a stuck meter.
-_BURST_FACTOR = 10
+# A day with this many times the pickups of a busy day is a one-off, such as a stuck meter.
+BURST_FACTOR = 2.0
+
+# A busy day is at this quantile of the training days, in the district where that is highest.
+_BUSY_QUANTILE = 0.9
 
 
 def _series() -> WindowSpec:
@@ -71,25 +74,37 @@ def district_days(trips: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame
     return fill_quiet_days(known, span).withColumns(_history()).withColumns(_calendar_effects())
 
 
-def fit(days: DataFrame, train_year: int) -> PipelineModel:
-    """Fit on the :func:`district_days` of one year that have their full history within it.
+def weighted_days(days: DataFrame, year: int, burst_factor: float = BURST_FACTOR) -> DataFrame:
+    """All :func:`district_days` of a year that have their full history in it, with a ``weight``.
 
-    A single burst would outweigh all other days in a least-squares fit, so the model does not
-    learn from a day that is one or has one in its history.
+    A single burst would outweigh all other days in a least-squares fit. So a day that is one, or
+    has one in its history, weighs as if that had only ``burst_factor`` times the pickups of a busy
+    day. All other days weigh 1, and no weight changes if all counts are multiplied alike.
     """
-    date, is_burst = F.col("pickup_date"), F.col("pickups") > _BURST_FACTOR * (F.col("level") + 1)
-    training = (
-        days.where(F.year(date) == train_year)
-        .withColumn("burst", F.bool_or(is_burst).over(_series().rowsBetween(-_DAYS_OF_HISTORY, 0)))
-        .where((F.dayofyear(date) > _DAYS_OF_HISTORY) & ~F.col("burst"))
+    date, pickups = F.col("pickup_date"), F.col("pickups")
+    of_year = days.where(F.year(date) == year)
+    busy = F.percentile(pickups, _BUSY_QUANTILE)
+    usual, least = (
+        of_year.groupBy("district")
+        .agg(busy.alias("busy"), F.min(F.when(pickups > 0, pickups)).alias("least"))
+        .agg(F.max("busy"), F.min("least"))
+        .first()
     )
-    if training.isEmpty():
-        raise ValueError(f"there are no pickups in {train_year} to train on")
+    if least is None:
+        raise ValueError(f"there are no pickups in {year} to train on")
+    limit = F.lit(burst_factor * max(usual, least))
+    peak = F.max(pickups).over(_series().rowsBetween(-_DAYS_OF_HISTORY, 0))
+    weighted = of_year.withColumn("weight", F.pow(limit / F.greatest(peak, limit), 2))
+    return weighted.where(F.dayofyear(date) > _DAYS_OF_HISTORY)
+
+
+def fit(days: DataFrame, train_year: int, burst_factor: float = BURST_FACTOR) -> PipelineModel:
+    """Fit on the :func:`weighted_days` of one year."""
     stages = [
         VectorAssembler(inputCols=[*_history(), *_calendar_effects()], outputCol="features"),
-        LinearRegression(labelCol="pickups", regParam=_RIDGE, solver="normal"),
+        LinearRegression(labelCol="pickups", weightCol="weight", regParam=_RIDGE, solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(training)
+    return Pipeline(stages=stages).fit(weighted_days(days, train_year, burst_factor))
 
 
 def forecast(model: PipelineModel, days: DataFrame, year: int) -> DataFrame:
