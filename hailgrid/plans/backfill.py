@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.operators import demand
 from hailgrid.operators.demand import DemandSettings
+from hailgrid.runtime.fingerprints import fingerprint
 from hailgrid.sources.demand_csv import DEMAND_SCHEMA
 from hailgrid.sources.monthly_table import MonthlyTable
 from hailgrid.sources.tables import TRIP_FIELDS
@@ -24,11 +25,8 @@ def stored_demand(spark: SparkSession, folder: str) -> MonthlyTable:
 
 def _fingerprints(trips: DataFrame, settings: DemandSettings) -> dict[str, str]:
     """A token per month that changes with its trips or the settings, but not with row order."""
-    # Hashes skip nulls, so each value is followed by whether it is one.
-    row_hash = F.xxhash64(*(part for name in TRIP_FIELDS for part in (F.col(name), F.isnull(name))))
-    # A sum, unlike an exclusive or, notices a row that is added twice.
-    sums = trips.groupBy("file_month").agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)")))
-    return {month: f"{n_rows} rows, {total}, {settings}" for month, n_rows, total in sums.collect()}
+    tokens = trips.groupBy("file_month").agg(fingerprint(TRIP_FIELDS)).collect()
+    return {month: f"{token}, {settings}" for month, token in tokens}
 
 
 def backfill(

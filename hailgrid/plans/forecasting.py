@@ -1,7 +1,8 @@
 """Forecast runs that store their model, predictions and metrics.
 
-Every stage appears under its name only when it is complete. Running again into the same folder
-therefore picks up after the last finished stage; use a new folder for new input.
+Every stage appears under its name only when it is complete, with a fingerprint of its input.
+Running again into the same folder therefore picks up after the last finished stage, and fails if
+the input has changed in between.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.models import daily, evaluation, features
@@ -19,15 +21,19 @@ from hailgrid.models.forest import RANK_FOREST, DemandForest, ForestSettings, wi
 from hailgrid.operators.demand import DEFAULTS, DemandSettings
 from hailgrid.operators.trips import file_months
 from hailgrid.plans.monthly_demand import FLEETS_2014, FLEETS_2015, InputFormat, write_demand
+from hailgrid.runtime.fingerprints import fingerprint_files, fingerprint_rows
 from hailgrid.runtime.snapshots import checkpoint
 from hailgrid.sources.demand_csv import DEMAND_COLUMNS, DemandFolders, read_demand_csv
 from hailgrid.sources.files import SharedPath
-from hailgrid.sources.tables import read_table, read_trips
+from hailgrid.sources.tables import LAYOUTS, read_table, read_trips, table_path
 
 logger = logging.getLogger(__name__)
 
 N_EXAMPLES = 5
 
+# Spark's readers pass over a name that starts with an underscore.
+_INPUT_RECORD = "_input.json"
+
 
 def read_demand_year(
     spark: SparkSession, source: str, year: int, input_format: InputFormat = "tables"
@@ -40,29 +46,45 @@ def read_demand_year(
     return features.of_years(archive, year).select("file_year", *DEMAND_COLUMNS)
 
 
-def _stage(path: SharedPath, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at a path, which is built only if no earlier run has finished it."""
+def _run_once[T](path: SharedPath, source: Any, write: Callable[[SharedPath], T]) -> T | None:
+    """Write a stage, unless an earlier run has finished it from the same ``source``."""
     if path.exists():
+        if (path / _INPUT_RECORD).read_json() != source:
+            raise ValueError(f"{path.uri} was made from other input; use a new folder")
         logger.info("reusing %s", path.uri)
-        return path.spark.read.parquet(path.uri)
-    rows = build()
+        return None
     with path.publishing() as staged:
+        written = write(staged)
+        (staged / _INPUT_RECORD).write_json(source)
+    return written
+
+
+def _stage(path: SharedPath, source: Any, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at a path, which is built only if no earlier run has finished it."""
+
+    def write(staged: SharedPath) -> DataFrameReader:
+        rows = build()
         rows.write.parquet(staged.uri)
-    return path.spark.read.schema(rows.schema).parquet(path.uri)
+        return path.spark.read.schema(rows.schema)
+
+    return (_run_once(path, source, write) or path.spark.read).parquet(path.uri)
 
 
 def ensure_forest(
     train: DataFrame, folder: str, settings: ForestSettings = RANK_FOREST
 ) -> DemandForest:
-    """The forest in a folder. If there is none, it is trained on demand rows and stored there."""
+    """The forest of some demand rows in a folder. If there is none, it is trained and stored."""
     spark = train.sparkSession
-    if SharedPath(spark, folder).exists():
-        forest = DemandForest.load(spark, folder)
-        if forest.settings != settings:
-            raise ValueError(f"{folder} holds a forest with other settings: {forest.settings}")
-    else:
-        forest = DemandForest.fit(features.model_rows(train, settings.true_dates), settings)
-        forest.save(spark, folder)
+
+    def train_into(staged: SharedPath) -> DemandForest:
+        trained = DemandForest.fit(features.model_rows(train, settings.true_dates), settings)
+        trained.save(spark, staged.uri)
+        return trained
+
+    forest = _run_once(SharedPath(spark, folder), fingerprint_rows(train), train_into)
+    forest = forest or DemandForest.load(spark, folder)
+    if forest.settings != settings:
+        raise ValueError(f"{folder} holds a forest with other settings: {forest.settings}")
     return forest
 
 
@@ -71,6 +93,7 @@ def stored_predictions(forest: DemandForest, test: DataFrame, folder: str) -> Da
     rows = features.model_rows(test, forest.settings.true_dates)
     return _stage(
         SharedPath(test.sparkSession, folder),
+        [forest.summary(), fingerprint_rows(test)],
         lambda: forest.score(with_labels(rows, forest.settings.target)),
     )
 
@@ -88,15 +111,16 @@ def run_forecast(
 ) -> ForecastOutput:
     """Train on one year of demand rows and test on another.
 
-    Writes ``incomplete_rows``, ``model``, ``predictions``, ``metrics`` and ``report.json``.
+    Writes ``model``, ``predictions``, ``incomplete_rows``, ``metrics`` and ``report.json``.
     """
     root = SharedPath(train.sparkSession, folder)
-    _stage(root / "incomplete_rows", lambda: train.unionByName(test).where(~features.is_complete()))
     forest = ensure_forest(train, (root / "model").uri, settings)
     predictions = stored_predictions(forest, test, (root / "predictions").uri)
-    summary = forest.summary()
+    summary, incomplete = forest.summary(), train.unionByName(test).where(~features.is_complete())
+    _stage(root / "incomplete_rows", summary, lambda: incomplete)
     metrics = _stage(
         root / "metrics",
+        summary,
         lambda: evaluation.error_metrics(predictions).select(
             F.lit(forest.n_train).cast("long").alias("n_train"),
             "n_test",
@@ -113,12 +137,13 @@ def run_forecast(
     return ForecastOutput(metrics, report.read_json())
 
 
-def _check_same_as_before(path: SharedPath, settings: DemandSettings) -> None:
-    """Record the settings of a folder's first run, and refuse to go on with others."""
+def _check_same_as_before(root: SharedPath, name: str, value: Any) -> None:
+    """Record what a folder's first run was given, and refuse to go on with anything else."""
+    path = root / f"{name}.json"
     if not path.exists():
-        path.write_json(asdict(settings))
-    elif path.read_json() != asdict(settings):
-        raise ValueError(f"an earlier run used other demand settings; see {path.uri}")
+        path.write_json(value)
+    elif path.read_json() != value:
+        raise ValueError(f"an earlier run used other {name.replace('_', ' ')}; see {path.uri}")
 
 
 def run_chain(
@@ -129,7 +154,9 @@ def run_chain(
     forest_settings: ForestSettings = RANK_FOREST,
 ) -> ForecastOutput:
     """From two years of trips to monthly demand folders, and from those to a tested forest."""
-    _check_same_as_before(SharedPath(spark, folder) / "demand_settings.json", demand_settings)
+    root, tables = SharedPath(spark, folder), [table_path(data_dir, each.table) for each in LAYOUTS]
+    _check_same_as_before(root, "trip_files", fingerprint_files(spark, tables))
+    _check_same_as_before(root, "demand_settings", asdict(demand_settings))
     years = []
     for year, job in ((TRAIN_YEAR, FLEETS_2014), (TEST_YEAR, FLEETS_2015)):
         demand_folder = f"{folder}/demand_{year}"
@@ -144,12 +171,14 @@ def run_chain(
 
 def run_tuning(archive: DataFrame, folder: str, year: int = TRAIN_YEAR) -> DataFrame:
     """Tune the count forest on one archive year; writes ``trials`` and the best ``model``."""
-    root = SharedPath(archive.sparkSession, folder)
-    if not root.exists():
-        with root.publishing() as staged:
-            best, trials = evaluation.tune(features.model_rows(features.of_years(archive, year)))
-            best.save(root.spark, (staged / "model").uri)
-            trials.write.parquet((staged / "trials").uri)
+    root, rows = SharedPath(archive.sparkSession, folder), features.of_years(archive, year)
+
+    def tune_into(staged: SharedPath) -> None:
+        best, trials = evaluation.tune(features.model_rows(rows))
+        best.save(root.spark, (staged / "model").uri)
+        trials.write.parquet((staged / "trials").uri)
+
+    _run_once(root, fingerprint_rows(rows), tune_into)
     return root.spark.read.parquet((root / "trials").uri)
 
 
@@ -158,10 +187,12 @@ def run_next_day_forecast(
 ) -> DataFrame:
     """Write the day-ahead ``model`` of one year's valid trips, and the other's ``forecasts``."""
     root, (train_year, test_year) = SharedPath(trips.sparkSession, folder), years
-    if not root.exists():
-        with root.publishing() as staged:
-            days = checkpoint(daily.district_days(trips, years))
-            model = daily.fit(days, train_year)
-            model.save((staged / "model").uri)
-            daily.forecast(model, days, test_year).write.parquet((staged / "forecasts").uri)
+    days = checkpoint(daily.district_days(trips, years))
+
+    def forecast_into(staged: SharedPath) -> None:
+        model = daily.fit(days, train_year)
+        model.save((staged / "model").uri)
+        daily.forecast(model, days, test_year).write.parquet((staged / "forecasts").uri)
+
+    _run_once(root, fingerprint_rows(days), forecast_into)
     return root.spark.read.parquet((root / "forecasts").uri)

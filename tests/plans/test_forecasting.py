@@ -46,12 +46,15 @@ def test_every_odd_row_is_trained_on_scored_or_set_aside(spark, odd_dir, tmp_pat
 
     with pytest.raises(ValueError, match="other settings"):
         forecasting.run_forecast(train, test, str(tmp_path), RANK_FOREST)
+    for changed in ((train.union(train), test), (train, test.where("d_cnt > 1"))):
+        with pytest.raises(ValueError, match="other input"):
+            forecasting.run_forecast(*changed, str(tmp_path), SMALL_FOREST)
 
 
-def test_a_stopped_chain_goes_on_after_its_finished_stages(spark, odd_dir, tmp_path, monkeypatch):
-    def run(**settings):
+def test_a_stopped_chain_goes_on_with_the_same_input(spark, odd_dir, small_dir, tmp_path, monkeypatch):
+    def run(source=odd_dir, **settings):
         demand_settings = DemandSettings(**settings)
-        return forecasting.run_chain(spark, odd_dir, str(tmp_path), demand_settings, SMALL_FOREST)
+        return forecasting.run_chain(spark, source, str(tmp_path), demand_settings, SMALL_FOREST)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(DemandForest, "score", stop)
@@ -65,6 +68,8 @@ def test_a_stopped_chain_goes_on_after_its_finished_stages(spark, odd_dir, tmp_p
     assert metrics.n_test == run_sql(odd_dir, demand_sql.DEMAND_FLEETS_2015).num_rows
     with pytest.raises(ValueError, match="other demand settings"):
         run(horizon=0)
+    with pytest.raises(ValueError, match="other trip files"):
+        run(small_dir)
 
 
 def test_with_true_dates_a_weekly_rhythm_carries_over_to_the_next_year(spark, tmp_path):
@@ -109,8 +114,8 @@ def next_day(spark, sample_dir, tmp_path_factory):
     return forecasts, PipelineModel.load(f"{folder}/model")
 
 
-def test_every_district_has_every_day_and_beats_the_naive_forecast(sample_dir, next_day):
-    forecasts, _ = next_day
+def test_every_district_has_every_day_and_beats_the_naive_forecast(spark, sample_dir):
+    forecasts = forecast.next_day_forecast(spark, sample_dir)
     expected = f"""{sql.with_trips(5)}
         SELECT district, pickup_date,
                count(*) FILTER (ts::DATE = pickup_date) AS actual,
@@ -140,3 +145,16 @@ def test_one_huge_burst_does_not_spoil_the_day_ahead_model(spark, sample_dir):
     days = daily.district_days(read_valid_trips(spark, sample_dir).union(copies))
     error, naive_error = squared_errors(daily.forecast(daily.fit(days, 2014), days, 2015))
     assert error < naive_error
+
+
+def test_every_day_with_a_full_history_is_learnt_from_alike_at_any_volume(spark, sample_dir):
+    days = daily.district_days(read_valid_trips(spark, sample_dir))
+    burst = F.when(F.col("pickup_date") == dt.date(2014, 6, 3), 500).otherwise(1)
+    days, busier = (days.withColumn("pickups", F.col("pickups") * burst * n) for n in (1, 1000))
+    weights, busier_weights = (
+        daily.weighted_days(rows, 2014).select("district", "pickup_date", "weight").toArrow()
+        for rows in (days, busier)
+    )
+    assert_same_table(weights, busier_weights)
+    assert weights.num_rows == (365 - 28) * len(weights["district"].unique())
+    assert 0 < min(weights["weight"].to_pylist()) < 0.01
