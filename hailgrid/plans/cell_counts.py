@@ -1,7 +1,9 @@
 """A stored table of hourly cell counts that grows load by load."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ _SCHEMA = (
     "month string, hour_start timestamp_ntz, cell string, pickups long, dropoffs long, "
     "first_file_month string, last_file_month string"
 )
-_APPLIED = "file_months"
+_APPLIED = "deliveries"
 
 
 def split_into_loads(months: Sequence[str], n_loads: int) -> list[Sequence[str]]:
@@ -56,23 +58,30 @@ class CellCountTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = MonthlyTable(spark, folder, _SCHEMA)
+        self._table = MonthlyTable(spark, folder, _SCHEMA, combine=_add_up)
 
     def add(self, trips: DataFrame, months: Iterable[str]) -> list[str]:
-        """Add the valid trips of some file months as one load; returns the months that were new.
+        """Add the valid trips of some file months as one load; returns the months with news.
 
-        A month that has been added before is ignored, in whatever load it comes again.
+        A delivery is one fleet's trips of one file month. One that has been added before is
+        ignored, in whatever load it comes again, while another fleet's may still follow.
         """
-        applied = self.applied_months()
-        new = sorted(set(months) - set(applied))
+        applied = self.applied_deliveries()
+        offered = of_months(trips, months).select("fleet", "file_month").distinct().collect()
+        new = sorted(set(map(tuple, offered)) - set(applied))
+        new_months = sorted({month for _, month in new})
         if new:
-            counts = _counts_of(valid_trips(of_months(trips, new)), new)
-            self._table.merge(counts, _add_up, {_APPLIED: applied + new})
-        return new
-
-    def applied_months(self) -> list[str]:
-        """The file months in the table, in the order in which they were added."""
-        return self._table.manifest().notes.get(_APPLIED, [])
+            of_fleets = (
+                (F.col("fleet") == fleet) & F.col("file_month").isin([m for f, m in new if f == fleet])
+                for fleet in dict(new)
+            )
+            counts = _counts_of(valid_trips(trips.where(reduce(or_, of_fleets))), new_months)
+            self._table.merge(counts, {_APPLIED: applied + new})
+        return new_months
+
+    def applied_deliveries(self) -> list[tuple[str, str]]:
+        """The fleet and file month of each delivery, in the order in which they were added."""
+        return list(map(tuple, self._table.manifest().notes.get(_APPLIED, [])))
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge, one row per ``hour_start`` and ``cell``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,11 @@ from pyspark.sql import SparkSession
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def without_wildcards(path: str) -> str:
+    """A path escaped so that Spark's readers take it literally."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class SharedPath:
     """A file or folder that Spark can read and write."""
@@ -67,6 +73,10 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def remove(self) -> None:
+        """Delete this path and all under it. Only for paths that the running job made itself."""
+        self._fs.delete(self._path, True)
+
     @contextmanager
     def staging(self) -> Iterator[SharedPath]:
         """A new hidden path inside this folder. What is left there afterwards is removed."""
@@ -74,7 +84,7 @@ class SharedPath:
         try:
             yield staged
         finally:
-            self._fs.delete(staged._path, True)
+            staged.remove()
 
     @contextmanager
     def publishing(self) -> Iterator[SharedPath]:

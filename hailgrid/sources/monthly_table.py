@@ -1,8 +1,12 @@
-"""A Parquet table whose months are replaced atomically, for jobs that must survive a stop.
+"""A Parquet table that changes atomically, month by month, for jobs that must survive a stop.
 
-New rows go to a fresh folder, and a numbered manifest that names the current folder of every
+New rows go to a fresh folder, and a numbered manifest that names the current folders of every
 month is published last. A stop at any point leaves the previous manifest, and so the previous
-table, intact. There is one writer at a time, and nothing is ever deleted.
+table, intact. There is one writer at a time.
+
+A micro-batch only adds a folder to each month that it touches, and reading combines them. Every few
+folders of one level are folded into one of the next, so over n batches a month keeps about log n
+folders and a row is rewritten about log n times.
 """
 
 from __future__ import annotations
@@ -23,10 +27,17 @@ from hailgrid.sources.files import SharedPath
 # The note in which a table records the last micro-batch that it has taken in.
 LAST_BATCH = "last_batch"
 
+# A version stays readable until this many later ones have been committed.
+KEPT_VERSIONS = 2
+
+_FOLDERS_PER_LEVEL = 4
 _FOLDER_COLUMN = "part"
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The folders of one month, relative to the table, each with its level.
+Folders = dict[str, int]
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -34,13 +45,13 @@ class Manifest:
 
     Attributes:
         version: 0 before the first write.
-        folders: where each month with rows lies, relative to the table.
-        stamps: for every finished month, a token of what it was built from.
+        folders: where each month with rows lies.
+        stamps: for every month that was replaced, a token of what it was built from.
         notes: whatever the writer commits together with the rows, such as the loads applied.
     """
 
     version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, Folders] = field(default_factory=dict)
     stamps: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -48,19 +59,46 @@ class Manifest:
         """Whether this micro-batch, or a later one, has been taken in."""
         return batch_id <= self.notes.get(LAST_BATCH, -1)
 
-    def next_stamps(self, months: Iterable[str]) -> dict[str, str]:
-        """Stamps that mark some months as changed by the next version."""
-        return dict.fromkeys(months, f"version {self.version + 1}")
+    def folders_of(self, months: Iterable[str] | None = None) -> list[str]:
+        """The folders of some or all months."""
+        wanted = self.folders if months is None else sorted(set(months))
+        return [folder for month in wanted for folder in self.folders.get(month, ())]
+
+
+def _fold_all(folders: Folders) -> tuple[Folders, int]:
+    return {}, 0
+
+
+def _fold_full_levels(folders: Folders) -> tuple[Folders, int]:
+    """The folders that stay when one is added, and the level of the one that takes in the rest."""
+    levels, level = list(folders.values()), 0
+    while levels.count(level) == _FOLDERS_PER_LEVEL - 1:
+        level += 1
+    return {folder: own for folder, own in folders.items() if own >= level}, level
 
 
 class MonthlyTable:
-    """Rows with a fixed ``schema`` under ``folder``, kept by their string column ``month``."""
+    """Rows with a fixed ``schema`` under ``folder``, kept by their string column ``month``.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, month: str = "month") -> None:
+    ``combine`` reduces the union of any stored or new rows to what the table holds for them. The
+    result must not depend on how the rows were grouped or ordered before.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        month: str = "month",
+        combine: Transform = lambda rows: rows,
+    ) -> None:
         self._spark = spark
         self._root = SharedPath(spark, folder)
         self._schema = StructType.fromDDL(schema)
         self._month = month
+        self._combine = combine
+        # The folders that this very object wrote, with the last version that uses each.
+        self._made: dict[str, int] = {}
 
     def _manifest_path(self, version: int) -> SharedPath:
         return self._root / "manifests" / f"{version:010d}.json"
@@ -77,18 +115,31 @@ class MonthlyTable:
         version = bisect.bisect_left(range(1, beyond), True, key=is_unwritten)
         return Manifest(**self._manifest_path(version).read_json()) if version else Manifest()
 
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [(self._root / folder).uri for folder in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
+
+    def read_parts(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some or all months as stored, for callers that filter before combining."""
+        return self._scan(self.manifest().folders_of(months))
+
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The current rows of some or all months. Other months' files are not touched."""
-        folders = self.manifest().folders
-        wanted = folders.keys() if months is None else folders.keys() & set(months)
-        paths = [(self._root / folders[month]).uri for month in sorted(wanted)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        latest = self.manifest()
+        wanted = latest.folders.keys() if months is None else latest.folders.keys() & set(months)
+        split = {month for month in wanted if len(latest.folders[month]) > 1}
+        rows = self._scan(latest.folders_of(wanted - split))
+        if not split:
+            return rows
+        return rows.union(self._typed(self._combine(self._scan(latest.folders_of(split)))))
 
     def _write(self, base: Manifest, rows: DataFrame) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each of their months."""
         attempt = f"data/{base.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        typed = (F.col(column.name).cast(column.dataType) for column in self._schema)
-        filed = rows.select(*typed, F.col(self._month).alias(_FOLDER_COLUMN))
+        filed = self._typed(rows).withColumn(_FOLDER_COLUMN, F.col(self._month))
         # Rebalancing gathers a month into few files but still splits a large one.
         writer = filed.hint("rebalance", _FOLDER_COLUMN).write.partitionBy(_FOLDER_COLUMN)
         writer.parquet((self._root / attempt).uri)
@@ -98,59 +149,79 @@ class MonthlyTable:
     def _commit(
         self,
         base: Manifest,
-        written: Mapping[str, str],
+        changed: Mapping[str, Folders],
         stamps: Mapping[str, str],
         notes: Mapping[str, Any],
     ) -> None:
         """Publish the version after ``base``; ``FileExistsError`` if another writer already has."""
-        kept = {month: folder for month, folder in base.folders.items() if month not in stamps}
         latest = Manifest(
             version=base.version + 1,
-            folders={**kept, **written},
+            folders={month: own for month, own in {**base.folders, **changed}.items() if own},
             stamps={**base.stamps, **stamps},
             notes={**base.notes, **notes},
         )
         self._manifest_path(latest.version).write_json(asdict(latest))
+        inherited = set(base.folders_of()) - self._made.keys()
+        self._made |= dict.fromkeys(set(latest.folders_of()) - inherited, latest.version)
+        self._expire(latest.version - KEPT_VERSIONS)
+
+    def _expire(self, version: int) -> None:
+        """Remove the folders that this object wrote and that no later version uses."""
+        for folder in [folder for folder, last_use in self._made.items() if last_use <= version]:
+            del self._made[folder]
+            path = self._root / folder
+            (path if len(path.parent.names()) > 1 else path.parent).remove()
 
     def replace(self, rows: DataFrame, stamps: Mapping[str, str]) -> None:
         """Make ``rows`` the content of the months in ``stamps``, leaving all other months alone."""
         base = self.manifest()
-        written = self._write(base, rows)
+        written = {month: {folder: 0} for month, folder in self._write(base, rows).items()}
         if stray := written.keys() - stamps.keys():
             raise ValueError(f"rows for months that are not being replaced: {sorted(stray)}")
-        self._commit(base, written, stamps, {})
+        self._commit(base, {month: {} for month in stamps} | written, stamps, {})
 
     def overwrite(self, rows: DataFrame, notes: Mapping[str, Any]) -> None:
         """Make ``rows`` the whole table, and commit some notes with them."""
         base = self.manifest()
-        written = self._write(base, rows)
-        self._commit(base, written, base.next_stamps([*base.folders, *written]), notes)
-
-    def merge(self, delta: DataFrame, combine: Transform, notes: Mapping[str, Any]) -> None:
-        """Fold new rows into the months that they touch, and commit some notes with them.
+        written = {month: {folder: 0} for month, folder in self._write(base, rows).items()}
+        self._commit(base, {month: {} for month in base.folders} | written, {}, notes)
 
-        ``delta`` is what an empty table would store, and ``combine`` reduces the union of two such
-        tables to one.
-        """
+    def _add(
+        self,
+        delta: DataFrame,
+        fold: Callable[[Folders], tuple[Folders, int]],
+        notes: Mapping[str, Any],
+    ) -> None:
         base = self.manifest()
-        if base.folders:
-            new = snapshot(delta.select(*self._schema.names), months=F.collect_set(self._month))
-            delta = combine(self.read(new.totals["months"]).unionByName(new.rows))
-        written = self._write(base, delta)
-        self._commit(base, written, base.next_stamps(written), notes)
-
-    def merge_batch(self, delta: DataFrame, combine: Transform, batch_id: int) -> None:
-        """Merge a micro-batch, unless it is one that comes again after a stop."""
-        if not self.manifest().has_batch(batch_id):
-            self.merge(delta, combine, {LAST_BATCH: batch_id})
+        plans = {month: fold(folders) for month, folders in base.folders.items()}
+        staying = {folder for kept, _ in plans.values() for folder in kept}
+        if len(staying) < len(base.folders_of()):
+            new = snapshot(self._typed(delta), months=F.collect_set(self._month))
+            folded = sorted(set(base.folders_of(new.totals["months"])) - staying)
+            delta = self._combine(self._scan(folded).union(new.rows))
+        changed = {}
+        for month, folder in self._write(base, delta).items():
+            kept, level = plans.get(month, ({}, 0))
+            changed[month] = {**kept, folder: level}
+        self._commit(base, changed, {}, notes)
+
+    def merge(self, delta: DataFrame, notes: Mapping[str, Any]) -> None:
+        """Rewrite the months that a large load touches, and commit some notes with them.
+
+        ``delta`` is what an empty table would store.
+        """
+        self._add(delta, _fold_all, notes)
 
-    def refresh_from(self, source: MonthlyTable, derive: Transform) -> None:
-        """Rebuild the months that have changed in ``source``; ``derive`` must keep months apart."""
-        if stale := dict(source.manifest().stamps.items() - self.manifest().stamps.items()):
-            self.replace(derive(source.read(stale)), stale)
+    def merge_batch(self, delta: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's ``delta``, unless the batch is one that comes again after a stop."""
+        if not self.manifest().has_batch(batch_id):
+            self._add(delta, _fold_full_levels, {LAST_BATCH: batch_id})
 
     def superseded_folders(self) -> list[str]:
-        """The month folders that the latest version does not use, for housekeeping to remove."""
+        """The folders that the latest version does not use, for housekeeping to remove.
+
+        A writer removes only what it wrote itself, so each restart may leave a few behind.
+        """
         latest, data = self.manifest(), self._root / "data"
         stored = {
             f"data/{attempt}/{name}"
@@ -158,4 +229,4 @@ class MonthlyTable:
             if int(attempt.partition("-")[0]) <= latest.version
             for name in (data / attempt).names()
         }
-        return [(self._root / folder).uri for folder in sorted(stored - {*latest.folders.values()})]
+        return [(self._root / folder).uri for folder in sorted(stored - {*latest.folders_of()})]

@@ -32,7 +32,7 @@ class BusySpells(BatchwiseJob):
             "month string, cell_id long, "
             "spell_start timestamp_ntz, spell_end timestamp_ntz, pickups long"
         )
-        self._spells = MonthlyTable(spark, f"{folder}/spells", schema)
+        self._spells = MonthlyTable(spark, f"{folder}/spells", schema, combine=self._join_in_month)
 
     def _join_spans(self, spans: DataFrame, *by: str) -> DataFrame:
         in_order = Window.partitionBy(*by).orderBy("spell_start", "spell_end")
@@ -63,11 +63,11 @@ class BusySpells(BatchwiseJob):
             )
             .withColumn("month", clock.year_month(F.col("spell_start")))
         )
-        self._spells.merge_batch(self._join_in_month(spans), self._join_in_month, batch_id)
+        self._spells.merge_batch(self._join_in_month(spans), batch_id)
 
     def result(self) -> DataFrame:
         """The spells with at least ``min_pickups``."""
-        spells = self._join_spans(self._spells.read(), "cell_id")
+        spells = self._join_spans(self._spells.read_parts(), "cell_id")
         return name_cells(spells.where(F.col("pickups") >= self._min_pickups), DEMAND_PRECISION)
 
 
@@ -89,7 +89,7 @@ class SuppliedPickups(BatchwiseJob):
             "month string, cell_id long, slot long, unsupplied_at timestamp_ntz, pickups long, "
             "supplied_after timestamp_ntz, supplied_until timestamp_ntz"
         )
-        self._slots = MonthlyTable(spark, f"{folder}/slots", schema)
+        self._slots = MonthlyTable(spark, f"{folder}/slots", schema, combine=self._settle)
 
     def _slot_start(self) -> Column:
         return clock.time_of_second(F.col("slot") * self._within)
@@ -128,7 +128,7 @@ class SuppliedPickups(BatchwiseJob):
                 F.when(ahead == 1, ts + _seconds(self._within)).alias("supplied_until"),
             )
         )
-        self._slots.merge_batch(self._settle(events), self._settle, batch_id)
+        self._slots.merge_batch(self._settle(events), batch_id)
 
     def result(self) -> DataFrame:
         """``pickups`` and ``supplied`` per calendar day and cell."""

@@ -41,7 +41,7 @@ class BatchwiseJob(StreamJob):
 
     Trips come up to months late, and one wrong clock would push a watermark years ahead, so no
     state may ever expire. Spark's state store would keep it all on the executors. In a table it
-    can rest: a batch reads only the months that it touches.
+    can rest: a batch writes what it brings, and reads at most the months that it touches.
     """
 
     @abstractmethod

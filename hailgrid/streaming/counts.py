@@ -1,6 +1,8 @@
 """Live counts and what is derived from them: cell-hours, the demand table and surge alerts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
@@ -8,40 +10,83 @@ from hailgrid.operators import demand
 from hailgrid.operators.demand import DemandSettings
 from hailgrid.operators.series import hourly_counts, hourly_pickups, name_cell_hours
 from hailgrid.operators.trips import valid_trips
-from hailgrid.plans.backfill import stored_demand
+from hailgrid.runtime.skew import join_lookup
+from hailgrid.runtime.snapshots import checkpoint, snapshot
+from hailgrid.sources.demand_csv import DEMAND_SCHEMA
 from hailgrid.sources.monthly_table import MonthlyTable
 from hailgrid.streaming.base import BatchwiseJob
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    """Sum the pickups and dropoffs of rows that agree in all other columns."""
-    keys = counts.drop("pickups", "dropoffs").columns
-    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
-    return counts.groupBy(*keys).agg(*sums)
+    """Sum the counts of pickups and dropoffs over the rows that agree in all other columns."""
+    summed = [name for name in counts.columns if name.endswith(("pickups", "dropoffs"))]
+    keys = counts.drop(*summed).columns
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
 
 
 class LiveCellCounts(BatchwiseJob):
-    """Keeps one stored row of pickups and dropoffs per clock hour and cell."""
+    """Keeps a table with one row of pickups and dropoffs per clock hour and cell."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "month string, hour_start timestamp_ntz, cell string, pickups long, dropoffs long"
-        self._counts = MonthlyTable(spark, f"{folder}/counts", schema)
+        self._counts = MonthlyTable(spark, f"{folder}/counts", schema, combine=_add_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counts = hourly_counts(valid_trips(batch))
         dated = counts.withColumn("month", clock.month_of_hour(F.col("epoch_hour")))
-        self._counts.merge_batch(name_cell_hours(dated), _add_up, batch_id)
+        self._counts.merge_batch(name_cell_hours(dated), batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read().drop("month")
 
 
-class LiveDemand(BatchwiseJob):
+class _DerivedFromCounts(BatchwiseJob):
+    """Keeps counts, and a table derived from them of which a batch writes only what it changes."""
+
+    _counts: MonthlyTable
+    _derived: MonthlyTable
+
+    @abstractmethod
+    def _count(self, batch: DataFrame) -> DataFrame:
+        """What a batch adds to the counts."""
+
+    @abstractmethod
+    def _changes(self, added: DataFrame) -> DataFrame:
+        """What counts that are not yet stored add to the derived table."""
+
+    def _stored_counts(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match some keys, whose first column is the month."""
+        if not self._counts.manifest().folders:
+            return self._counts.read_parts([])
+        wanted = snapshot(keys.distinct(), months=F.collect_set(keys.columns[0]))
+        stored = self._counts.read_parts(wanted.totals["months"])
+        return join_lookup(stored, wanted, keys.columns, "left_semi")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self._counts.manifest().has_batch(batch_id):
+            return
+        added = checkpoint(self._count(batch))
+        self._derived.merge_batch(self._changes(added), batch_id)
+        # The counts move on last: until then a replay works out the same changes.
+        self._counts.merge_batch(added, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._derived.read().drop("month")
+
+
+def _latest_revisions(rows: DataFrame) -> DataFrame:
+    """Both counts of a demand row only ever rise, so its latest revision is its greatest."""
+    counts = (F.max(name).alias(name) for name in ("d_cnt", "p_cnt"))
+    return rows.groupBy("file_month", "tf", "lat", "lon").agg(*counts)
+
+
+class LiveDemand(_DerivedFromCounts):
     """Keeps the monthly demand tables current.
 
-    A late dropoff changes ``d_cnt`` in later hours of its cell, so each month that a batch touches
-    is derived again from its stored counts. No trip is read twice.
+    A late dropoff changes ``d_cnt`` in later hours of its cell. So the cells that a batch touches
+    are derived from their counts with and without it, and the rows that differ are stored as
+    revisions. No trip is read twice.
     """
 
     def __init__(
@@ -49,28 +94,38 @@ class LiveDemand(BatchwiseJob):
     ) -> None:
         super().__init__(spark, folder)
         self._settings = settings
-        schema = "file_month string, tf long, cell_id long, pickups long, dropoffs long"
-        self._counts = MonthlyTable(spark, f"{folder}/counts", schema, "file_month")
-        self._demand = stored_demand(spark, f"{folder}/demand")
+        counts = "file_month string, tf long, cell_id long, pickups long, dropoffs long"
+        self._counts = MonthlyTable(spark, f"{folder}/counts", counts, "file_month", _add_up)
+        rows = f"file_month string, {DEMAND_SCHEMA}"
+        self._derived = MonthlyTable(
+            spark, f"{folder}/demand", rows, "file_month", _latest_revisions
+        )
 
-    def _demand_of(self, counts: DataFrame) -> DataFrame:
-        history = demand.with_dropoff_history(counts, self._settings)
-        return demand.demand_rows(history, self._settings)
+    def _count(self, batch: DataFrame) -> DataFrame:
+        return demand.bucket_counts(batch, self._settings).drop("green_pickups")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.merge_batch(demand.bucket_counts(batch, self._settings), _add_up, batch_id)
-        self._demand.refresh_from(self._counts, self._demand_of)
+    def _changes(self, added: DataFrame) -> DataFrame:
+        stored = self._stored_counts(added.select("file_month", "cell_id"))
+        news = added.withColumnsRenamed({"pickups": "new_pickups", "dropoffs": "new_dropoffs"})
+        counts = _add_up(stored.unionByName(news, allowMissingColumns=True).fillna(0))
+        before = demand.with_dropoff_history(counts, self._settings)
+        totals = {name: F.col(name) + F.col(f"new_{name}") for name in ("pickups", "dropoffs")}
+        raised = before.withColumnRenamed("d_cnt", "old_d_cnt").withColumns(totals)
+        after = demand.with_dropoff_history(raised, self._settings)
+        revised = after.where("new_pickups > 0 OR d_cnt > old_d_cnt")
+        return demand.demand_rows(revised, self._settings)
 
-    def result(self) -> DataFrame:
-        return self._demand.read()
 
+def _standing_alerts(entries: DataFrame) -> DataFrame:
+    return _add_up(entries).where("pickups != 0 OR previous_pickups != 0")
 
-class SurgeAlerts(BatchwiseJob):
+
+class SurgeAlerts(_DerivedFromCounts):
     """Keeps an alert for every sliding window whose pickups are ``factor`` times those before it.
 
-    Windows start at every clock hour and need ``min_pickups``. An hourly count is stored with
-    every month in which a window that uses it starts, so each month's alerts can be derived from
-    that month alone, and alerts that late trips refute disappear.
+    Windows start at every clock hour and need ``min_pickups``. Only the windows that a batch
+    touches are judged again. Alerts are stored as differences, so one that late trips refute is
+    cancelled by its negative and disappears.
     """
 
     def __init__(
@@ -85,39 +140,45 @@ class SurgeAlerts(BatchwiseJob):
             raise ValueError(f"a window lasts from an hour to a week, not {window_hours} hours")
         super().__init__(spark, folder)
         self._hours, self._min_pickups, self._factor = window_hours, min_pickups, factor
-        self._counts = MonthlyTable(
-            spark, f"{folder}/counts", "month string, epoch_hour long, cell_id long, pickups long"
-        )
-        self._alerts = MonthlyTable(
-            spark,
-            f"{folder}/alerts",
+        counts = "month string, epoch_hour long, cell_id long, pickups long"
+        self._counts = MonthlyTable(spark, f"{folder}/counts", counts, combine=_add_up)
+        alerts = (
             "month string, window_start timestamp_ntz, cell string, "
-            "pickups long, previous_pickups long",
+            "pickups long, previous_pickups long"
         )
+        self._derived = MonthlyTable(spark, f"{folder}/alerts", alerts, combine=_standing_alerts)
+
+    def _count(self, batch: DataFrame) -> DataFrame:
+        month = clock.month_of_hour(F.col("epoch_hour"))
+        return hourly_pickups(valid_trips(batch)).withColumn("month", month)
+
+    def _alerted(self, pickups: Column, previous: Column) -> list[Column]:
+        """A window's two counts if they raise an alert, else zeros."""
+        alert = (pickups >= self._min_pickups) & (pickups >= self._factor * previous)
+        return [F.when(alert, count).otherwise(0) for count in (pickups, previous)]
 
-    def _alerts_of(self, counts: DataFrame) -> DataFrame:
+    def _changes(self, added: DataFrame) -> DataFrame:
         """An hour counts for the windows that hold it, and as ``previous`` for the next ones."""
-        hour, pickups, lead = F.col("epoch_hour"), F.col("pickups"), F.col("lead")
+        hour, lead, reach = F.col("epoch_hour"), F.col("lead"), 2 * self._hours - 1
+        month = clock.month_of_hour(hour).alias("month")
+        near = added.withColumn("epoch_hour", F.explode(F.sequence(hour - reach, hour + reach)))
+        stored = self._stored_counts(near.select(month, "cell_id", hour))
+        counts = stored.withColumn("old", F.col("pickups"))
+        counts = counts.unionByName(added.withColumn("old", F.lit(0)))
+
+        def sums(name: str) -> list[Column]:
+            return [F.sum(F.when(side, F.col(name)).otherwise(0)) for side in (lead <= 0, lead > 0)]
+
+        before, after = self._alerted(*sums("old")), self._alerted(*sums("pickups"))
         leads = F.sequence(F.lit(1 - self._hours), F.lit(self._hours))
-        alerts = (
+        entries = (
             counts.withColumn("lead", F.explode(leads))
-            .groupBy("month", (hour + lead).alias("epoch_hour"), "cell_id")
+            .groupBy((hour + lead).alias("epoch_hour"), "cell_id")
             .agg(
-                F.sum(F.when(lead <= 0, pickups).otherwise(0)).alias("pickups"),
-                F.sum(F.when(lead > 0, pickups).otherwise(0)).alias("previous_pickups"),
+                (after[0] - before[0]).alias("pickups"),
+                (after[1] - before[1]).alias("previous_pickups"),
             )
-            .where(pickups >= self._min_pickups)
-            .where(pickups >= self._factor * F.col("previous_pickups"))
-            .where(F.col("month") == clock.month_of_hour(hour))
+            .where("pickups != 0 OR previous_pickups != 0")
         )
-        return name_cell_hours(alerts).withColumnRenamed("hour_start", "window_start")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = (F.col("epoch_hour") + lead for lead in (1 - self._hours, self._hours))
-        months = F.array_distinct(F.array(clock.month_of_hour(first), clock.month_of_hour(last)))
-        counts = hourly_pickups(valid_trips(batch)).withColumn("month", F.explode(months))
-        self._counts.merge_batch(counts, _add_up, batch_id)
-        self._alerts.refresh_from(self._counts, self._alerts_of)
-
-    def result(self) -> DataFrame:
-        return self._alerts.read().drop("month")
+        named = name_cell_hours(entries.select(month, "*"))
+        return named.withColumnRenamed("hour_start", "window_start")

@@ -8,6 +8,8 @@ from hailgrid.models import features
 from hailgrid.models.forest import DemandForest
 from hailgrid.operators.trips import trip_status, valid_trips
 from hailgrid.plans.ingest import clean_trip_table
+from hailgrid.runtime.skew import join_lookup
+from hailgrid.runtime.snapshots import snapshot
 from hailgrid.sources.batch_log import BatchLog
 from hailgrid.sources.tables import FIELDS_SCHEMA, SCHEMAS, TRIP_FIELDS
 from hailgrid.streaming.base import BatchwiseJob, StreamJob
@@ -41,24 +43,29 @@ class TripIngest(StreamJob):
 class UniqueTrips(BatchwiseJob):
     """Appends each valid trip when it is first seen, however often and however late it is resent.
 
-    The output is its own memory. Copies of a trip share its pickup month, so a batch is compared
-    with the stored trips of just the months in which it has pickups.
+    The output is its own memory. Copies of a trip share its pickup date, so only the stored trips
+    of a batch's dates are looked up in it, and the rest are skipped by folder or by row group.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = f"fleet string, {FIELDS_SCHEMA}, pickup_month int"
+        schema = f"fleet string, {FIELDS_SCHEMA}, pickup_day int, pickup_month int"
         self._trips = BatchLog(spark, f"{folder}/trips", schema, ["pickup_month"])
 
+    def _unseen(self, trips: DataFrame) -> DataFrame:
+        day, month = F.col("pickup_day"), F.col("pickup_month")
+        arrived = snapshot(trips, days=F.collect_set(day), months=F.collect_set(month))
+        same_dates = month.isin(arrived.totals["months"]) & day.isin(arrived.totals["days"])
+        resent = join_lookup(self._trips.read().where(same_dates), arrived, _TRIP_KEY, "left_semi")
+        return arrived.rows.join(resent, _TRIP_KEY, "left_anti")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        day = F.unix_date(F.col("pickup_ts").cast("date")).alias("pickup_day")
         month = (F.year("pickup_ts") * 100 + F.month("pickup_ts")).alias("pickup_month")
-        arrived = valid_trips(batch).select(*_TRIP_KEY, month)
-        fresh = arrived.distinct()
+        fresh = valid_trips(batch).select(*_TRIP_KEY, day, month).distinct()
         if not self._trips.is_unwritten():
-            months = arrived.select(F.collect_set("pickup_month")).first()[0]
-            seen = self._trips.read().where(F.col("pickup_month").isin(months))
-            fresh = fresh.join(seen, arrived.columns, "left_anti")
-        self._trips.append(fresh, batch_id)
+            fresh = self._unseen(fresh)
+        self._trips.append(fresh.sortWithinPartitions("pickup_month", "pickup_day"), batch_id)
 
     def result(self) -> DataFrame:
         return self._trips.read().select(*_TRIP_KEY)

@@ -70,5 +70,13 @@ def test_a_month_is_counted_once_in_whatever_load_it_comes_again(spark, odd_dir,
     assert table.add(trips, months[:5]) == months[:5]
     assert table.add(trips, months[3:]) == months[5:]
     assert table.add(trips, months) == []
-    assert table.applied_months() == months
+    assert sorted({month for _, month in table.applied_deliveries()}) == months
+    assert_same_table(table.read(), run_sql(odd_dir, demand_sql.CELL_COUNTS_UPSERT))
+
+
+def test_a_fleet_that_delivers_a_month_after_the_other_is_counted(spark, odd_dir, tmp_path):
+    trips, table = read_trips(spark, odd_dir), CellCountTable(spark, str(tmp_path))
+    months = file_months(trips)
+    table.add(trips.where("fleet = 'yellow'"), months)
+    assert table.add(trips, months) == file_months(trips.where("fleet = 'green'"))
     assert_same_table(table.read(), run_sql(odd_dir, demand_sql.CELL_COUNTS_UPSERT))

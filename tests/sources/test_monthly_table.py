@@ -22,42 +22,42 @@ def counts(spark, **by_month):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path), SCHEMA)
+    table = MonthlyTable(spark, str(tmp_path), SCHEMA, combine=add_up)
     assert rows_of(table.read()) == []
-    table.merge_batch(counts(spark, jan=1, feb=2), add_up, 0)
+    table.merge_batch(counts(spark, jan=1, feb=2), 0)
     return table
 
 
 def test_a_merge_rewrites_only_the_months_that_it_touches(spark, table):
     before = table.manifest().folders
-    table.merge_batch(counts(spark, feb=10, mar=3), add_up, 1)
+    table.merge(counts(spark, feb=10, mar=3), {})
     assert rows_of(table.read()) == [("feb", 12), ("jan", 1), ("mar", 3)]
     assert table.manifest().folders["jan"] == before["jan"]
     (superseded,) = table.superseded_folders()
-    assert superseded.endswith(before["feb"])
+    assert superseded.endswith(*before["feb"])
 
 
 def test_a_replayed_batch_changes_nothing(spark, table):
-    table.merge_batch(counts(spark, jan=1, feb=2), add_up, 0)
+    table.merge_batch(counts(spark, jan=1, feb=2), 0)
     assert rows_of(table.read()) == [("feb", 2), ("jan", 1)]
 
 
 def test_a_stop_before_the_commit_keeps_the_previous_table(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(SharedPath, "write_json", stop)
-        table.merge_batch(counts(spark, jan=5), add_up, 1)
+        table.merge_batch(counts(spark, jan=5), 1)
     assert rows_of(table.read(["jan"])) == [("jan", 1)]
-    table.merge_batch(counts(spark, jan=5), add_up, 1)
+    table.merge_batch(counts(spark, jan=5), 1)
     assert rows_of(table.read(["jan"])) == [("jan", 6)]
 
 
-def test_a_writer_that_was_overtaken_fails(spark, table):
+def test_a_writer_that_was_overtaken_fails(spark, table, tmp_path):
     def overtake(rows):
         table.replace(counts(spark, jan=7), {"jan": "other writer"})
         return add_up(rows)
 
     with pytest.raises(FileExistsError):
-        table.merge_batch(counts(spark, jan=5), overtake, 1)
+        MonthlyTable(spark, str(tmp_path), SCHEMA, combine=overtake).merge(counts(spark, jan=5), {})
     assert rows_of(table.read(["jan"])) == [("jan", 7)]
 
 
@@ -73,3 +73,14 @@ def test_the_latest_of_many_versions_is_found(spark, table):
         table.overwrite(counts(spark, may=version), {})
         assert table.manifest().version == version
     assert rows_of(table.read()) == [("may", 6)]
+
+
+def test_batches_are_folded_and_a_writer_removes_only_its_own_old_folders(spark, table, tmp_path):
+    (inherited,) = table.manifest().folders["jan"]
+    resumed = MonthlyTable(spark, str(tmp_path), SCHEMA, combine=add_up)
+    for batch_id in range(1, 9):
+        earlier = resumed.read()
+        resumed.merge_batch(counts(spark, jan=1), batch_id)
+        assert rows_of(earlier) == [("feb", 2), ("jan", batch_id)]
+    assert list(resumed.manifest().folders["jan"].values()) == [1, 1, 0]
+    assert resumed.superseded_folders() == [f"{tmp_path}/{inherited}"]
