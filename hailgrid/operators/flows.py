@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hailgrid.functions.grid import DEMAND_PRECISION, STREET_PRECISION, cell_of
 from hailgrid.operators.cells import name_cells
 from hailgrid.operators.trips import ENDS, duration_seconds, end_cell_id
-from hailgrid.runtime.skew import join_lookup
+from hailgrid.runtime.skew import hot_keys, join_key, join_lookup
 from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot
 
 ROUTE = ("origin", "destination")
@@ -84,12 +84,12 @@ def cell_degrees(links: DataFrame) -> DataFrame:
     )
 
 
-def _inflow(cells: Snapshot, links: DataFrame) -> DataFrame:
+def _inflow(cells: Snapshot, links: DataFrame, hubs: list[int]) -> DataFrame:
     """The cells with the ``inflow`` that they get when each shares its score among its trips."""
     per_trip = cells.where(F.col("trips_out") > 0).select(
         F.col("cell_id").alias("origin"), (F.col("score") / F.col("trips_out")).alias("per_trip")
     )
-    passed = join_lookup(links, per_trip, ["origin"]).select(
+    passed = join_lookup(links, per_trip, ["origin"], hot=hubs).select(
         F.col("destination").alias("cell_id"), (F.col("trips") * F.col("per_trip")).alias("inflow")
     )
     # Adding the cells themselves to the aggregation spares a join back to them.
@@ -113,13 +113,14 @@ def flow_rank(
     A cell from which no trip starts passes its score to all cells alike.
     """
     links = checkpoint(route_counts(trips, precision))
+    hubs = hot_keys(links, join_key(links, ["origin"]))
     stuck = F.sum(F.when(F.col("trips_out") == 0, F.col("score")))
     # Scores are kept multiplied by the number of cells, so that they start at 1.
     cells = snapshot(cell_degrees(links).withColumn("score", F.lit(1.0)), stuck=stuck)
     n_cells = max(cells.n_rows, 1)
     for _ in range(iterations):
         for_all = 1 - damping + damping * (cells.totals["stuck"] or 0) / n_cells
-        scored = _inflow(cells, links).withColumn("score", F.col("inflow") * damping + for_all)
+        scored = _inflow(cells, links, hubs).withColumn("score", F.col("inflow") * damping + for_all)
         cells = snapshot(scored.drop("inflow"), stuck=stuck)
     return name_cells(cells.rows.withColumn("score", F.col("score") / n_cells), precision)
 

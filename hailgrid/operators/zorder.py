@@ -5,11 +5,11 @@ eight around it, wrapping in longitude but not over a pole.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
-from itertools import product
+from itertools import pairwise, product
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from hailgrid.functions.grid import BLOCK, Square
 from hailgrid.functions.morton import AXIS_BITS, KEY_BITS, MAX_KEY, MIN_KEY
 from hailgrid.operators.cells import step_around, with_square
 from hailgrid.runtime.pinning import with_pinned
-from hailgrid.runtime.skew import is_hot, join_lookup, shuffle_width, with_running_totals
+from hailgrid.runtime.skew import join_lookup, shuffle_width, with_running_totals
 from hailgrid.runtime.snapshots import snapshot
 
 DEFAULT_BITS = 50
@@ -28,8 +28,11 @@ DEFAULT_BITS = 50
 # A rectangle is covered by at most this many grid squares along each side.
 _COVER_SQUARES = 4
 
-# A search of up to this many squares names their key ranges in a filter on the store.
-_MAX_PUSHED_SQUARES = 128
+# A search covers its probes with the finest grid, in steps of so many bits, on which they take up
+# about this many squares. The keys of those reach the store's scan as at most so many ranges.
+_COVER_STEP_BITS = 4
+_MAX_PROBE_SQUARES = 256
+_MAX_PUSHED_RANGES = 32
 
 
 def usable_points(points: DataFrame) -> DataFrame:
@@ -60,13 +63,15 @@ def with_positions(records: DataFrame) -> DataFrame:
     return records.withColumns({"lat": square.south, "lon": square.west})
 
 
-def cluster_by_key(keyed: DataFrame, row_id: str, n_files: int | None = None) -> DataFrame:
+def cluster_by_key(
+    keyed: DataFrame, row_id: str, n_files: int | None = None, split_keys: Sequence[int] = ()
+) -> DataFrame:
     """Arrange rows in key order, in partitions whose key ranges do not overlap.
 
-    Only a key with too many rows for one task continues over neighbouring partitions.
+    That puts all rows of a key in one partition. Only ``split_keys`` may run on over several.
     """
     zkey = F.col("zkey")
-    ranges = [zkey, F.when(is_hot(keyed, zkey), F.col(row_id))]
+    ranges = [zkey, F.when(zkey.isin(*split_keys), F.col(row_id))] if split_keys else [zkey]
     parts = keyed.repartitionByRange(*([n_files] if n_files else []), *ranges)
     return parts.sortWithinPartitions("zkey", row_id)
 
@@ -186,10 +191,18 @@ def block_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _in_squares(zkey: Column, corners: Iterable[tuple[int, int]], bits: int) -> Column:
-    """Whether a key is in a square with one of some corners, as ranges that a scan can skip by."""
+    """A test that a scan can skip by, passed by all keys in the squares with some corners.
+
+    Their ranges are joined across all but the widest gaps, so other keys may pass too.
+    """
     n_keys = 1 << KEY_BITS - bits
     firsts = sorted({morton.literal_key(x, y) for x, y in corners})
-    return reduce(or_, (zkey.between(first, first + n_keys - 1) for first in firsts), F.lit(False))
+    gaps = [(before, after) for before, after in pairwise(firsts) if after - before > n_keys]
+    gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1])
+    starts = firsts[:1] + [after for _, after in gaps]
+    lasts = [before for before, _ in gaps] + firsts[-1:]
+    ranges = (zkey.between(lo, hi + n_keys - 1) for lo, hi in zip(starts, lasts, strict=True))
+    return reduce(or_, ranges, F.lit(False))
 
 
 def _join_key(square: Square) -> Column:
@@ -199,8 +212,8 @@ def _join_key(square: Square) -> Column:
 def block_search(probes: DataFrame, records: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
     """``probe_id, record_id, same_square`` for every record in a probe's block.
 
-    With one precision for all probes, this is an equi-join on the square. For a few probes, a
-    store in key order is read only where their blocks lie.
+    With one precision for all probes, this is an equi-join on the square. A store in key order
+    is read only around the probes, however many they are.
     """
     if not 0 <= bits <= KEY_BITS:
         raise ValueError(f"bits must be 0 to {KEY_BITS}, not {bits}")
@@ -208,18 +221,21 @@ def block_search(probes: DataFrame, records: DataFrame, bits: int = DEFAULT_BITS
     n_columns = 1 << (bits + 1) // 2
     distinct = {(east % n_columns, north): name for name, (east, north) in BLOCK.items()}
     placed, own = _place(probes, bits)
-    squares = snapshot(placed.select("probe_id", "x", "y"))
+    spread = {
+        str(level): F.approx_count_distinct(_join_key(own.ancestor(level)), 0.2)
+        for level in range(bits, 0, -_COVER_STEP_BITS)
+    }
+    squares = snapshot(placed.select("probe_id", "x", "y"), **spread)
     steps, reached = step_around(squares.rows, own, {name: step for step, name in distinct.items()})
     same_square = (F.col("east") == 0) & (F.col("north") == 0)
     wanted = squares.fanned_out(
         steps.select("probe_id", _join_key(reached), same_square.alias("same_square")), len(BLOCK)
     )
 
-    zkey = F.col("zkey")
-    keyed = records.where(zkey.isNotNull())
-    if wanted.n_rows <= _MAX_PUSHED_SQUARES:
-        corners = steps.select(reached.corner.x, reached.corner.y).collect()
-        keyed = keyed.where(_in_squares(zkey, corners, bits))
+    fitting = (int(level) for level, n in squares.totals.items() if n <= _MAX_PROBE_SQUARES)
+    zkey, cover = F.col("zkey"), reached.ancestor(max(fitting, default=0))
+    corners = steps.select(cover.corner.x, cover.corner.y).distinct().collect()
+    keyed = records.where(_in_squares(zkey, corners, cover.bits))
     stored, square = with_square(keyed, Square.from_key(zkey, bits))
     matches = join_lookup(stored.select("record_id", _join_key(square)), wanted, ["square"])
     return matches.select("probe_id", "record_id", "same_square")

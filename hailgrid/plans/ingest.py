@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.operators import deliveries, zorder
 from hailgrid.operators.trips import OK, trip_status
+from hailgrid.runtime.skew import hot_keys
 from hailgrid.sources.screened import ScreenedTable
 from hailgrid.sources.tables import FIELDS_SCHEMA, TRIP_SCHEMA
 from hailgrid.sources.trip_csv import CsvFiles
@@ -32,14 +33,28 @@ def store_csv_trips(files: CsvFiles, folder: str) -> ScreenedTable:
 
 
 def store_by_zorder(
-    points: DataFrame, folder: str, row_id: str = "point_id", n_files: int | None = None
+    points: DataFrame,
+    folder: str,
+    row_id: str = "point_id",
+    n_files: int | None = None,
+    split_hot_keys: bool = False,
 ) -> DataFrame:
     """Store points in key order under ``points/`` and return them as read back.
 
     Files cover separate key ranges, so Parquet's statistics let a range search skip most of them.
-    Points with unusable positions go to ``unusable/``.
+    That forces all points of a key into one file. With ``split_hot_keys``, a key with too many
+    points for one task instead gets several files that hold nothing else: each such key, and each
+    stretch between two of them, has a folder ``band=<n>``. Points with unusable positions go to
+    ``unusable/``.
     """
-    keyed = zorder.with_keys(points)
-    zorder.cluster_by_key(keyed, row_id, n_files).write.parquet(f"{folder}/points")
+    keyed, zkey, path = zorder.with_keys(points), F.col("zkey"), f"{folder}/points"
+    hot = hot_keys(keyed, zkey) if split_hot_keys else []
+    clustered = zorder.cluster_by_key(keyed, row_id, n_files, hot)
+    if hot:
+        band = 2 * F.size(F.filter(F.lit(hot), lambda key: key < zkey)) + zkey.isin(hot).cast("int")
+        banded = clustered.withColumn("band", band).sortWithinPartitions("band", "zkey", row_id)
+        banded.write.parquet(path, partitionBy="band")
+    else:
+        clustered.write.parquet(path)
     zorder.unusable_points(points).write.parquet(f"{folder}/unusable")
-    return points.sparkSession.read.schema(keyed.schema).parquet(f"{folder}/points")
+    return points.sparkSession.read.schema(keyed.schema).parquet(path).select(*keyed.columns)

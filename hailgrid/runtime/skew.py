@@ -1,6 +1,7 @@
 """Joins and running totals that stay balanced when one key holds much of a table."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -37,8 +38,8 @@ def fits_broadcast(lookup: Snapshot) -> bool:
     return lookup.n_bytes <= int(limit)
 
 
-def is_hot(rows: DataFrame, key: Column) -> Column:
-    """A test for the values of a bigint key that have too many rows for one task.
+def hot_keys(rows: DataFrame, key: Column) -> list[int]:
+    """The values of a bigint key that have too many rows for one task.
 
     A sample finds them. It decides only where rows are processed, never what the result is.
     """
@@ -46,28 +47,36 @@ def is_hot(rows: DataFrame, key: Column) -> Column:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     hottest = counts.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count"))
-    return key.isin([row.key for row in hottest.take(_MAX_HOT_KEYS)])
+    return [row.key for row in hottest.take(_MAX_HOT_KEYS)]
+
+
+def join_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """The bigint by which a salted join tells hot keys, alike on a side with other types."""
+    return F.xxhash64(*(F.col(name).try_cast(dict(facts.dtypes)[name]) for name in on))
 
 
 def _with_salt(rows: DataFrame, scattered: Column, copied: Column) -> DataFrame:
     """Give ``scattered`` rows one of many salts, ``copied`` rows every salt, and other rows 0."""
     n_salts = shuffle_width(rows.sparkSession)
     # The partition number tells exact copies apart and is the same when a task is run again.
-    one = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
+    hashable = (name for name, kind in rows.dtypes if not re.search(r"map<|\bvariant\b", kind))
+    one = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(n_salts))
     first = F.when(scattered, one).otherwise(0)
     last = F.when(copied, n_salts - 1).otherwise(F.col("_salt"))
     return rows.withColumn("_salt", first).withColumn("_salt", F.explode(F.sequence("_salt", last)))
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: list[int] | None = None
+) -> DataFrame:
     """A shuffle join that scatters a hot key's rows and copies their partners along.
 
-    Only an inner join may copy facts, so only there can a key be hot in the lookup as well.
+    Only an inner join may copy facts, so only there can a key be hot in the lookup as well. Facts
+    that are joined many times may bring the :func:`hot_keys` of their :func:`join_key` as ``hot``.
     """
-    # Both sides must hash a key alike, even if they store it in different types.
-    key = F.xxhash64(*(F.col(name).try_cast(dict(facts.dtypes)[name]) for name in on))
-    hot_facts = is_hot(facts, key)
-    hot_lookup = is_hot(lookup, key) & ~hot_facts if how == "inner" else F.lit(False)
+    key = join_key(facts, on)
+    hot_facts = key.isin(hot_keys(facts, key) if hot is None else hot)
+    hot_lookup = key.isin(hot_keys(lookup, key)) & ~hot_facts if how == "inner" else F.lit(False)
     return (
         _with_salt(facts, hot_facts, hot_lookup)
         .join(_with_salt(lookup, hot_lookup, hot_facts).hint("merge"), [*on, "_salt"], how)
@@ -76,7 +85,11 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def join_lookup(
-    facts: DataFrame, lookup: Snapshot, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: Snapshot,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Join lopsided facts to a lookup: by broadcast if it measures small, else with salt.
 
@@ -84,7 +97,7 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup.rows), list(on), how)
-    return salted_join(facts, lookup.rows, on, how)
+    return salted_join(facts, lookup.rows, on, how, hot)
 
 
 def _with_slice(rows: DataFrame, order: str, n_slices: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Z-order keys, ranges and searches."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,13 @@ def test_small_searches_push_key_ranges_to_the_store(spark, odd_dir):
         assert "GreaterThanOrEqual(zkey," in plan_of(search)
 
 
+def test_thousands_of_probes_in_one_region_read_only_that_region(spark, odd_dir):
+    probes = spark.range(5000).selectExpr("id AS probe_id", "42 + id / 9e3 AS lat", "-73.1e0 AS lon")
+    plan = plan_of(zorder.block_search(probes, read_table(spark, odd_dir, "zkey_points")))
+    bounds = [int(bound) for bound in re.findall(r"ThanOrEqual\(zkey,(-?\d+)\)", plan)]
+    assert 0 < max(bounds) - min(bounds) < 2**64 / 500
+
+
 @pytest.mark.parametrize(
     "box",
     [
