@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hailgrid.models.features import is_complete
 from hailgrid.operators import maps, sketches
 from hailgrid.runtime.snapshots import checkpoint, snapshot
+from hailgrid.sources.batch_log import BatchLog
 from hailgrid.sources.demand_csv import DemandFolders
 
 
@@ -59,12 +60,14 @@ def write_map_layer(trips: DataFrame, folder: str) -> DataFrame:
     return layer
 
 
-def store_monthly_activity(trips: DataFrame, folder: str) -> DataFrame:
-    """Add each month's sketches of valid trips to a folder, and return all that it holds.
+def store_monthly_activity(trips: DataFrame, folder: str, load_no: int) -> DataFrame:
+    """Add each month's sketches of a load of valid trips to a folder; returns all that it holds.
 
     :func:`hailgrid.operators.sketches.estimate_activity` answers for any set of months from these
-    rows. Later trips of a stored month may simply be added as another row.
+    rows. Later trips of a stored month come as a further load. A load whose number is stored
+    already is a replay, and is ignored.
     """
     summaries = sketches.monthly_activity(trips)
-    summaries.write.mode("append").parquet(folder)
-    return trips.sparkSession.read.schema(summaries.schema).parquet(folder)
+    loads = BatchLog(trips.sparkSession, folder, summaries.schema.toDDL())
+    loads.append(summaries, load_no)
+    return loads.read().drop("batch_no")

@@ -32,7 +32,7 @@ def flow_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct routes and cell-hours of each month and of ``all``, from stored monthly sketches."""
     folder = scratch_folder(spark, "activity")
-    stored = exports.store_monthly_activity(read_valid_trips(spark, data_dir), folder)
+    stored = exports.store_monthly_activity(read_valid_trips(spark, data_dir), folder, load_no=0)
     overall = sketches.estimate_activity(stored).withColumn("file_month", F.lit("all"))
     return sketches.estimate_activity(stored, "file_month").unionByName(overall)
 

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from hailgrid.operators.cells import with_bounds
+from hailgrid.operators.sketches import estimate_activity
 from hailgrid.plans import exports, forecasting, ingest
 from hailgrid.queries import shared_sql as sql
 from hailgrid.queries.inputs import read_deliveries, read_valid_trips
+from hailgrid.queries.maps import demand_map_export
 from hailgrid.sources.tables import read_table, read_trips
 from tests.compare import assert_same_table, plan_of, run_sql
 
@@ -34,26 +36,36 @@ def test_quarantined_lines_keep_their_place_and_text(spark, odd_dir, tmp_path):
     assert reasons == {"unknown_layout", "missing_field", "out_of_box"}
 
 
-def stored_keys(spark, data_dir, folder):
+def stored_keys(spark, data_dir, folder, **how):
     points = read_table(spark, data_dir, "gps_points")
-    stored = ingest.store_by_zorder(points, str(folder), n_files=8)
+    stored = ingest.store_by_zorder(points, str(folder), n_files=8, **how)
     assert stored.count() + spark.read.parquet(f"{folder}/unusable").count() == points.count()
-    paths = sorted(folder.glob("points/*.parquet"))
-    files = [pq.read_table(path)["zkey"].to_pylist() for path in paths]
+    paths = folder.glob("points/**/*.parquet")
+    files = sorted(pq.read_table(path)["zkey"].to_pylist() for path in paths)
     assert sum(files, []) == sorted(sum(files, []))
     return files
 
 
-def test_points_are_stored_in_files_with_separate_key_ranges(spark, odd_dir, tmp_path):
+@pytest.mark.usefixtures("as_if_huge")
+def test_files_have_separate_key_ranges_even_if_a_key_is_hot(spark, odd_dir, tmp_path):
     files = stored_keys(spark, odd_dir, tmp_path)
     assert len(files) > 1
     assert all(before[-1] < after[0] for before, after in pairwise(files))
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_a_key_with_too_many_points_runs_over_several_files(spark, odd_dir, tmp_path):
-    sizes = list(map(len, stored_keys(spark, odd_dir, tmp_path)))
-    assert max(sizes) < sum(sizes) / 6
+def test_on_request_a_hot_key_gets_several_files_of_its_own(spark, odd_dir, tmp_path):
+    files = stored_keys(spark, odd_dir, tmp_path, split_hot_keys=True)
+    assert max(map(len, files)) < sum(map(len, files)) / 6
+    assert all(one[-1] < other[0] or len({*one, *other}) == 1 for one, other in pairwise(files))
+
+
+def test_a_replayed_load_of_sketches_is_ignored_and_a_further_one_added(spark, odd_dir, tmp_path):
+    trips, totals = read_valid_trips(spark, odd_dir), []
+    for load_no in (0, 0, 1):
+        stored = exports.store_monthly_activity(trips, str(tmp_path), load_no)
+        totals.append(estimate_activity(stored).first())
+    assert [total.trips / trips.count() for total in totals] == [1, 1, 2]
 
 
 def test_the_map_layer_draws_every_cell_with_its_pickups(spark, odd_dir, tmp_path):
@@ -63,6 +75,7 @@ def test_the_map_layer_draws_every_cell_with_its_pickups(spark, odd_dir, tmp_pat
                count(*) - yellow_pickups AS green_pickups, green_pickups / count(*) AS green_share
         FROM pickups GROUP BY cell"""
     assert_same_table(layer.drop("feature"), run_sql(odd_dir, counts))
+    assert_same_table(demand_map_export(spark, odd_dir), layer)
 
     rows = with_bounds(layer).collect()
     written = "".join(path.read_text() for path in tmp_path.glob("map/*.txt")).splitlines()
