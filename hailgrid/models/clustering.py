@@ -41,16 +41,19 @@ def _busiest_district_centers(streets: DataFrame, k: int) -> kmeans.Centers:
 def waiting_positions(trips: DataFrame, k: int = 20, seed: int = 42) -> DataFrame:
     """``k`` positions close to the pickups: ``cluster_no, lat, lon, pickups, cost_km2``.
 
-    One start is learned on street-level cells weighted by their pickups. The other is the centres
-    of the busiest districts, so the result is never worse than waiting there.
+    The trips are read once and counted per exact position, so all costs stay exact. One start is
+    learned on street-level cells. The other is the centres of the busiest districts, so the result
+    is never worse than waiting there.
     """
-    points = pickups_in_cells(trips, STREET_PRECISION).select(
+    pickups = pickups_in_cells(trips, STREET_PRECISION).select(
         "cell_id",
         (F.col("pickup_lat") * KM_PER_LAT).alias("north_km"),
         (F.col("pickup_lon") * KM_PER_LON).alias("east_km"),
     )
-    means = (F.avg(axis).alias(axis) for axis in _PLANE_AXES)
-    streets = checkpoint(points.groupBy("cell_id").agg(F.count("*").alias("weight"), *means))
+    points = checkpoint(pickups.groupBy(*pickups.columns).agg(F.count("*").alias("weight")))
+    weight = F.col("weight")
+    means = ((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in _PLANE_AXES)
+    streets = checkpoint(points.groupBy("cell_id").agg(F.sum(weight).alias("weight"), *means))
     starts = _busiest_district_centers(streets, k), kmeans.propose(streets, _PLANE_AXES, k, seed)
     fit = kmeans.settle(points, _PLANE_AXES, starts, k)
     return small_table(
@@ -93,7 +96,8 @@ def rhythm_groups(
     ``distance`` is from a cell's shares to the plain mean of its group.
     """
     cells = checkpoint(_rhythms(trips, precision).where(F.col("pickups") >= min_pickups))
-    start = kmeans.propose(cells.withColumn("weight", F.lit(1)), _RHYTHM_AXES, k, seed)
+    cells = cells.withColumn("weight", F.lit(1))
+    start = kmeans.propose(cells, _RHYTHM_AXES, k, seed)
     fit = kmeans.settle(cells, _RHYTHM_AXES, [start], k)
     to_means = kmeans.squared_distances(_RHYTHM_AXES, [group.mean for group in fit.groups])
     grouped = kmeans.with_nearest(cells, _RHYTHM_AXES, fit.centers).select(

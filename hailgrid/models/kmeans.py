@@ -1,4 +1,4 @@
-"""K-means over rows whose coordinates are the columns named in ``axes``.
+"""K-means over rows whose coordinates are the columns named in ``axes``, each with a ``weight``.
 
 MLlib proposes centres. Lloyd steps written as aggregations then settle them on the exact rows,
 which MLlib can't do from a given start, and refill any centre that is left without rows.
@@ -49,11 +49,11 @@ def with_nearest(points: DataFrame, axes: Sequence[str], centers: Centers) -> Da
 
 def measure(points: DataFrame, axes: Sequence[str], centers: Centers) -> Clustering:
     """Assign all points in one pass. One row per centre comes back."""
-    assigned = with_nearest(points, axes, centers)
+    assigned, weight = with_nearest(points, axes, centers), F.col("weight")
     groups = assigned.groupBy("cluster_no").agg(
-        F.count("*").alias("size"),
-        F.sum("cost").alias("cost"),
-        F.array(*map(F.avg, axes)).alias("mean"),
+        F.sum(weight).alias("size"),
+        F.sum(weight * F.col("cost")).alias("cost"),
+        F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in axes)).alias("mean"),
     )
     return Clustering(centers, sorted(groups.collect()))
 
@@ -96,7 +96,7 @@ def settle(
 
 
 def propose(weighted: DataFrame, axes: Sequence[str], k: int, seed: int) -> Centers:
-    """Up to ``k`` centres to start from, for points that have a ``weight``."""
+    """Up to ``k`` centres to start from."""
     if len(distinct := _some_distinct(weighted, axes, k + 1)) <= k:
         return distinct
     vectors = weighted.select(array_to_vector(F.array(*axes)).alias("features"), "weight")

@@ -169,6 +169,8 @@ def flow_districts(
     The modularity is at least that of grouping cells by ``start_precision`` characters, and no
     merge of two districts would raise it by more than ``min_gain``.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive, since it bounds the districts to be merged")
     links = snapshot(route_counts(trips, precision), trips=F.sum("trips"))
     graph = _RideGraph(links.rows, links.totals["trips"] or 1)
     division = graph.score(

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hailgrid.models import clustering, kmeans
 from hailgrid.queries import shared_sql as sql
@@ -49,6 +50,14 @@ def test_few_distinct_pickups_each_get_a_position(spark):
     assert rows_of(clustering.waiting_positions(trips), "pickups", "cost_km2") == [(1, 0), (2, 0)]
 
 
+def test_the_trips_are_read_once_however_many_steps_it_takes(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    trips = trip_frame(spark, [trip(pickup=(40 + n / 99, -73 - n % 7 / 9)) for n in range(50)])
+    assert clustering.waiting_positions(trips.where(counted()), k=3).count() == 3
+    assert reads.value == 50
+
+
 def test_rhythm_groups_are_settled_and_measured_from_their_means(spark, sample_dir):
     hours = run_sql(sample_dir, f"{sql.with_trips()} SELECT cell, hour(ts) AS hour FROM pickups")
     counts = hours.to_pandas().value_counts().unstack(fill_value=0)
@@ -78,6 +87,6 @@ def test_no_trips_give_no_clusters(spark, empty_dir, query):
 
 
 def test_a_centre_without_rows_moves_to_the_worst_served_point(spark):
-    points = small_table(spark, [(0,), (1,), (10,), (11,), (50,)], "x double")
+    points = small_table(spark, [(x, 1) for x in (0, 1, 10, 11, 50)], "x double, weight long")
     fit = kmeans.settle(points, ["x"], [[(0.0,), (10.0,), (-99.0,)]], k=3)
     assert fit.centers == [(0.5,), (10.5,), (50,)]

@@ -60,3 +60,15 @@ def test_validation_reaches_the_scans(spark, small_dir):
 @pytest.mark.parametrize("name", ["latest_demand_preview", "top_cells_by_hour"])
 def test_top_lists_are_cut_before_their_shuffle(spark, small_dir, name):
     assert operators(QUERIES[name].run(spark, small_dir)).count("WindowGroupLimit") == 2
+
+
+def test_no_hour_of_the_neighbourhood_sums_goes_to_one_task(spark, small_dir):
+    plan = plan_of(QUERIES["neighborhood_pickups"].run(spark, small_dir))
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert keys and all("cell_id" in key for key in keys)
+
+
+def test_the_sorted_demand_table_comes_in_its_order(spark, small_dir):
+    rows = QUERIES["sort_by_hour"].run(spark, small_dir).collect()
+    assert len({row.file_month for row in rows}) > 1
+    assert rows == sorted(rows, key=lambda row: (row.file_month, -row.tf, row.lat, row.lon))
