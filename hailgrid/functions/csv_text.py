@@ -35,6 +35,11 @@ def field_value(field: Column) -> Column:
     return F.trim(unquote(field))
 
 
+def header_names(header: Column) -> Column:
+    """The column names in a header, without quotes, case and outer spaces."""
+    return F.transform(split_fields(header), lambda field: F.lower(field_value(field)))
+
+
 def is_integer(value: Column) -> Column:
     """True for an optional sign followed by digits."""
     return value.rlike(_INTEGER)

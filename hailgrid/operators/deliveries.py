@@ -11,8 +11,8 @@ from hailgrid.functions import csv_text
 from hailgrid.operators.trips import SERVICE_AREA, ServiceArea, trip_status
 from hailgrid.runtime.pinning import with_pinned
 from hailgrid.runtime.skew import join_lookup
-from hailgrid.runtime.snapshots import Snapshot, snapshot
-from hailgrid.sources.tables import LAYOUTS, TIME_FIELDS, TRIP_FIELDS
+from hailgrid.runtime.snapshots import snapshot
+from hailgrid.sources.tables import LAYOUTS, TIME_FIELDS, TRIP_FIELDS, Layout
 from hailgrid.sources.trip_csv import CsvFiles, fleet_of_file, month_of_file
 
 UNKNOWN_LAYOUT = "unknown_layout"
@@ -27,19 +27,16 @@ _ANY_TYPE = sum(_TYPE_BITS.values())
 
 def _with_names(headers: DataFrame) -> DataFrame:
     """Add a header's ``names`` without case, outer spaces and prefixes, and ``missing_columns``."""
-    names = F.transform(
-        csv_text.split_fields(F.col("header")),
-        lambda field: F.regexp_replace(F.lower(csv_text.field_value(field)), _LAYOUT_PREFIX, ""),
-    )
+    spelled = csv_text.header_names(F.col("header"))
+    names = F.transform(spelled, lambda name: F.regexp_replace(name, _LAYOUT_PREFIX, ""))
     missing = F.array_except(F.lit(list(TRIP_FIELDS.values())), "names")
     return headers.withColumn("names", names).withColumn("missing_columns", missing)
 
 
-def _data_lines(files: CsvFiles, per_file: Snapshot, how: str) -> DataFrame:
-    """Lines beside what is known of their file, except blank ones and repeats of the header."""
-    text = F.col("line_text")
-    lines = join_lookup(files.lines.where(F.trim(text) != ""), per_file, ["file_path"], how)
-    return lines.where(~text.eqNullSafe(F.col("header")))
+def has_layout(layout: Layout) -> Column:
+    """Whether a ``header`` names the pickup time as a layout does."""
+    names = csv_text.header_names(F.col("header"))
+    return F.coalesce(F.array_contains(names, layout.source_name("pickup_ts")), F.lit(False))
 
 
 def unreadable_files(files: CsvFiles) -> DataFrame:
@@ -63,7 +60,7 @@ def parse_lines(files: CsvFiles, area: ServiceArea = SERVICE_AREA) -> DataFrame:
         month_of_file().alias("file_month"),
         F.when(F.size("missing_columns") == 0, F.array(*places)).alias("places"),
     )
-    lines = _data_lines(files, snapshot(per_file), "left")
+    lines = files.data_lines(snapshot(per_file), "left")
     texts = {
         name: csv_text.field_value(F.get("fields", F.col("places")[i]))
         for i, name in enumerate(TRIP_FIELDS)
@@ -80,9 +77,8 @@ def parse_lines(files: CsvFiles, area: ServiceArea = SERVICE_AREA) -> DataFrame:
 
 
 def canonical_trips(files: CsvFiles) -> DataFrame:
-    """The unvalidated trips of the files that have a month in their name."""
-    dated = parse_lines(files).where(F.col("file_month").isNotNull())
-    return dated.select("fleet", "file_month", *TRIP_FIELDS)
+    """The unvalidated trips of all files. A name without a fleet or a month gives null there."""
+    return parse_lines(files).select("fleet", "file_month", *TRIP_FIELDS)
 
 
 def _fitting_types(value: Column) -> Column:
@@ -110,7 +106,7 @@ def schema_report(files: CsvFiles) -> DataFrame:
     )
     widths = per_file.select("file_path", "file_no", "header", F.size("names").alias("width"))
     observed = (
-        _data_lines(files, widths, "inner")
+        files.data_lines(widths, "inner")
         .withColumn("fields", csv_text.split_fields(F.col("line_text")))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
         .withColumn("value", csv_text.field_value(F.get("fields", F.col("place"))))

@@ -7,21 +7,30 @@ before it does any work if one of its months has been written before.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailgrid.operators import deliveries, demand
 from hailgrid.operators.demand import DemandSettings
 from hailgrid.operators.trips import file_months, of_months
+from hailgrid.plans.reports import DemandOutput
 from hailgrid.runtime.session import small_table
 from hailgrid.runtime.snapshots import checkpoint
 from hailgrid.sources.demand_csv import DemandFolders
-from hailgrid.sources.tables import GREEN, LAYOUTS, YELLOW_2014, YELLOW_2015, Layout, read_trips
-from hailgrid.sources.trip_csv import CsvFiles, fleet_of_file, month_of_file
+from hailgrid.sources.tables import (
+    FLEETS,
+    GREEN,
+    LAYOUTS,
+    YELLOW_2014,
+    YELLOW_2015,
+    Layout,
+    read_trips,
+)
+from hailgrid.sources.trip_csv import CsvFiles, fleet_of_file, list_files, month_of_file
 
 InputFormat = Literal["tables", "csv"]
 
@@ -57,20 +66,6 @@ JOBS = {
 }
 
 
-@dataclass(frozen=True)
-class DemandOutput:
-    """What a run wrote: the demand ``rows`` as read back, and its reports by name."""
-
-    rows: DataFrame
-    reports: dict[str, DataFrame]
-
-
-def _file_report(report: DataFrame, folder: str, name: str) -> DataFrame:
-    path = f"{folder}/_reports/{name}/{uuid.uuid4().hex}"
-    report.write.json(path)
-    return report.sparkSession.read.schema(report.schema).json(path)
-
-
 def write_demand(
     trips: DataFrame, folder: str, months: Sequence[str], settings: DemandSettings = demand.DEFAULTS
 ) -> DemandOutput:
@@ -83,8 +78,8 @@ def write_demand(
     output.write(demand.demand_rows(history, settings), months, demand.latest_first())
 
     runs = small_table(spark, zip(months), "file_month string")
-    stages = _file_report(demand.stage_counts(history, runs), folder, "stage_counts")
-    return DemandOutput(output.read(months), {"stage_counts": stages})
+    stages = demand.stage_counts(history, runs)
+    return DemandOutput(output.read(months)).with_report(stages, folder, "stage_counts")
 
 
 def write_demand_of_files(
@@ -97,8 +92,7 @@ def write_demand_of_files(
     months = files.months() if months is None else months
     output = write_demand(deliveries.canonical_trips(files), folder, months, settings)
     unreadable = deliveries.unreadable_files(files.where(month_of_file().isin(list(months))))
-    report = _file_report(unreadable, folder, "unreadable_files")
-    return replace(output, reports={**output.reports, "unreadable_files": report})
+    return output.with_report(unreadable, folder, "unreadable_files")
 
 
 def _months_to_run(found: list[str], asked: Sequence[str] | None, source: str) -> Sequence[str]:
@@ -108,6 +102,37 @@ def _months_to_run(found: list[str], asked: Sequence[str] | None, source: str) -
     return found if asked is None else asked
 
 
+def _of_other_layout(job: DemandJob) -> Column:
+    """Whether a file's header is that of a layout of its fleet which a job does not take."""
+    found = F.lit(False)
+    for layout in LAYOUTS:
+        if layout not in job.layouts:
+            found |= fleet_of_file().eqNullSafe(layout.fleet) & deliveries.has_layout(layout)
+    return found
+
+
+def _run_on_files(
+    spark: SparkSession, job: DemandJob, root: str, folder: str, months: Sequence[str] | None
+) -> DemandOutput:
+    fleets = None if job.leading == LAYOUTS else [layout.fleet for layout in job.layouts]
+    named, foreign = CsvFiles.from_folder(spark, root, months, fleets), _of_other_layout(job)
+    # Lines count only with their file's header, so leaving that out leaves out the file.
+    files = leading = replace(named, headers=named.headers.where(~foreign))
+    if fleets is not None:
+        leading = files.where(fleet_of_file().isin([layout.fleet for layout in job.leading]))
+    months = _months_to_run(leading.months(), months, root)
+    output = write_demand_of_files(files, folder, months, job.settings)
+
+    unnamed = F.when(month_of_file().isNull(), "no_month_in_name")
+    if fleets is not None:
+        has_fleet = F.col("file_path").rlike(rf"/({'|'.join(FLEETS)})_tripdata_[^/]*\z")
+        unnamed = unnamed.when(~has_fleet, "no_fleet_in_name")
+    skipped = list_files(spark, [root]).withColumn("reason", unnamed).dropna()
+    dated = named.headers.where(foreign & month_of_file().isNotNull())
+    skipped = skipped.union(dated.select("file_path", F.lit("other_layout")))
+    return output.with_report(skipped, folder, "skipped_files")
+
+
 def run_demand(
     spark: SparkSession,
     job: DemandJob,
@@ -118,18 +143,12 @@ def run_demand(
 ) -> DemandOutput:
     """Run a demand job from ``source``, a data folder or a root of CSV files, into ``folder``.
 
-    CSV files are chosen by fleet and month alone: each file's own header tells its layout.
+    CSV files are chosen by the fleet and month in their names and by the layout of their headers.
+    The report ``skipped_files`` lists those with another layout, or with a name that says too little.
     """
-    if input_format == "tables":
-        leading = read_trips(spark, source, job.leading)
-        found = file_months(leading if months is None else of_months(leading, months))
-        trips = read_trips(spark, source, job.layouts)
-        return write_demand(trips, folder, _months_to_run(found, months, source), job.settings)
-
-    if job.leading == LAYOUTS:
-        files = CsvFiles.from_folder(spark, source, months)
-        found = files.months()
-    else:
-        files = CsvFiles.from_folder(spark, source, months, [each.fleet for each in job.layouts])
-        found = files.where(fleet_of_file().isin([each.fleet for each in job.leading])).months()
-    return write_demand_of_files(files, folder, _months_to_run(found, months, source), job.settings)
+    if input_format == "csv":
+        return _run_on_files(spark, job, source, folder, months)
+    leading = read_trips(spark, source, job.leading)
+    found = file_months(leading if months is None else of_months(leading, months))
+    trips = read_trips(spark, source, job.layouts)
+    return write_demand(trips, folder, _months_to_run(found, months, source), job.settings)

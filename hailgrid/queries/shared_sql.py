@@ -198,7 +198,7 @@ CSV_TRIPS = f"""
         FROM texts)
     SELECT file_path, line_no, is_known,
            nullif(regexp_extract(file_path, '([^/]*)_tripdata[^/]*$', 1), '') AS fleet,
-           nullif(regexp_extract(file_path, '([0-9]{{4}}-(0[1-9]|1[0-2]))[.]csv$', 1), '')
+           nullif(regexp_extract(file_path, '([0-9]{{4}}-(0[1-9]|1[0-2]))[.]csv([.]gz)?$', 1), '')
                AS file_month,
            times[1] AS pickup_ts, times[2] AS dropoff_ts,
            numbers[3] AS pickup_lat, numbers[4] AS pickup_lon,

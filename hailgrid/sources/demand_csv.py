@@ -1,34 +1,54 @@
-"""Demand rows as headed CSV: one folder per month or year."""
+"""Demand rows as headed CSV: one folder per month, year or source file."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.sources.files import SharedPath
+from hailgrid.functions import csv_text
+from hailgrid.runtime.pinning import with_pinned
+from hailgrid.runtime.session import small_table
+from hailgrid.runtime.snapshots import snapshot
+from hailgrid.sources.files import SharedPath, without_wildcards
+from hailgrid.sources.trip_csv import CsvFiles
 
-DEMAND_COLUMNS = ("tf", "lat", "lon", "d_cnt", "p_cnt")
-DEMAND_SCHEMA = "tf bigint, lat float, lon float, d_cnt bigint, p_cnt int"
+_TYPES = {"tf": "bigint", "lat": "float", "lon": "float", "d_cnt": "bigint", "p_cnt": "int"}
+DEMAND_COLUMNS = tuple(_TYPES)
+DEMAND_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
 
 
-def read_demand_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The demand rows in some CSV files or folders, at any depth.
+def files_lacking_demand(files: CsvFiles) -> DataFrame:
+    """``file_path, missing_columns`` for the files whose header lacks a demand column."""
+    missing = F.array_except(F.lit(list(DEMAND_COLUMNS)), csv_text.header_names(F.col("header")))
+    lacking = files.headers.select("file_path", missing.alias("missing_columns"))
+    return lacking.where(F.size("missing_columns") > 0)
+
 
-    No header is taken for data, also not inside a file that was joined together from several. A
-    value that can't be read is null, and a file with other columns is an error.
+def parse_demand(files: CsvFiles) -> DataFrame:
+    """The demand rows, with their ``file_path``, of the files that have all demand columns.
+
+    Columns are found by name in each file's own header, and others are ignored. No header is taken
+    for data, also not inside a file that was joined together from several. A value that can't be
+    read is null.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    return _without_headers(reader, [paths] if isinstance(paths, str) else list(paths))
+    names = csv_text.header_names(F.col("header"))
+    places = F.transform(F.lit(list(DEMAND_COLUMNS)), lambda name: F.array_position(names, name) - 1)
+    per_file = files.headers.withColumn("places", places.cast("array<int>"))
+    lines = files.data_lines(snapshot(per_file.where(F.array_min("places") >= 0)), "inner")
+    values = {
+        name: csv_text.field_value(F.get("fields", F.col("places")[number])).try_cast(kind)
+        for number, (name, kind) in enumerate(_TYPES.items())
+    }
+    split = lines.withColumn("fields", csv_text.split_fields(F.col("line_text")))
+    return with_pinned(split, values).select("file_path", *DEMAND_COLUMNS)
 
 
-def _without_headers(
-    reader: DataFrameReader, paths: list[str], schema: str = DEMAND_SCHEMA
-) -> DataFrame:
-    rows = reader.schema(f"{schema}, malformed string").csv(
-        paths, header=True, enforceSchema=False, columnNameOfCorruptRecord="malformed"
-    )
-    is_header = F.col("tf").isNull() & F.col("malformed").eqNullSafe(",".join(DEMAND_COLUMNS))
-    return rows.where(~is_header).drop("malformed")
+def read_demand_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The demand rows in some CSV files or folders. A file that lacks a column is an error."""
+    files = CsvFiles.from_paths(spark, [paths] if isinstance(paths, str) else paths)
+    if lacking := files_lacking_demand(files).first():
+        raise ValueError(f"{lacking.file_path} has no column {', '.join(lacking.missing_columns)}")
+    return parse_demand(files).drop("file_path")
 
 
 class DemandFolders:
@@ -87,7 +107,8 @@ class DemandFolders:
         wanted = names if periods is None else map(str, periods)
         paths = [(self._root / names[value]).uri for value in wanted]
         if not paths:
-            return spark.createDataFrame([], self._schema)
-        rows = _without_headers(spark.read.option("basePath", self._root.uri), paths, self._schema)
+            return small_table(spark, [], self._schema)
+        reader = spark.read.schema(self._schema).option("basePath", self._root.uri)
+        rows = reader.csv(list(map(without_wildcards, paths)), header=True, enforceSchema=False)
         # Spark reads an empty partition value back as null.
         return rows.select(self._period, *DEMAND_COLUMNS).fillna("", self._period)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hailgrid.sources.files import without_wildcards
+
 # The six values of a trip: canonical name, and name in a delivery once its prefix is removed.
 TRIP_FIELDS = {
     "pickup_ts": "pickup_datetime",
@@ -89,7 +90,7 @@ def stream_table(
 ) -> DataFrame:
     """One table as a stream of its present and future files."""
     # A file stream insists on a folder unless its path is a pattern; this one matches either.
-    folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", data_dir)
+    folder = without_wildcards(data_dir)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(table_path(folder, f"{{{table}}}"))
 

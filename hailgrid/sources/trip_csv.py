@@ -1,16 +1,23 @@
-"""Raw deliveries: files named ``<fleet>_tripdata_<yyyy-MM>.csv``, each with its own header."""
+"""CSV files that each have their own header, and deliveries named by their fleet and month.
+
+A delivery is called ``<fleet>_tripdata_<yyyy-MM>.csv``. Any file may also be gzip-compressed, with
+``.gz`` added to its name.
+"""
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.runtime.skew import join_lookup
-from hailgrid.runtime.snapshots import checkpoint, snapshot
+from hailgrid.runtime.snapshots import Snapshot, checkpoint, snapshot
 
 _MONTH = r"\d{4}-(?:0[1-9]|1[0-2])"
 
@@ -23,8 +30,8 @@ def check_month(month: str) -> str:
 
 
 def month_of_file() -> Column:
-    """The ``yyyy-MM`` before the final ``.csv`` of ``file_path``, or null."""
-    return F.nullif(F.regexp_extract("file_path", rf"({_MONTH})\.csv\z", 1), F.lit(""))
+    """The ``yyyy-MM`` before the final ``.csv`` or ``.csv.gz`` of ``file_path``, or null."""
+    return F.nullif(F.regexp_extract("file_path", rf"({_MONTH})\.csv(\.gz)?\z", 1), F.lit(""))
 
 
 def fleet_of_file() -> Column:
@@ -32,6 +39,14 @@ def fleet_of_file() -> Column:
     return F.nullif(F.regexp_extract("file_path", r"([^/]*)_tripdata[^/]*\z", 1), F.lit(""))
 
 
+def list_files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
+    """The ``file_path`` of each file with content, at any depth, whose name fits a pattern."""
+    files = spark.read.load(
+        list(paths), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
+    )
+    return files.where("length > 0").select("_metadata.file_path")
+
+
 def _with_file_and_place(text: DataFrame) -> DataFrame:
     """Text lines with their file and split. Within a split, ``row_id`` rises by one per line."""
     return text.select(
@@ -53,12 +68,35 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _headers(listed: DataFrame, text: DataFrame) -> DataFrame:
+    """``file_path, header``. Tasks open each listed file and read no further than its first line.
+
+    Only on a file system that Spark alone can reach does it take a scan of the ``text``.
+    """
+
+    @F.udf("string", useArrow=True)
+    def first_line(uri: str):
+        try:
+            file_system, path = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+            with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as file:
+                return file.readline().removesuffix("\n")
+        except (OSError, ArrowException):
+            return None
+
+    headers = listed.withColumn("header", first_line("file_path"))
+    headers = snapshot(headers, unreached=F.count_if(F.isnull("header")))
+    if not headers.totals["unreached"]:
+        return headers.rows
+    starts = _with_file_and_place(text).where("split_start = 0").groupBy("file_path")
+    return checkpoint(starts.agg(F.min_by("line_text", "row_id").alias("header")))
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """Any number of CSV files as text.
 
     Attributes:
-        headers: ``file_path, header``, one row for each file that has a first line.
+        headers: ``file_path, header``, one row for each file that has a first line, stored once.
         lines: ``file_path, line_no, line_text`` for the later lines. They may repeat the header.
     """
 
@@ -70,7 +108,23 @@ class CsvFiles:
         """Files kept as a table with one row per line."""
         first = lines.where(F.col("line_no") == 1)
         headers = first.select("file_path", F.col("line_text").alias("header"))
-        return cls(headers, lines.where(F.col("line_no") > 1))
+        return cls(checkpoint(headers), lines.where(F.col("line_no") > 1))
+
+    @classmethod
+    def from_paths(
+        cls, spark: SparkSession, paths: Sequence[str], pattern: str = "*", numbered: bool = False
+    ) -> CsvFiles:
+        """The files at, or at any depth under, some paths or globs, whose names fit ``pattern``.
+
+        Large files are read in splits by many tasks. Numbering their lines takes a checkpoint of
+        the text, so ``line_no`` is null unless it is asked for.
+        """
+        text = spark.read.text(list(paths), pathGlobFilter=pattern, recursiveFileLookup=True)
+        if numbered:
+            return cls.from_lines(_numbered_lines(text))
+        no_number = F.lit(None).cast("long").alias("line_no")
+        lines = _with_file_and_place(text).select("file_path", no_number, "line_text")
+        return cls(_headers(list_files(spark, paths, pattern), text), lines)
 
     @classmethod
     def from_folder(
@@ -81,25 +135,10 @@ class CsvFiles:
         fleets: Sequence[str] | None = None,
         numbered: bool = False,
     ) -> CsvFiles:
-        """The files at any depth under ``root``; others than the chosen ones are never opened.
-
-        Large files are read in splits by many tasks. Numbering their lines takes a checkpoint of
-        the text, so ``line_no`` is null unless it is asked for.
-        """
+        """The CSV files under ``root``; those of other months or fleets are never opened."""
         prefix = "*" if fleets is None else "{" + ",".join(fleets) + "}_tripdata_"
         month = "*" if months is None else "{" + ",".join(map(check_month, months)) + "}"
-        pattern = f"{prefix}{month}.csv"
-        text = spark.read.text(root, pathGlobFilter=pattern, recursiveFileLookup=True)
-        if numbered:
-            return cls.from_lines(_numbered_lines(text))
-        headers = (
-            _with_file_and_place(text.where(F.col("_metadata.file_block_start") == 0))
-            .groupBy("file_path")
-            .agg(F.min_by("line_text", "row_id").alias("header"))
-        )
-        no_number = F.lit(None).cast("long").alias("line_no")
-        lines = _with_file_and_place(text).select("file_path", no_number, "line_text")
-        return cls(checkpoint(headers), lines)
+        return cls.from_paths(spark, [root], f"{prefix}{month}.{{csv,csv.gz}}", numbered)
 
     def months(self) -> list[str]:
         """The distinct months in the names of the files that have a header, ascending."""
@@ -109,3 +148,9 @@ class CsvFiles:
     def where(self, file_test: Column) -> CsvFiles:
         """The files whose ``file_path`` passes a test."""
         return CsvFiles(self.headers.where(file_test), self.lines.where(file_test))
+
+    def data_lines(self, per_file: Snapshot, how: str) -> DataFrame:
+        """Lines beside what is known of their file, except blank ones and repeats of its header."""
+        text = F.col("line_text")
+        lines = join_lookup(self.lines.where(F.trim(text) != ""), per_file, ["file_path"], how)
+        return lines.where(~text.eqNullSafe(F.col("header")))

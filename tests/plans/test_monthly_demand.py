@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hailgrid.plans.monthly_demand import ALL_TRIPS, FLEETS_2014, GREEN_ALONE, run_demand
+from hailgrid.plans.monthly_demand import ALL_TRIPS, FLEETS_2014, GREEN_ALONE, JOBS, run_demand
 from hailgrid.queries import demand_sql
 from tests import odd_tables
 from tests.builders import session_settings, trip, trip_tables, write_file, write_tables
@@ -62,6 +62,8 @@ def same_trips(tmp_path_factory):
     for path, lines in files.items():
         write_file(path, lines)
     write_file(root / "zones/green_tripdata_2014-01.csv", ["lpep_pickup_datetime,zone", "x,1"])
+    for name in ("yellow_tripdata_latest.csv", "blue_tripdata_2014-01.csv"):
+        write_file(root / name, [",".join(CSV_LAYOUTS["green"].values())])
     return write_tables(tmp_path_factory.mktemp("tables"), trip_tables(trips)), str(root)
 
 
@@ -81,6 +83,22 @@ def test_csv_files_give_the_same_demand_as_tables(spark, same_trips, tmp_path, j
     assert len(unreadable.missing_columns) == 5
 
 
+@pytest.mark.parametrize(("year", "other_year"), [(2014, 2015), (2015, 2014)])
+def test_a_job_takes_only_its_layout_and_reports_the_rest(
+    spark, same_trips, tmp_path, year, other_year
+):
+    data_dir, root = same_trips
+    output = run_demand(spark, JOBS[f"fleets-{year}"], root, str(tmp_path), input_format="csv")
+    assert_same_table(output.rows, run_sql(data_dir, getattr(demand_sql, f"DEMAND_FLEETS_{year}")))
+    assert {path.name[-7:-3] for path in tmp_path.glob("file_month=*")} == {str(year)}
+    skipped = output.reports["skipped_files"].collect()
+    assert {(re.sub(r".*/|-\d\d", "", path), reason) for path, reason in skipped} == {
+        (f"yellow_tripdata_{other_year}.csv", "other_layout"),
+        ("yellow_tripdata_latest.csv", "no_month_in_name"),
+        ("blue_tripdata_2014.csv", "no_fleet_in_name"),
+    }
+
+
 @pytest.mark.parametrize("input_format", ["tables", "csv"])
 def test_a_run_writes_and_reports_just_its_months(spark, same_trips, tmp_path, input_format):
     data_dir, root = same_trips

@@ -1,12 +1,16 @@
 """Reading trip and demand CSV files. The faulty lines are made up for the tests."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
+from hailgrid.operators.deliveries import canonical_trips
+from hailgrid.queries.inputs import read_deliveries
 from hailgrid.sources.demand_csv import read_demand_csv
 from hailgrid.sources.trip_csv import CsvFiles
 from tests.builders import session_settings, write_file
-from tests.compare import rows_of
+from tests.compare import plan_of, records_read, rows_of
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 300}
 LINES = ["header", *(f"line {number}" * (1 if number % 60 else 90) for number in range(150))]
@@ -53,7 +57,37 @@ def test_demand_files_that_were_joined_together_lose_only_their_headers(spark, t
     assert read_demand_csv(spark, str(tmp_path)).select(F.count("*")).first() == (3,)
 
 
-def test_a_demand_file_with_swapped_columns_is_an_error(spark, tmp_path):
-    write_file(tmp_path / "year.csv", ["tf,lon,lat,d_cnt,p_cnt", "1,0.5,2.5,3,4"])
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_demand_csv(spark, str(tmp_path)).collect()
+def test_demand_columns_are_bound_by_each_files_own_header(spark, tmp_path):
+    write_file(tmp_path / "a.csv", ["tf,lon,lat,d_cnt,p_cnt", "1,0.5,2.5,3,4"])
+    write_file(tmp_path / "b.csv", ['note,P_CNT, d_cnt,"lat",lon,tf', '"x,y",8,7,2.5,0.5,6'])
+    assert rows_of(read_demand_csv(spark, str(tmp_path))) == [(1, 2.5, 0.5, 3, 4), (6, 2.5, 0.5, 7, 8)]
+    write_file(tmp_path / "c.csv", ["tf,lat,lon,d_cnt"])
+    with pytest.raises(ValueError, match="c.csv has no column p_cnt"):
+        read_demand_csv(spark, str(tmp_path))
+
+
+def test_each_line_of_split_files_is_read_once(spark, tmp_path):
+    for name in ("undated", "green_tripdata_2014-01"):
+        write_file(tmp_path / f"drop 1%/{name}.csv", ["header", *map(str, range(1000))])
+
+    def read_all():
+        trips = canonical_trips(CsvFiles.from_folder(spark, str(tmp_path)))
+        assert rows_of(trips.groupBy("file_month").count()) == [(None, 1000), ("2014-01", 1000)]
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        assert 2002 <= records_read(spark, read_all) < 2020
+
+
+def test_the_headers_of_a_table_of_lines_are_found_once(spark, odd_dir):
+    assert "parquet" not in plan_of(read_deliveries(spark, odd_dir).headers)
+
+
+def test_headers_are_found_in_compressed_files_and_in_a_store_that_only_spark_reads(spark, tmp_path):
+    content = gzip.compress("\N{ZERO WIDTH NO-BREAK SPACE}é,b\r\n1,2\r\n".encode())
+    (tmp_path / "green_tripdata_2014-01.csv.gz").write_bytes(content)
+    (tmp_path / "green_tripdata_2014-02.csv").touch()
+    with session_settings(spark, {"fs.viewfs.mounttable.drops.link./in": tmp_path.as_uri()}):
+        for root in (str(tmp_path), "viewfs://drops/in"):
+            files = CsvFiles.from_folder(spark, root)
+            assert (files.months(), rows_of(files.headers, "header")) == (["2014-01"], [("é,b",)])
+            assert canonical_trips(files).count() == 1
