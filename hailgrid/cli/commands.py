@@ -2,7 +2,7 @@
 
 import json
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,19 @@ from hailgrid.cli.options import (
 )
 from hailgrid.models.features import YEARS
 from hailgrid.models.forest import DemandForest
+from hailgrid.operators.demand import MONTHLY, PREVIEW_ROWS, latest_rows
 from hailgrid.operators.trips import file_months, of_months
-from hailgrid.plans import backfill, exports, forecasting, ingest, monthly_demand
+from hailgrid.plans import (
+    backfill,
+    exports,
+    file_demand,
+    forecasting,
+    ingest,
+    merged_demand,
+    monthly_demand,
+)
 from hailgrid.plans.cell_counts import CellCountTable
+from hailgrid.plans.reports import DemandOutput
 from hailgrid.queries.catalog import all_queries
 from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.sources.tables import read_table, read_trips, stream_table, stream_trips
@@ -52,6 +62,7 @@ TRIP_STREAMS = {
 }
 
 _SHOWN_ROWS = 40
+_SHOWN_RUNS = 1000
 _EVERY = option("--every", "keep running, with a batch every so many seconds", type=int)
 _YEARS = option("--years", "the training and the test year", type=int, nargs=2, default=YEARS)
 
@@ -71,6 +82,18 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _show_reports(output: DemandOutput) -> None:
+    for name, report in output.reports.items():
+        _show(name, report.orderBy(report.columns[0]))
+
+
+def _show_demand(output: DemandOutput, by: Sequence[str]) -> None:
+    _show_reports(output)
+    print("latest_rows:")
+    latest = latest_rows(output.rows, by=by).orderBy(*by, "row_no")
+    latest.show(_SHOWN_RUNS * PREVIEW_ROWS, truncate=False)
+
+
 def _show_forecast(output: forecasting.ForecastOutput) -> None:
     print(json.dumps(output.report, indent=2))
     _show("metrics", output.metrics)
@@ -94,12 +117,48 @@ def _run_stream(job: StreamJob, stream: DataFrame, every: int | None) -> None:
     *DEMAND,
 )
 def demand(spark: SparkSession, args: Namespace) -> None:
-    """Write one CSV folder of demand rows per month."""
+    """Write one CSV folder of demand rows per month, and show each month's latest rows."""
     job = monthly_demand.JOBS[args.job]
     job = replace(job, settings=demand_settings(args, job.settings))
     done = monthly_demand.run_demand(spark, job, args.input, args.output, args.months, args.format)
-    for name, report in done.reports.items():
-        _show(name, report.orderBy(report.columns[0]))
+    _show_demand(done, MONTHLY)
+
+
+@command(
+    "file-demand",
+    option("files", "trip CSV files, plain or .gz: names, patterns or folders", nargs="+"),
+    OUTPUT,
+    TRUE_DATES,
+    *DEMAND,
+)
+def demand_per_file(spark: SparkSession, args: Namespace) -> None:
+    """Write one CSV folder of demand rows per trip file, and show each file's latest rows."""
+    settings = demand_settings(args, file_demand.BY_END)
+    done = file_demand.run_file_demand(spark, args.files, args.output, settings)
+    _show_demand(done, file_demand.PER_FILE)
+
+
+@command(
+    "merge-runs",
+    option(
+        "--run",
+        "a monthly run and its demand CSV; may be repeated",
+        nargs=3,
+        action="append",
+        metavar=("YEAR", "MONTH", "PATH"),
+    ),
+    option("--input", "a data folder, whose demand archive is merged instead"),
+    OUTPUT,
+)
+def merge_runs(spark: SparkSession, args: Namespace) -> None:
+    """Merge monthly demand runs into one CSV folder per year, with one row per hour and cell."""
+    if bool(args.run) == bool(args.input):
+        raise ValueError("give either --run or --input")
+    if args.input:
+        merged_demand.merge_runs(read_table(spark, args.input, "demand_archive"), args.output)
+    else:
+        runs = [merged_demand.Run(int(year), int(month), path) for year, month, path in args.run]
+        _show_reports(merged_demand.merge_csv_runs(spark, runs, args.output))
 
 
 @command(
@@ -127,7 +186,7 @@ def backfill_demand(spark: SparkSession, args: Namespace) -> None:
 
 @command("add-counts", INPUT, OUTPUT, MONTHS)
 def add_counts(spark: SparkSession, args: Namespace) -> None:
-    """Add the file months that it lacks to a stored table of hourly cell counts."""
+    """Add the deliveries that it lacks to a stored table of hourly cell counts."""
     trips = read_trips(spark, args.input)
     months = file_months(of_months(trips, args.months) if args.months else trips)
     added = CellCountTable(spark, args.output).add(trips, months)
@@ -145,11 +204,17 @@ def clean(spark: SparkSession, args: Namespace) -> None:
     _show("rows", table.all_rows().groupBy("status").count())
 
 
-@command("zorder", INPUT, OUTPUT, option("--files", "how many files to write", type=int))
+@command(
+    "zorder",
+    INPUT,
+    OUTPUT,
+    option("--files", "how many files to write", type=int),
+    option("--split-hot-keys", "give a crowded key several files of its own", action="store_true"),
+)
 def zorder(spark: SparkSession, args: Namespace) -> None:
     """Store the position fixes clustered on their Z-order key."""
     points = read_table(spark, args.input, "gps_points")
-    ingest.store_by_zorder(points, args.output, n_files=args.files)
+    ingest.store_by_zorder(points, args.output, "point_id", args.files, args.split_hot_keys)
 
 
 @command("map", INPUT, OUTPUT)

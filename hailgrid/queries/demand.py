@@ -7,7 +7,14 @@ from hailgrid.functions.grid import DEMAND_PRECISION
 from hailgrid.operators import demand
 from hailgrid.operators.cells import name_cells
 from hailgrid.operators.trips import file_months
-from hailgrid.plans import backfill, cell_counts, exports, monthly_demand
+from hailgrid.plans import (
+    backfill,
+    cell_counts,
+    exports,
+    file_demand,
+    merged_demand,
+    monthly_demand,
+)
 from hailgrid.queries.inputs import read_deliveries
 from hailgrid.runtime.session import scratch_folder
 from hailgrid.sources.tables import read_table, read_trips
@@ -128,3 +135,16 @@ def demand_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive as one CSV folder per year, and prove the copy with control totals."""
     archive = read_table(spark, data_dir, "demand_archive")
     return exports.write_year_files(archive, scratch_folder(spark, "year-files"))
+
+
+def demand_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a demand table of its own for every delivered file, dated or not."""
+    offered = read_table(spark, data_dir, "trip_csv_lines").select("file_path")
+    files, folder = read_deliveries(spark, data_dir), scratch_folder(spark, "file-demand")
+    return file_demand.write_file_demand(files, offered, folder).rows
+
+
+def demand_runs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archive's monthly runs into one row per year, hour bucket and cell."""
+    archive = read_table(spark, data_dir, "demand_archive")
+    return merged_demand.merge_runs(archive, scratch_folder(spark, "merged-runs")).rows

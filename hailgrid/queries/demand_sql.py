@@ -71,3 +71,13 @@ DEMAND_YEAR_FILES = f"""
            coalesce(sum(p_cnt) FILTER (ok), 0)::BIGINT AS sum_p_cnt,
            min(tf) FILTER (ok) AS min_tf, max(tf) FILTER (ok) AS max_tf
     FROM (SELECT *, {sql.IS_COMPLETE} AS ok FROM demand_archive) GROUP BY file_year"""
+
+_TRIPS_BY_FILE = f"SELECT * REPLACE (file_path AS file_month) FROM ({sql.CSV_TRIPS})"
+DEMAND_NAMED_FILES = f"""
+    SELECT file_month AS file_path, * EXCLUDE (file_month)
+    FROM ({_demand_of(_TRIPS_BY_FILE, ends_of="trips")})"""
+
+DEMAND_RUNS_MERGE = f"""
+    SELECT file_year, tf, lat, lon, max(d_cnt) AS d_cnt, sum(p_cnt)::BIGINT AS p_cnt,
+           count(DISTINCT run_month) AS n_runs
+    FROM (SELECT DISTINCT * FROM demand_archive WHERE {sql.IS_COMPLETE}) GROUP BY ALL"""

@@ -1,5 +1,6 @@
 """The command line."""
 
+import gzip
 import json
 
 import pytest
@@ -34,11 +35,41 @@ def test_demand_takes_settings_and_refuses_to_run_twice(spark, delivery, tmp_pat
         (24, 22.5, -67.5, 1, 1),
         (385_704, 22.5, -67.5, 1, 1),
     ]
-    assert "joined_pairs" in capsys.readouterr().out
+    reports, latest = capsys.readouterr().out.split("latest_rows:")
+    assert "joined_pairs" in reports
+    assert 0 < latest.index("|385704|") < latest.index("|24 ")
     assert hailgrid(*command) == 1
     assert "already has output for 2014-01" in caplog.text
 
 
+def test_any_named_file_gets_a_demand_folder_or_a_reason(spark, delivery, tmp_path, capsys):
+    content = (tmp_path / "in/green_tripdata_2014-01.csv").read_bytes()
+    (tmp_path / "in/a+b 1%.csv.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "in/empty").touch()
+    write_file(tmp_path / "in/zones.txt", ["pickup_datetime,zone"])
+    command = "file-demand", tmp_path / "in/*", "--output", tmp_path / "out", "--precision", 1
+    assert hailgrid(*command) == 0
+    skipped, latest = capsys.readouterr().out.split("latest_rows:")
+    assert "has no header" in skipped and "lacks dropoff_datetime" in skipped
+    assert latest.count("a+b 1%.csv.gz") == latest.count("green_tripdata_2014-01.csv") == 2
+    folders = list(tmp_path.glob("out/file_path=*"))
+    found = [rows_of(read_demand_csv(spark, str(folder)), "tf", "d_cnt") for folder in folders]
+    assert found == [[(24, 1), (264, 1)]] * 2
+    assert hailgrid(*command) == 1
+
+
+def test_runs_in_any_column_order_are_merged_once_each(spark, tmp_path, capsys):
+    write_file(tmp_path / "jan.csv", ["tf,lat,lon,d_cnt,p_cnt", "9,1.5,2.5,7,4", "9,1.5"])
+    write_file(tmp_path / "feb/a.csv", ["p_cnt,note,lon,lat,tf,d_cnt", "1,late,2.5,1.5,9,2"])
+    write_file(tmp_path / "feb/b.csv", ["tf,lat,lon", "9,1.5,2.5"])
+    runs = (1, "jan.csv"), (1, "jan.csv"), (2, "feb")
+    options = (part for month, name in runs for part in ("--run", 2014, month, tmp_path / name))
+    assert hailgrid("merge-runs", *options, "--output", tmp_path / "out") == 0
+    assert "b.csv" in capsys.readouterr().out
+    assert rows_of(read_demand_csv(spark, f"{tmp_path}/out/file_year=2014")) == [(9, 1.5, 2.5, 7, 5)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/_rejected/rows"), "copies") == [(2,)]
+
+
 def test_clean_quarantines_a_files_line_under_its_number(spark, delivery, tmp_path):
     assert hailgrid("clean", *delivery) == 0
     stored = spark.read.parquet(f"{tmp_path}/out")
