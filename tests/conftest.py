@@ -14,6 +14,8 @@ from tests.builders import session_settings, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.ui.showConsoleProgress", False)
+        # Tests run much code once, so the optimizing compiler would cost more than it saves.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .getOrCreate()
     )
     if not session.conf.get(CHECKPOINT_SETTING, None):
@@ -34,16 +38,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables that are large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Sample tables with enough trips to forecast from."""
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailgrid.models.evaluation import error_metrics
+from hailgrid.models.features import FEATURES
 from hailgrid.queries import forecast, forecast_sql, streams
 from hailgrid.queries import shared_sql as sql
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, rows_of, run_sql
 
 TEST_ROWS = f"(SELECT * FROM demand_archive WHERE file_year = 2015 AND {sql.IS_COMPLETE})"
 LABELLED = f"(SELECT * FROM ({forecast_sql.FORECAST_FEATURES}) WHERE file_year = 2015)"
@@ -46,3 +47,44 @@ def test_errors_by_month_and_by_hour_are_those_of_the_scored_rows(spark, small_d
     months, overall = forecast.eval_rmse(spark, small_dir).toPandas(), error_metrics(scored).first()
     assert months.n_test.sum() == overall.n_test
     assert (months.rmse**2 * months.n_test).sum() == pytest.approx(overall.rmse**2 * overall.n_test)
+
+
+def archive_rows(data_dir, condition):
+    counted = f"SELECT count(*) FROM demand_archive WHERE {sql.IS_COMPLETE} AND ({condition})"
+    return run_sql(data_dir, counted)[0][0].as_py()
+
+
+def test_the_trained_forest_has_200_trees_that_all_split(spark, small_dir):
+    trees = forecast.train_forest(spark, small_dir).collect()
+    assert [tree.tree_no for tree in trees] == list(range(200))
+    assert all(1 <= tree.depth <= 5 and tree.n_nodes < 2 << tree.depth for tree in trees)
+
+
+def test_importances_add_up_and_the_hour_outranks_the_holiday_flag(spark, small_dir):
+    found = forecast.forest_feature_importance(spark, small_dir).toPandas().set_index("feature")
+    assert found.feature_no.to_dict() == {name: number for number, name in enumerate(FEATURES)}
+    assert found.importance.sum() == pytest.approx(1)
+    assert found.importance["hour"] > found.importance["is_holiday"] >= 0
+
+
+def test_the_backtest_beats_the_mean_in_every_quarter(spark, sample_dir):
+    found = rows_of(forecast.forecast_backtest(spark, sample_dir))
+    assert [row[0] for row in found] == [1, 2, 3, 4]
+    for quarter, n_train, n_test, baseline_rmse, rmse in found:
+        assert n_train == archive_rows(sample_dir, f"file_year = 2014 OR run_month < {3 * quarter - 2}")
+        assert n_test == archive_rows(sample_dir, f"file_year = 2015 AND ceil(run_month / 3) = {quarter}")
+        assert rmse < baseline_rmse
+
+
+def test_tuning_marks_the_one_best_of_six_sizes(spark, small_dir):
+    trials = forecast.forest_tuning(spark, small_dir).collect()
+    sizes = [archive_rows(small_dir, f"file_year = 2014 AND run_month {side} 9") for side in ("<=", ">")]
+    assert [[row.n_train, row.n_valid] for row in trials] == [sizes] * 6
+    (best,) = (row for row in trials if row.is_best)
+    assert best.rmse == min(row.rmse for row in trials) < best.baseline_rmse
+
+
+def test_enough_raw_trips_give_a_forecast_that_beats_the_mean(spark, large_dir):
+    (found,) = forecast.trips_to_forecast(spark, large_dir).collect()
+    assert found.n_train > 50_000
+    assert 0 < found.r2 == pytest.approx(1 - found.rmse**2 / found.label_variance)
