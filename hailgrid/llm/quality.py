@@ -29,6 +29,9 @@ _TOKEN_PATTERN = f"[^{_PUNCTUATION}{string.whitespace}]+|[{_PUNCTUATION}]+"
 _WORD_PATTERN = r"\S+"
 _SYMBOL_PATTERN = "[#*$%&|<>]"
 
+# An odd multiplier that is small enough not to overflow with a 32-bit hash.
+_MIXER = 0x61C88647
+
 # Log ratios are whole multiples of this, so that sums of them are exact.
 _UNIT = 1e-4
 
@@ -46,10 +49,13 @@ def _tokens() -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(_TOKEN_PATTERN), 0)
 
 
-def _bucket(n_buckets: int, *ngram: Column) -> Column:
+def _bucket(n_buckets: int, token_hash: Column, next_hash: Column | None = None) -> Column:
+    """The bucket of a token or a pair. Strings are slow to hash, so a pair reuses their hashes."""
     if n_buckets.bit_count() != 1:
         raise ValueError(f"the number of buckets must be a power of two, not {n_buckets}")
-    return F.hash(*ngram).bitwiseAND(n_buckets - 1)
+    if next_hash is not None:
+        token_hash = F.shiftright(token_hash * _MIXER, 24).bitwiseXOR(next_hash)
+    return token_hash.bitwiseAND(n_buckets - 1)
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
@@ -57,8 +63,10 @@ def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
     texts = docs.select(_tokens().alias("token"))
     following = F.slice("token", 2, F.size("token")).alias("next")
     pairs = texts.select(F.inline(F.arrays_zip("token", following)).alias("token", "next"))
-    bigram = F.when(pairs.next.isNotNull(), _bucket(n_buckets, pairs.token, pairs.next))
-    buckets = pairs.select(F.explode(F.array(_bucket(n_buckets, pairs.token), bigram)).alias("bucket"))
+    first, second = F.crc32("token"), F.crc32("next")
+    # A text's last token has no next one. The null bucket that this gives is never looked up.
+    both = F.array(_bucket(n_buckets, first), _bucket(n_buckets, first, second))
+    buckets = pairs.select(F.explode(both).alias("bucket"))
     counts = dict(buckets.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(n_buckets)]
 
@@ -82,21 +90,22 @@ def fit_log_ratios(
 def _mean_log_ratio(log_ratios: list[float]) -> Column:
     table = constant([round(ratio / _UNIT) for ratio in log_ratios], "array<long>")
 
-    def total(tokens: Column, order: int) -> Column:
-        ratios = sliding(tokens, order, lambda *ngram: table[_bucket(len(log_ratios), *ngram)])
-        return F.aggregate(ratios, F.lit(0).cast("long"), lambda so_far, ratio: so_far + ratio)
+    def ratios(token: Column, following: Column) -> Column:
+        of_pair = table[_bucket(len(log_ratios), token, following)]
+        return table[_bucket(len(log_ratios), token)] + F.coalesce(of_pair, F.lit(0))
 
-    def mean(tokens: Column) -> Column:
-        n_ngrams = F.greatest(2 * F.size(tokens) - 1, F.lit(1))
-        return (total(tokens, 1) + total(tokens, 2)) * _UNIT / n_ngrams
+    def mean(hashes: Column) -> Column:
+        each = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), ratios)
+        total = F.aggregate(each, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        return total * _UNIT / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
-    return let(_tokens(), mean)
+    return let(F.transform(_tokens(), F.crc32), mean)
 
 
 def _sorted_windows(words: Column) -> Column:
     """The 64-bit ``hash`` and the ``start`` of each 3-word window, with equal ones side by side."""
     windows = F.transform(
-        sliding(words, 3, F.xxhash64),
+        sliding(F.transform(words, lambda word: F.xxhash64(word)), 3, F.xxhash64),
         lambda value, start: F.struct(value.alias("hash"), start.alias("start")),
     )
     return F.sort_array(windows)
