@@ -30,8 +30,9 @@ from hailgrid.llm.gru import END, Gru, GruSettings
 from hailgrid.runtime.skew import salted_join, shuffle_width
 from hailgrid.runtime.snapshots import stored_table
 
-# This many of the commonest words are broadcast with their counts. The others are joined.
+# Up to this many of the commonest words are broadcast with their counts. The others are joined.
 COMMON_WORDS = 1 << 18
+_BANDS_PER_DOUBLING = 8
 
 # The shares of the documents in each phase. Averages are better once tasks start from a fair model.
 PHASES = (1, 3, 12)
@@ -147,6 +148,23 @@ def _train_phase(
     return weights
 
 
+def _summarize(counts: DataFrame, common_words: int) -> tuple[Shortlist, int, int]:
+    """The shortlist, the tokens and the distinct tokens of a table of word counts.
+
+    A histogram of a few hundred bands of counts tells where to cut the shortlist. Taking the top of
+    every partition instead would gather most of the table in one task.
+    """
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    ends = F.sum(F.when(F.col("word") == "", F.col("count")).otherwise(0))
+    bands = sorted(counts.groupBy(band).agg(F.count("*"), F.sum("count"), ends).collect(), reverse=True)
+    numbers, n_words, n_tokens, n_ends = np.array(bands, np.int64).reshape(-1, 4).T
+    fitting = numbers[np.cumsum(n_words) <= common_words].tolist()
+    top = counts.where(band.isin(fitting) & (F.col("word") != "")).toArrow()
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
+    shortlist = Shortlist(top["word"].combine_chunks(), top["count"].to_numpy(), int(n_ends.sum()))
+    return shortlist, int(n_tokens.sum()), int(n_words.sum())
+
+
 def train_corpus_model(
     docs: DataFrame,
     settings: GruSettings = GruSettings(),
@@ -162,10 +180,7 @@ def train_corpus_model(
     texts = docs.select("doc_id", whole_text().alias("text"))
     counts = texts.select("text").mapInArrow(_count_words, "word string, count long")
     counts = stored_table(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    totals = counts.selectExpr("sum(count)", "count(*)", "sum(IF(word = '', count, 0))").first()
-    n_tokens, n_distinct, n_ends = (total or 0 for total in totals)
-    top = counts.where("word != ''").orderBy(F.desc("count"), "word").limit(common_words).toArrow()
-    shortlist = Shortlist(top["word"].combine_chunks(), top["count"].to_numpy(), n_ends)
+    shortlist, n_tokens, n_distinct = _summarize(counts, common_words)
 
     model = CorpusModel(settings, np.empty(0), shortlist, counts, n_tokens, n_distinct)
     weights = Gru.from_counts(settings, model.output_masses).weights
