@@ -104,7 +104,8 @@ def _indexes(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Br
     n_blocks = max(1, math.ceil(items.n_bytes / block_bytes))
     for block in range(n_blocks):
         chosen = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex(chosen.toArrow(), window))
+        index = BenchmarkIndex(chosen.toArrow(), window)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
 
 
 def _hits(index: Broadcast) -> Column:

@@ -141,7 +141,8 @@ def train_language_model(
     n_docs, ngrams = counts[:, -1], counts[:, :-1]
     shares = ngrams / np.maximum(ngrams.sum(axis=1, keepdims=True), 1)
     log_probabilities = np.log((1 - smoothing) * shares + smoothing / (1 << bits), dtype=np.float32)
-    return LanguageModel(languages, np.log(n_docs / n_docs.sum()), log_probabilities, max_order, bits)
+    log_priors = np.log(n_docs / n_docs.sum())
+    return LanguageModel(languages, log_priors, log_probabilities, max_order, bits)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:

@@ -174,7 +174,8 @@ def train_license_model(
     fitted = learner.fit(vectorizer.transform(examples.where("NOT held_out")))
     columns = fitted.coefficientMatrix.toArray().T.round(3).tolist()
     weights = dict(sorted(zip(vectorizer.vocabulary, columns, strict=True)))
-    model = LicenseModel(list(wording), fitted.interceptVector.toArray().tolist(), weights, templates)
+    intercepts = fitted.interceptVector.toArray().tolist()
+    model = LicenseModel(list(wording), intercepts, weights, templates)
     return _calibrated(model, examples.where("held_out"))
 
 
@@ -183,9 +184,8 @@ def _similarity(paragraph: Column, templates: Column) -> Column:
 
     def best_share(held: Column) -> Column:
         wanted = F.transform(templates, lambda text: F.array_distinct(_bigrams(_words(text))))
-        shares = F.transform(
-            wanted, lambda pairs: F.try_divide(F.size(F.array_intersect(pairs, held)), F.size(pairs))
-        )
+        shared = F.transform(wanted, lambda pairs: F.size(F.array_intersect(pairs, held)))
+        shares = F.zip_with(shared, wanted, lambda n, pairs: F.try_divide(n, F.size(pairs)))
         return F.coalesce(F.array_max(shares), F.lit(0.0))
 
     return let(_bigrams(_words(paragraph)), best_share)
@@ -227,8 +227,6 @@ def scan_licenses(
 
     rows = with_pinned(docs.select("doc_id", "text"), {"all": F.transform(_paragraphs(), classify)})
     legal = F.filter("all", lambda scored: _top_label(scored["logits"]) > 0)
-    return rows.select(
-        "doc_id",
-        F.size("all").cast("long").alias("n_paragraphs"),
-        F.transform(legal, lambda scored: _finding(scored, model, min_similarity)).alias("findings"),
-    )
+    findings = F.transform(legal, lambda scored: _finding(scored, model, min_similarity))
+    n_paragraphs = F.size("all").cast("long")
+    return rows.select("doc_id", n_paragraphs.alias("n_paragraphs"), findings.alias("findings"))

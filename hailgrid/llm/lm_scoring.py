@@ -24,7 +24,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.llm.batches import BATCH_BYTES, gathered, prepare_workers, slices, split_words, sums_between
+from hailgrid.llm.batches import (
+    BATCH_BYTES,
+    gathered,
+    prepare_workers,
+    slices,
+    split_words,
+    sums_between,
+)
 from hailgrid.llm.columns import whole_text
 from hailgrid.llm.gru import END, Gru, GruSettings
 from hailgrid.runtime.skew import salted_join, shuffle_width
@@ -114,14 +121,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.table(tokens.value_counts().flatten(), ["word", "count"])
 
     for parts in gathered(map(counts_of, _texts_in(batches)), len, _COUNTS_AT_ONCE):
-        totals = pa.concat_tables(parts).group_by("word", use_threads=False)
-        yield from totals.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
+        by_word = pa.concat_tables(parts).group_by("word", use_threads=False)
+        totals = by_word.aggregate([("count", "sum")])
+        yield from totals.rename_columns(["word", "count"]).to_batches()
+
+
+def _total(batches: Iterable[pa.RecordBatch]) -> np.ndarray | int:
+    """The sum of all ``sums``, which are packed doubles; a plain 0 if there are none."""
+    return sum(np.frombuffer(row) for batch in batches for row in batch["sums"].to_pylist())
 
 
-def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row with the sum of all ``sums``, which are packed doubles, or none without rows."""
-    total = sum(np.frombuffer(row) for batch in batches for row in batch["sums"].to_pylist())
-    if np.ndim(total):
+def _add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if np.ndim(total := _total(batches)):
         yield pa.record_batch({"sums": [total.tobytes()]})
 
 
@@ -142,10 +153,8 @@ def _train_phase(
 
     n_adders = math.isqrt(shuffle_width(texts.sparkSession))
     by_task = texts.mapInArrow(train, "sums binary").repartition(n_adders)
-    for total in _add_vectors(by_task.mapInArrow(_add_vectors, "sums binary").toArrow().to_batches()):
-        sums = np.frombuffer(total["sums"][0].as_py())
-        weights = (sums[:-1] / sums[-1]).astype(np.float32)
-    return weights
+    sums = _total(by_task.mapInArrow(_add_vectors, "sums binary").toArrow().to_batches())
+    return (sums[:-1] / sums[-1]).astype(np.float32) if np.ndim(sums) else weights
 
 
 def _summarize(counts: DataFrame, common_words: int) -> tuple[Shortlist, int, int]:
@@ -156,7 +165,8 @@ def _summarize(counts: DataFrame, common_words: int) -> tuple[Shortlist, int, in
     """
     band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
     ends = F.sum(F.when(F.col("word") == "", F.col("count")).otherwise(0))
-    bands = sorted(counts.groupBy(band).agg(F.count("*"), F.sum("count"), ends).collect(), reverse=True)
+    bands = counts.groupBy(band).agg(F.count("*"), F.sum("count"), ends).collect()
+    bands.sort(reverse=True)
     numbers, n_words, n_tokens, n_ends = np.array(bands, np.int64).reshape(-1, 4).T
     fitting = numbers[np.cumsum(n_words) <= common_words].tolist()
     top = counts.where(band.isin(fitting) & (F.col("word") != "")).toArrow()

@@ -79,7 +79,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out quarter of them."""
     docs, held_out = read_corpus(spark, data_dir), in_fold(4, 2)
-    predicted = language.identify_languages(docs, language.train_language_model(docs.where(~held_out)))
+    model = language.train_language_model(docs.where(~held_out))
+    predicted = language.identify_languages(docs, model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -9,22 +9,30 @@ _LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.
 _SPACED_WORD = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+
+def _runs(table: str, key: str, width: int) -> str:
+    """Each place of the word lists ``w``, as its ``start`` and the ``run`` of words from there."""
+    return f"""(
+    SELECT {key}, start, list(word) OVER (
+        PARTITION BY {key} ORDER BY start ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS run
+    FROM (SELECT {key}, unnest(w) AS word, unnest(range(len(w))) AS start FROM {table}))"""
+
+
 BENCHMARK_DECONTAMINATION = f"""
-WITH docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC_WORD}) AS w FROM documents),
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC_WORD}) AS w FROM documents
+),
 items AS (
-    SELECT item_id::VARCHAR AS item_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC_WORD}) AS w,
-           least(len(w), 10) AS n
+    SELECT item_id::VARCHAR AS item_id, regexp_extract_all({_LOWERED}, {_ALPHANUMERIC_WORD}) AS w
     FROM benchmark
 ),
 windows AS (
-    SELECT item_id, n,
-           unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS run
-    FROM items WHERE n > 0
+    SELECT item_id, len(run) AS n, array_to_string(run, ' ') AS run
+    FROM {_runs("items", "item_id", 10)} WHERE n = 10 OR start = 0
 ),
 runs AS (
-    SELECT doc_id, n, unnest(range(1, len(w) - n + 2)) AS start,
-           unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]) AS run
-    FROM docs JOIN (SELECT DISTINCT n FROM windows) ON n <= len(w)
+    SELECT doc_id, n, start, array_to_string(run[:n], ' ') AS run
+    FROM {_runs("docs", "doc_id", 10)} JOIN (SELECT DISTINCT n FROM windows) ON n <= len(run)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
@@ -43,7 +51,8 @@ FROM docs LEFT JOIN hits USING (doc_id)
 # DuckDB has no CRC-32, so a table ``folds`` of ``doc_id, held_out`` has to be supplied.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
-    SELECT doc_id, held_out, unnest(regexp_extract_all({_LOWERED}, {_SPACED_WORD}) || [' ']) AS token
+    SELECT doc_id, held_out,
+           unnest(regexp_extract_all({_LOWERED}, {_SPACED_WORD}) || [' ']) AS token
     FROM documents JOIN folds USING (doc_id)
 ),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
@@ -62,11 +71,7 @@ WITH docs AS (
                AS lines
     FROM documents
 ),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(w) - 1)) AS start,
-           unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, len(w) - 1)]) AS run
-    FROM docs
-),
+windows AS {_runs("docs", "doc_id", 3)},
 repeats AS (
     SELECT doc_id, len(list_distinct(flatten(list([start, start + 1, start + 2])))) AS n
     FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)

@@ -64,11 +64,9 @@ def _matching_segments(sizes: DataFrame, widths: list[int]) -> DataFrame:
     """``a, a_blocks, b, b_blocks``: each segment value with itself and with those one bit away."""
     number = F.shiftright("segment", _SEGMENT_SHIFT).cast("int")
     wildcards = F.explode(F.sequence(F.lit(0), F.lit(widths)[number] - 1)).alias("wildcard")
-    variants = sizes.select("*", wildcards).selectExpr(
-        "*",
-        "getbit(segment, wildcard) AS bit",
-        f"segment & ~shiftleft(1L, wildcard) | shiftleft(bigint(wildcard), {_WILDCARD_SHIFT}) AS key",
-    )
+    key = f"segment & ~shiftleft(1L, wildcard) | shiftleft(bigint(wildcard), {_WILDCARD_SHIFT})"
+    variants = sizes.select("*", wildcards)
+    variants = variants.selectExpr("*", "getbit(segment, wildcard) AS bit", f"{key} AS key")
     zeros = variants.where("bit = 0").selectExpr("key", "n_blocks AS a_blocks")
     ones = variants.where("bit = 1").selectExpr("key", "n_blocks AS b_blocks")
     cleared = f"key & {(1 << _WILDCARD_SHIFT) - 1}"

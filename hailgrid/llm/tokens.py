@@ -72,7 +72,8 @@ def prove_whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
 
 
 def _rows_as_lists(ids: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(ids) + 1) * ids.shape[1], ids.astype("u4").ravel())
+    bounds = np.arange(len(ids) + 1) * ids.shape[1]
+    return pa.ListArray.from_arrays(bounds, ids.astype(np.uint32).ravel())
 
 
 def _in_order(parts: list[tuple[np.ndarray, pa.Array]]) -> pa.Array:
@@ -100,7 +101,11 @@ class _Merges:
             self._final[ord(char)] = vocabulary[char + suffix]
 
     def apply(self, pre_tokens: pa.Array) -> pa.ListArray:
-        """The ids of each pre-token. Those of one length form a matrix; a merge moves a row down."""
+        """The ids of each pre-token.
+
+        Those with equally many symbols form a matrix. Each row merges its best pair, the leftmost
+        of equals, and so joins the next narrower matrix, until no rule applies to it.
+        """
         text = "".join(pre_tokens.to_numpy(zero_copy_only=False))
         chars = np.frombuffer(text.encode("utf-16-le"), "<u2")
         lengths = pc.utf8_length(pre_tokens).to_numpy()
@@ -151,7 +156,8 @@ class ShortcutEncoder:
         self._tokenizer, self._merges = Tokenizer.from_str(definition), _Merges(model)
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._added_patterns = list(map(re.escape, sorted(added, key=len, reverse=True)))
-        whole = prove_whole_tokens(self._tokenizer) | {_ADDED + text: i for text, i in added.items()}
+        whole = prove_whole_tokens(self._tokenizer)
+        whole |= {_ADDED + text: token_id for text, token_id in added.items()}
         self._whole, self._whole_ids = pa.array(list(whole)), np.array(list(whole.values()))
         normalizers = (spec["normalizer"] or {}).get("normalizers")
         self._by_word = normalizers == _WORD_NORMALIZERS and steps == _WORD_PRE_TOKENIZERS
@@ -192,15 +198,17 @@ class ShortcutEncoder:
         spaced = " ".join(_find_pre_tokens_and_breaks(text)).encode()
         spelled, _ = codecs.charmap_decode(spaced, "strict", _SPELLING_OF_LINES)
         pre_tokens, bounds = split_words(pc.split_pattern([spelled], "\n").values[: len(plain)])
+        in_one_go = pa.ListArray.from_arrays(bounds, pre_tokens)
         by_library = self._split_with_library(words.take(others))
-        return _in_order([(plain, pa.ListArray.from_arrays(bounds, pre_tokens)), (others, by_library)])
+        return _in_order([(plain, in_one_go), (others, by_library)])
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
         entry = pc.index_in(pre_tokens, self._whole).fill_null(-1).to_numpy()
         is_long = pc.utf8_length(pre_tokens).to_numpy() > _MAX_SIDE_BY_SIDE
         whole, rest = np.flatnonzero(entry >= 0), np.flatnonzero(entry < 0)
-        short, long, merge = rest[~is_long[rest]], rest[is_long[rest]], self._tokenizer.model.tokenize
-        one_by_one = [[token.id for token in merge(text)] for text in pre_tokens.take(long).tolist()]
+        short, long = rest[~is_long[rest]], rest[is_long[rest]]
+        merged = map(self._tokenizer.model.tokenize, pre_tokens.take(long).to_pylist())
+        one_by_one = [[token.id for token in tokens] for tokens in merged]
         return _in_order(
             [
                 (whole, _rows_as_lists(self._whole_ids[entry[whole], None])),

@@ -8,7 +8,8 @@ from hailgrid.llm.batches import expand_ranges, slices, split_words, sums_betwee
 
 def test_slices_hold_whole_texts_and_a_long_one_alone():
     texts = pa.array(["ab", "", "cd", "x" * 50, "e", "f"])
-    assert [part.to_pylist() for part in slices(texts, 7)] == [["ab", "", "cd"], ["x" * 50], ["e", "f"]]
+    parts = [part.to_pylist() for part in slices(texts, 7)]
+    assert parts == [["ab", "", "cd"], ["x" * 50], ["e", "f"]]
 
 
 def test_blank_texts_have_no_words_also_in_a_slice():
@@ -17,6 +18,7 @@ def test_blank_texts_have_no_words_also_in_a_slice():
 
 
 def test_empty_ranges_sum_to_zero_and_expand_to_nothing():
-    assert sums_between(np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 4, 0]
+    sums = sums_between(np.array([1, 2, 4]), np.array([0, 0, 2, 2, 3, 3]))
+    assert sums.tolist() == [0, 3, 0, 4, 0]
     owner, values = expand_ranges(np.array([5, 9, 2]), np.array([7, 9, 3]))
     assert (owner.tolist(), values.tolist()) == ([0, 0, 2], [5, 6, 2])

@@ -26,7 +26,8 @@ def plain_ngrams(text):
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
-    truth, found = column_by_id(sample_dir, "lang"), queries.language_id(spark, sample_dir).collect()
+    truth = column_by_id(sample_dir, "lang")
+    found = queries.language_id(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     assert all(0 < row.score <= 1 for row in found)
@@ -61,7 +62,8 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark):
 
 def test_texts_without_letters_are_undetermined_and_dropped(spark):
     model = trained(spark, [(prose(0), "north"), (prose(0, lang="east"), "east")])
-    docs = documents(spark, [None, "", "12 + 3 🙂", "\N{COMBINING ACUTE ACCENT}", prose(1, 50_000)])
+    letterless = [None, "", "12 + 3 🙂", "\N{COMBINING ACUTE ACCENT}"]
+    docs = documents(spark, [*letterless, prose(1, 50_000)])
     found = rows_of(language.identify_languages(docs, model))
     assert [row[1:] for row in found] == [("und", 0)] * 4 + [("north", 1)]
     assert rows_of(language.keep_identified(docs, model, min_score=0), "doc_id") == [(4,)]

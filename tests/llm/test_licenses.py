@@ -72,11 +72,13 @@ def test_a_prediction_needs_both_confidence_and_a_template(spark, model):
         findings_of(spark, text, model, min_similarity=0.9)[0],
     )
     assert (sure.family, sure.similarity) == ("Apache", pytest.approx(6 / 7))
-    assert {(each.predicted, each.family) for each in (doubted, unconfirmed)} == {("Apache", "unknown")}
+    for finding in (doubted, unconfirmed):
+        assert (finding.predicted, finding.family) == ("Apache", "unknown")
 
 
 def test_the_fit_does_not_depend_on_partitioning(spark, small_dir, model):
-    assert licenses.train_license_model(queries.read_corpus(spark, small_dir).repartition(3)) == model
+    shuffled = queries.read_corpus(spark, small_dir).repartition(3)
+    assert licenses.train_license_model(shuffled) == model
 
 
 def test_the_sample_corpus_is_scanned_in_the_jvm_without_a_shuffle(spark, sample_dir):

@@ -27,7 +27,7 @@ def plain_log_likelihood(network, tokens):
     for token in tokens:
         update, reset, new = np.split(network.from_input @ network.embedding[previous], 3)
         by_state = np.split(network.from_state @ state, 3)
-        update, reset = (1 / (1 + np.exp(-2 * x)) for x in (update + by_state[0], reset + by_state[1]))
+        update, reset = 1 / (1 + np.exp(-2 * np.add([update, reset], by_state[:2])))
         state = update * state + (1 - update) * np.tanh(new + reset * by_state[2])
         classes, words = (np.exp([*state, 1] @ w) for w in (network.to_class, network.to_word))
         odds = (classes / classes.sum())[:, None] * words / words.sum(axis=1, keepdims=True)
@@ -48,7 +48,8 @@ def test_the_gradient_is_that_of_finite_differences(network):
     chance = np.random.default_rng(2)
     inputs, targets = chance.integers(TINY.n_tokens, size=(2, 5, 4))
     targets[-1, -1] = -1
-    state, gradient = chance.normal(size=(TINY.hidden, 4)), Gru(TINY, np.zeros_like(network.weights))
+    state = chance.normal(size=(TINY.hidden, 4))
+    gradient = Gru(TINY, np.zeros_like(network.weights))
     network.run_window(inputs, targets, state, gradient)
 
     def loss(nudge):
@@ -88,9 +89,9 @@ def test_word_order_is_learnt_across_tasks_and_alike_each_time(spark):
     model, again = (lm_scoring.train_corpus_model(docs, settings) for _ in range(2))
     assert model.weights == pytest.approx(again.weights)
     scored = lm_scoring.score_documents(documents(spark, ["A b c d " * 9, "a c b d " * 9]), model)
-    (_, usual_base, usual), (_, jumbled_base, jumbled) = rows_of(scored, "doc_id", "base_score", "score")
-    assert usual_base == pytest.approx(jumbled_base)
-    assert jumbled < usual_base < usual
+    usual, jumbled = scored.orderBy("doc_id").collect()
+    assert usual.base_score == pytest.approx(jumbled.base_score)
+    assert jumbled.score < usual.base_score < usual.score
 
 
 def test_without_training_rows_every_token_is_unknown(spark):

@@ -19,7 +19,8 @@ def plain_removal(texts):
             for end in range(start + 1, len(sentences) + 1):
                 run = [sentence.lower().split() for sentence in sentences[start:end]]
                 words = tuple(word for sentence in run for word in sentence)
-                if len(words) >= (RULE.min_words if len(run) >= RULE.sentences else RULE.enough_words):
+                needed = RULE.min_words if len(run) >= RULE.sentences else RULE.enough_words
+                if len(words) >= needed:
                     removed |= set(range(start, end)) if words in seen else set()
                     seen.add(words)
                     break

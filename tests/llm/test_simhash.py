@@ -1,6 +1,7 @@
 """SimHash fingerprints, links and components against brute force."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -60,7 +61,7 @@ def test_links_at_the_limit_are_found_and_none_beyond_it(spark, max_distance):
     table = small_table(spark, zip(signed), "fingerprint long")
     found = component_roots(simhash.link_fingerprints(table, max_distance, block_size=8))
     expected = least_reachable({value: value % 2**64 for value in signed}, max_distance)
-    assert dict(rows_of(found.rows)) == {node: root for node, root in expected.items() if node != root}
+    assert {value: value for value in signed} | dict(rows_of(found.rows)) == expected
 
 
 def test_a_dense_group_yields_far_fewer_links_than_close_pairs(spark):
@@ -72,7 +73,7 @@ def test_a_dense_group_yields_far_fewer_links_than_close_pairs(spark):
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_shuffled_chain_and_a_star_around_its_greatest_node_are_components(spark):
     chain = random.Random(0).sample(range(40), 40)
-    pairs = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(100, 400)), (5, 5)]
+    pairs = [*pairwise(chain), *((999, leaf) for leaf in range(100, 400)), (5, 5)]
     found = component_roots(small_table(spark, pairs, "a long, b long"))
     star = dict.fromkeys([*range(101, 400), 999], 100)
     assert dict(rows_of(found.rows)) == dict.fromkeys(range(1, 40), 0) | star
