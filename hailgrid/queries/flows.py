@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.operators import districts, flows, sketches
+from hailgrid.operators import districts, flows, rebalancing, sketches
 from hailgrid.plans import exports
 from hailgrid.queries.inputs import read_valid_trips
 from hailgrid.runtime.session import scratch_folder
@@ -29,6 +29,11 @@ def flow_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.flow_districts(read_valid_trips(spark, data_dir))
 
 
+def taxi_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's moves of spare taxis into touching cells that are short of them."""
+    return rebalancing.taxi_rebalancing(read_valid_trips(spark, data_dir))
+
+
 def approx_active_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct routes and cell-hours of each month and of ``all``, from stored monthly sketches."""
     folder = scratch_folder(spark, "activity")
