@@ -145,6 +145,7 @@ def demand_per_file(spark: SparkSession, args: Namespace) -> None:
         "a monthly run and its demand CSV; may be repeated",
         nargs=3,
         action="append",
+        dest="runs",
         metavar=("YEAR", "MONTH", "PATH"),
     ),
     option("--input", "a data folder, whose demand archive is merged instead"),
@@ -152,12 +153,12 @@ def demand_per_file(spark: SparkSession, args: Namespace) -> None:
 )
 def merge_runs(spark: SparkSession, args: Namespace) -> None:
     """Merge monthly demand runs into one CSV folder per year, with one row per hour and cell."""
-    if bool(args.run) == bool(args.input):
+    if bool(args.runs) == bool(args.input):
         raise ValueError("give either --run or --input")
     if args.input:
         merged_demand.merge_runs(read_table(spark, args.input, "demand_archive"), args.output)
     else:
-        runs = [merged_demand.Run(int(year), int(month), path) for year, month, path in args.run]
+        runs = [merged_demand.Run(int(year), int(month), path) for year, month, path in args.runs]
         _show_reports(merged_demand.merge_csv_runs(spark, runs, args.output))
 
 
