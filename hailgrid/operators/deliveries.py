@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from hailgrid.functions import csv_text
 from hailgrid.operators.trips import SERVICE_AREA, ServiceArea, trip_status
 from hailgrid.runtime.pinning import with_pinned
-from hailgrid.runtime.skew import join_lookup
 from hailgrid.runtime.snapshots import snapshot
 from hailgrid.sources.tables import LAYOUTS, TIME_FIELDS, TRIP_FIELDS, Layout
 from hailgrid.sources.trip_csv import CsvFiles, fleet_of_file, month_of_file

@@ -120,7 +120,8 @@ def flow_rank(
     n_cells = max(cells.n_rows, 1)
     for _ in range(iterations):
         for_all = 1 - damping + damping * (cells.totals["stuck"] or 0) / n_cells
-        scored = _inflow(cells, links, hubs).withColumn("score", F.col("inflow") * damping + for_all)
+        score = F.col("inflow") * damping + for_all
+        scored = _inflow(cells, links, hubs).withColumn("score", score)
         cells = snapshot(scored.drop("inflow"), stuck=stuck)
     return name_cells(cells.rows.withColumn("score", F.col("score") / n_cells), precision)
 

@@ -1,11 +1,9 @@
 """A stored table of hourly cell counts that grows load by load."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.functions import clock
@@ -34,6 +32,15 @@ def _add_up(counts: DataFrame) -> DataFrame:
     )
 
 
+def _delivered_in(deliveries: Sequence[tuple[str, str]]) -> Column:
+    """Whether a trip came with one of some pairs of fleet and file month."""
+    found = F.lit(False)
+    for fleet in dict(deliveries):
+        months = [month for own, month in deliveries if own == fleet]
+        found |= (F.col("fleet") == fleet) & F.col("file_month").isin(months)
+    return found
+
+
 def _counts_of(trips: DataFrame, months: list[str]) -> DataFrame:
     """The rows to store for the valid trips of some ascending file months."""
     # To find the least of some strings Spark would sort the trips, so months go by their number.
@@ -71,11 +78,7 @@ class CellCountTable:
         new = sorted(set(map(tuple, offered)) - set(applied))
         new_months = sorted({month for _, month in new})
         if new:
-            of_fleets = (
-                (F.col("fleet") == fleet) & F.col("file_month").isin([m for f, m in new if f == fleet])
-                for fleet in dict(new)
-            )
-            counts = _counts_of(valid_trips(trips.where(reduce(or_, of_fleets))), new_months)
+            counts = _counts_of(valid_trips(trips.where(_delivered_in(new))), new_months)
             self._table.merge(counts, {_APPLIED: applied + new})
         return new_months
 

@@ -1,7 +1,7 @@
 """One demand table for each trip file, whatever the file is called.
 
 Each trip end is judged alone. The output folder gets ``file_path=<escaped name>/`` for each file,
-with headed CSV, ``tf`` descending. All files go through one job, and a large one through many tasks.
+with headed CSV, ``tf`` descending. All files go through one job, a large one in many tasks.
 """
 
 import os

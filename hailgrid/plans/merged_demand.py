@@ -37,8 +37,8 @@ def merge_runs(rows: DataFrame, folder: str) -> DemandOutput:
     Copies of a row count once, so a run may be delivered twice. The result also has ``n_runs``.
     Each year is written as headed CSV for the forecast, and incomplete rows to ``_rejected/rows``.
     """
-    counted = rows.groupBy("file_year", "run_month", *DEMAND_COLUMNS).agg(F.count("*").alias("copies"))
-    distinct = snapshot(counted, years=F.collect_set("file_year"))
+    copies = rows.groupBy("file_year", "run_month", *DEMAND_COLUMNS)
+    distinct = snapshot(copies.agg(F.count("*").alias("copies")), years=F.collect_set("file_year"))
     merged = checkpoint(
         distinct.rows.where(is_complete())
         .groupBy("file_year", "tf", "lat", "lon")
@@ -48,7 +48,8 @@ def merge_runs(rows: DataFrame, folder: str) -> DemandOutput:
             F.count_distinct("run_month").alias("n_runs"),
         )
     )
-    DemandFolders(rows.sparkSession, folder, "file_year", "int").write(merged, distinct.totals["years"])
+    years = DemandFolders(rows.sparkSession, folder, "file_year", "int")
+    years.write(merged, distinct.totals["years"])
     distinct.rows.where(~is_complete()).write.mode("append").parquet(f"{folder}/_rejected/rows")
     return DemandOutput(merged)
 

@@ -144,7 +144,7 @@ def run_demand(
     """Run a demand job from ``source``, a data folder or a root of CSV files, into ``folder``.
 
     CSV files are chosen by the fleet and month in their names and by the layout of their headers.
-    The report ``skipped_files`` lists those with another layout, or with a name that says too little.
+    The report ``skipped_files`` lists those of another layout, or whose name says too little.
     """
     if input_format == "csv":
         return _run_on_files(spark, job, source, folder, months)

@@ -31,8 +31,8 @@ def parse_demand(files: CsvFiles) -> DataFrame:
     for data, also not inside a file that was joined together from several. A value that can't be
     read is null.
     """
-    names = csv_text.header_names(F.col("header"))
-    places = F.transform(F.lit(list(DEMAND_COLUMNS)), lambda name: F.array_position(names, name) - 1)
+    wanted, names = F.lit(list(DEMAND_COLUMNS)), csv_text.header_names(F.col("header"))
+    places = F.transform(wanted, lambda name: F.array_position(names, name) - 1)
     per_file = files.headers.withColumn("places", places.cast("array<int>"))
     lines = files.data_lines(snapshot(per_file.where(F.array_min("places") >= 0)), "inner")
     values = {

@@ -78,7 +78,8 @@ def _headers(listed: DataFrame, text: DataFrame) -> DataFrame:
     def first_line(uri: str):
         try:
             file_system, path = FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
-            with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as file:
+            stream = file_system.open_input_stream(path)
+            with io.TextIOWrapper(stream, "utf-8-sig", "replace") as file:
                 return file.readline().removesuffix("\n")
         except (OSError, ArrowException):
             return None

@@ -115,9 +115,9 @@ def test_the_learner_receives_every_row_as_it_is(years, monkeypatch):
 
 
 def test_the_copies_of_one_row_are_spread_over_tasks(spark):
-    copies = rising_with_the_hour(spark, 1).withColumn("copy", F.expr("explode(sequence(1, 40001))"))
+    copies = rising_with_the_hour(spark, 1).selectExpr("*", "explode(sequence(1, 40001))")
     training = TrainingSet.of(copies, "count")
-    sizes = [size for (size,) in rows_of(training.rows.groupBy(F.spark_partition_id()).count(), "count")]
+    sizes = [size for _, size in rows_of(training.rows.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < sum(sizes) == training.n_rows == 40_001
 
 

@@ -74,7 +74,7 @@ def test_small_searches_push_key_ranges_to_the_store(spark, odd_dir):
 
 
 def test_thousands_of_probes_in_one_region_read_only_that_region(spark, odd_dir):
-    probes = spark.range(5000).selectExpr("id AS probe_id", "42 + id / 9e3 AS lat", "-73.1e0 AS lon")
+    probes = spark.range(5000).selectExpr("id AS probe_id", "42 + id / 9e3 AS lat", "-73.1D AS lon")
     plan = plan_of(zorder.block_search(probes, read_table(spark, odd_dir, "zkey_points")))
     bounds = [int(bound) for bound in re.findall(r"ThanOrEqual\(zkey,(-?\d+)\)", plan)]
     assert 0 < max(bounds) - min(bounds) < 2**64 / 500

@@ -51,7 +51,9 @@ def test_every_odd_row_is_trained_on_scored_or_set_aside(spark, odd_dir, tmp_pat
             forecasting.run_forecast(*changed, str(tmp_path), SMALL_FOREST)
 
 
-def test_a_stopped_chain_goes_on_with_the_same_input(spark, odd_dir, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_chain_goes_on_with_the_same_input(
+    spark, odd_dir, small_dir, tmp_path, monkeypatch
+):
     def run(source=odd_dir, **settings):
         demand_settings = DemandSettings(**settings)
         return forecasting.run_chain(spark, source, str(tmp_path), demand_settings, SMALL_FOREST)

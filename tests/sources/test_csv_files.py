@@ -60,7 +60,8 @@ def test_demand_files_that_were_joined_together_lose_only_their_headers(spark, t
 def test_demand_columns_are_bound_by_each_files_own_header(spark, tmp_path):
     write_file(tmp_path / "a.csv", ["tf,lon,lat,d_cnt,p_cnt", "1,0.5,2.5,3,4"])
     write_file(tmp_path / "b.csv", ['note,P_CNT, d_cnt,"lat",lon,tf', '"x,y",8,7,2.5,0.5,6'])
-    assert rows_of(read_demand_csv(spark, str(tmp_path))) == [(1, 2.5, 0.5, 3, 4), (6, 2.5, 0.5, 7, 8)]
+    rows = read_demand_csv(spark, str(tmp_path))
+    assert rows_of(rows) == [(1, 2.5, 0.5, 3, 4), (6, 2.5, 0.5, 7, 8)]
     write_file(tmp_path / "c.csv", ["tf,lat,lon,d_cnt"])
     with pytest.raises(ValueError, match="c.csv has no column p_cnt"):
         read_demand_csv(spark, str(tmp_path))
@@ -82,7 +83,7 @@ def test_the_headers_of_a_table_of_lines_are_found_once(spark, odd_dir):
     assert "parquet" not in plan_of(read_deliveries(spark, odd_dir).headers)
 
 
-def test_headers_are_found_in_compressed_files_and_in_a_store_that_only_spark_reads(spark, tmp_path):
+def test_compressed_files_are_read_also_from_a_store_that_only_spark_reaches(spark, tmp_path):
     content = gzip.compress("\N{ZERO WIDTH NO-BREAK SPACE}é,b\r\n1,2\r\n".encode())
     (tmp_path / "green_tripdata_2014-01.csv.gz").write_bytes(content)
     (tmp_path / "green_tripdata_2014-02.csv").touch()

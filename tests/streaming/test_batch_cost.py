@@ -35,7 +35,7 @@ def rows_by_file(folder):
         pytest.param(SuppliedPickups, streams_sql.STREAM_SUPPLIED_PICKUPS, id="supplied pickups"),
     ],
 )
-def test_many_batches_write_a_small_multiple_of_what_one_would(spark, tmp_path, job_type, statement):
+def test_many_batches_write_a_small_multiple_of_one(spark, tmp_path, job_type, statement):
     everything = [each for day in range(N_BATCHES) for each in trips_of_day(day)]
     job_type(spark, f"{tmp_path}/at-once").apply(trip_frame(spark, everything), 0)
     final_size = sum(rows_by_file(tmp_path / "at-once").values())
@@ -57,7 +57,7 @@ def test_many_batches_write_a_small_multiple_of_what_one_would(spark, tmp_path,
         pytest.param(SurgeAlerts, streams_sql.STREAM_SURGE_ALERTS, id="surge alerts"),
     ],
 )
-def test_a_stop_between_the_two_tables_of_a_batch(spark, tmp_path, monkeypatch, job_type, statement):
+def test_a_stop_between_a_batchs_two_tables(spark, tmp_path, monkeypatch, job_type, statement):
     job, batch = job_type(spark, f"{tmp_path}/job"), trip_frame(spark, trips_of_day(0))
     job.apply(batch, 0)
     merge_batch = MonthlyTable.merge_batch

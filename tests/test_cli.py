@@ -66,7 +66,8 @@ def test_runs_in_any_column_order_are_merged_once_each(spark, tmp_path, capsys):
     options = (part for month, name in runs for part in ("--run", 2014, month, tmp_path / name))
     assert hailgrid("merge-runs", *options, "--output", tmp_path / "out") == 0
     assert "b.csv" in capsys.readouterr().out
-    assert rows_of(read_demand_csv(spark, f"{tmp_path}/out/file_year=2014")) == [(9, 1.5, 2.5, 7, 5)]
+    year = read_demand_csv(spark, f"{tmp_path}/out/file_year=2014")
+    assert rows_of(year) == [(9, 1.5, 2.5, 7, 5)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/_rejected/rows"), "copies") == [(2,)]
 
 

@@ -71,14 +71,16 @@ def test_the_backtest_beats_the_mean_in_every_quarter(spark, sample_dir):
     found = rows_of(forecast.forecast_backtest(spark, sample_dir))
     assert [row[0] for row in found] == [1, 2, 3, 4]
     for quarter, n_train, n_test, baseline_rmse, rmse in found:
-        assert n_train == archive_rows(sample_dir, f"file_year = 2014 OR run_month < {3 * quarter - 2}")
-        assert n_test == archive_rows(sample_dir, f"file_year = 2015 AND ceil(run_month / 3) = {quarter}")
+        earlier = f"file_year = 2014 OR run_month < {3 * quarter - 2}"
+        within = f"file_year = 2015 AND ceil(run_month / 3) = {quarter}"
+        assert [n_train, n_test] == [archive_rows(sample_dir, rows) for rows in (earlier, within)]
         assert rmse < baseline_rmse
 
 
 def test_tuning_marks_the_one_best_of_six_sizes(spark, small_dir):
     trials = forecast.forest_tuning(spark, small_dir).collect()
-    sizes = [archive_rows(small_dir, f"file_year = 2014 AND run_month {side} 9") for side in ("<=", ">")]
+    splits = (f"file_year = 2014 AND run_month {side} 9" for side in ("<=", ">"))
+    sizes = [archive_rows(small_dir, rows) for rows in splits]
     assert [[row.n_train, row.n_valid] for row in trials] == [sizes] * 6
     (best,) = (row for row in trials if row.is_best)
     assert best.rmse == min(row.rmse for row in trials) < best.baseline_rmse
