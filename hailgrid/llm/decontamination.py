@@ -142,7 +142,9 @@ def find_contamination(
     ``window`` consecutive words of an item, or all words of a shorter one. ``hit_words`` lists the
     places, from 0, of the words inside any occurrence of a window, and ``item_ids`` the distinct
     ids of the items that own those windows, sorted as strings. Null and empty texts have no words,
-    on either side. An item without an id hits words but is not listed.
+    on either side. An item without an id hits words but is not listed, and repeated items count
+    once. Repeated documents and null ids are kept, and other columns are ignored. An empty
+    benchmark hits nothing, and no documents give no rows.
     """
     searched = _searched(docs.select("doc_id", "text"), benchmark, window, block_bytes)
     return searched.select(

@@ -155,7 +155,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` of every row, from its text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    saw no labels. Of equally likely languages, the first in sort order wins.
+    saw no labels. Of equally likely languages, the first in sort order wins. A long text is scored
+    whole. Repeated rows and null ids are kept, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", fields_of(_prediction(docs.sparkSession, model)))
 
@@ -166,6 +167,7 @@ def keep_identified(
     """The rows that have a letter and whose likeliest language reaches ``min_score``.
 
     A model that saw no labels can't doubt a language, so it rejects only texts without letters.
+    Repeated rows stay or go together, and all columns are passed on as they are.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))

@@ -218,7 +218,8 @@ def scan_licenses(
     There is a finding for each paragraph that states terms: its number ``paragraph`` from 0, the
     ``predicted`` label, its ``confidence``, its template ``similarity``, and the ``family``, which
     is ``unknown`` unless both suffice. Of labels that tie, the first wins. A null or blank text has
-    no paragraphs.
+    no paragraphs, and a long one is scanned to its end. Repeated rows and null ids are kept, other
+    columns are ignored, and no rows give no rows.
     """
 
     def classify(text: Column, number: Column) -> Column:

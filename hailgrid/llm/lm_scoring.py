@@ -246,7 +246,8 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the whole text with its end, and ``base_score``
     that under the smoothed counts alone. ``n_known`` tokens occur in the training texts. A null or
-    empty text is just an end.
+    empty text is just an end, and a long one is scored with one unbroken state. Repeated rows and
+    null ids are kept, other columns are ignored, and no rows give no rows.
     """
     settings = model.settings
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.shortlist))

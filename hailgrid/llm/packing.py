@@ -40,7 +40,7 @@ def cut_pieces(
 
     All pieces but a document's last have ``capacity`` tokens. ``ids`` holds little-endian unsigned
     32-bit integers. A null or empty text is one piece of just the end id, and each of some repeated
-    rows has pieces of its own.
+    rows has pieces of its own. A null id stays null, and other columns are ignored.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(ShortcutEncoder(tokenizer_file))
 
@@ -104,7 +104,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length, repeated rows
     included, are interchangeable and get distinct places. Other columns are passed on, except that
-    earlier ones of those two names are replaced.
+    earlier ones of those two names are replaced. No pieces give no sequences, and a length that is
+    null or does not fit is an error.
     """
     if not 1 <= capacity <= MAX_CAPACITY:
         raise ValueError(f"capacity must be from 1 to {MAX_CAPACITY}")

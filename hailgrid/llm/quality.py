@@ -142,7 +142,8 @@ def judge_quality(
     ``n_symbols`` out of ``#*$%&|<>``, ``n_dup_lines`` that have a word and equal an earlier line,
     and ``n_repeat_words`` under 3-word windows that occur twice or more. ``base_failed`` means too
     few or too many repeated words; ``kept`` means neither that nor too low a ratio. A null or empty
-    text has zero for all numbers, so it fails for lack of words.
+    text has zero for all numbers, so it fails for lack of words. A long text is judged whole.
+    Repeated rows and null ids are kept, other columns are ignored, and no rows give no rows.
     """
     words = F.regexp_extract_all("text", F.lit(_WORD_PATTERN), 0)
     rows = with_pinned(docs.select("doc_id", whole_text().alias("text")), {"words": words})

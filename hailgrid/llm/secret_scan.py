@@ -113,6 +113,7 @@ def scan_secrets(docs: DataFrame, decoded_chars: int = DECODED_CHARS) -> DataFra
     ``findings`` lists ``kind, start, end, encodings``, and is empty for a null or empty text. Spans
     of different kinds may overlap. Where a text's layers outgrow ``decoded_chars``, as a
     decompression bomb's do, the part that could not be read is a finding of kind ``opaque``.
+    Repeated rows and null ids are kept, other columns are ignored, and no rows give no rows.
     """
     scan = partial(find_secrets, decoded_chars=decoded_chars)
     return docs.select("doc_id", map_texts(scan, _FINDINGS).alias("findings"))

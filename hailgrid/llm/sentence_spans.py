@@ -101,7 +101,8 @@ def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     Gives ``doc_id``, the remaining ``text``, ``n_sentences`` before the cut, ``n_removed`` of them
     and their ``removed_chars``. Documents count in order of ``doc_id``, null last, and a hash of
     the text orders those that share an id. Rows equal in id and text are one document and all get
-    its result. A text too short for a span stays as it is, and a null text becomes empty.
+    its result. A text too short for a span stays as it is, and a null text becomes empty. Other
+    columns are ignored, and no rows give no rows.
     """
     cuts = later_occurrences(docs, rule).groupBy("place", "version")
     cuts = cuts.agg(F.collect_set(F.array("start", "end")).alias("spans"))

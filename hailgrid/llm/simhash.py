@@ -43,7 +43,7 @@ def fingerprint_of(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits set in over half of a text's shingle hashes, as a signed 64-bit integer.
 
     Words lie between ASCII white space, with A to Z lower-cased. A text of too few words is one
-    shingle, and a text without words has fingerprint 0.
+    shingle, and a text without words has fingerprint 0. A bit on which the hashes tie is 0.
     """
     words = text.encode().lower().split()
     lagged = (words[lag:] for lag in range(min(shingle_words, len(words))))
@@ -154,7 +154,8 @@ def near_duplicate_components(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and a component is named by
     the least ``doc_id`` that links reach. Null and blank texts have fingerprint 0, which links like
-    any other. A row without an id links too, but never names a component.
+    any other. A row without an id links too, but never names a component. Repeated rows are kept
+    and share a component, other columns are ignored, and no rows give no rows.
     """
     prints = checkpoint(docs.select("doc_id", _fingerprint(shingle_words)))
     return join_lookup(prints, _groups(prints, max_distance), ["fingerprint"], "left").select(
@@ -167,7 +168,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component: the one with the least ``doc_id``.
 
-    Among rows that tie on that id, or all lack one, a hash of their content decides.
+    Among rows that tie on that id, or all lack one, a hash of their content decides, so repeated
+    rows stay once. Null and blank texts form one component. All columns are passed on as they are.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _fingerprint(shingle_words))
     rows = stored_table(rows, "fingerprinted")

@@ -221,7 +221,9 @@ class ShortcutEncoder:
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` of every row, in one pass without a shuffle.
 
-    A null or empty text has no bytes and no tokens. Only the submitting process reads the file.
+    A null or empty text has no bytes and no tokens, and a long one is never cut. Repeated rows and
+    null ids are kept, other columns are ignored, and no rows give no rows. Only the submitting
+    process reads the file.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(ShortcutEncoder(tokenizer_file))
 
