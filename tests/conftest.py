@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("hailgrid-tests")
         .master("local[4, 2]")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
