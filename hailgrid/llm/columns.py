@@ -19,7 +19,11 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def constant(value: Any, kind: str) -> Column:
-    """A nested Python value as a single literal, which the optimizer parses once."""
+    """A nested Python value as a single literal, which the optimizer parses once.
+
+    A projection straight over local rows is evaluated before that, and would parse the value at
+    every use. So use a large one only above a generator, such as that of ``with_pinned``.
+    """
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 

@@ -226,7 +226,8 @@ def scan_licenses(
         logits = model.logits(_ngrams(_words(text)))
         return F.struct(number.alias("paragraph"), text.alias("text"), logits.alias("logits"))
 
-    rows = with_pinned(docs.select("doc_id", "text"), {"all": F.transform(_paragraphs(), classify)})
+    rows = with_pinned(docs.select("doc_id", "text"), {"all": _paragraphs()})
+    rows = with_pinned(rows, {"all": F.transform("all", classify)})
     legal = F.filter("all", lambda scored: _top_label(scored["logits"]) > 0)
     findings = F.transform(legal, lambda scored: _finding(scored, model, min_similarity))
     n_paragraphs = F.size("all").cast("long")
