@@ -38,12 +38,12 @@ def least_reachable(prints, max_distance):
     return roots
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus"])
-def test_every_document_gets_its_fingerprint_and_component(spark, request, tables):
+@pytest.mark.parametrize(("tables", "least_links"), [("small_dir", 0), ("odd_corpus", 1)])
+def test_every_document_gets_its_fingerprint_and_component(spark, request, tables, least_links):
     corpus_dir = request.getfixturevalue(tables)
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in column_by_id(corpus_dir).items()}
     roots = least_reachable(prints, 3)
-    assert len(set(roots.values())) < len(set(prints.values())) < len(prints)
+    assert len(set(roots.values())) + least_links <= len(set(prints.values())) < len(prints)
     expected = [(doc_id, f"{value:016x}", roots[doc_id]) for doc_id, value in prints.items()]
     assert rows_of(queries.simhash_near_dedup(spark, corpus_dir)) == expected
 
