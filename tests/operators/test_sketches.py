@@ -33,8 +33,8 @@ def test_distinct_counts_are_within_five_percent(spark, request, tables):
 
 def test_any_set_of_months_is_estimated_from_the_stored_sketches(spark, tmp_path):
     loads = [trip(month="2014-01"), trip(month="2014-02")], [trip(pickup=AIRPORT, month="2014-03")]
-    for load in loads:
-        stored = exports.store_monthly_activity(trip_frame(spark, load), str(tmp_path))
+    for load_no, load in enumerate(loads):
+        stored = exports.store_monthly_activity(trip_frame(spark, load), str(tmp_path), load_no)
     assert sketches.estimate_activity(stored).first() == (3, 2, 2)
     assert sketches.estimate_activity(stored.where("file_month < '2014-03'")).first() == (2, 1, 1)
 
