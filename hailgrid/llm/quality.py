@@ -63,9 +63,9 @@ def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
     texts = docs.select(_tokens().alias("token"))
     following = F.slice("token", 2, F.size("token")).alias("next")
     pairs = texts.select(F.inline(F.arrays_zip("token", following)).alias("token", "next"))
-    first, second = F.crc32("token"), F.crc32("next")
+    pairs = pairs.select(*(F.crc32(name).alias(name) for name in pairs.columns))
     # A text's last token has no next one. The null bucket that this gives is never looked up.
-    both = F.array(_bucket(n_buckets, first), _bucket(n_buckets, first, second))
+    both = F.array(_bucket(n_buckets, pairs.token), _bucket(n_buckets, pairs.token, pairs.next))
     buckets = pairs.select(F.explode(both).alias("bucket"))
     counts = dict(buckets.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(n_buckets)]
@@ -102,21 +102,24 @@ def _mean_log_ratio(log_ratios: list[float]) -> Column:
     return let(F.transform(_tokens(), F.crc32), mean)
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The 64-bit ``hash`` and the ``start`` of each 3-word window, with equal ones side by side."""
-    windows = F.transform(
-        sliding(F.transform(words, lambda word: F.xxhash64(word)), 3, F.xxhash64),
-        lambda value, start: F.struct(value.alias("hash"), start.alias("start")),
-    )
-    return F.sort_array(windows)
+def _window_hashes(words: Column) -> Column:
+    """The 64-bit hash of each run of three words."""
+    return sliding(F.transform(words, lambda word: F.xxhash64(word)), 3, F.xxhash64)
+
+
+def _sorted_windows(hashes: Column) -> Column:
+    """Each window's ``hash`` and ``start`` with equal ones side by side, or none if all differ."""
+    windows = F.arrays_zip(hashes, F.sequence(F.lit(1), F.size(hashes)))
+    windows = F.sort_array(windows.cast("array<struct<hash: long, start: int>>"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), windows).otherwise(F.array())
 
 
 def _n_repeat_words(windows: Column) -> Column:
-    def is_repeated(window: Column, place: Column) -> Column:
-        before, after = (F.get(windows, place + step)["hash"] for step in (-1, 1))
-        return (window["hash"] == before) | (window["hash"] == after)
+    def starts_if_equal(window: Column, following: Column) -> Column:
+        return F.when(window["hash"] == following["hash"], F.array(window.start, following.start))
 
-    starts = F.filter(windows, is_repeated)["start"]
+    equal = F.zip_with(windows, F.slice(windows, 2, F.size(windows)), starts_if_equal)
+    starts = F.array_distinct(F.flatten(F.array_compact(equal)))
     places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.size(F.array_distinct(places))
 
@@ -147,7 +150,8 @@ def judge_quality(
     """
     words = F.regexp_extract_all("text", F.lit(_WORD_PATTERN), 0)
     rows = with_pinned(docs.select("doc_id", whole_text().alias("text")), {"words": words})
-    rows = with_pinned(rows, {"windows": _sorted_windows(rows.words)})
+    rows = with_pinned(rows, {"windows": _window_hashes(rows.words)})
+    rows = with_pinned(rows, {"windows": _sorted_windows(rows.windows)})
     measures = _counts(rows.text, rows.words, rows.windows)
     rows = with_pinned(rows, measures | {"log_ratio": _mean_log_ratio(log_ratios)})
     rows = rows.drop("text", "words", "windows")
