@@ -22,6 +22,9 @@ _PADDING = -1
 # Logits are held within this bound, so that their exponentials can neither overflow nor vanish.
 _MAX_LOGIT = 30.0
 
+# The logits of this many targets stay in a core's cache from their product to their gradient.
+_TARGETS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class GruSettings:
@@ -60,15 +63,37 @@ class _Trace(NamedTuple):
 
 def _log_softmax_at(logits: np.ndarray, picks: np.ndarray, leave_gradient: bool) -> np.ndarray:
     """Each row's log probability of its pick. ``logits`` is overwritten."""
-    rows = np.arange(len(picks))
-    picked = np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)[rows, picks]
+    cells = logits.reshape(-1)
+    at = np.arange(0, len(cells), logits.shape[1]) + picks
+    picked = cells.clip(-_MAX_LOGIT, _MAX_LOGIT, out=cells).take(at)
     totals = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
     if leave_gradient:
         logits *= (1 / totals)[:, None]
-        logits[rows, picks] -= 1
+        cells[at] -= 1
     return picked - np.log(totals)
 
 
+class _Adam:
+    """Adam's steps on a vector of weights, made in place. The moments are kept as decayed sums."""
+
+    def __init__(self, weights: np.ndarray, rate: float):
+        self.weights, self.rate, self.n_steps = weights, rate, 0
+        self.sums, self.squares = np.zeros((2, len(weights)), weights.dtype)
+
+    def step(self, gradient: np.ndarray) -> None:
+        """Move against a gradient, which is overwritten."""
+        self.n_steps += 1
+        self.sums *= 0.9
+        self.sums += gradient
+        self.squares *= 0.99
+        self.squares += np.square(gradient, out=gradient)
+        change = np.sqrt(self.squares, out=gradient)
+        change += 0.01
+        np.divide(self.sums, change, out=change)
+        change *= self.rate * math.sqrt(1 - 0.99**self.n_steps) / (1 - 0.9**self.n_steps)
+        self.weights -= change
+
+
 class Gru:
     """The layers of a network, as views of one flat vector of ``weights``."""
 
@@ -129,9 +154,30 @@ class Gru:
             d_candidate[:] = d_mixed
             into.from_state += d_gates @ trace.before[step].T
             d_state = (d_state * update + self.from_state.T @ d_gates) * goes_on[step]
-        for unit in range(size):
-            shares = d_embedded[:, unit].ravel()
-            into.embedding[:, unit] += np.bincount(inputs.ravel(), shares, len(self.embedding))
+        cells = inputs[:, None, :] * size + np.arange(size)[:, None]
+        np.add.at(into.embedding.reshape(-1), cells.reshape(-1), d_embedded.reshape(-1))
+
+    def _predict(self, features: np.ndarray, targets: np.ndarray, into: Gru | None) -> np.ndarray:
+        """The log probabilities of targets in order of class, each after a state and a 1.
+
+        Given ``into``, the output layers' gradient is added to it and the states' replaces them.
+        """
+        classes, words = np.divmod(targets, self.settings.class_size)
+        cuts = [0, *(np.flatnonzero(classes[1:] != classes[:-1]) + 1).tolist(), len(targets)]
+        groups = [(int(classes[start]), slice(start, end)) for start, end in pairwise(cuts)]
+        of_class = features @ self.to_class
+        log_p = _log_softmax_at(of_class, classes, into is not None)
+        of_word = np.empty((len(targets), self.settings.class_size), features.dtype)
+        for number, rows in groups:
+            np.dot(features[rows], self.to_word[number], out=of_word[rows])
+        log_p += _log_softmax_at(of_word, words, into is not None)
+        if into is not None:
+            into.to_class += features.T @ of_class
+            for number, rows in groups:
+                into.to_word[number] += np.dot(features[rows].T, of_word[rows])
+                np.dot(of_word[rows], self.to_word[number].T, out=features[rows])
+            features += of_class @ self.to_class.T
+        return log_p
 
     def run_window(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, into: Gru | None = None
@@ -140,34 +186,24 @@ class Gru:
 
         The gradient of the summed negative log probabilities is added to ``into``, if given.
         """
-        size, learning = self.settings.hidden, into is not None
-        trace = self._forward(inputs, state)
-        real = np.flatnonzero(targets != _PADDING)
-        classes = (targets.take(real) // self.settings.class_size).astype(np.int16)
-        order = real[np.argsort(classes, kind="stable")]
-        classes, words = np.divmod(targets.take(order), self.settings.class_size)
-        cuts = pairwise(np.searchsorted(classes, np.arange(self.settings.n_classes + 1)).tolist())
-        groups = [(number, slice(a, b)) for number, (a, b) in enumerate(cuts) if a < b]
-
+        size, trace = self.settings.hidden, self._forward(inputs, state)
+        # Padding falls in class -1, and so comes first.
+        classes = (targets.reshape(-1) // self.settings.class_size).astype(np.int16)
+        order, n_padding = np.argsort(classes, kind="stable"), np.count_nonzero(classes < 0)
         features = np.ones((*targets.shape, size + 1), self.weights.dtype)
         features[:, :, :size] = trace.states.transpose(0, 2, 1)
         features = features.reshape(-1, size + 1).take(order, axis=0)
-        of_class = features @ self.to_class
-        of_word = np.empty((len(order), self.settings.class_size), features.dtype)
-        for number, rows in groups:
-            np.matmul(features[rows], self.to_word[number], out=of_word[rows])
-        log_p = np.zeros(targets.size)
-        log_p[order] = _log_softmax_at(of_class, classes, learning)
-        log_p[order] += _log_softmax_at(of_word, words, learning)
 
-        if learning:
-            into.to_class += features.T @ of_class
-            d_features = of_class @ self.to_class[:size].T
-            for number, rows in groups:
-                into.to_word[number] += features[rows].T @ of_word[rows]
-                d_features[rows] += of_word[rows] @ self.to_word[number, :size].T
-            d_states = np.zeros((*targets.shape, size), features.dtype)
-            d_states.reshape(-1, size)[order] = d_features
+        log_p = np.zeros(targets.size)
+        for start in range(n_padding, targets.size, _TARGETS_AT_ONCE):
+            rows = slice(start, start + _TARGETS_AT_ONCE)
+            log_p[order[rows]] = self._predict(features[rows], targets.take(order[rows]), into)
+
+        if into is not None:
+            features[:n_padding] = 0
+            places = np.empty_like(order)
+            places[order] = np.arange(len(order))
+            d_states = features.take(places.reshape(targets.shape), axis=0)[:, :, :size]
             self._backward(inputs, trace, d_states.transpose(0, 2, 1).copy(), into)
         return log_p.reshape(targets.shape), trace.states[-1]
 
@@ -196,9 +232,9 @@ class Gru:
 
         A run is cut into equal lanes, and each window makes one step of Adam.
         """
-        settings, n_tokens, n_steps = self.settings, 0, 0
+        settings, n_tokens = self.settings, 0
         gradient = Gru(settings, np.zeros_like(self.weights))
-        mean, square = np.zeros((2, len(self.weights)), self.weights.dtype)
+        optimizer = _Adam(self.weights, settings.learning_rate)
         for tokens in streams:
             n_tokens += len(tokens)
             lanes = min(settings.lanes, math.ceil(len(tokens) / settings.window**2))
@@ -207,12 +243,9 @@ class Gru:
             targets = np.pad(tokens, padding, constant_values=_PADDING).reshape(lanes, -1).T.copy()
             state = np.zeros((settings.hidden, lanes), self.weights.dtype)
             for start in range(0, len(inputs), settings.window):
-                window, n_steps = slice(start, start + settings.window), n_steps + 1
+                window = slice(start, start + settings.window)
                 # Starting just off zero keeps the moments of idle weights from going subnormal.
                 gradient.weights.fill(1e-12)
                 _, state = self.run_window(inputs[window], targets[window], state, gradient)
-                mean += 0.1 * (gradient.weights - mean)
-                square += 0.01 * (gradient.weights**2 - square)
-                rate = settings.learning_rate * math.sqrt(1 - 0.99**n_steps) / (1 - 0.9**n_steps)
-                self.weights -= rate * mean / (np.sqrt(square) + 1e-3)
+                optimizer.step(gradient.weights)
         return n_tokens
