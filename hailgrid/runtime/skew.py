@@ -18,8 +18,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 HOT_KEY_SETTING = "spark.hailgrid.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 
-# Any key beyond the hottest thousand holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+# At least this many of the hottest keys are looked at, and as many as a shuffle has tasks.
+_MIN_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 # Slices are hashed to tasks, and it takes several per task for those to come out even.
@@ -41,13 +41,14 @@ def fits_broadcast(lookup: Snapshot) -> bool:
 def hot_keys(rows: DataFrame, key: Column) -> list[int]:
     """The values of a bigint key that have too many rows for one task.
 
-    A sample finds them. It decides only where rows are processed, never what the result is.
+    A sample finds them. It decides only where rows are processed, never what the result is. The
+    list is bounded, but long enough that a key beyond it has fewer rows than the average task.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     hottest = counts.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count"))
-    return [row.key for row in hottest.take(_MAX_HOT_KEYS)]
+    return [row.key for row in hottest.take(max(_MIN_HOT_KEYS, shuffle_width(rows.sparkSession)))]
 
 
 def join_key(facts: DataFrame, on: Sequence[str]) -> Column:
@@ -55,15 +56,26 @@ def join_key(facts: DataFrame, on: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).try_cast(dict(facts.dtypes)[name]) for name in on))
 
 
-def _with_salt(rows: DataFrame, scattered: Column, copied: Column) -> DataFrame:
-    """Give ``scattered`` rows one of many salts, ``copied`` rows every salt, and other rows 0."""
+def _with_salt(rows: DataFrame, hot_here: Column, hot_there: Column, across: bool) -> DataFrame:
+    """Give a row one of many salts if its key is hot here, all if it is hot there, else salt 0.
+
+    For a key that is hot on both sides the salts form a square. A row goes to one line of it,
+    ``across`` on one side and down on the other, so that every pair of rows meets exactly once.
+    """
     n_salts = shuffle_width(rows.sparkSession)
+    side = math.isqrt(n_salts - 1) + 1
     # The partition number tells exact copies apart and is the same when a task is run again.
     hashable = (name for name, kind in rows.dtypes if not re.search(r"map<|\bvariant\b", kind))
-    one = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(n_salts))
-    first = F.when(scattered, one).otherwise(0)
-    last = F.when(copied, n_salts - 1).otherwise(F.col("_salt"))
-    return rows.withColumn("_salt", first).withColumn("_salt", F.explode(F.sequence("_salt", last)))
+    lot = F.hash(F.spark_partition_id(), *hashable)
+    spacing, step = (side, 1) if across else (1, side)
+    first = F.pmod(lot, F.lit(side)) * spacing
+    salts = (
+        F.when(hot_here & hot_there, F.sequence(first, first + (side - 1) * step, F.lit(step)))
+        .when(hot_here, F.array(F.pmod(lot, F.lit(n_salts))))
+        .when(hot_there, F.sequence(F.lit(0), F.lit(n_salts - 1)))
+        .otherwise(F.array(F.lit(0)))
+    )
+    return rows.withColumn("_salt", salts).withColumn("_salt", F.explode("_salt"))
 
 
 def salted_join(
@@ -76,12 +88,10 @@ def salted_join(
     """
     key = join_key(facts, on)
     hot_facts = key.isin(hot_keys(facts, key) if hot is None else hot)
-    hot_lookup = key.isin(hot_keys(lookup, key)) & ~hot_facts if how == "inner" else F.lit(False)
-    return (
-        _with_salt(facts, hot_facts, hot_lookup)
-        .join(_with_salt(lookup, hot_lookup, hot_facts).hint("merge"), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+    hot_lookup = key.isin(hot_keys(lookup, key)) if how == "inner" else F.lit(False)
+    facts = _with_salt(facts, hot_facts, hot_lookup, across=True)
+    lookup = _with_salt(lookup, hot_lookup, hot_facts, across=False)
+    return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def join_lookup(

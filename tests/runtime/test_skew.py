@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailgrid.runtime.session import small_table
-from hailgrid.runtime.skew import BROADCAST_SETTING, join_lookup, with_running_totals
+from hailgrid.runtime.skew import BROADCAST_SETTING, hot_keys, join_lookup, with_running_totals
 from hailgrid.runtime.snapshots import snapshot
 from tests.builders import session_settings
 from tests.compare import assert_same_table, plan_of, rows_of
@@ -47,6 +47,24 @@ def test_a_hot_key_is_spread_over_tasks(spark, facts, lookup, hot_side):
     assert_same_table(joined, facts.join(lookup.rows, "key"))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_no_task_gets_a_whole_side_of_a_key_that_is_hot_on_both(spark, facts):
+    partners = spark.range(60).selectExpr("0L AS key", "id AS other")
+    unmerged = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 64}
+    with session_settings(spark, unmerged):
+        joined = join_lookup(facts, snapshot(partners), ["key"])
+        pairs = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["id", "other"])) == 2000 * 60
+    most = pairs.groupby("task").nunique().max()
+    assert most["id"] < 2000 * 0.7 and most["other"] < 60 * 0.7
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_wide_shuffle_may_have_as_many_hot_keys_as_tasks(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1200}):
+        assert sorted(hot_keys(spark.range(6000), F.col("id") % 1200)) == list(range(1200))
+
+
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, facts, lookup):
     for limit, is_broadcast in ((lookup.n_bytes, True), (lookup.n_bytes - 1, False)):
         with session_settings(spark, {BROADCAST_SETTING: limit}):
