@@ -20,7 +20,6 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +56,7 @@ _COUNTS_AT_ONCE = 1 << 19
 _TOKENS_AT_ONCE = 1 << 22
 
 _PARTIAL_SCORES = (
-    "doc_id long, n_tokens long, n_other long, log_counts double, other_log_counts double,"
+    "doc_id long, n_tokens long, own_log_counts double, n_other long, other_log_counts double,"
     " rare_words array<string>, network_score double"
 )
 
@@ -70,10 +69,9 @@ class Shortlist:
     counts: np.ndarray
     n_ends: int
 
-    def rank(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The words of some texts, their ranks here or -1, and the bounds of each text's words."""
-        words, bounds = split_words(pc.ascii_lower(texts))
-        return words, pc.index_in(words, self.words).fill_null(-1).to_numpy(), bounds
+    def own_words(self, settings: GruSettings) -> pa.Array:
+        """The words that have an output of their own: few enough to look up within the cache."""
+        return pa.concat_arrays([self.words[: settings.n_tokens - _OTHER - 1]])
 
 
 @dataclass(frozen=True)
@@ -103,9 +101,15 @@ class CorpusModel:
         return masses
 
 
-def _outputs(ranks: np.ndarray, settings: GruSettings) -> np.ndarray:
-    outputs = ranks + (_OTHER + 1)
-    return np.where(outputs < settings.n_tokens, outputs, _OTHER)
+def _ranks(words: pa.Array, ranked: pa.Array) -> np.ndarray:
+    """The place of each word in a list, or -1. Each call builds a hash table of that list."""
+    return pc.index_in(words, ranked).fill_null(-1).to_numpy()
+
+
+def _tokenize(texts: pa.Array, own_words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of some texts, the network's token for each, and the bounds of each text's."""
+    words, bounds = split_words(pc.ascii_lower(texts))
+    return words, _ranks(words, own_words) + (_OTHER + 1), bounds
 
 
 def _texts_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
@@ -137,14 +141,14 @@ def _add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train_phase(
-    texts: DataFrame, settings: GruSettings, weights: np.ndarray, shortlist: Broadcast
+    texts: DataFrame, settings: GruSettings, weights: np.ndarray, own_words: pa.Array
 ) -> np.ndarray:
     """The mean of what each task makes of ``weights``, by the tokens that it learnt from."""
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in _texts_in(batches):
-            _, ranks, bounds = shortlist.value.rank(part)
-            yield np.insert(_outputs(ranks, settings), bounds[1:], END)
+            _, outputs, bounds = _tokenize(part, own_words)
+            yield np.insert(outputs, bounds[1:], END)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Gru(settings, weights.copy())
@@ -194,32 +198,36 @@ def train_corpus_model(
 
     model = CorpusModel(settings, np.empty(0), shortlist, counts, n_tokens, n_distinct)
     weights = Gru.from_counts(settings, model.output_masses).weights
-    shared = docs.sparkSession.sparkContext.broadcast(shortlist)
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(sum(phases)))
     for first, end in pairwise([0, *accumulate(phases)]):
         share = texts.where((lot >= first) & (lot < end)).select("text")
-        weights = _train_phase(share, settings, weights, shared)
+        weights = _train_phase(share, settings, weights, shortlist.own_words(settings))
     return replace(model, weights=weights)
 
 
+def _words_where(chosen: np.ndarray, words: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """The list of each text's chosen words."""
+    places = np.flatnonzero(chosen)
+    return pa.ListArray.from_arrays(np.searchsorted(places, bounds), words.take(places))
+
+
 def _partial_scores(
     batches: Iterator[pa.RecordBatch], network: Gru, shortlist: Shortlist
 ) -> Iterator[pa.RecordBatch]:
     """All that a text's scores need, but for the counts of its words beyond the shortlist."""
+    own_words = shortlist.own_words(network.settings)
     log_counts = np.append(np.log10(shortlist.counts + _PRIOR), 0)
+    end_log_count = math.log10(shortlist.n_ends + _PRIOR)
 
     def tokenize(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
-        words, ranks, bounds = shortlist.rank(batch["text"])
-        outputs, logs = _outputs(ranks, network.settings), log_counts[ranks]
-        rare = np.flatnonzero(ranks < 0)
+        words, outputs, bounds = _tokenize(batch["text"], own_words)
+        logs = log_counts.take(outputs - (_OTHER + 1))
         counted = {
             # The ids are copied, since a view would keep the batch's texts in memory.
             "doc_id": batch["doc_id"].take(np.arange(len(batch))),
             "n_tokens": np.diff(bounds) + 1,
-            "n_other": sums_between(outputs == _OTHER, bounds, np.int64),
-            "log_counts": sums_between(logs, bounds) + math.log10(shortlist.n_ends + _PRIOR),
-            "other_log_counts": sums_between(logs * (outputs == _OTHER), bounds),
-            "rare_words": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words.take(rare)),
+            "own_log_counts": sums_between(logs, bounds) + end_log_count,
+            "others": _words_where(outputs == _OTHER, words, bounds),
         }
         return pa.record_batch(counted), np.insert(outputs, bounds[1:], END)
 
@@ -227,7 +235,17 @@ def _partial_scores(
         counted = pa.concat_batches([rows for rows, _ in group])
         tokens = np.concatenate([tokens for _, tokens in group])
         scores = network.log_likelihoods(tokens, np.append(0, np.cumsum(counted["n_tokens"])))
-        yield counted.append_column("network_score", pa.array(scores / math.log(10)))
+        others, bounds = counted["others"].values, counted["others"].offsets.to_numpy()
+        ranks = _ranks(others, shortlist.words)
+        yield pa.record_batch(
+            {
+                **{name: counted[name] for name in ("doc_id", "n_tokens", "own_log_counts")},
+                "n_other": np.diff(bounds).astype(np.int64),
+                "other_log_counts": sums_between(log_counts.take(ranks), bounds),
+                "rare_words": _words_where(ranks < 0, others, bounds),
+                "network_score": scores / math.log(10),
+            }
+        )
 
 
 def _rare_word_totals(scored: DataFrame, word_counts: DataFrame) -> DataFrame:
@@ -263,9 +281,9 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
     rare = _rare_word_totals(scored, model.word_counts)
     rows = scored.join(rare, "row_no", "left").fillna(0, ["rare_logs", "n_unseen"])
 
-    base = rows.log_counts + rows.rare_logs - rows.n_tokens * math.log10(model.total_mass)
-    other_mass = math.log10(model.output_masses[_OTHER])
-    among_others = rows.other_log_counts + rows.rare_logs - rows.n_other * other_mass
+    other_logs = rows.other_log_counts + rows.rare_logs
+    base = rows.own_log_counts + other_logs - rows.n_tokens * math.log10(model.total_mass)
+    among_others = other_logs - rows.n_other * math.log10(model.output_masses[_OTHER])
     return rows.select(
         "doc_id",
         "n_tokens",
