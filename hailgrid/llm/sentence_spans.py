@@ -3,12 +3,17 @@
 A span starts at every sentence. Only the spans' hashes are shuffled: an aggregate finds the first
 occurrence of each, which a passage in a third of all documents does not unbalance, and a salted
 join marks the others. Sentences under a marked span are then cut out of their text.
+
+A passage pasted between two long sentences, or one without punctuation, holds no run of whole
+sentences. Wherever a passage could lie that way, a stretch of its words stands in for the run. The
+stretch is chosen by those words alone, so every occurrence of the passage chooses the same one.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, compress, pairwise
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -20,7 +25,12 @@ from hailgrid.runtime.skew import salted_join
 from hailgrid.runtime.snapshots import stored_table
 
 # A sentence ends at a line break, or at final punctuation, and owns the white space after that.
-_SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*\s+|[\n。！？]\s*""")
+# The pattern opens with a single class, which lets the search skip all other characters quickly.
+_SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["'”’»)\]]*\s+)""")
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
+
+# The number of a first word in its text, and that of the word after the last.
+WordRange = tuple[int, int]
 
 _SPANS = "array<struct<hash: long, check: int, start: int, end: int>>"
 _CUT_TEXT = "struct<text: string, n_sentences: long, n_removed: long, removed_chars: long>"
@@ -32,12 +42,18 @@ class SpanRule:
 
     A span has ``sentences`` of them. It takes more until it has ``min_words``, since a few short
     sentences repeat by chance, and fewer once it has ``enough_words``, so that a passage of one or
-    two very long sentences is found too.
+    two very long sentences is found too. Any ``passage_words`` consecutive words hold a span: if no
+    run of sentences lies inside them, ``enough_words`` of them stand in.
     """
 
     sentences: int = 3
     min_words: int = 15
     enough_words: int = 30
+    passage_words: int = 50
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_words <= self.enough_words <= self.passage_words:
+            raise ValueError("need 1 <= min_words <= enough_words <= passage_words")
 
 
 def split_sentences(text: str) -> list[str]:
@@ -46,34 +62,71 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:end] for start, end in pairwise(cuts) if start < end]
 
 
-def spans_of(text: str, rule: SpanRule) -> list[tuple[int, int, int, int]]:
-    """A 96-bit hash in two parts, the first sentence and the end of each span of a text.
-
-    Sentences are equal if their words are, whatever the case and the white space.
-    """
-    words = [sentence.lower().split() for sentence in split_sentences(text)]
-    normal = [" ".join(sentence).encode() for sentence in words]
-    before = [0, *accumulate(map(len, words))]
-    spans, end = [], 0
-    for start in range(len(words)):
-        end = max(end, start + 1)
-        while before[end] - before[start] < (
+def _sentence_runs(bounds: list[int], rule: SpanRule) -> Iterator[WordRange]:
+    """The run that starts at each sentence, given the number of words before each."""
+    end = 0
+    for start, first_word in enumerate(bounds):
+        while bounds[end] - first_word < (
             rule.enough_words if end - start < rule.sentences else rule.min_words
         ):
             end += 1
-            if end > len(words):
-                return spans
-        digest = xxhash.xxh3_128_intdigest(b" ".join(normal[start:end]))
-        spans.append(((digest >> 64) - 2**63, digest % 2**32 - 2**31, start, end))
-    return spans
-
-
-def cut_sentences(text: str, spans: list | None) -> tuple[str, int, int, int]:
-    """A text without the sentences of some spans, and its counts as in ``remove_repeats``."""
+            if end == len(bounds):
+                return
+        yield first_word, bounds[end]
+
+
+def _stand_ins(words: list[str], runs: list[WordRange], rule: SpanRule) -> Iterator[WordRange]:
+    """For each passage with no run strictly inside it, the stretch with the least first word."""
+    leeway, done, start = rule.passage_words - rule.enough_words, 0, -1
+    for run_start, run_end in [*runs, (len(words), len(words))]:
+        for passage in range(done, min(run_start, run_end - rule.passage_words + 1)):
+            latest = passage + leeway
+            if passage == done or start < passage:
+                start = words.index(min(words[passage : latest + 1]), passage)
+            elif words[latest] < words[start]:
+                start = latest
+            else:
+                continue
+            yield start, start + rule.enough_words
+        done = run_start
+
+
+def spans_of(text: str, rule: SpanRule) -> list[tuple[int | None, int | None, int, int]]:
+    """A 96-bit hash in two parts, the first word and the end of each distinct span of a text.
+
+    Spans are equal if their words are, whatever the case and the white space. What the text itself
+    repeats needs no search, so it follows as merged ranges without a hash.
+    """
+    sentences = list(filter(None, map(str.split, split_sentences(text.lower()))))
+    words = list(chain.from_iterable(sentences))
+    runs = list(_sentence_runs([0, *accumulate(map(len, sentences))], rule))
+    firsts, repeats = {}, []
+    for start, end in sorted({*runs, *_stand_ins(words, runs, rule)}):
+        digest = xxhash.xxh3_128_intdigest(" ".join(words[start:end]).encode())
+        if digest not in firsts:
+            firsts[digest] = (digest >> 64) - 2**63, digest % 2**32 - 2**31, start, end
+        elif repeats and start <= repeats[-1][1]:
+            repeats[-1][1] = max(repeats[-1][1], end)
+        else:
+            repeats.append([start, end])
+    return [*firsts.values(), *((None, None, start, end) for start, end in repeats)]
+
+
+def cut_spans(text: str, spans: list | None) -> tuple[str, int, int, int]:
+    """A text without the words of some spans, and its counts as in ``remove_repeats``."""
     sentences = split_sentences(text)
-    covered = {number for start, end in spans or () for number in range(start, end)}
-    kept = "".join(part for number, part in enumerate(sentences) if number not in covered)
-    return kept, len(sentences), len(covered), len(text) - len(kept)
+    if not spans:
+        return text, len(sentences), 0, 0
+    stays = bytearray([True]) * len(text)
+    for start, end in spans:
+        stays[start:end] = bytes(end - start)
+    parts, done = [], 0
+    for sentence in sentences:
+        flags = stays[done : (done := done + len(sentence.split()))]
+        kept = sentence if all(flags) else "".join(compress(_SPACED_WORD.findall(sentence), flags))
+        parts.append(kept)
+    rest = "".join(parts)
+    return rest, len(sentences), sum(map(str.__ne__, parts, sentences)), len(text) - len(rest)
 
 
 def _row_key() -> list[Column]:
@@ -87,26 +140,31 @@ def _row_key() -> list[Column]:
 def later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """The spans that occur earlier in the corpus: ``place, version, start, end``."""
     found = F.inline(map_texts(partial(spans_of, rule=rule), _SPANS))
-    spans = stored_table(docs.select(*_row_key(), found), "sentence-spans")
+    stored = stored_table(docs.select(*_row_key(), found), "sentence-spans")
+    spans, own_repeats = stored.where("hash IS NOT NULL"), stored.where("hash IS NULL")
     key, position = ["hash", "check"], F.struct("place", "version", "start")
     counted = spans.groupBy(*key).agg(F.min(position).alias("first"), F.count("*").alias("n"))
     repeated = stored_table(counted.where("n > 1").drop("n"), "repeated-spans")
     marked = salted_join(spans, repeated, key, "inner").where(position != F.col("first"))
-    return marked.select("place", "version", "start", "end")
+    return marked.drop("first").unionByName(own_repeats).drop(*key)
 
 
 def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut every sentence that lies in a span which occurred before, here or in another document.
 
     Gives ``doc_id``, the remaining ``text``, ``n_sentences`` before the cut, ``n_removed`` of them
-    and their ``removed_chars``. Documents count in order of ``doc_id``, null last, and a hash of
-    the text orders those that share an id. Rows equal in id and text are one document and all get
-    its result. A text too short for a span stays as it is, and a null text becomes empty. Other
-    columns are ignored, and no rows give no rows.
+    and their ``removed_chars``. A sentence that a stand-in covers in part counts as removed, but
+    keeps its other words. So only repeated words go, and no verbatim repeat of
+    ``rule.passage_words`` words stays whole, wherever it begins and ends.
+
+    Documents count in order of ``doc_id``, null last, and a hash of the text orders those that
+    share an id. Rows equal in id and text are one document and all get its result. A text too short
+    for a span stays as it is, and a null text becomes empty. Other columns are ignored, and no rows
+    give no rows.
     """
     cuts = later_occurrences(docs, rule).groupBy("place", "version")
     cuts = cuts.agg(F.collect_set(F.array("start", "end")).alias("spans"))
     texts = docs.select("doc_id", whole_text().alias("whole"), *_row_key())
-    cut = F.udf(cut_sentences, _CUT_TEXT, useArrow=True)
+    cut = F.udf(cut_spans, _CUT_TEXT, useArrow=True)
     joined = texts.join(cuts, ["place", "version"], "left")
     return joined.select("doc_id", fields_of(cut("whole", "spans")))

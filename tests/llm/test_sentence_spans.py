@@ -1,9 +1,19 @@
 """Removing repeated runs of sentences, against a version that compares the runs themselves."""
 
+import random
+import re
+from itertools import accumulate, count
+
 import pytest
 
 from hailgrid.llm import queries
-from hailgrid.llm.sentence_spans import SpanRule, remove_repeats, split_sentences
+from hailgrid.llm.sentence_spans import (
+    SpanRule,
+    cut_spans,
+    remove_repeats,
+    spans_of,
+    split_sentences,
+)
 from hailgrid.runtime.session import small_table
 from tests.compare import rows_of
 from tests.llm.corpus import column_by_id, documents, prose
@@ -11,21 +21,46 @@ from tests.llm.corpus import column_by_id, documents, prose
 RULE = SpanRule()
 
 
+def plain_runs(sentences):
+    bounds = sorted({0, *accumulate(len(sentence.split()) for sentence in sentences)})
+    for number, start in enumerate(bounds):
+        for n_sentences, end in enumerate(bounds[number:]):
+            needed = RULE.min_words if n_sentences >= RULE.sentences else RULE.enough_words
+            if end - start >= needed:
+                yield start, end
+                break
+
+
+def plain_spans(sentences, words):
+    runs = dict(plain_runs(sentences))
+    yield from runs.items()
+    for first in range(len(words) - RULE.passage_words + 1):
+        passage = range(first, first + RULE.passage_words)
+        if not any(runs.get(start, -1) in passage for start in passage[1:]):
+            start = min(passage[: len(passage) - RULE.enough_words + 1], key=words.__getitem__)
+            yield start, start + RULE.enough_words
+
+
 def plain_removal(texts):
     seen = set()
     for doc_id, text in sorted(texts.items()):
-        sentences, removed = split_sentences(text or ""), set()
-        for start in range(len(sentences)):
-            for end in range(start + 1, len(sentences) + 1):
-                run = [sentence.lower().split() for sentence in sentences[start:end]]
-                words = tuple(word for sentence in run for word in sentence)
-                needed = RULE.min_words if len(run) >= RULE.sentences else RULE.enough_words
-                if len(words) >= needed:
-                    removed |= set(range(start, end)) if words in seen else set()
-                    seen.add(words)
-                    break
-        kept = "".join(part for place, part in enumerate(sentences) if place not in removed)
-        yield doc_id, kept, len(sentences), len(removed), len(text or "") - len(kept)
+        sentences, removed, places = split_sentences(text or ""), set(), count()
+        words = tuple(word for sentence in sentences for word in sentence.lower().split())
+        for start, end in sorted(set(plain_spans(sentences, words))):
+            removed |= set(range(start, end)) if words[start:end] in seen else set()
+            seen.add(words[start:end])
+        parts = []
+        for sentence in sentences:
+            spaced = re.findall(r"\s*\S+\s*", sentence)
+            rest = "".join(word for word in spaced if next(places) not in removed)
+            parts.append(rest if spaced else sentence)
+        kept, n_cut = "".join(parts), sum(a != b for a, b in zip(parts, sentences, strict=True))
+        yield doc_id, kept, len(sentences), n_cut, len(text or "") - len(kept)
+
+
+def unique_words(chance, n_words, stop_share):
+    endings = chance.choices([" ", ". ", "\n"], [2 - 2 * stop_share, *[stop_share] * 2], k=n_words)
+    return "".join(f"{chance.getrandbits(48):x}{ending}" for ending in endings)
 
 
 def remaining(spark, texts):
@@ -58,6 +93,37 @@ def test_long_sentences_count_alone_and_short_ones_only_in_numbers(spark):
     assert remaining(spark, texts) == [texts[0], chatter + prose(3)]
 
 
+@pytest.mark.parametrize("stop_share", [0, 0.02, 0.06, 0.15, 0.6])
+def test_a_passage_is_found_wherever_its_sentences_end_and_nothing_else_goes(spark, stop_share):
+    chance = random.Random(0)
+    passages = [unique_words(chance, RULE.passage_words, stop_share) for _ in range(150)]
+    framed = [
+        (*(unique_words(chance, chance.randrange(60), stop_share) for _ in range(2)), passage)
+        for passage in passages * 2
+    ]
+    texts = [before + passage + after for before, after, passage in framed]
+    found = remaining(spark, texts)
+    assert found[:150] == texts[:150]
+    for rest, (before, after, _) in zip(found[150:], framed[150:], strict=True):
+        assert rest.startswith(before) and rest.endswith(after)
+        n_left = len(rest.split()) - len((before + after).split())
+        assert n_left <= RULE.passage_words - RULE.min_words
+
+
+def test_a_text_that_repeats_itself_sends_each_span_to_the_search_once():
+    text = "\n" + "spam " * 50_000
+    stand_in, sentence, (no_hash, _, *repeat) = spans_of(text, RULE)
+    assert (stand_in[2:], sentence[2:], no_hash) == ((0, RULE.enough_words), (0, 50_000), None)
+    rest, n_sentences, n_removed, _ = cut_spans(text, [repeat])
+    assert rest.startswith("\nspam ") and len(rest.split()) < RULE.passage_words
+    assert (n_sentences, n_removed) == (2, 1)
+
+
+def test_a_stand_in_must_fit_its_passage():
+    with pytest.raises(ValueError, match="passage_words"):
+        SpanRule(passage_words=20)
+
+
 def test_a_repeat_inside_one_document_goes_too(spark):
     assert remaining(spark, [f"{prose(1)}\n{prose(1)}"]) == [f"{prose(1)}\n"]
 
