@@ -18,7 +18,8 @@ from functools import partial
 
 Span = tuple[int, int]
 
-_URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
+# Forms write a space as a plus. That is also a base64 digit, so it counts only beside "=" or ":".
+_URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\+(?P<space>(?=%3[ADad])|(?<=%3[ADad]\+))")
 
 # Backslash, percent and HTML escapes of code points; full-width ASCII; zero-width characters.
 _UNICODE_ESCAPE = re.compile(
@@ -29,10 +30,15 @@ _UNICODE_ESCAPE = re.compile(
 )
 _FULL_WIDTH_SHIFT = 0xFEE0
 
+# Among bytes: the UTF-8 of the blocks with those characters, and ASCII in UTF-16 or UTF-32.
+_UTF8_BYTES = re.compile(r"[\xe2\xef][\x80-\xbf]{2}")
+_WIDE_ASCII = re.compile(r"\x00(?:[\x20-\x7e]\x00{1,3}){10}")
+_ZEROS = re.compile(r"\x00+")
+
 # Standard or URL-safe base64. It may go on in the next line after a full line of 60 or more.
 _BASE64_RUN = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*", re.ASCII)
 _LINE_BREAK = re.compile(r"\r?\n")
-_READABLE = re.compile(r"[\x20-\x7e]{12}")
+_READABLE = re.compile(rf"(?:[\x20-\x7e]\x00{{0,3}}|{_UTF8_BYTES.pattern}){{12}}")
 
 # The first bytes of each compressed format, and its decompressor.
 _COMPRESSED = re.compile(
@@ -82,6 +88,8 @@ def _unescape(match: re.Match) -> str:
     if match.lastindex is None:
         narrow = ord(match[0]) - _FULL_WIDTH_SHIFT
         return chr(narrow) if narrow > 0x20 else ""
+    if match.lastgroup == "space":
+        return " "
     if match.lastgroup == "quoted":
         return match["quoted"]
     code = int(match[match.lastindex], 10 if match.lastgroup == "decimal" else 16)
@@ -125,6 +133,10 @@ def unwrap(text: str, max_chars: int) -> Iterator[Layer]:
     for encoding, pattern in (("url", _URL_ESCAPE), ("unicode", _UNICODE_ESCAPE)):
         if pattern.search(text):
             yield _rewrite(encoding, text, pattern, _unescape)
+    if _UTF8_BYTES.search(text):
+        yield _rewrite("utf-8", text, _UTF8_BYTES, lambda char: char[0].encode("latin-1").decode())
+    if _WIDE_ASCII.search(text):
+        yield _rewrite("wide", text, _ZEROS, lambda _: "")
     yield from _base64_layers(text)
     inflated = (_inflate(text, header, max_chars) for header in _COMPRESSED.finditer(text))
     yield from (layer for layer in inflated if layer.text)
