@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.models import features
+from hailgrid.models.binned_rows import N_BINS, BinnedRows
 from hailgrid.models.features import FEATURES, MAX_CATEGORIES
+from hailgrid.models.tree_export import as_model
+from hailgrid.models.trees import Trees
 from hailgrid.runtime.session import small_table
 from hailgrid.runtime.skew import shuffle_width
 from hailgrid.runtime.snapshots import checkpoint, snapshot
@@ -23,6 +26,10 @@ Target = Literal["rank", "count"]
 # Every task sends statistics for every open tree node, so tiny tasks cost more than they save.
 _ROWS_PER_TASK = 5_000
 
+# The most training rows for which a bootstrap count per row and tree is kept in the cache.
+CACHED_ROWS_SETTING = "spark.hailgrid.cachedForestRows"
+DEFAULT_CACHED_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -73,6 +80,10 @@ def _dealt_out(counted: DataFrame, n_rows: int) -> DataFrame:
     return placed.withColumn("copy_no", copy_no).select(*columns)
 
 
+def _above(rows: DataFrame, least_label: float) -> DataFrame:
+    return rows.withColumn("label", F.col("label") - least_label)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Every training row, stored once for the learner's several passes.
@@ -80,6 +91,8 @@ class TrainingSet:
     Attributes:
         rows: the six features and the ``label``.
         ranks: which ``p_cnt`` each label stands for, or ``None`` if labels are counts.
+        distinct: each of the rows once, with its number of ``copies``.
+        binned: stored in place of rows that are too many to cache, with labels above the least.
     """
 
     rows: DataFrame
@@ -87,6 +100,8 @@ class TrainingSet:
     n_rows: int
     least_label: float
     mean_label: float
+    distinct: DataFrame
+    binned: BinnedRows | None
 
     @classmethod
     def of(cls, rows: DataFrame, target: Target) -> TrainingSet:
@@ -101,12 +116,17 @@ class TrainingSet:
         )
         if not (n_rows := counted.totals["copies"]):
             raise ValueError("there are no complete demand rows to train on")
+        dealt, least = _dealt_out(counted.rows, n_rows), counted.totals["least"]
+        limit = rows.sparkSession.conf.get(CACHED_ROWS_SETTING, str(DEFAULT_CACHED_ROWS))
+        cached = n_rows <= int(limit)
         return cls(
-            rows=checkpoint(_dealt_out(counted.rows, n_rows)),
+            rows=checkpoint(dealt) if cached else dealt,
             ranks=ranks.rows if ranks else None,
             n_rows=n_rows,
-            least_label=counted.totals["least"],
+            least_label=least,
             mean_label=counted.totals["total"] / n_rows,
+            distinct=counted.rows,
+            binned=None if cached else BinnedRows.of(_above(counted.rows, least), n_rows),
         )
 
 
@@ -137,8 +157,16 @@ class DemandForest:
             maxDepth=settings.max_depth,
             seed=settings.seed,
         )
-        above_least = training.rows.withColumn("label", F.col("label") - training.least_label)
-        pipeline = Pipeline(stages=[features.assembler(), indexer, forest]).fit(above_least)
+        indexing = Pipeline(stages=[features.assembler(), indexer]).fit(training.distinct)
+        binned, size = training.binned, (settings.n_trees, settings.max_depth)
+        if binned and Trees.can_grow(*size) and settings.max_categories < N_BINS:
+            categories = indexing.stages[-1].categoryMaps
+            trees = Trees.grow(binned, *size, settings.seed, list(categories))
+            spark = training.rows.sparkSession
+            model = as_model(spark, trees, forest, binned.thresholds, categories)
+        else:
+            model = forest.fit(indexing.transform(_above(training.rows, training.least_label)))
+        pipeline = PipelineModel([*indexing.stages, model])
         return cls(settings, pipeline, training.n_rows, training.least_label, training.ranks)
 
     @classmethod
