@@ -175,6 +175,7 @@ def tune(
     # The slowest go first, so that the small ones fill in around them.
     sizes = sorted(product(depths, tree_counts), reverse=True)
     candidates = [replace(settings, max_depth=depth, n_trees=trees) for depth, trees in sizes]
+    training = training.grown_for(candidates[0])
     trials = _side_by_side(spark, partial(_try_forest, training, held_out), candidates)
     best = min(reversed(trials), key=lambda trial: trial.errors.rmse).forest
     results = small_table(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any, Literal
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -80,10 +80,28 @@ def _dealt_out(counted: DataFrame, n_rows: int) -> DataFrame:
     return placed.withColumn("copy_no", copy_no).select(*columns)
 
 
+def _fit_indexing(rows: DataFrame, settings: ForestSettings) -> PipelineModel:
+    indexer = features.category_indexer(settings.max_categories)
+    return Pipeline(stages=[features.assembler(), indexer]).fit(rows)
+
+
 def _above(rows: DataFrame, least_label: float) -> DataFrame:
     return rows.withColumn("label", F.col("label") - least_label)
 
 
+@dataclass(frozen=True)
+class _Grown:
+    """Trees grown on binned rows, with the stages that prepare their input."""
+
+    settings: ForestSettings
+    indexing: PipelineModel
+    trees: Trees
+
+    def includes(self, other: ForestSettings) -> bool:
+        resized = replace(self.settings, n_trees=other.n_trees, max_depth=other.max_depth)
+        return resized == other and self.trees.includes(other.n_trees, other.max_depth)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Every training row, stored once for the learner's several passes.
@@ -93,6 +111,7 @@ class TrainingSet:
         ranks: which ``p_cnt`` each label stands for, or ``None`` if labels are counts.
         distinct: each of the rows once, with its number of ``copies``.
         binned: stored in place of rows that are too many to cache, with labels above the least.
+        grown: the forest that :meth:`grown_for` has learnt from the binned rows.
     """
 
     rows: DataFrame
@@ -102,6 +121,7 @@ class TrainingSet:
     mean_label: float
     distinct: DataFrame
     binned: BinnedRows | None
+    grown: _Grown | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, target: Target) -> TrainingSet:
@@ -129,6 +149,18 @@ class TrainingSet:
             binned=None if cached else BinnedRows.of(_above(counted.rows, least), n_rows),
         )
 
+    def grown_for(self, settings: ForestSettings) -> TrainingSet:
+        """Learn a forest from the binned rows, if any. Smaller ones then need no further pass."""
+        size = settings.n_trees, settings.max_depth
+        if self.grown and self.grown.includes(settings):
+            return self
+        if not (self.binned and Trees.can_grow(*size) and settings.max_categories < N_BINS):
+            return replace(self, grown=None)
+        indexing = _fit_indexing(self.distinct, settings)
+        categorical = list(indexing.stages[-1].categoryMaps)
+        trees = Trees.grow(self.binned, *size, settings.seed, categorical)
+        return replace(self, grown=_Grown(settings, indexing, trees))
+
 
 @dataclass(frozen=True)
 class DemandForest:
@@ -150,20 +182,19 @@ class DemandForest:
     ) -> DemandForest:
         """Train on :func:`features.model_rows`, or on a set prepared for the same target."""
         training = rows if isinstance(rows, TrainingSet) else TrainingSet.of(rows, settings.target)
-        indexer = features.category_indexer(settings.max_categories)
+        grown = training.grown_for(settings).grown
+        indexing = grown.indexing if grown else _fit_indexing(training.distinct, settings)
+        indexer = indexing.stages[-1]
         forest = RandomForestRegressor(
             featuresCol=indexer.getOutputCol(),
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             seed=settings.seed,
         )
-        indexing = Pipeline(stages=[features.assembler(), indexer]).fit(training.distinct)
-        binned, size = training.binned, (settings.n_trees, settings.max_depth)
-        if binned and Trees.can_grow(*size) and settings.max_categories < N_BINS:
-            categories = indexing.stages[-1].categoryMaps
-            trees = Trees.grow(binned, *size, settings.seed, list(categories))
-            spark = training.rows.sparkSession
-            model = as_model(spark, trees, forest, binned.thresholds, categories)
+        if grown:
+            spark, thresholds = training.rows.sparkSession, training.binned.thresholds
+            trees = grown.trees.cut_back(settings.n_trees, settings.max_depth)
+            model = as_model(spark, trees, forest, thresholds, indexer.categoryMaps)
         else:
             model = forest.fit(indexing.transform(_above(training.rows, training.least_label)))
         pipeline = PipelineModel([*indexing.stages, model])

@@ -226,3 +226,16 @@ class Trees:
         for _ in range(max_depth):
             totals.insert(0, np.add(*np.hsplit(totals[0], 2)))
         return cls(growth.splits, tuple(totals))
+
+    def includes(self, n_trees: int, max_depth: int) -> bool:
+        """Whether the forest of this size, from the same rows and seed, is part of this one."""
+        n_grown = len(self.totals[0])
+        alike = _n_candidates(n_trees) == _n_candidates(n_grown)
+        return alike and 0 < n_trees <= n_grown and 0 <= max_depth <= len(self.splits)
+
+    def cut_back(self, n_trees: int, max_depth: int) -> Trees:
+        """An included forest: no random draw depends on later trees or deeper levels."""
+        return Trees(
+            tuple(level[:n_trees] for level in self.splits[:max_depth]),
+            tuple(level[:n_trees] for level in self.totals[: max_depth + 1]),
+        )

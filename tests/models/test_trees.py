@@ -16,7 +16,7 @@ from hailgrid.models.forest import (
     TrainingSet,
     with_labels,
 )
-from hailgrid.models.trees import bootstraps
+from hailgrid.models.trees import Trees, bootstraps
 from tests.builders import session_settings, stop
 from tests.compare import assert_same_table, rows_of
 
@@ -94,6 +94,23 @@ def test_neither_order_nor_batching_of_the_rows_changes_the_forest(spark, uncach
     assert_same_table(found.score(rows), expected.score(rows))
 
 
+def test_tuning_grows_one_forest_and_finds_the_errors_of_separate_ones(
+    spark, uncached, monkeypatch
+):
+    sizes, grow = [], Trees.grow
+    monkeypatch.setattr(Trees, "grow", lambda *given: sizes.append(given[1:3]) or grow(*given))
+    rows = demand(spark, 3000)
+    _, trials = evaluation.tune(rows, tree_counts=(3, 8), depths=(2, 3))
+    errors = {(row.n_trees, row.max_depth): row.rmse for row in trials.collect()}
+    assert sizes == [(8, 3)]
+    assert len(set(errors.values())) == 4
+
+    smallest = replace(COUNT_FOREST, n_trees=3, max_depth=2)
+    alone = DemandForest.fit(rows.where("run_month <= 9"), smallest)
+    scored = alone.score(with_labels(rows.where("run_month > 9"), "count"))
+    assert errors[3, 2] == pytest.approx(evaluation.error_metrics(scored).first().rmse, rel=1e-12)
+
+
 @pytest.mark.parametrize("copies", [1, 7, 64, 65, 10**9])
 def test_the_copies_of_a_row_are_drawn_independently(copies):
     samples = bootstraps(np.full(100_000, copies), np.random.default_rng(0))
