stream_supplied_pickups: match trip ends in one shuffle

Symptom: The stream wrote and read 309 MB of shuffle for 0.08 GB of trips.
Evidence: Every dropoff was copied into two slots. The rows then crossed a grouping (104 MB), a window on another key (106 MB) and the state's write (93 MB), hardly shrinking on the way.
Fix: Shuffle each end once by cell and day, and store overlapping supply times as one span. Only crowded cell-days are aggregated first, which takes one more scan to find. Existing stream folders are converted with their next batch and cannot go back to the slot layout.
Effect: at 1 GB of input CPU 601 -> 482 s, shuffle 2.28 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.38 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 1739 -> 1619 s, shuffle 10.43 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 12.32 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 652 -> 510 s, shuffle 2.28 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.38 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 738 -> 369 MB.

@@ -1,8 +1,8 @@
-"""Joins and running totals that stay balanced when one key holds much of a table."""
+"""Joins, windows and running totals that stay balanced when one key holds much of a table."""
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +22,9 @@ DEFAULT_HOT_KEY_ROWS = 2_000_000
 _MIN_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# A window holds all rows of a key at once, unlike a join. This many take a few megabytes.
+CROWDED_KEY_ROWS = 100_000
+
 # Slices are hashed to tasks, and it takes several per task for those to come out even.
 _SLICES_PER_TASK = 5
 _MIN_ROWS_PER_SLICE = 2_000
@@ -110,6 +113,26 @@ def join_lookup(
     return salted_join(facts, lookup.rows, on, how, hot)
 
 
+def reduce_crowded_keys(
+    rows: DataFrame, by: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Prepare rows for a window over ``by``: those of crowded keys pass through ``aggregate``.
+
+    Aggregating keeps a crowd out of the window's task but takes a shuffle of its own, which the
+    other keys are spared. A sample finds the crowds, so the window must give the same result
+    whether or not a key was aggregated.
+    """
+    key = F.xxhash64(*by)
+    sample = rows.sample(_SAMPLED_ROWS_PER_HOT_KEY / CROWDED_KEY_ROWS, seed=0)
+    counts = sample.groupBy(key.alias("key")).count()
+    crowds = counts.where(F.col("count") >= _SAMPLED_ROWS_PER_HOT_KEY).orderBy(F.desc("count"))
+    keys = [row.key for row in crowds.take(max(_MIN_HOT_KEYS, shuffle_width(rows.sparkSession)))]
+    if not keys:
+        return rows
+    is_crowded = key.isin(keys)
+    return rows.where(~is_crowded).union(aggregate(rows.where(is_crowded)).select(*rows.columns))
+
+
 def _with_slice(rows: DataFrame, order: str, n_slices: int) -> DataFrame:
     """Add ``_slice``, which rises with ``order`` and cuts the rows about evenly."""
     placed = rows.withColumn("_position", F.col(order).cast("double"))

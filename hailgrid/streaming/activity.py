@@ -8,9 +8,12 @@ from hailgrid.functions.grid import DEMAND_PRECISION
 from hailgrid.operators.cells import name_cells
 from hailgrid.operators.series import ends_in_cells, pickups_in_cells
 from hailgrid.operators.trips import valid_trips
+from hailgrid.runtime.skew import reduce_crowded_keys
 from hailgrid.sources.monthly_table import MonthlyTable
 from hailgrid.streaming.base import BatchwiseJob
 
+_CELL_DAY = ("day", "cell_id")
+
 
 def _seconds(n: int) -> Column:
     return F.make_dt_interval(secs=F.lit(n))
@@ -71,13 +74,27 @@ class BusySpells(BatchwiseJob):
         return name_cells(spells.where(F.col("pickups") >= self._min_pickups), DEMAND_PRECISION)
 
 
+def _tick() -> Column:
+    """The least by which two timestamps can differ."""
+    return F.expr("INTERVAL 1 MICROSECOND")
+
+
+def _day_of(ts: Column) -> Column:
+    return clock.epoch_slot(ts, clock.SECONDS_PER_DAY)
+
+
+def _day_start() -> Column:
+    return clock.time_of_second(F.col("day") * clock.SECONDS_PER_DAY)
+
+
 class SuppliedPickups(BatchwiseJob):
     """Counts the pickups that come at most ``within_seconds`` after a dropoff in their cell.
 
-    Pickups and dropoffs are never paired. In slots of that length, all that matters of the
-    dropoffs is a slot's first one, which supplies the rest of the slot, and the previous slot's
-    last one, which supplies its beginning. Pickups keep their time in the state only while no
-    dropoff supplies them, in case one arrives late.
+    Pickups and dropoffs are never paired. A dropoff is the span of time that it supplies, a pickup
+    is a span of no length, and spans that overlap are joined, per cell and day. So a supplied
+    pickup is only counted in its span, and the others keep their time in case a dropoff comes late.
+
+    A folder that still has its state in a table of ``slots`` is converted with its next batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 900) -> None:
@@ -85,61 +102,97 @@ class SuppliedPickups(BatchwiseJob):
             raise ValueError(f"within_seconds must divide a day, and {within_seconds} does not")
         super().__init__(spark, folder)
         self._within = within_seconds
-        schema = (
+        spans = (
+            "month string, day long, cell_id long, "
+            "start timestamp_ntz, length interval day to second, pickups long"
+        )
+        self._spans = MonthlyTable(spark, f"{folder}/spans", spans, combine=self._settle)
+        slots = (
             "month string, cell_id long, slot long, unsupplied_at timestamp_ntz, pickups long, "
             "supplied_after timestamp_ntz, supplied_until timestamp_ntz"
         )
-        self._slots = MonthlyTable(spark, f"{folder}/slots", schema, combine=self._settle)
-
-    def _slot_start(self) -> Column:
-        return clock.time_of_second(F.col("slot") * self._within)
+        self._slots = MonthlyTable(spark, f"{folder}/slots", slots)
+
+    def _settle(self, spans: DataFrame) -> DataFrame:
+        """Join overlapping spans and add up their pickups, in one shuffle and one sort."""
+        next_start, reached = F.col("next_start"), F.col("reached")
+        in_order = Window.partitionBy(*_CELL_DAY).orderBy("start")
+        so_far = {
+            "first_start": F.min("start").over(in_order),
+            "next_start": F.lead("start").over(in_order),
+            "reached": F.max(F.col("start") + F.col("length")).over(in_order),
+            "counted": F.sum("pickups").over(in_order),
+        }
+        # The window's own shuffle would also carry the end of each span.
+        running = spans.repartition(*_CELL_DAY).withColumns(so_far)
+        before_gaps = running.where(next_start.isNull() | (next_start > reached))
+        # A joined span runs from one gap to the next.
+        start = F.coalesce(F.lag(next_start).over(in_order), "first_start")
+        return before_gaps.select(
+            clock.year_month(_day_start()).alias("month"),
+            *_CELL_DAY,
+            start.alias("start"),
+            (reached - start).alias("length"),
+            (F.col("counted") - F.lag("counted", default=0).over(in_order)).alias("pickups"),
+        )
 
-    def _settle(self, rows: DataFrame) -> DataFrame:
-        """Fold supplied pickups into their slot's one row without ``unsupplied_at``."""
-        key, at = ["cell_id", "slot", "unsupplied_at"], F.col("unsupplied_at")
-        after, until = F.min("supplied_after"), F.max("supplied_until")
-        totals = (
+    def _thin_out(self, spans: DataFrame) -> DataFrame:
+        """Add up an instant's pickups, and join the dropoffs of a slot, which always overlap."""
+        start, end = F.col("start"), F.col("start") + F.col("length")
+        slot, pickup_ts = clock.epoch_slot(start, self._within), F.when(F.col("pickups") > 0, start)
+        return spans.groupBy(*_CELL_DAY, slot, pickup_ts).agg(
+            F.min(start).alias("start"),
+            (F.max(end) - F.min(start)).alias("length"),
             F.sum("pickups").alias("pickups"),
-            after.alias("supplied_after"),
-            until.alias("supplied_until"),
         )
-        slot = Window.partitionBy("slot", "cell_id")
-        supplied = (at > after.over(slot)) | (at <= until.over(slot))
-        return (
-            rows.groupBy(*key)
-            .agg(*totals)
-            .withColumn("unsupplied_at", F.when(supplied, None).otherwise(at))
-            .groupBy(*key)
-            .agg(*totals)
-            .withColumn("month", clock.year_month(self._slot_start()))
+
+    def _spans_of(self, ends: DataFrame) -> DataFrame:
+        """The state for rows of ``cell_id, ts, pickups``. A row with 0 pickups is a dropoff."""
+        ts, is_pickup = F.col("ts"), F.col("pickups") > 0
+        # A span includes both its ends, and a dropoff does not supply its own instant.
+        supplied_for = _seconds(self._within) - _tick()
+        spans = ends.select(
+            _day_of(ts).alias("day"),
+            "cell_id",
+            F.when(is_pickup, ts).otherwise(ts + _tick()).alias("start"),
+            F.when(is_pickup, _seconds(0)).otherwise(supplied_for).alias("length"),
+            "pickups",
         )
+        spans = reduce_crowded_keys(spans, _CELL_DAY, self._thin_out)
+        # A span that crosses midnight supplies pickups of both days.
+        days = F.sequence("day", _day_of(F.col("start") + F.col("length")))
+        return self._settle(spans.withColumn("day", F.explode(days)))
+
+    def _has_only_slots(self) -> bool:
+        return self._spans.manifest().version == 0 and self._slots.manifest().version > 0
+
+    def _spans_of_slots(self) -> DataFrame:
+        """Slots hold their first and last dropoff, and their supplied pickups as a bare count."""
+        slots = self._slots.read_parts()
+        after, until = F.col("supplied_after"), F.col("supplied_until")
+        pickup_ts = F.coalesce("unsupplied_at", until, after + _tick()).alias("ts")
+        dropoff_ts = F.explode(F.array(after, until - _seconds(self._within)))
+        pickups = slots.where(F.col("pickups") > 0).select("cell_id", pickup_ts, "pickups")
+        dropoffs = slots.select("cell_id", dropoff_ts, F.lit(0)).dropna()
+        return self._spans_of(pickups.union(dropoffs))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ts, is_pickup, ahead = F.col("ts"), F.col("is_pickup"), F.col("slots_ahead")
-        events = (
-            ends_in_cells(valid_trips(batch))
-            .withColumn("slots_ahead", F.explode(F.sequence(F.lit(0), (~is_pickup).cast("int"))))
-            .select(
-                "cell_id",
-                (clock.epoch_slot(ts, self._within) + ahead).alias("slot"),
-                F.when(is_pickup, ts).alias("unsupplied_at"),
-                is_pickup.cast("long").alias("pickups"),
-                F.when(~is_pickup & (ahead == 0), ts).alias("supplied_after"),
-                F.when(ahead == 1, ts + _seconds(self._within)).alias("supplied_until"),
-            )
-        )
-        self._slots.merge_batch(self._settle(events), batch_id)
+        if self._has_only_slots():
+            self._spans.overwrite(self._spans_of_slots(), self._slots.manifest().notes)
+        pickups = F.col("is_pickup").cast("long")
+        ends = ends_in_cells(valid_trips(batch)).withColumn("pickups", pickups)
+        self._spans.merge_batch(self._spans_of(ends), batch_id)
 
     def result(self) -> DataFrame:
         """``pickups`` and ``supplied`` per calendar day and cell."""
-        pickups = F.col("pickups")
+        pickups, is_supplied = F.col("pickups"), F.col("length") > _seconds(0)
+        spans = self._spans_of_slots() if self._has_only_slots() else self._spans.read()
         days = (
-            self._slots.read()
-            .where(pickups > 0)
-            .groupBy(self._slot_start().cast("date").alias("pickup_date"), "cell_id")
+            spans.where(pickups > 0)
+            .groupBy(_day_start().cast("date").alias("pickup_date"), "cell_id")
             .agg(
                 F.sum(pickups).alias("pickups"),
-                F.sum(F.when(F.isnull("unsupplied_at"), pickups).otherwise(0)).alias("supplied"),
+                F.sum(F.when(is_supplied, pickups).otherwise(0)).alias("supplied"),
             )
         )
         return name_cells(days, DEMAND_PRECISION)

@@ -82,8 +82,8 @@ def files_under(folder: Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 
-def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many input records all the stages of some work have read."""
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's counters for each stage of some work."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "counted")
     work()
@@ -92,4 +92,15 @@ def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # A long session soon forgets the stages that were skipped, which have counted nothing.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def records_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many input records all the stages of some work have read."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def records_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many records all the stages of some work have written to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))

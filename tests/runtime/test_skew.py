@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailgrid.runtime.session import small_table
-from hailgrid.runtime.skew import BROADCAST_SETTING, hot_keys, join_lookup, with_running_totals
+from hailgrid.runtime.skew import (
+    BROADCAST_SETTING,
+    CROWDED_KEY_ROWS,
+    hot_keys,
+    join_lookup,
+    reduce_crowded_keys,
+    with_running_totals,
+)
 from hailgrid.runtime.snapshots import snapshot
 from tests.builders import session_settings
 from tests.compare import assert_same_table, plan_of, rows_of
@@ -71,6 +78,17 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, facts, lookup
             assert ("Broadcast" in plan_of(join_lookup(facts, lookup, ["key"]))) == is_broadcast
 
 
+@pytest.mark.parametrize("crowded", [-1, None])
+def test_only_a_crowded_key_is_aggregated(spark, crowded):
+    n_rows = 2 * CROWDED_KEY_ROWS
+    key = F.when(F.col("id") < n_rows, crowded).otherwise(7)
+    rows = spark.range(n_rows + 3).select(F.lit(1).alias("n"), key.alias("key"))
+    reduced = reduce_crowded_keys(
+        rows, ["key"], lambda crowd: crowd.groupBy("key").agg(F.sum("n").alias("n"))
+    )
+    assert rows_of(reduced) == [(1, 7), (1, 7), (1, 7), (n_rows, crowded)]
+
+
 @pytest.mark.parametrize("n_rows", [100, 10_000])
 def test_running_totals_include_ties_and_stay_within_their_group(spark, n_rows):
     chance = random.Random(0)
