demand_runs_merge: merge runs in one shuffle

Symptom: Merging 800,000 rows, 3 MB of Parquet, wrote and read 44 MB of shuffle.
Evidence: Nearly every row crossed three exchanges: to drop copies (13 MB), to count distinct runs (15 MB) and to add up (15 MB).
Fix: Shuffle once by year, hour and cell, then drop copies and take the totals on the sorted rows. Only crowded keys and rejected rows are aggregated apart. Other copies now cross the shuffle, so input that is mostly copies gains less or costs more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 281 -> 296 s, shuffle 0.52 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 846 -> 691 s, shuffle 3.17 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 277 -> 289 s, shuffle 0.52 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailgrid.models.features import is_complete
 from hailgrid.plans.reports import DemandOutput
+from hailgrid.runtime.skew import reduce_crowded_keys
 from hailgrid.runtime.snapshots import checkpoint, snapshot
 from hailgrid.sources.demand_csv import (
     DEMAND_COLUMNS,
@@ -22,6 +23,8 @@ from hailgrid.sources.demand_csv import (
 )
 from hailgrid.sources.trip_csv import CsvFiles
 
+_CELL_HOUR = ("file_year", "tf", "lat", "lon")
+
 
 class Run(NamedTuple):
     """A monthly run, and the file or folder with its demand CSV."""
@@ -31,26 +34,47 @@ class Run(NamedTuple):
     path: str
 
 
+def _one_row_per_run(rows: DataFrame) -> DataFrame:
+    runs = rows.distinct().groupBy(*_CELL_HOUR, "run_month")
+    return runs.agg(F.max("d_cnt").alias("d_cnt"), F.sum("p_cnt").alias("p_cnt"))
+
+
+def _merge_cell_hours(rows: DataFrame) -> DataFrame:
+    """Drop the copies among complete rows and total the rest, in one shuffle and one sort.
+
+    Aggregating would take either a shuffle for each step, or all their hash tables in one task.
+    """
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    rows = rows.withColumns({name: F.col(name) + F.lit(0).cast("float") for name in ("lat", "lon")})
+    cell_hour = Window.partitionBy(*_CELL_HOUR)
+    in_order = cell_hour.orderBy("run_month", "d_cnt", "p_cnt")
+    # Copies share a rank, which is the number of the first of them.
+    distinct = (
+        reduce_crowded_keys(rows, _CELL_HOUR, _one_row_per_run)
+        .withColumns({"row_no": F.row_number().over(in_order), "rank": F.rank().over(in_order)})
+        .where(F.col("row_no") == F.col("rank"))
+    )
+    totals = {
+        "d_cnt": F.max("d_cnt").over(cell_hour),
+        "p_cnt": F.sum("p_cnt").over(cell_hour),
+        "n_runs": F.size(F.collect_set("run_month").over(cell_hour)).cast("long"),
+    }
+    return distinct.withColumns(totals).where(F.col("row_no") == 1).select(*_CELL_HOUR, *totals)
+
+
 def merge_runs(rows: DataFrame, folder: str) -> DemandOutput:
     """Merge demand rows that have a ``file_year`` and a ``run_month``, reading them once.
 
     Copies of a row count once, so a run may be delivered twice. The result also has ``n_runs``.
     Each year is written as headed CSV for the forecast, and incomplete rows to ``_rejected/rows``.
     """
-    copies = rows.groupBy("file_year", "run_month", *DEMAND_COLUMNS)
-    distinct = snapshot(copies.agg(F.count("*").alias("copies")), years=F.collect_set("file_year"))
-    merged = checkpoint(
-        distinct.rows.where(is_complete())
-        .groupBy("file_year", "tf", "lat", "lon")
-        .agg(
-            F.max("d_cnt").alias("d_cnt"),
-            F.sum("p_cnt").alias("p_cnt"),
-            F.count_distinct("run_month").alias("n_runs"),
-        )
-    )
+    columns = "file_year", "run_month", *DEMAND_COLUMNS
+    runs = snapshot(rows.select(*columns), years=F.collect_set("file_year"))
+    merged = checkpoint(_merge_cell_hours(runs.rows.where(is_complete())))
     years = DemandFolders(rows.sparkSession, folder, "file_year", "int")
-    years.write(merged, distinct.totals["years"])
-    distinct.rows.where(~is_complete()).write.mode("append").parquet(f"{folder}/_rejected/rows")
+    years.write(merged, runs.totals["years"])
+    rejected = runs.rows.where(~is_complete()).groupBy(*columns).agg(F.count("*").alias("copies"))
+    rejected.write.mode("append").parquet(f"{folder}/_rejected/rows")
     return DemandOutput(merged)
 
 
